@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "reports")
+PACKAGES = ("plans", "reports", "quality", "analytics")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

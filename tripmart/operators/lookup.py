@@ -31,6 +31,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` ("left" or "inner") to `dimension` on the equally named columns `on`.
 
@@ -39,13 +40,14 @@ def lookup(
     dimension rows of those keys are copied. Rows are dealt by a hash of their content, which a
     retried task repeats exactly; they should therefore carry their own key or be pre-aggregated.
 
-    `condition` may further restrict matches, using columns of both sides.
+    `condition` may further restrict matches, using columns of both sides. Hot keys are found in
+    a sample of `rows`, or of `keys_from` if that holds the same keys and is cheaper to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     columns = rows.columns + [name for name in dimension.columns if name not in keys]
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    elif hot := _hot_keys(rows, keys):
+    elif hot := _hot_keys(rows if keys_from is None else keys_from, keys):
         ways = F.from_json(F.lit(json.dumps(hot)), "array<struct<key: bigint, ways: int>>")
         ways = F.coalesce(F.try_element_at(F.map_from_entries(ways), F.xxhash64(*keys)), F.lit(1))
         rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))

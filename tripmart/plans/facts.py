@@ -125,8 +125,9 @@ def with_flight_keys(
 
 def with_stay_keys(stays: DataFrame, customers: DataFrame, dim_hotel: DataFrame) -> DataFrame:
     """Add the keys of customer, hotel and both dates, and the length of the stay."""
-    stays = with_customer_key(stays, customers)
-    return lookup(stays, dim_hotel.select("hotel_id", "hotel_key"), "hotel_id").withColumns(
+    keyed = with_customer_key(stays, customers)
+    keyed = lookup(keyed, dim_hotel.select("hotel_id", "hotel_key"), "hotel_id", keys_from=stays)
+    return keyed.withColumns(
         {
             "check_in_date_key": date_key("check_in_date"),
             "check_out_date_key": date_key("check_out_date"),

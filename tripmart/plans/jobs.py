@@ -7,6 +7,7 @@ session's scratch space. All of them return rows as read back from what they sto
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from tripmart.plans.run import run_warehouse
 from tripmart.plans.snapshot import Snapshot, all_sightings
 from tripmart.plans.source_star import SourceStar
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import in_parallel
+from tripmart.session import side_by_side
 from tripmart.sources import feeds
 from tripmart.sources.parquet import FIRST_LOAD, ParquetSource, read_table, read_tables
 from tripmart.sources.schemas import CUSTOMERS, FLIGHT_BOOKINGS, OPERATIONAL_TABLES
@@ -42,11 +43,11 @@ def star_schema_rebuild(
 ) -> DataFrame:
     """Rebuild the star over the full customer history, and read each booking back through it."""
     source, warehouse = ParquetSource(spark, source_dir), Warehouse(spark, warehouse_dir)
-    preparations = [
+    side_by_side(
+        spark,
         lambda: staging.load_tables(source, warehouse),
         lambda: Snapshot(warehouse).merge(_customer_sightings(spark, source_dir)),
-    ]
-    in_parallel(spark, lambda prepare: prepare(), preparations)
+    )
     return star.described_bookings(star.rebuild_star(warehouse))
 
 
@@ -147,13 +148,10 @@ def dim_hotel_overwrite(
     """Overwrite the hotel dimension from the newest extract, and show what that changed."""
     warehouse_dir = Warehouse(spark, warehouse_dir).location
     extracts = read_table(spark, source_dir, "hotel_extracts")
-    previous, newest = in_parallel(
+    previous, newest = side_by_side(
         spark,
-        lambda prepare: prepare(),
-        [
-            lambda: dim_hotel(spark, source_dir, warehouse_dir),
-            lambda: materialize(feeds.latest_extract(extracts)),
-        ],
+        lambda: dim_hotel(spark, source_dir, warehouse_dir),
+        lambda: materialize(feeds.latest_extract(extracts)),
     )
     refreshed = _store(dimensions.dim_hotel(newest), warehouse_dir, "dim_hotel")
     return dimensions.hotel_changes(previous, refreshed)
@@ -188,11 +186,8 @@ def fct_flight_bookings(
 ) -> DataFrame:
     """Rebuild the flight fact together with the dimensions that it looks up."""
     warehouse_dir = Warehouse(spark, warehouse_dir).location
-    looked_up = in_parallel(
-        spark,
-        lambda job: job(spark, source_dir, warehouse_dir),
-        [dim_customer, dim_airline, dim_aircraft, dim_airport],
-    )
+    jobs = (dim_customer, dim_airline, dim_aircraft, dim_airport)
+    looked_up = side_by_side(spark, *[partial(job, spark, source_dir, warehouse_dir) for job in jobs])
     rows = facts.flight_fact(read_table(spark, source_dir, "flight_bookings"), *looked_up)
     return _store(rows, warehouse_dir, "fct_flight_bookings")
 
@@ -202,11 +197,8 @@ def fct_hotel_bookings(
 ) -> DataFrame:
     """Rebuild the hotel fact together with the dimensions that it looks up."""
     warehouse_dir = Warehouse(spark, warehouse_dir).location
-    looked_up = in_parallel(
-        spark,
-        lambda job: job(spark, source_dir, warehouse_dir),
-        [dim_customer, dim_hotel, dim_date],
-    )
+    jobs = (dim_customer, dim_hotel, dim_date)
+    looked_up = side_by_side(spark, *[partial(job, spark, source_dir, warehouse_dir) for job in jobs])
     rows = facts.hotel_fact(read_table(spark, source_dir, "hotel_bookings"), *looked_up)
     return _store(rows, warehouse_dir, "fct_hotel_bookings")
 
@@ -255,8 +247,8 @@ def fct_hotel_bookings_incremental(
         ids = read_table(spark, source_dir, table).select(f"{entity}_id")
         return materialize(with_dense_key(ids, f"{entity}_key", ids.columns))
 
-    customers, hotels = in_parallel(
-        spark, lambda names: key_map(*names), [("customers", "customer"), ("hotel", "hotel")]
+    customers, hotels = side_by_side(
+        spark, lambda: key_map("customers", "customer"), lambda: key_map("hotel", "hotel")
     )
     fact = incremental.LiveHotelFact(Warehouse(spark, warehouse_dir), customers, hotels)
     fact.start(read_table(spark, source_dir, "hotel_bookings"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from tripmart.plans.journal import Journal
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import in_parallel
+from tripmart.session import side_by_side
 from tripmart.sources.schemas import OPERATIONAL_TABLES
 from tripmart.storage.table import Version
 
@@ -53,10 +53,8 @@ def load_tables(
     """Load tables side by side. One failing doesn't stop the others, but is raised afterwards."""
     names = list(names)
     journal = journal or warehouse.journal(source=source.location)
-    staged = in_parallel(
-        warehouse.spark, lambda name: load_table(source, warehouse, name, journal), names
-    )
-    return dict(zip(names, staged))
+    loads = [partial(load_table, source, warehouse, name, journal) for name in names]
+    return dict(zip(names, side_by_side(warehouse.spark, *loads)))
 
 
 def staged_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

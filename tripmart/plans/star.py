@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tripmart.plans.journal import Journal
 from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.staging import staged_tables
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import in_parallel
+from tripmart.session import side_by_side
 
 Star = Mapping[str, DataFrame]
 
@@ -70,7 +70,7 @@ def build_star(
         tables[name] = versions[name].read()
 
     for layer in (_DIMENSIONS, _BOOKING_FACTS, _SUMMARIES):
-        in_parallel(warehouse.spark, store, layer)
+        side_by_side(warehouse.spark, *[partial(store, name) for name in layer])
     journal.step(PUBLISH_STEP, lambda: {"release": warehouse.publish(versions)})
     return {name: tables[name] for name in _MODELS}
 
