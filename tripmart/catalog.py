@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "reports", "quality", "analytics")
+PACKAGES = ("plans", "reports", "quality", "analytics", "models", "streaming")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -31,6 +31,11 @@ STREET_ABBREVIATIONS = {
 MIN_LENGTH_FOR_TYPOS = 6
 
 
+def is_spelling_of(word: str, text: Column) -> Column:
+    """Whether `text` is `word` in lower, upper or title case, give or take blanks. Never null."""
+    return F.trim(text).isin(word.lower(), word.upper(), word.title()).eqNullSafe(True)
+
+
 def bare_letters(text: Column) -> Column:
     """Only the letters and digits, in lower case and without accents; null if there are none."""
     plain = F.translate(F.lower(text), _ACCENTED, _PLAIN)

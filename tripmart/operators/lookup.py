@@ -75,7 +75,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict[str, int]]:
     """The hashes of the keys that would fill over half a task, and how many ways to split each."""
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    total = hashes.count()
+    total = 0 if rows.isStreaming else hashes.count()
     if total == 0:
         return []
     tasks = shuffle_partitions(rows.sparkSession)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.lookup import lookup
 from tripmart.plans import dimensions, facts
+from tripmart.plans.bookings import BOOKING_TYPES
 from tripmart.plans.journal import Journal
 from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.staging import staged_tables
@@ -142,3 +143,16 @@ def described_bookings(star: Star) -> DataFrame:
         F.coalesce("airport_city", "hotel_city").alias("destination_city"),
         "price",
     )
+
+
+def bookings_per_version(star: Star) -> DataFrame:
+    """Each customer version with the number of flight and hotel fact rows that carry its key."""
+    versions = star["dim_customer"].select(
+        "customer_key", "customer_id", "effective_date", "is_current"
+    )
+    for booking_type in BOOKING_TYPES:
+        counts = star[f"fct_{booking_type}_bookings"].groupBy("customer_key").count()
+        versions = versions.join(counts, "customer_key", "left").select(
+            *versions.columns, F.zeroifnull("count").alias(f"{booking_type}_rows")
+        )
+    return versions
