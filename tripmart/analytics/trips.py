@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions import timetable
 from tripmart.functions.measures import stay_nights, sum_or_zero
-from tripmart.functions.timetable import duration_minutes, seconds_of_day
 from tripmart.operators.ranges import distinct_with_successor
 
 SECONDS_PER_DAY = 86_400
@@ -59,20 +59,13 @@ def connections(flights: DataFrame) -> DataFrame:
     doesn't simply fly back. Legs are ordered in ranges that may cut through a trip, so even a
     trip id shared by a large part of the table is spread over many tasks.
     """
-    midnight = F.unix_date("departure_date").cast("bigint") * SECONDS_PER_DAY
-    legs = flights.select(
-        "trip_id",
-        (midnight + seconds_of_day(F.col("departure_time"))).alias("departs"),
-        "flight_number",
-        "airport_src",
-        "airport_dst",
-        duration_minutes(F.col("flight_duration")).alias("minutes"),
-    ).dropna()
-
     onward = F.col("onward")
-    layover = onward.departs - F.col("departs") - F.col("minutes") * 60
+    days_later = F.datediff(onward.departure_date, "departure_date").cast("bigint")
+    arrival = timetable.seconds_of_day(F.col("departure_time")) + F.col("minutes") * 60
+    leaving = days_later * SECONDS_PER_DAY + timetable.seconds_of_day(onward.departure_time)
+    layover = leaving - arrival
     return (
-        distinct_with_successor(legs, "onward")
+        distinct_with_successor(flights, _legs, "onward")
         .where(
             (onward.trip_id == F.col("trip_id"))
             & (onward.airport_src == F.col("airport_dst"))
@@ -82,3 +75,21 @@ def connections(flights: DataFrame) -> DataFrame:
         .groupBy(F.col("airport_dst").alias("airport_id"))
         .agg(F.count("*").alias("connections"), (F.avg(layover) / 60).alias("avg_layover_minutes"))
     )
+
+
+def _legs(flights: DataFrame) -> DataFrame:
+    """The leg of each seat with a readable timetable, its columns in the order legs are flown."""
+    time, duration = F.col("departure_time"), F.col("flight_duration")
+    return (
+        flights.dropna(subset=["departure_date", "airport_src", "airport_dst"])
+        .where(timetable.is_clock_time(time) & timetable.is_duration(duration))
+        .select(
+            "trip_id",
+            "departure_date",
+            time,
+            "flight_number",
+            "airport_src",
+            "airport_dst",
+            timetable.duration_minutes(duration).alias("minutes"),
+        )
+    )

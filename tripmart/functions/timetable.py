@@ -5,24 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-_DURATION = r"\A[0-9]{1,2}(h [0-9]{2}m|:[0-9]{2})\z"
+_CLOCK_TIME = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_DURATION = r"\A[0-9]{1,2}(?:h [0-9]{2}m|:[0-9]{2})\z"
+
+
+def is_clock_time(time: Column) -> Column:
+    """Whether the text is a valid `HH:mm:ss`. Such texts sort in the order of time."""
+    return time.rlike(_CLOCK_TIME)
 
 
 def seconds_of_day(time: Column) -> Column:
-    """Seconds since midnight of a valid `HH:mm:ss`; null for any other text."""
+    """Seconds since midnight of a text that `is_clock_time`."""
     hours, minutes, seconds = (F.substring(time, at, 2).try_cast("int") for at in (1, 4, 7))
-    return F.when(time.rlike(_CLOCK_TIME), (hours * 60 + minutes) * 60 + seconds)
+    return (hours * 60 + minutes) * 60 + seconds
+
+
+def is_duration(duration: Column) -> Column:
+    """Whether the text is a duration written like `2h 05m` or `02:05`."""
+    return duration.rlike(_DURATION)
 
 
 def duration_minutes(duration: Column) -> Column:
-    """The minutes in a duration written like `2h 05m` or `02:05`; null for any other text."""
+    """The minutes in a text that `is_duration`."""
 
     def minutes(hours: Column, rest: Column) -> Column:
         return hours.try_cast("int") * 60 + rest.try_cast("int")
 
     in_words = minutes(F.substring_index(duration, "h", 1), F.substring(duration, -3, 2))
     as_clock = minutes(F.substring_index(duration, ":", 1), F.substring(duration, -2, 2))
-    return F.when(
-        duration.rlike(_DURATION), F.when(duration.endswith("m"), in_words).otherwise(as_clock)
-    )
+    return F.when(duration.endswith("m"), in_words).otherwise(as_clock)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.analytics.fares import ROUTE, with_distance
 from tripmart.functions.dates import month_number
 from tripmart.functions.text import is_spelling_of
-from tripmart.functions.timetable import duration_minutes
+from tripmart.functions.timetable import duration_minutes, is_duration
 from tripmart.models.linear import fit_formula
 from tripmart.operators.lookup import lookup
 from tripmart.sources.schemas import FLIGHT_BOOKINGS
@@ -83,8 +83,9 @@ def score_later_bookings(flights: DataFrame, airports: DataFrame, cutoff: date)
 
 
 def _describe(tickets: DataFrame, airports: DataFrame) -> DataFrame:
+    duration = F.col("flight_duration")
     minutes = F.coalesce(
-        F.nullifzero(duration_minutes(F.col("flight_duration"))),
+        F.when(is_duration(duration), duration_minutes(duration)),
         F.col("km") / CRUISE_KM_PER_MINUTE + GROUND_MINUTES,
     )
     return with_distance(tickets, airports).withColumns(

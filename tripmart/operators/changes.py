@@ -30,12 +30,29 @@ def revisions(changes: DataFrame) -> DataFrame:
 
 def winners(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The deciding revision of each key. Each task keeps only its own best before the shuffle."""
-    values = [name for name in candidates.columns if name not in (*key, LAST_CHANGE)]
     return (
-        candidates.groupBy(*key)
-        .agg(F.max(F.struct(LAST_CHANGE, *values)).alias("_winner"))
-        .select(*key, "_winner.*")
-        .select(*candidates.columns)
+        _packed(candidates, key, "_winner")
+        .groupBy(*key)
+        .agg(F.max("_winner").alias("_winner"))
+        .select(*[name if name in key else f"_winner.{name}" for name in candidates.columns])
+    )
+
+
+def superseding(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `incoming` revisions that decide their key, given the `stored` ones.
+
+    Each comes with the revision that it replaces as the struct `before`, null for a new key.
+    Both sides meet in one aggregation rather than a join, so no key can overload a task.
+    """
+    before, after = F.col("before"), F.col("after")
+    is_newer = before[LAST_CHANGE].isNull() | (after[LAST_CHANGE] > before[LAST_CHANGE])
+    return (
+        _packed(stored, key, "before")
+        .unionByName(_packed(incoming, key, "after"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
+        .where(after.isNotNull() & is_newer)
+        .select(*key, "after.*", before)
     )
 
 
@@ -48,3 +65,9 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     """The table that `rows` becomes after all `changes`."""
     merged = overlay(untouched(rows), winners(revisions(changes), key), key)
     return merged.where(~F.col(IS_DELETED)).select(*rows.columns)
+
+
+def _packed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """The key, and the rest of each revision as a struct that is greater for a later change."""
+    values = [column for column in rows.columns if column not in (*key, LAST_CHANGE)]
+    return rows.select(*key, F.struct(LAST_CHANGE, *values).alias(name))

@@ -15,6 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.sizing import fits_broadcast
 from tripmart.session import shuffle_partitions
 
 SAMPLE_ROWS_PER_TASK = 200
@@ -61,17 +62,6 @@ def lookup(
     return rows.join(dimension, reduce(and_, matches), how).select(*columns)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`.
-
-    Stored tables are sized from their files. The results of joins and aggregations are sized
-    pessimistically, so materialize those first if they may be small.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict[str, int]]:
     """The hashes of the keys that would fill over half a task, and how many ways to split each."""
     hashes = rows.select(F.xxhash64(*keys).alias("key"))

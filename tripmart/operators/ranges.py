@@ -1,7 +1,7 @@
 """Window functions over a total order, without moving all rows into one task.
 
 A window with no `partitionBy` runs in a single task. Here the sort order is cut into ranges of
-similar size, each range is a window partition of its own, and what a range needs to know about
+similar size, each range is sorted in a partition of its own, and what a range needs to know about
 the others (one number or one row) is passed to it as a literal.
 
 The cut points are fixed before any row moves. Every pass, and every retry of a lost task, thus
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -21,15 +21,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tripmart.operators.sizing import estimated_bytes
 from tripmart.session import shuffle_partitions
 
 RANGE = "_range"
 
+# Keys that take less room than this are sorted sooner than their ranges could be planned.
+MIN_BYTES_TO_CUT = 512 * 1024
 MIN_ROWS_PER_RANGE = 10_000
 MAX_ROWS_PER_RANGE = 20_000_000
+# These two bound what is collected for planning. Beyond them ranges grow and their sorts spill.
 MAX_RANGES = 50_000
-SAMPLE_ROWS_PER_RANGE = 100
 MAX_SAMPLE_ROWS = 1_000_000
+SAMPLE_ROWS_PER_RANGE = 100
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -39,30 +43,38 @@ class Ranges:
     """Cut points, as JSON, in the ascending order of the columns of `key`."""
 
     key: StructType
-    cuts: tuple[str, ...]
+    cuts: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], count: int | None = None) -> Ranges:
-        """Find `count` ranges of similar size; by default as many as the rows call for.
+        """Cut `rows` into `count` ranges of similar size; by default as many as they call for."""
+        return cls.of_derived(rows, lambda some: some.select(*order), count)
 
-        The cuts come from a bounded sample. They affect only the balance of the work, never
-        its result.
+    @classmethod
+    def of_derived(
+        cls, rows: DataFrame, derive: Callable[[DataFrame], DataFrame], count: int | None = None
+    ) -> Ranges:
+        """Like `of`, for the keys `derive(rows)`. Only a bounded sample of them is computed.
+
+        The sample affects the balance of the work, never its result.
         """
-        keys = rows.select(*order)
-        total = keys.count()
+        keys = derive(rows)
+        if count is None and estimated_bytes(keys) < MIN_BYTES_TO_CUT:
+            return cls(keys.schema)
+        total = rows.count()
         count = count or _range_count(total, shuffle_partitions(rows.sparkSession))
         if count == 1 or total == 0:
-            return cls(keys.schema, ())
+            return cls(keys.schema)
 
         wanted = min(count * SAMPLE_ROWS_PER_RANGE, MAX_SAMPLE_ROWS)
         sample = (
-            keys.sample(min(1.0, wanted / total), seed=0)
-            .orderBy(*order)
+            derive(rows.sample(min(1.0, wanted / total), seed=0))
+            .orderBy(*keys.columns)
             .limit(2 * wanted)
-            .select(F.to_json(F.struct(*order), _EXACT_JSON))
+            .select(F.to_json(F.struct("*"), _EXACT_JSON))
             .collect()
         )
-        picks = (sample[len(sample) * i // count][0] for i in range(1, count))
+        picks = [sample[len(sample) * i // count][0] for i in range(1, count)] if sample else []
         return cls(keys.schema, tuple(dict.fromkeys(picks)))
 
     @property
@@ -89,6 +101,7 @@ class Ranges:
         return self.label(rows).repartitionById(self.count, RANGE)
 
     def window(self) -> WindowSpec:
+        """Each range of spread rows, in key order."""
         return Window.partitionBy(RANGE).orderBy(*self.key.names)
 
     def total_before(self, rows: DataFrame, amount: Column) -> Column:
@@ -122,8 +135,12 @@ def with_dense_key(
     """
     keys = rows if keys_from is None else keys_from
     ranges = Ranges.of(keys, order)
-    number = ranges.total_before(keys, F.lit(1)) + F.row_number().over(ranges.window()) + after
-    return ranges.spread(rows).select(number.alias(name), *rows.columns)
+    # The id's lower 33 bits count a partition's rows as they leave the sort, which a retried task
+    # repeats exactly. `row_number` would give the same, but buffers the whole range once more.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    number = ranges.total_before(keys, F.lit(1)) + position + (after + 1)
+    in_order = ranges.spread(rows).sortWithinPartitions(*order)
+    return in_order.select(number.alias(name), *rows.columns)
 
 
 def with_total_before(rows: DataFrame, name: str, amount: str, order: Sequence[str]) -> DataFrame:
@@ -138,15 +155,18 @@ def with_total_before(rows: DataFrame, name: str, amount: str, order: Sequence[s
     return ranges.spread(rows).select(*rows.columns, total.alias(name))
 
 
-def distinct_with_successor(rows: DataFrame, name: str) -> DataFrame:
-    """The distinct rows, each with the next one in the order of all columns as a struct.
+def distinct_with_successor(
+    rows: DataFrame, derive: Callable[[DataFrame], DataFrame], name: str
+) -> DataFrame:
+    """The distinct rows of `derive(rows)`, each with the next in column order as a struct.
 
-    A cut is itself a row, namely the first of its range, so it is the successor that the last
-    row of the range before it is missing.
+    `derive` must work row by row. A cut is then itself a derived row, namely the first of its
+    range, so it is the successor that the last row of the range before it is missing.
     """
-    ranges = Ranges.of(rows, rows.columns)
-    successor = F.coalesce(F.lead(F.struct(*rows.columns)).over(ranges.window()), ranges.next_cut())
-    return ranges.spread(rows.distinct()).select(*rows.columns, successor.alias(name))
+    ranges, derived = Ranges.of_derived(rows, derive), derive(rows)
+    within_range = F.lead(F.struct(*derived.columns)).over(ranges.window())
+    successor = F.coalesce(within_range, ranges.next_cut())
+    return ranges.spread(derived.distinct()).select(*derived.columns, successor.alias(name))
 
 
 def _range_count(rows: int, tasks: int) -> int:

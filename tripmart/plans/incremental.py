@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import add_tallies
-from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, revisions
+from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, revisions, superseding, untouched
 from tripmart.operators.ranges import with_dense_key
 from tripmart.plans.bookings import all_bookings, daily_figures, daily_tallies
 from tripmart.plans.facts import HOTEL_FACT_COLUMNS, with_stay_keys
 from tripmart.plans.warehouse import Warehouse
-from tripmart.sources.feeds import monthly_batches
+from tripmart.session import side_by_side
+from tripmart.sources.feeds import Batch, monthly_batches
 from tripmart.sources.schemas import FLIGHT_BOOKINGS, HOTEL_BOOKINGS
 from tripmart.storage.merged import MergedTable
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import materialize, materialize_measured
 
 
 def catch_up(bookings: MergedTable, changes: DataFrame) -> None:
     """Merge the monthly batches of a change feed, from the first that the table doesn't have."""
-    for batch in monthly_batches(changes, after=bookings.table.current().marks.get("position")):
+    for batch in monthly_batches(changes, after=bookings.table.mark("position")):
         bookings.merge(revisions(batch.changes), {"position": batch.position})
 
 
@@ -50,18 +48,23 @@ class LiveHotelFact:
 
         A deleted trip's key stays on its stored delete, so it is never given to another trip.
         """
-        incoming = self._keyed(revisions(changes), LAST_CHANGE, IS_DELETED)
-        pending = materialize(
-            self.fact.preview(incoming).select(f"before.{self.KEY}", *incoming.columns)
-        )
         is_new = F.col(self.KEY).isNull() & ~F.col(IS_DELETED)
-        highest_key = self.fact.table.read().agg(F.max(self.KEY)).first()[0] or 0
-        numbered = with_dense_key(
-            pending.where(is_new).drop(self.KEY), self.KEY, HOTEL_BOOKINGS.key, after=highest_key
+        deciding = self.fact.preview(revisions(changes)).select(f"before.{self.KEY}", "*")
+        pending, counted = materialize_measured(deciding.drop("before"), new=F.count_if(is_new))
+
+        # Until the first merge, the keys given out are those of the rows that the fact began with.
+        given = self.fact.table.mark("keys_given") or self.fact.table.current().row_count("loaded")
+        new = pending.where(is_new).drop(self.KEY)
+        numbered = pending.where(~is_new).unionByName(
+            with_dense_key(new, self.KEY, HOTEL_BOOKINGS.key, after=given)
+        )
+        self.fact.merge(
+            self._keyed(numbered, self.KEY, LAST_CHANGE, IS_DELETED),
+            {"keys_given": given + counted["new"]},
         )
-        self.fact.merge(pending.where(~is_new).unionByName(numbered))
 
     def read(self) -> DataFrame:
+        """One row per remaining stay."""
         return self.fact.read().drop(LAST_CHANGE)
 
     def _keyed(self, stays: DataFrame, *kept: str) -> DataFrame:
@@ -72,54 +75,70 @@ class LiveHotelFact:
 class LiveDailyTotals:
     """Daily totals that follow late, moved, repriced and cancelled bookings without a recount.
 
-    A narrow ledger holds each booking's day and price. A batch takes every changed booking out
-    of the day it stood in and adds it to its new one; no other day is recounted. The ledger is
-    written last and names the totals that go with it, so both move on together or not at all.
+    `flights` and `hotels` are the full load that the change feeds continue. A batch first adds
+    its deciding changes to a ledger, each with the day and price that it replaces. The totals
+    then take those bookings out of their old day and into their new one; no day is recounted.
+    They note how much of the ledger they contain, so a stop between the two writes loses nothing.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        key = ("booking_type", *FLIGHT_BOOKINGS.key)
-        self.ledger = MergedTable(warehouse.live("booking_ledger"), key)
-        self.totals = warehouse.live("ledger_totals")
+    KEY = ("trip_id", "booking_type", "flight_number", "seat_number")
 
-    def start(self, flights: DataFrame, hotels: DataFrame) -> None:
-        """Count a full load, unless the totals exist already."""
-        if self.ledger.table.latest() is None:
-            totals = self.totals.replace(daily_tallies(flights, hotels))
-            self.ledger.start(_ledger_rows(flights, hotels), {"totals": totals.number})
+    def __init__(self, warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) -> None:
+        self.ledger = warehouse.live("booking_ledger")
+        self.totals = warehouse.live("ledger_totals")
+        self._full_load = (flights, hotels)
 
     def catch_up(self, flight_changes: DataFrame, hotel_changes: DataFrame) -> None:
         """Apply the monthly batches of both feeds, from the first that is not yet counted."""
-        changes = ledger_changes(flight_changes, hotel_changes)
-        for batch in monthly_batches(changes, self.ledger.table.current().marks.get("position")):
-            self.apply(batch.changes, {"position": batch.position})
-
-    def apply(self, changes: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
-        """Apply one batch of `ledger_changes`. Changes that were applied before move nothing."""
-        incoming = revisions(changes)
-        entries = F.array(_entry(F.col("before"), -1), _entry(F.struct(*incoming.columns), 1))
-        moves = self.ledger.preview(incoming).select(F.inline(entries)).where("counts")
+        envelope = ("change_id", "change_type", "received_at")
+        changes = _ledger_rows(flight_changes, hotel_changes, *envelope)
+        # One scan of the full load serves all batches.
+        touched = _ledger_rows(*self._full_load).join(
+            changes.select(*self.KEY).distinct(), list(self.KEY), "semi"
+        )
+        batches, as_loaded, _ = side_by_side(
+            changes.sparkSession,
+            lambda: monthly_batches(changes, after=self.ledger.mark("position")),
+            lambda: untouched(materialize(touched)),
+            self._restate,
+        )
+        for batch in batches:
+            self._enter(batch, as_loaded)
+            self._restate()
+
+    def read(self) -> DataFrame:
+        """Bookings, revenue and mean price of each day and type that has bookings."""
+        return daily_figures(self.totals.read())
+
+    def _enter(self, batch: Batch, as_loaded: DataFrame) -> None:
+        """Add a batch to the ledger. Changes that were entered or overtaken before add nothing."""
+        entered = self.ledger.latest()
+        stored = as_loaded.unionByName(entered.read().drop("before")) if entered else as_loaded
+        deciding = superseding(stored, revisions(batch.changes), self.KEY)
+        self.ledger.append(entered, deciding, marks={"position": batch.position})
+
+    def _restate(self) -> None:
+        """Bring the totals up to the end of the ledger. New totals begin with the full load."""
+        totals = self.totals.latest() or self.totals.replace(
+            daily_tallies(*self._full_load), marks={"ledger": 0}
+        )
+        ledger = self.ledger.latest()
+        if ledger is None or ledger.number == totals.marks["ledger"]:
+            return
+        entries = ledger.added_since(totals.marks["ledger"])
+        out_and_in = F.array(_move(F.col("before"), -1), _move(F.struct(*entries.columns), 1))
+        moves = entries.select("booking_type", F.inline(out_and_in)).where("counts").drop("counts")
         restated = (
-            self._tallies()
-            .unionByName(moves.drop("counts"))
+            totals.read()
+            .unionByName(moves)
             .groupBy("full_date", "booking_type")
             .agg(*add_tallies())
             .where(F.col("total_bookings") > 0)
         )
         revenue = F.when(F.col("priced_bookings") > 0, F.col("total_revenue"))
-        totals = self.totals.replace(restated.withColumn("total_revenue", revenue))
-        self.ledger.merge(incoming, {**(marks or {}), "totals": totals.number})
-
-    def read(self) -> DataFrame:
-        return daily_figures(self._tallies())
-
-    def _tallies(self) -> DataFrame:
-        return self.totals.version(self.ledger.table.current().marks["totals"]).read()
-
-
-def ledger_changes(flight_changes: DataFrame, hotel_changes: DataFrame) -> DataFrame:
-    """Both change feeds as one feed of changes to the ledger."""
-    return _ledger_rows(flight_changes, hotel_changes, "change_id", "change_type", "received_at")
+        self.totals.replace(
+            restated.withColumn("total_revenue", revenue), marks={"ledger": ledger.number}
+        )
 
 
 def _ledger_rows(flights: DataFrame, hotels: DataFrame, *kept: str) -> DataFrame:
@@ -127,11 +146,10 @@ def _ledger_rows(flights: DataFrame, hotels: DataFrame, *kept: str) -> DataFrame
     return all_bookings(flights, hotels, *FLIGHT_BOOKINGS.key, "price", *kept)
 
 
-def _entry(revision: Column, sign: int) -> Column:
+def _move(revision: Column, sign: int) -> Column:
     """What adding (1) or taking out (-1) a revision does to the tally of its day."""
     return F.struct(
         revision.full_date.alias("full_date"),
-        revision.booking_type.alias("booking_type"),
         F.lit(sign).alias("total_bookings"),
         (revision.price.cast("bigint") * sign).alias("total_revenue"),
         (revision.price.isNotNull().cast("int") * sign).alias("priced_bookings"),

@@ -260,8 +260,8 @@ def fct_daily_bookings_incremental(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep stored daily totals right as late, moved, repriced and cancelled bookings arrive."""
-    totals = incremental.LiveDailyTotals(Warehouse(spark, warehouse_dir))
-    totals.start(*read_tables(spark, source_dir, "flight_bookings", "hotel_bookings"))
+    full_load = read_tables(spark, source_dir, "flight_bookings", "hotel_bookings")
+    totals = incremental.LiveDailyTotals(Warehouse(spark, warehouse_dir), *full_load)
     totals.catch_up(
         *read_tables(spark, source_dir, "flight_booking_changes", "hotel_booking_changes")
     )

@@ -30,8 +30,7 @@ class Snapshot:
 
     def last_run(self) -> datetime | None:
         """The time of the newest run merged by `merge_run`."""
-        version = self.table.latest()
-        last_run = version.marks.get("last_run") if version else None
+        last_run = self.table.mark("last_run")
         return datetime.fromisoformat(last_run) if last_run else None
 
     def merge_run(self, extract: DataFrame, run_time: datetime) -> Version:

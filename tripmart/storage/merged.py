@@ -18,7 +18,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, overlay, untouched, winners
+from tripmart.operators.changes import (
+    IS_DELETED,
+    LAST_CHANGE,
+    overlay,
+    superseding,
+    untouched,
+    winners,
+)
 from tripmart.storage.table import Table, Version
 
 COMPACTION_SHARE = 0.25
@@ -42,7 +49,7 @@ class MergedTable:
         """Apply the revisions that are newer than what the table holds for their key."""
         base = self.table.latest()
         if base and base.row_count("settled"):
-            revisions = self._newer_than(base.read("settled"), revisions)
+            revisions = self._newer_than(base.read("settled"), winners(revisions, self.key))
         if base:
             revisions = base.read("recent").unionByName(revisions)
         merged = self.table.write(
@@ -57,14 +64,8 @@ class MergedTable:
 
     def preview(self, revisions: DataFrame) -> DataFrame:
         """The revisions that `merge` would apply, each with the one it replaces as `before`."""
-        stored = self.table.read().join(revisions.select(*self.key), self.key, "left_semi")
-        before = winners(stored, self.key).select(*self.key, F.struct("*").alias("before"))
-        superseded = F.col(LAST_CHANGE) <= F.col("before")[LAST_CHANGE]
-        return (
-            winners(revisions, self.key)
-            .join(before, self.key, "left")
-            .where(~superseded.eqNullSafe(True))
-        )
+        stored = self.table.read().join(revisions.select(self.key).distinct(), self.key, "semi")
+        return superseding(stored, revisions, self.key)
 
     def compact(self) -> Version:
         """Rewrite the table so that no row hides another. Its content stays the same."""

@@ -41,13 +41,11 @@ class Version:
 
     def read(self, *sections: str) -> DataFrame:
         """The rows of the named sections, or of all of them."""
-        spark, schema = self.folder.spark, StructType.fromJson(self.schema)
-        paths = [(self.folder / part["path"]).path for part in self._parts_of(sections)]
-        if not paths:
-            return spark.range(1).limit(0).select(
-                [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            )
-        return spark.read.schema(schema).parquet(*paths)
+        return self._read(self._parts_of(sections))
+
+    def added_since(self, number: int) -> DataFrame:
+        """The rows that were written after the table's `number`-th write."""
+        return self._read([part for part in self.parts if part["version"] > number])
 
     def row_count(self, *sections: str) -> int:
         """How many rows were written to the named sections, or to all of them."""
@@ -56,6 +54,12 @@ class Version:
     def _parts_of(self, sections: tuple[str, ...]) -> list[dict[str, Any]]:
         return [part for part in self.parts if not sections or part["section"] in sections]
 
+    def _read(self, parts: list[dict[str, Any]]) -> DataFrame:
+        paths = [(self.folder / part["path"]).path for part in parts]
+        rows = self.folder.spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so it drops joins against them.
+        return rows if paths else rows.limit(0)
+
 
 class Table:
     """A stored table with one writer at a time and any number of readers."""
@@ -92,6 +96,17 @@ class Table:
         """The table's rows as they are now; later writes don't affect the result."""
         return self.current().read(*sections)
 
+    def mark(self, name: str) -> Any:
+        """The progress last saved under `name`, or None."""
+        version = self.latest()
+        return version.marks.get(name) if version else None
+
+    def append(
+        self, base: Version | None, rows: DataFrame, *, marks: Mapping[str, Any] | None = None
+    ) -> Version:
+        """Store the version that follows `base`: all that it holds, plus `rows`."""
+        return self.write(base, rows, {"all": F.lit(True)}, keep=["all"], marks=marks)
+
     def replace(
         self,
         rows: DataFrame,
@@ -131,9 +146,15 @@ class Table:
             file_system.delete(path, True)
             raise
 
+        number = base.number + 1 if base else 1
         kept = [part for part in base.parts if part["section"] in keep] if base else []
         written = [
-            {"section": name, "path": f"{draft}/{_SECTION}={name}", "rows": counts[name]}
+            {
+                "section": name,
+                "path": f"{draft}/{_SECTION}={name}",
+                "rows": counts[name],
+                "version": number,
+            }
             for name in sections
             if counts[name]
         ]
@@ -142,7 +163,6 @@ class Table:
             "parts": kept + written,
             "marks": {**(base.marks if base else {}), **(marks or {})},
         }
-        number = base.number + 1 if base else 1
         self._log.create_record(f"{number:010d}", record)
         self._newest_seen = Version(self.folder, number, **record)
         return self._newest_seen
