@@ -101,8 +101,8 @@ def _upsert_to(warehouse: Warehouse, name: str, totals: DataFrame, key: Sequence
 
 
 def _microseconds(time: str) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(time))
+    # `timestamp_diff` would go through the session's time zone and its daylight saving.
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
 def _floor_divide(amount: Column, unit: int) -> Column:
