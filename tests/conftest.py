@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_rows
 from tests.rows import settings, write_export
-from tripmart.operators import ranges
+from tripmart.operators import ranges, sizing
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import session_builder
 
@@ -69,7 +69,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small rows take the ways meant for large ones: no broadcasts and many ranges."""
-    monkeypatch.setattr(ranges, "MIN_BYTES_TO_CUT", 0)
+    monkeypatch.setattr(sizing, "TINY_BYTES", 0)
     monkeypatch.setattr(ranges, "MIN_ROWS_PER_RANGE", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -1,22 +1,51 @@
-"""All jobs by name. A job takes a session and a folder of Parquet exports, and returns rows."""
+"""The jobs, reports and streams of the library, by name."""
 
 from __future__ import annotations
 
-import importlib
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "reports", "quality", "analytics", "models", "streaming")
+from tripmart.analytics import jobs as analytics_jobs
+from tripmart.models import jobs as model_jobs
+from tripmart.plans import jobs as warehouse_jobs
+from tripmart.plans.star import row_counts
+from tripmart.quality import jobs as quality_jobs
+from tripmart.reports import jobs as report_jobs
+from tripmart.reports import leaders, prices, summary, volume
+from tripmart.streaming import jobs as streaming_jobs
+from tripmart.streaming.live import LiveStreams
+
+# Each takes the tables of a star by name.
+REPORTS = {
+    "daily_volume": volume.daily_volume,
+    "monthly_price": prices.monthly_ticket_price,
+    "monthly_airline_price": prices.monthly_airline_price,
+    "monthly_hotel_price": prices.monthly_hotel_price,
+    "travel_class": prices.travel_classes,
+    "top_airlines": leaders.top_airlines,
+    "top_hotels": leaders.top_hotels,
+    "top_routes": leaders.top_routes,
+    "key_insights": summary.key_insights,
+    "customer_versions": summary.customer_versions,
+    "row_counts": row_counts,
+}
+
+STREAMS = {name: method for name, method in vars(LiveStreams).items() if not name.startswith("_")}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's `jobs` module."""
-    jobs = {}
-    for package in PACKAGES:
-        module = importlib.import_module(f"tripmart.{package}.jobs")
-        for name, job in vars(module).items():
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_":
-                jobs[name] = job
-    return jobs
+    """The public functions of the `jobs` modules. Each takes a session and a Parquet export."""
+    modules = (warehouse_jobs, report_jobs, quality_jobs, analytics_jobs, model_jobs, streaming_jobs)
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and inspect.getmodule(job) is module and not name.startswith("_")
+    }
+
+
+def summary_of(function: Callable) -> str:
+    """The first line of a function's documentation."""
+    return inspect.getdoc(function).splitlines()[0]

@@ -26,6 +26,11 @@ def month_of_key(key: Column | str) -> Column:
     return F.floor(F.pmod(key, F.lit(10_000)) / 100).cast("int")
 
 
+def date_of_key(key: Column | str) -> Column:
+    """The day that a date key stands for, without a join to the calendar."""
+    return F.make_date(year_of_key(key), month_of_key(key), F.pmod(key, F.lit(100)))
+
+
 def month_number(day: Column | str) -> Column:
     """A count of calendar months in which consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day)

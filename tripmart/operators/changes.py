@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
+BATCH = "batch"
 
 
 def untouched(rows: DataFrame) -> DataFrame:
@@ -31,43 +32,45 @@ def revisions(changes: DataFrame) -> DataFrame:
 def winners(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The deciding revision of each key. Each task keeps only its own best before the shuffle."""
     return (
-        _packed(candidates, key, "_winner")
-        .groupBy(*key)
-        .agg(F.max("_winner").alias("_winner"))
+        candidates.groupBy(*key)
+        .agg(F.max(_packed(candidates, key)).alias("_winner"))
         .select(*[name if name in key else f"_winner.{name}" for name in candidates.columns])
     )
 
 
 def superseding(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `incoming` revisions that decide their key, given the `stored` ones.
+    """The `incoming` revisions that take effect when applied to `stored`, `batch` by `batch`.
 
     Each comes with the revision that it replaces as the struct `before`, null for a new key.
-    Both sides meet in one aggregation rather than a join, so no key can overload a task.
+    All batches are decided in one pass, in a window that holds one row per batch of a key.
     """
-    before, after = F.col("before"), F.col("after")
-    is_newer = before[LAST_CHANGE].isNull() | (after[LAST_CHANGE] > before[LAST_CHANGE])
-    return (
-        _packed(stored, key, "before")
-        .unionByName(_packed(incoming, key, "after"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
-        .where(after.isNotNull() & is_newer)
-        .select(*key, "after.*", before)
+    # Comparing hashes is cheap, and a stored row that matches by accident has no effect.
+    touched = incoming.select(F.xxhash64(*key).alias("_touched")).distinct()
+    affected = stored.join(touched, F.xxhash64(*key) == F.col("_touched"), "semi")
+    candidates = winners(incoming.unionByName(affected, allowMissingColumns=True), [*key, BATCH])
+
+    in_turn = Window.partitionBy(*key).orderBy(F.asc_nulls_first(BATCH))
+    best_so_far = F.max(_packed(candidates, [*key, BATCH])).over(
+        in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    replaced = F.col("before")[LAST_CHANGE]
+    return candidates.withColumn("before", best_so_far).where(
+        F.col(BATCH).isNotNull() & (replaced.isNull() | (F.col(LAST_CHANGE) > replaced))
     )
 
 
 def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `newer`, and those of `older` whose key it lacks."""
-    return older.join(newer.select(*key), list(key), "left_anti").unionByName(newer)
+    """The deciding revisions among `newer`, and those of `older` whose key it lacks."""
+    unchanged = older.join(newer.select(*key).distinct(), list(key), "left_anti")
+    return unchanged.unionByName(winners(newer, key)).select(*older.columns)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table that `rows` becomes after all `changes`."""
-    merged = overlay(untouched(rows), winners(revisions(changes), key), key)
+    merged = overlay(untouched(rows), revisions(changes), key)
     return merged.where(~F.col(IS_DELETED)).select(*rows.columns)
 
 
-def _packed(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """The key, and the rest of each revision as a struct that is greater for a later change."""
-    values = [column for column in rows.columns if column not in (*key, LAST_CHANGE)]
-    return rows.select(*key, F.struct(LAST_CHANGE, *values).alias(name))
+def _packed(rows: DataFrame, key: Sequence[str]) -> Column:
+    """All of a revision but its key, as a struct that is greater for a later change."""
+    return F.struct(LAST_CHANGE, *[name for name in rows.columns if name not in (*key, LAST_CHANGE)])

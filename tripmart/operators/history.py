@@ -2,10 +2,10 @@
 
 A sighting is a row of the entity's key, its attributes and `valid_from`, the time it was seen.
 Attributes are compared as stored, and null differs from a value but not from null. An entity
-that is not seen keeps its version.
+that is not seen keeps its version, and exact copies of a sighting count once.
 
-The windows here hold one row per run for each key, so they stay small however many rows a key
-has elsewhere. Exact copies are to be removed beforehand, which `distinct` does before shuffling.
+All windows here share one shuffle and one sort. Apart from copies they hold one row per run for
+each key, however many rows the key has elsewhere; see `thin_hot_copies` for the copies.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import moment
@@ -22,56 +22,52 @@ VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
 
-def versions(sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+def versions(sightings: DataFrame, key: Sequence[str], unique: bool = False) -> DataFrame:
     """Keep the sightings that begin a version, and add `valid_to`, null while a version is open.
 
-    Two sightings of one key at one time contradict each other. The first of them is kept and
-    ends where it begins, so that the caller can find `valid_to == valid_from` and refuse it.
+    Differing sightings of one key at one time clash, and so do copies if keys must be `unique`.
+    A clash gives a version that ends where it begins, which the caller can find and refuse.
     """
-    state = F.struct(*_attributes(sightings, key))
-    in_time = Window.partitionBy(*key).orderBy(VALID_FROM)
-    changed = ~state.eqNullSafe(F.lag(state).over(in_time))
-    clashes = F.col(VALID_FROM).isin(
-        F.lag(VALID_FROM).over(in_time), F.lead(VALID_FROM).over(in_time)
-    )
+    state, in_time = F.struct(*_attributes(sightings, key)), timeline(key)
+    differs = ~state.eqNullSafe(F.lag(state).over(in_time))
+    repeats_time = F.col(VALID_FROM) == F.lag(VALID_FROM).over(in_time)
+    clash = repeats_time if unique else repeats_time & differs
+    end = F.when(F.col("_clash"), F.col(VALID_FROM)).otherwise(F.lead(VALID_FROM).over(in_time))
     return (
-        sightings.withColumn("_begins", changed | clashes)
-        .where("_begins")
-        .select(*sightings.columns, F.lead(VALID_FROM).over(in_time).alias(VALID_TO))
+        sightings.withColumns({"_differs": differs, "_clash": clash})
+        .where(F.col("_differs") | F.col("_clash"))
+        .select(*sightings.columns, end.alias(VALID_TO))
     )
 
 
-def advance(open_versions: DataFrame, sightings: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What becomes of `open_versions` after further sightings, followed by the new versions.
+def continued(open_versions: DataFrame, sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sightings that began `open_versions`, and the new `sightings` that come after them.
 
-    Sightings that aren't later than their key's open version are ignored, so closed versions
+    Sightings that aren't later than their key's open version are left out, so closed versions
     never change and applying the same sightings again changes nothing.
     """
     columns = sightings.columns
-    both = (
-        open_versions.select(*columns, F.lit(True).alias("_stored"))
-        .unionByName(sightings.withColumn("_stored", F.lit(False)))
-        .withColumn(
-            "_open_since",
-            F.max(F.when(F.col("_stored"), F.col(VALID_FROM))).over(Window.partitionBy(*key)),
-        )
+    stored = open_versions.select(*columns, F.col(VALID_FROM).alias("_opened"))
+    whole = timeline(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_stale = F.col("_opened").isNull() & (F.col(VALID_FROM) <= F.max("_opened").over(whole))
+    return (
+        stored.unionByName(sightings, allowMissingColumns=True)
+        .withColumn("_stale", is_stale.eqNullSafe(True))
+        .where(~F.col("_stale"))
+        .select(*columns)
     )
-    is_later = F.col("_open_since").isNull() | (F.col(VALID_FROM) > F.col("_open_since"))
-    return versions(both.where(F.col("_stored") | is_later).select(*columns), key)
 
 
 def changes(sightings: DataFrame, key: Sequence[str], after: datetime) -> DataFrame:
     """The versions begun after a time: key, time, `change_kind` and `changed_columns`."""
     attributes = _attributes(sightings, key)
-    before = F.col("_before")
+    state, before = F.struct(*attributes), F.col("_before")
     differing = F.concat_ws(
         ",", *[F.when(~F.col(name).eqNullSafe(before[name]), name) for name in attributes]
     )
-    in_time = Window.partitionBy(*key).orderBy(VALID_FROM)
     return (
-        sightings.withColumn("_before", F.lag(F.struct(*attributes)).over(in_time))
-        .where(F.col(VALID_FROM) > moment(after))
-        .where(before.isNull() | (differing != ""))
+        sightings.withColumn("_before", F.lag(state).over(timeline(key)))
+        .where((F.col(VALID_FROM) > moment(after)) & ~state.eqNullSafe(before))
         .select(
             *key,
             VALID_FROM,
@@ -81,5 +77,10 @@ def changes(sightings: DataFrame, key: Sequence[str], after: datetime) -> DataFr
     )
 
 
+def timeline(key: Sequence[str]) -> WindowSpec:
+    """The sightings or versions of each entity, oldest first."""
+    return Window.partitionBy(*key).orderBy(VALID_FROM)
+
+
 def _attributes(sightings: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in sightings.columns if name not in (*key, VALID_FROM)]

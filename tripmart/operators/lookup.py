@@ -6,22 +6,23 @@ key. A plain shuffle join hands all rows of a key to one task.
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.sizing import fits_broadcast
+from tripmart.operators.sizing import fits_in_memory
+from tripmart.operators.skew import hot_keys
 from tripmart.session import shuffle_partitions
 
-SAMPLE_ROWS_PER_TASK = 200
 # Each key beyond the heaviest 200 holds under half a percent of the rows. Those are joined
 # unsalted, and adaptive execution splits their partitions if they still stand out.
 MAX_SALTED_KEYS = 200
+# Pieces of a hot key are kept well below a task's size, since hashing may put several in one.
+PIECES_PER_TASK = 8
 
 _SALT = "_salt"
 
@@ -46,39 +47,33 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     columns = rows.columns + [name for name in dimension.columns if name not in keys]
-    if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    elif hot := _hot_keys(rows if keys_from is None else keys_from, keys):
-        ways = F.from_json(F.lit(json.dumps(hot)), "array<struct<key: bigint, ways: int>>")
-        ways = F.coalesce(F.try_element_at(F.map_from_entries(ways), F.xxhash64(*keys)), F.lit(1))
-        rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
-        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    strategy = _join_strategy(dimension)
+    sampled = rows if keys_from is None else keys_from
+    if strategy != "broadcast" and (hot := hot_keys(sampled, keys, MAX_SALTED_KEYS)):
+        pieces = _pieces(keys, hot)
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys.append(_SALT)
 
-    dimension = dimension.withColumnsRenamed({key: f"_found_{key}" for key in keys})
+    found = dimension.withColumnsRenamed({key: f"_found_{key}" for key in keys})
     matches = [F.col(key) == F.col(f"_found_{key}") for key in keys]
     if condition is not None:
         matches.append(condition)
-    return rows.join(dimension, reduce(and_, matches), how).select(*columns)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict[str, int]]:
-    """The hashes of the keys that would fill over half a task, and how many ways to split each."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    total = 0 if rows.isStreaming else hashes.count()
-    if total == 0:
-        return []
-    tasks = shuffle_partitions(rows.sparkSession)
-    sampled = min(total, tasks * SAMPLE_ROWS_PER_TASK)
-    half_a_task = max(1.0, sampled / tasks / 2)
-    heaviest = (
-        hashes.sample(sampled / total, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > half_a_task)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SALTED_KEYS)
-        .collect()
-    )
-    # Pieces are kept well below a task's size, since hashing may put several in one task.
-    return [{"key": key, "ways": math.ceil(4 * seen / half_a_task)} for key, seen in heaviest]
+    joined = rows.join(found.hint(strategy) if strategy else found, reduce(and_, matches), how)
+    return joined.select(*columns)
+
+
+def _join_strategy(dimension: DataFrame) -> str | None:
+    """The cheapest join that the dimension's size is known to allow; else Spark's own choice."""
+    if fits_in_memory(dimension):
+        return "broadcast"
+    if fits_in_memory(dimension, shuffle_partitions(dimension.sparkSession)):
+        return "shuffle_hash"
+    return None
+
+
+def _pieces(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
+    """Into how many pieces the rows of a key are split; one unless it is hot."""
+    entries = [f"{hashed}L, {math.ceil(tasks * PIECES_PER_TASK)}" for hashed, tasks in hot.items()]
+    by_hash = F.expr(f"map({', '.join(entries)})")
+    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))

@@ -21,13 +21,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tripmart.operators.sizing import estimated_bytes
+from tripmart.operators.sizing import is_tiny
 from tripmart.session import shuffle_partitions
 
 RANGE = "_range"
 
-# Keys that take less room than this are sorted sooner than their ranges could be planned.
-MIN_BYTES_TO_CUT = 512 * 1024
 MIN_ROWS_PER_RANGE = 10_000
 MAX_ROWS_PER_RANGE = 20_000_000
 # These two bound what is collected for planning. Beyond them ranges grow and their sorts spill.
@@ -46,24 +44,22 @@ class Ranges:
     cuts: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], count: int | None = None) -> Ranges:
-        """Cut `rows` into `count` ranges of similar size; by default as many as they call for."""
-        return cls.of_derived(rows, lambda some: some.select(*order), count)
+    def of(cls, rows: DataFrame, order: Sequence[str]) -> Ranges:
+        """Cut `rows` into as many ranges of similar size as they call for."""
+        return cls.of_derived(rows, lambda some: some.select(*order))
 
     @classmethod
-    def of_derived(
-        cls, rows: DataFrame, derive: Callable[[DataFrame], DataFrame], count: int | None = None
-    ) -> Ranges:
+    def of_derived(cls, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> Ranges:
         """Like `of`, for the keys `derive(rows)`. Only a bounded sample of them is computed.
 
         The sample affects the balance of the work, never its result.
         """
         keys = derive(rows)
-        if count is None and estimated_bytes(keys) < MIN_BYTES_TO_CUT:
+        if is_tiny(keys):
             return cls(keys.schema)
         total = rows.count()
-        count = count or _range_count(total, shuffle_partitions(rows.sparkSession))
-        if count == 1 or total == 0:
+        count = _range_count(total, shuffle_partitions(rows.sparkSession))
+        if count == 1:
             return cls(keys.schema)
 
         wanted = min(count * SAMPLE_ROWS_PER_RANGE, MAX_SAMPLE_ROWS)

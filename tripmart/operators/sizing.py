@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# One task gets through this much sooner than a job could plan how to share it out.
+TINY_BYTES = 512 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the optimizer assumes, as `rows.explain("cost")` shows it.
@@ -14,7 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def is_tiny(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < TINY_BYTES
+
+
+def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether `rows`, dealt over `tasks`, stay within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit * tasks

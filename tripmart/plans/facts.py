@@ -45,10 +45,10 @@ def flight_fact(
     dim_airport: DataFrame,
 ) -> DataFrame:
     """One row per booked seat. Numbering comes last, so the fact is stored in key order."""
-    keyed = with_customer_key(
-        bookings.select(*FLIGHT_BOOKINGS.columns), current_customers(dim_customer)
-    )
-    keyed = with_flight_keys(keyed, dim_airline, dim_aircraft, dim_airport)
+    bookings = bookings.select(*FLIGHT_BOOKINGS.columns)
+    customers = current_customers(dim_customer).select("customer_id", "customer_key")
+    keyed = with_flight_keys(bookings, dim_airline, dim_aircraft, dim_airport)
+    keyed = lookup(keyed, customers, "customer_id", keys_from=bookings)
     return with_dense_key(
         keyed.select(*FLIGHT_FACT_COLUMNS),
         "flight_booking_key",
@@ -89,43 +89,43 @@ def daily_fact(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     bookings = dated(flights, "departure_date_key", "flight").unionByName(
         dated(hotels, "check_in_date_key", "hotel")
     )
+    return numbered_days(bookings.groupBy("date_key", "booking_type").agg(*tally()))
+
+
+def numbered_days(tallies: DataFrame) -> DataFrame:
+    """The rows of the daily fact, given one tally per `date_key` and `booking_type`."""
     # At most two rows per calendar day reach this window, however many bookings there are.
     in_order = Window.orderBy(F.asc_nulls_last("date_key"), "booking_type")
-    return (
-        bookings.groupBy("date_key", "booking_type")
-        .agg(*tally())
-        .select(
-            F.row_number().over(in_order).cast("bigint").alias("daily_booking_key"),
-            "date_key",
-            "booking_type",
-            "total_bookings",
-            "total_revenue",
-            mean_price(),
-        )
+    return tallies.select(
+        F.row_number().over(in_order).cast("bigint").alias("daily_booking_key"),
+        "date_key",
+        "booking_type",
+        "total_bookings",
+        "total_revenue",
+        mean_price(),
     )
 
 
-def with_customer_key(bookings: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `customer_key` from a table with one row per customer."""
-    return lookup(bookings, customers.select("customer_id", "customer_key"), "customer_id")
-
-
 def with_flight_keys(
     flights: DataFrame, dim_airline: DataFrame, dim_aircraft: DataFrame, dim_airport: DataFrame
 ) -> DataFrame:
     """Add the keys of airline, aircraft, both airports and departure date to a table or stream."""
-    flights = lookup(flights, dim_airline.select("airline_id", "airline_key"), "airline_id")
-    flights = lookup(flights, dim_aircraft.select("aircraft_id", "aircraft_key"), "aircraft_id")
-    for role in ("airport_src", "airport_dst"):
-        airports = dim_airport.select("airport_id", "airport_key").toDF(role, f"{role}_key")
-        flights = lookup(flights, airports, role)
+    airports = dim_airport.select("airport_id", "airport_key")
+    keyed = flights
+    for key_map in (
+        dim_airline.select("airline_id", "airline_key"),
+        dim_aircraft.select("aircraft_id", "aircraft_key"),
+        airports.toDF("airport_src", "airport_src_key"),
+        airports.toDF("airport_dst", "airport_dst_key"),
+    ):
+        keyed = lookup(keyed, key_map, key_map.columns[0], keys_from=flights)
     # The calendar spans all departures by construction, so their key needs no join.
-    return flights.withColumn("departure_date_key", date_key("departure_date"))
+    return keyed.withColumn("departure_date_key", date_key("departure_date"))
 
 
 def with_stay_keys(stays: DataFrame, customers: DataFrame, dim_hotel: DataFrame) -> DataFrame:
     """Add the keys of customer, hotel and both dates, and the length of the stay."""
-    keyed = with_customer_key(stays, customers)
+    keyed = lookup(stays, customers.select("customer_id", "customer_key"), "customer_id")
     keyed = lookup(keyed, dim_hotel.select("hotel_id", "hotel_key"), "hotel_id", keys_from=stays)
     return keyed.withColumns(
         {

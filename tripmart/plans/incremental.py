@@ -6,22 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import add_tallies
-from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, revisions, superseding, untouched
+from tripmart.operators.changes import (
+    BATCH,
+    IS_DELETED,
+    LAST_CHANGE,
+    revisions,
+    superseding,
+    untouched,
+)
 from tripmart.operators.ranges import with_dense_key
 from tripmart.plans.bookings import all_bookings, daily_figures, daily_tallies
 from tripmart.plans.facts import HOTEL_FACT_COLUMNS, with_stay_keys
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
-from tripmart.sources.feeds import Batch, monthly_batches
+from tripmart.sources.feeds import month_received, pending_months, received_in
 from tripmart.sources.schemas import FLIGHT_BOOKINGS, HOTEL_BOOKINGS
 from tripmart.storage.merged import MergedTable
 from tripmart.storage.scratch import materialize, materialize_measured
 
 
 def catch_up(bookings: MergedTable, changes: DataFrame) -> None:
-    """Merge the monthly batches of a change feed, from the first that the table doesn't have."""
-    for batch in monthly_batches(changes, after=bookings.table.mark("position")):
-        bookings.merge(revisions(batch.changes), {"position": batch.position})
+    """Merge a change feed month by month, skipping the months that the table already has."""
+    merged = bookings.table.mark("months") or {}
+    for month, size in pending_months(changes, merged).items():
+        merged = {**merged, month: size}
+        bookings.merge(revisions(received_in(changes, month)), {"months": merged})
 
 
 class LiveHotelFact:
@@ -48,12 +57,17 @@ class LiveHotelFact:
 
         A deleted trip's key stays on its stored delete, so it is never given to another trip.
         """
+        stored = self.fact.table.current()
+        batch = revisions(changes).withColumn(BATCH, F.lit(stored.number))
+        keys = stored.read().select(*HOTEL_BOOKINGS.key, self.KEY, LAST_CHANGE)
+        deciding = superseding(keys, batch, HOTEL_BOOKINGS.key).select(
+            f"before.{self.KEY}", *HOTEL_BOOKINGS.columns, LAST_CHANGE, IS_DELETED
+        )
         is_new = F.col(self.KEY).isNull() & ~F.col(IS_DELETED)
-        deciding = self.fact.preview(revisions(changes)).select(f"before.{self.KEY}", "*")
-        pending, counted = materialize_measured(deciding.drop("before"), new=F.count_if(is_new))
+        pending, counted = materialize_measured(deciding, new=F.count_if(is_new))
 
         # Until the first merge, the keys given out are those of the rows that the fact began with.
-        given = self.fact.table.mark("keys_given") or self.fact.table.current().row_count("loaded")
+        given = stored.marks.get("keys_given", stored.row_count("loaded"))
         new = pending.where(is_new).drop(self.KEY)
         numbered = pending.where(~is_new).unionByName(
             with_dense_key(new, self.KEY, HOTEL_BOOKINGS.key, after=given)
@@ -75,13 +89,14 @@ class LiveHotelFact:
 class LiveDailyTotals:
     """Daily totals that follow late, moved, repriced and cancelled bookings without a recount.
 
-    `flights` and `hotels` are the full load that the change feeds continue. A batch first adds
-    its deciding changes to a ledger, each with the day and price that it replaces. The totals
-    then take those bookings out of their old day and into their new one; no day is recounted.
-    They note how much of the ledger they contain, so a stop between the two writes loses nothing.
+    `flights` and `hotels` are the full load that the change feeds continue. Changes that take
+    effect are first entered in a ledger, each with the day and price that it replaces. Month by
+    month, the totals then take those bookings out of their old day and into their new one. They
+    note how much of the ledger they contain, so a stop between any two writes loses nothing.
     """
 
     KEY = ("trip_id", "booking_type", "flight_number", "seat_number")
+    DAY = ("full_date", "booking_type")
 
     def __init__(self, warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) -> None:
         self.ledger = warehouse.live("booking_ledger")
@@ -89,55 +104,59 @@ class LiveDailyTotals:
         self._full_load = (flights, hotels)
 
     def catch_up(self, flight_changes: DataFrame, hotel_changes: DataFrame) -> None:
-        """Apply the monthly batches of both feeds, from the first that is not yet counted."""
+        """Apply the monthly batches of both feeds that are not yet counted."""
         envelope = ("change_id", "change_type", "received_at")
         changes = _ledger_rows(flight_changes, hotel_changes, *envelope)
-        # One scan of the full load serves all batches.
-        touched = _ledger_rows(*self._full_load).join(
-            changes.select(*self.KEY).distinct(), list(self.KEY), "semi"
-        )
-        batches, as_loaded, _ = side_by_side(
+        months, _ = side_by_side(
             changes.sparkSession,
-            lambda: monthly_batches(changes, after=self.ledger.mark("position")),
-            lambda: untouched(materialize(touched)),
-            self._restate,
+            lambda: pending_months(changes, self.ledger.mark("months") or {}),
+            self._follow_ledger,
         )
-        for batch in batches:
-            self._enter(batch, as_loaded)
-            self._restate()
+        if months:
+            self._enter(changes, months)
+            self._follow_ledger()
 
     def read(self) -> DataFrame:
         """Bookings, revenue and mean price of each day and type that has bookings."""
         return daily_figures(self.totals.read())
 
-    def _enter(self, batch: Batch, as_loaded: DataFrame) -> None:
-        """Add a batch to the ledger. Changes that were entered or overtaken before add nothing."""
-        entered = self.ledger.latest()
-        stored = as_loaded.unionByName(entered.read().drop("before")) if entered else as_loaded
-        deciding = superseding(stored, revisions(batch.changes), self.KEY)
-        self.ledger.append(entered, deciding, marks={"position": batch.position})
-
-    def _restate(self) -> None:
-        """Bring the totals up to the end of the ledger. New totals begin with the full load."""
+    def _enter(self, changes: DataFrame, months: dict[str, int]) -> None:
+        """Add months to the ledger. Changes that were entered or overtaken before add nothing."""
+        entered, stored = self.ledger.latest(), untouched(_ledger_rows(*self._full_load))
+        if entered:
+            stored = stored.unionByName(entered.read().drop(BATCH, "before"))
+        incoming = revisions(received_in(changes, *months).withColumn(BATCH, month_received()))
+        marks = {"months": (self.ledger.mark("months") or {}) | months, "newest": list(months)}
+        self.ledger.append(entered, superseding(stored, incoming, self.KEY), marks=marks)
+
+    def _follow_ledger(self) -> None:
+        """Restate the totals for each month of the newest entries that they still lack."""
         totals = self.totals.latest() or self.totals.replace(
-            daily_tallies(*self._full_load), marks={"ledger": 0}
+            daily_tallies(*self._full_load), marks={"reached": [0, ""]}
         )
         ledger = self.ledger.latest()
-        if ledger is None or ledger.number == totals.marks["ledger"]:
-            return
-        entries = ledger.added_since(totals.marks["ledger"])
+        newest = ledger.marks["newest"] if ledger else []
+        if due := [month for month in newest if [ledger.number, month] > totals.marks["reached"]]:
+            moves = materialize(self._moves(ledger.added()))
+            for month in due:
+                restated = self._restated(moves.where(F.col(BATCH) == month).drop(BATCH))
+                self.totals.replace(restated, marks={"reached": [ledger.number, month]})
+
+    def _moves(self, entries: DataFrame) -> DataFrame:
+        """What each batch of ledger entries adds to or takes from the days that it touches."""
         out_and_in = F.array(_move(F.col("before"), -1), _move(F.struct(*entries.columns), 1))
-        moves = entries.select("booking_type", F.inline(out_and_in)).where("counts").drop("counts")
-        restated = (
-            totals.read()
+        moves = entries.select(BATCH, "booking_type", F.inline(out_and_in)).where("counts")
+        return moves.groupBy(BATCH, *self.DAY).agg(*add_tallies())
+
+    def _restated(self, moves: DataFrame) -> DataFrame:
+        revenue = F.when(F.col("priced_bookings") > 0, F.col("total_revenue"))
+        return (
+            self.totals.read()
             .unionByName(moves)
-            .groupBy("full_date", "booking_type")
+            .groupBy(*self.DAY)
             .agg(*add_tallies())
             .where(F.col("total_bookings") > 0)
-        )
-        revenue = F.when(F.col("priced_bookings") > 0, F.col("total_revenue"))
-        self.totals.replace(
-            restated.withColumn("total_revenue", revenue), marks={"ledger": ledger.number}
+            .withColumn("total_revenue", revenue)
         )
 
 

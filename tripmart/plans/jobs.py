@@ -46,7 +46,7 @@ def star_schema_rebuild(
     side_by_side(
         spark,
         lambda: staging.load_tables(source, warehouse),
-        lambda: Snapshot(warehouse).merge(_customer_sightings(spark, source_dir)),
+        lambda: Snapshot(warehouse).merge_sightings(_customer_sightings(spark, source_dir)),
     )
     return star.described_bookings(star.rebuild_star(warehouse))
 
@@ -101,8 +101,7 @@ def customer_snapshot_merge(
     customers, extracts = read_tables(spark, source_dir, "customers", "customer_extracts")
     snapshot = Snapshot(Warehouse(spark, warehouse_dir))
     snapshot.merge_run(customers, FIRST_LOAD)
-    for run_time in feeds.extract_times(extracts):
-        snapshot.merge_run(feeds.extract_at(extracts, run_time), run_time)
+    snapshot.catch_up(extracts)
     return snapshot.read()
 
 

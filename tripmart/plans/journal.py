@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -37,17 +38,14 @@ class Journal:
         if record := self._steps.read_record(step):
             log.info("%s is already finished", step)
             return record
-        try:
+        with self.alerting(step):
             record = {**work(), "finished_at": datetime.now(UTC).isoformat()}
             self._steps.create_record(step, record)
-        except Exception as error:
-            self.alert(step, error)
-            raise
         log.info("%s finished: %s", step, record)
         return record
 
     def table_step(self, step: str, table: Table, write: Callable[[], Version]) -> Version:
-        """A step that writes `table`. A restart gets the version this run wrote, not a later one."""
+        """A step that writes `table`. A restart gets this run's version, not a later one."""
 
         def work() -> dict[str, Any]:
             version = write()
@@ -55,7 +53,16 @@ class Journal:
 
         return table.version(self.step(step, work)["version"])
 
-    def alert(self, step: str, error: Exception) -> None:
+    @contextmanager
+    def alerting(self, step: str) -> Iterator[None]:
+        """Add any failure inside the block to the alerts, and raise it again."""
+        try:
+            yield
+        except Exception as error:
+            self._alert(step, error)
+            raise
+
+    def _alert(self, step: str, error: Exception) -> None:
         """Add one line to the alerts. Each is a file, since object stores can't append."""
         now = datetime.now(UTC)
         line = {

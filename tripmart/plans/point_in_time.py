@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import add_tallies, tally
+from tripmart.functions.measures import tally
 from tripmart.operators import history
 from tripmart.operators.history import VALID_FROM, VALID_TO
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranges import with_dense_key
 from tripmart.plans.bookings import all_bookings
-from tripmart.sources.schemas import FLIGHT_BOOKINGS
+from tripmart.sources.schemas import CUSTOMERS, FLIGHT_BOOKINGS
 from tripmart.storage.scratch import materialize
 
 
@@ -29,26 +29,19 @@ def revenue_by_country(flights: DataFrame, hotels: DataFrame, sightings: DataFra
     """Bookings and revenue by the customer's country at the time and their country now."""
     # Changes to other attributes don't move revenue, so only residences are told apart.
     residences = history.versions(
-        sightings.select("customer_id", F.col("customer_country").alias("country_then"), VALID_FROM),
-        ["customer_id"],
-    )
-    whole_history = (
-        Window.partitionBy("customer_id")
-        .orderBy(VALID_FROM)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sightings.select("customer_id", "customer_country", VALID_FROM), CUSTOMERS.key
+    ).withColumnRenamed("customer_country", "country_then")
+    whole_history = history.timeline(CUSTOMERS.key).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
     residences = residences.withColumn("country_now", F.last("country_then").over(whole_history))
 
-    customer_days = (
-        all_bookings(flights, hotels, "customer_id", "price")
-        .groupBy("customer_id", "full_date", "booking_type")
-        .agg(*tally())
-    )
+    bookings = all_bookings(flights, hotels, "customer_id", "trip_id", "price")
     countries = ["country_then", "country_now"]
     return (
-        _as_of(customer_days, F.col("full_date"), residences, countries, "inner")
+        _as_of(bookings, F.col("full_date"), residences, countries, "inner")
         .groupBy("booking_type", *countries)
-        .agg(*add_tallies())
+        .agg(*tally())
         .drop("priced_bookings")
     )
 
@@ -70,12 +63,8 @@ def _as_of(
     Most bookings predate the history, so a customer's first version counts as valid from the
     beginning of time. A customer's periods then cover every moment exactly once.
     """
-    in_time = Window.partitionBy("customer_id").orderBy(VALID_FROM)
-    periods = materialize(
-        versions.select(
-            "customer_id", *described, F.lag(VALID_TO).over(in_time).alias("since"), VALID_TO
-        )
-    )
+    start = F.lag(VALID_TO).over(history.timeline(CUSTOMERS.key))
+    periods = materialize(versions.select("customer_id", *described, start.alias("since"), VALID_TO))
     at, since, until = day.cast("timestamp_ntz"), F.col("since"), F.col(VALID_TO)
     valid = day.isNotNull() & (since.isNull() | (since <= at)) & (until.isNull() | (at < until))
     return lookup(bookings, periods, "customer_id", how, valid).drop("since", VALID_TO)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,9 @@ from pyspark.sql import functions as F
 from tripmart.functions.dates import moment
 from tripmart.operators import history
 from tripmart.operators.history import VALID_FROM, VALID_TO
+from tripmart.operators.skew import thin_hot_copies
 from tripmart.plans.warehouse import Warehouse
+from tripmart.sources.feeds import extract_times
 from tripmart.sources.schemas import CUSTOMERS, SourceTable
 from tripmart.storage.table import Version
 
@@ -21,65 +21,71 @@ class Snapshot:
     """One row per version: the entity's columns, `updated_at`, `valid_from` and `valid_to`.
 
     Open and closed versions are stored apart. A merge reads and rewrites only the open ones, so
-    its cost doesn't grow with the length of the history.
+    its cost doesn't grow with the length of the history. Input with a null key, or with differing
+    rows for one key in one run, is rejected as a whole and leaves the history as it was.
     """
 
     def __init__(self, warehouse: Warehouse, entity: SourceTable = CUSTOMERS) -> None:
         self.table = warehouse.snapshots(entity.name)
         self.entity = entity
 
-    def last_run(self) -> datetime | None:
-        """The time of the newest run merged by `merge_run`."""
+    def last_run(self) -> datetime:
+        """The time of the newest whole run that was merged; `datetime.min` before the first."""
         last_run = self.table.mark("last_run")
-        return datetime.fromisoformat(last_run) if last_run else None
+        return datetime.fromisoformat(last_run) if last_run else datetime.min
 
-    def merge_run(self, extract: DataFrame, run_time: datetime) -> Version:
-        """Merge the full extract taken at `run_time`. A run that is already merged is skipped."""
-        last_run = self.last_run()
-        if last_run and run_time <= last_run:
+    def merge_run(self, rows: DataFrame, run_time: datetime) -> Version:
+        """Merge the table as it was at `run_time`, unless that is done. Keys must be unique."""
+        if run_time <= self.last_run():
             return self.table.current()
-        return self.merge(seen_at(extract, run_time), {"last_run": run_time.isoformat()})
+        return self._merge(seen_at(rows, run_time), run_time, unique=True)
 
-    def merge(self, sightings: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
-        """Merge sightings of any number of runs, or of part of one, in a single pass.
+    def catch_up(self, extracts: DataFrame) -> None:
+        """Merge the runs of an extract feed that follow the last merged one, storing each."""
+        for run_time in extract_times(extracts):
+            if run_time > self.last_run():
+                run = extracts.where(F.col("extracted_at") == moment(run_time))
+                self._merge(seen_after(run, self.last_run(), self.entity), run_time)
 
-        They are rejected as a whole if a key is null or occurs twice in one run.
-        """
-        key, base = self.entity.key, self.table.latest()
-        sightings = sightings.select(*self.entity.columns, VALID_FROM)
+    def merge_sightings(self, sightings: DataFrame) -> Version:
+        """Merge sightings of any number of runs, or of part of one, in a single pass."""
+        return self._merge(sightings)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _merge(
+        self, sightings: DataFrame, run_time: datetime | None = None, unique: bool = False
+    ) -> Version:
+        key, columns, base = self.entity.key, self.entity.columns, self.table.latest()
+        sightings = sightings.select(*columns, VALID_FROM)
         if base:
-            merged = history.advance(base.read("open"), sightings, key)
-        else:
-            merged = history.versions(sightings, key)
+            sightings = history.continued(base.read("open"), sightings, key)
+        versions = history.versions(sightings, key, unique)
 
         rules = {f"null in {name}": F.col(name).isNull() for name in key}
         rules[f"a {', '.join(key)} repeated within one run"] = F.col(VALID_TO) == F.col(VALID_FROM)
         return self.table.write(
             base,
-            merged.select(
-                *self.entity.columns, F.col(VALID_FROM).alias("updated_at"), VALID_FROM, VALID_TO
-            ),
+            versions.select(*columns, F.col(VALID_FROM).alias("updated_at"), VALID_FROM, VALID_TO),
             {"open": F.col(VALID_TO).isNull(), "closed": F.lit(True)},
             keep=("closed",),
             reject=rules,
-            marks=marks,
+            marks={"last_run": run_time.isoformat()} if run_time else None,
         )
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
-def seen_at(extract: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows of one extract as sightings."""
-    return extract.withColumn(VALID_FROM, moment(run_time))
+def seen_at(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows of a table, as it was at `run_time`, as sightings."""
+    return rows.withColumn(VALID_FROM, moment(run_time))
 
 
-def seen_after(extracts: DataFrame, start: datetime) -> DataFrame:
-    """The rows of an extract feed taken after `start` as sightings; copies count once."""
+def seen_after(extracts: DataFrame, start: datetime, entity: SourceTable = CUSTOMERS) -> DataFrame:
+    """The rows of an extract feed taken after `start` as sightings."""
     later = extracts.where(F.col("extracted_at") > moment(start))
-    return later.distinct().withColumnRenamed("extracted_at", VALID_FROM)
+    return thin_hot_copies(later, entity.key).withColumnRenamed("extracted_at", VALID_FROM)
 
 
 def all_sightings(first_load: DataFrame, extracts: DataFrame, start: datetime) -> DataFrame:
-    """The first load, taken at `start`, and every later extract."""
+    """The first load of the customers, taken at `start`, and every later extract."""
     return seen_at(first_load, start).unionByName(seen_after(extracts, start))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import date_key
-from tripmart.functions.measures import stay_nights
+from tripmart.functions.measures import add_tallies, stay_nights, tally
 from tripmart.plans import dimensions, facts
+from tripmart.plans.bookings import all_bookings
 from tripmart.sources.parquet import read_table, read_tables
 
 
@@ -64,13 +65,20 @@ class SourceStar(dict[str, DataFrame]):
         )
 
     def _daily_fact(self) -> DataFrame:
-        # The only way for a booking's day to miss the calendar is a check-in beyond its end.
-        end = dimensions.booking_span(*self._bookings()).select(date_key("last_date")).scalar()
-        check_in = F.col("check_in_date_key")
-        hotels = self["fct_hotel_bookings"].withColumn(
-            "check_in_date_key", F.when(check_in <= end, check_in)
+        """The daily fact in one scan, which finds the end of the calendar along the way."""
+        flights, hotels = self._bookings()
+        bookings = all_bookings(
+            flights.withColumn("ends", F.col("departure_date")),
+            hotels.withColumn("ends", F.col("check_out_date")),
+            "price",
+            "ends",
         )
-        return facts.daily_fact(self["fct_flight_bookings"], hotels)
+        days = bookings.groupBy("full_date", "booking_type").agg(*tally(), F.max("ends").alias("end"))
+        # The only way for a booking's day to miss the calendar is a check-in beyond its end.
+        # The window holds at most two rows per day.
+        in_calendar = F.col("full_date") <= F.max("end").over(Window.partitionBy())
+        keyed = days.withColumn("date_key", F.when(in_calendar, date_key("full_date")))
+        return facts.numbered_days(keyed.groupBy("date_key", "booking_type").agg(*add_tallies()))
 
     def _bookings(self) -> list[DataFrame]:
         return read_tables(self._spark, self._source_dir, "flight_bookings", "hotel_bookings")

@@ -88,59 +88,50 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> Da
 def described_bookings(star: Star) -> DataFrame:
     """Every flight and hotel booking, with its surrogate keys resolved through the dimensions."""
 
-    def follow(rows: DataFrame, key: str, dimension: str, **columns: str) -> DataFrame:
+    def through(dimension: str, key: str, **columns: str) -> DataFrame:
         table = star[dimension]
-        described = table.select(table.columns[0], *columns.values()).toDF(key, *columns)
-        return lookup(rows, described, key)
-
-    flights = star["fct_flight_bookings"].select(
-        F.lit("flight").alias("booking_type"),
-        F.col("flight_booking_key").alias("booking_key"),
-        F.col("departure_date_key").alias("date_key"),
-        "trip_id",
-        "price",
-        "customer_key",
-        "airline_key",
-        "aircraft_key",
-        "airport_src_key",
-        "airport_dst_key",
-    )
-    hotels = star["fct_hotel_bookings"].select(
-        F.lit("hotel").alias("booking_type"),
-        F.col("hotel_booking_key").alias("booking_key"),
-        F.col("check_in_date_key").alias("date_key"),
-        "trip_id",
-        "price",
-        "customer_key",
-        "hotel_key",
+        return table.select(table.columns[0], *columns.values()).toDF(key, *columns)
+
+    def describe(booking_type: str, *roles: DataFrame) -> DataFrame:
+        rows = fact = star[f"fct_{booking_type}_bookings"].select(
+            F.lit(booking_type).alias("booking_type"),
+            F.col(f"{booking_type}_booking_key").alias("booking_key"),
+            "trip_id",
+            "price",
+            *[role.columns[0] for role in roles],
+        )
+        for role in roles:
+            rows = lookup(rows, role, role.columns[0], keys_from=fact)
+        return rows
+
+    # Customers may need a shuffle, so they are looked up before names widen the rows.
+    customers = star["dim_customer"].select("customer_key", "customer_id", "customer_country")
+    flights = describe(
+        "flight",
+        customers,
+        through("dim_date", "departure_date_key", full_date="full_date"),
+        through("dim_airline", "airline_key", provider_name="airline_name"),
+        through("dim_aircraft", "aircraft_key", aircraft_name="aircraft_name"),
+        through("dim_airport", "airport_src_key", source_city="city"),
+        through("dim_airport", "airport_dst_key", destination_city="city"),
     )
-    hotels = follow(hotels, "hotel_key", "dim_hotel", hotel_name="hotel_name", hotel_city="city")
-
-    # Customers may need a shuffle, so they are looked up before names widen the flight rows.
-    rows = flights.unionByName(hotels, allowMissingColumns=True)
-    rows = follow(
-        rows,
-        "customer_key",
-        "dim_customer",
-        customer_id="customer_id",
-        customer_country="customer_country",
+    hotels = describe(
+        "hotel",
+        customers,
+        through("dim_hotel", "hotel_key", provider_name="hotel_name", destination_city="city"),
+        through("dim_date", "check_in_date_key", full_date="full_date"),
     )
-    rows = follow(rows, "date_key", "dim_date", full_date="full_date")
-    rows = follow(rows, "airline_key", "dim_airline", airline_name="airline_name")
-    rows = follow(rows, "aircraft_key", "dim_aircraft", aircraft_name="aircraft_name")
-    rows = follow(rows, "airport_src_key", "dim_airport", source_city="city")
-    rows = follow(rows, "airport_dst_key", "dim_airport", airport_city="city")
-    return rows.select(
+    return flights.unionByName(hotels, allowMissingColumns=True).select(
         "booking_type",
         "booking_key",
         "trip_id",
         "full_date",
         "customer_id",
         "customer_country",
-        F.coalesce("airline_name", "hotel_name").alias("provider_name"),
+        "provider_name",
         "aircraft_name",
         "source_city",
-        F.coalesce("airport_city", "hotel_city").alias("destination_city"),
+        "destination_city",
         "price",
     )
 

@@ -6,6 +6,7 @@
     live/<table>        tables kept current from change feeds and streams
     checked/<table>     bookings divided into accepted and quarantined ones
     streams/<name>      saved progress of streaming jobs
+    inbox/<name>        files that backfills have landed for streaming jobs
     releases/           which versions of the mart's tables belong together
     runs/<run>/         the finished steps of each run
     alerts/             one JSON line for each failure
@@ -25,6 +26,8 @@ from tripmart.storage.folder import Folder
 from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.table import Table, Version
 
+_TABLE_AREAS = ("staging", "snapshots", "mart", "live", "checked")
+
 
 class Warehouse:
     """The tables and records at `location`. Without one, a new warehouse in scratch space."""
@@ -52,6 +55,9 @@ class Warehouse:
     def stream(self, name: str) -> Folder:
         return self.root / "streams" / name
 
+    def inbox(self, name: str) -> Folder:
+        return self.root / "inbox" / name
+
     def journal(self, run: str | None = None, **parameters: str) -> Journal:
         """The journal of the named run, or of a new one. `parameters` go into its alerts."""
         run = run or f"manual-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -72,15 +78,37 @@ class Warehouse:
         )
         return number
 
+    def release(self, back: int = 0) -> dict[str, Version]:
+        """The table versions of the newest release, or of one up to `back` releases before it."""
+        releases = self.root / "releases"
+        names = releases.record_names()[-1 - back :]
+        if not names:
+            raise FileNotFoundError(f"no star schema has been published at {self.location}")
+        numbers = releases.read_record(names[0])
+        return {name: self.mart(name).version(number) for name, number in numbers.items()}
+
     def star(self) -> dict[str, DataFrame]:
         """The dimensions and facts of the last finished rebuild, by name.
 
         Every rebuild renumbers the surrogate keys, so facts only fit the dimensions they were
         built with. Tables of a rebuild that is under way, or that failed, are not served.
         """
-        releases = self.root / "releases"
-        names = releases.record_names()
-        if not names:
-            raise FileNotFoundError(f"no star schema has been published at {self.location}")
-        release = releases.read_record(names[-1])
-        return {name: self.mart(name).version(number).read() for name, number in release.items()}
+        return {name: version.read() for name, version in self.release().items()}
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The data folders that neither a table's last `keep` versions nor those releases use.
+
+        Only their owner knows who may still be reading them, so they are listed, not deleted.
+        """
+        if keep < 1:
+            raise ValueError("at least the newest version must be kept")
+        has_releases = (self.root / "releases").record_names()
+        released = self.release(back=keep - 1).values() if has_releases else []
+        pinned = {version.folder.path: version.number for version in released}
+        unused = []
+        for area in (self.root / name for name in _TABLE_AREAS):
+            for table in (Table(area / name) for name in area.names()):
+                if latest := table.latest():
+                    oldest = latest.number - keep + 1
+                    unused += table.superseded(min(oldest, pinned.get(table.folder.path, oldest)))
+        return unused

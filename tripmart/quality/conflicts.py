@@ -11,11 +11,20 @@ from tripmart.storage.scratch import materialize
 
 
 def double_booked_seats(flights: DataFrame) -> DataFrame:
-    """Seats sold more than once on one flight and day, and the revenue beyond the first sale."""
+    """Seats sold more than once on one flight and day, and the revenue beyond the first sale.
+
+    Nearly all seats are sold once. They are ruled out by counting a hash of the seat, which
+    shuffles eight bytes per booking, and only the suspects are then compared in full.
+    """
+    seat = ["airline_id", "flight_number", "departure_date", "seat_number"]
+    sales = flights.dropna(subset=seat).select(
+        *seat, "trip_id", "customer_id", "price", F.xxhash64(*seat).alias("seat_hash")
+    )
+    repeated = sales.groupBy("seat_hash").count().where(F.col("count") > 1).drop("count")
     first_price = F.coalesce(F.min_by("price", "trip_id"), F.lit(0))
     return (
-        flights.dropna(subset=["airline_id", "departure_date"])
-        .groupBy("airline_id", "flight_number", "departure_date", "seat_number")
+        lookup(sales, materialize(repeated), "seat_hash", "inner")
+        .groupBy(*seat)
         .agg(
             F.count("*").alias("total_bookings"),
             F.count_distinct("customer_id").alias("distinct_customers"),

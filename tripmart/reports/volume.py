@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripmart.functions.dates import date_of_key
 from tripmart.plans.star import Star
 
 
@@ -11,7 +12,8 @@ def daily_volume(star: Star) -> DataFrame:
     """Bookings, revenue and mean price per calendar day and type, earliest first."""
     return (
         star["fct_daily_bookings"]
-        .join(star["dim_date"], "date_key")
+        .dropna(subset="date_key")
+        .withColumn("full_date", date_of_key("date_key"))
         .select("full_date", "booking_type", "total_bookings", "total_revenue", "avg_price")
         .orderBy("full_date", "booking_type")
     )

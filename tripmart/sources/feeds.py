@@ -5,10 +5,10 @@ Only the list of deliveries is collected: one entry per extract run or calendar
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import moment
@@ -29,24 +29,24 @@ def latest_extract(extracts: DataFrame) -> DataFrame:
     return extract_at(extracts, extracts.agg(F.max("extracted_at")).first()[0] or datetime.min)
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The changes received in one calendar month.
+def month_received() -> Column:
+    """The first day of the calendar month in which a change arrived."""
+    return F.trunc(F.col("received_at").cast("date"), "month")
 
-    `position` is `[YYYYMM, number of changes]`. Positions only ever rise, also when a month that
-    was merged before it ended has received more changes since.
-    """
 
-    position: list[int]
-    changes: DataFrame
+def pending_months(changes: DataFrame, done: Mapping[str, int]) -> dict[str, int]:
+    """The months of a change feed that aren't `done`, in order, each with its number of rows.
+
+    Months are named by their first day. One that has gained rows since is pending again, so a
+    month may be merged before it has ended.
+    """
+    sizes = sorted(changes.groupBy(month_received()).count().collect())
+    return {str(month): size for month, size in sizes if done.get(str(month)) != size}
 
 
-def monthly_batches(changes: DataFrame, after: list[int] | None = None) -> list[Batch]:
-    """The batches of a change feed that lie beyond the position `after`, in order."""
-    month = F.year("received_at") * 100 + F.month("received_at")
-    positions = sorted(map(list, changes.groupBy(month).count().collect()))
-    return [
-        Batch(position, changes.where(month == position[0]))
-        for position in positions
-        if after is None or position > after
-    ]
+def received_in(changes: DataFrame, *months: str) -> DataFrame:
+    """The changes that arrived in the given months."""
+    # Unlike the test of the month itself, these bounds reach the scan and skip files.
+    start, last = (F.lit(month).cast("timestamp_ntz") for month in (min(months), max(months)))
+    within = F.col("received_at").between(start, last + F.expr("INTERVAL 1 MONTH"))
+    return changes.where(within & month_received().isin([F.to_date(F.lit(m)) for m in months]))

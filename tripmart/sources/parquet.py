@@ -12,9 +12,13 @@ from tripmart.sources.schemas import DECLARED_TABLES
 FIRST_LOAD = datetime(2026, 1, 1)
 
 
+def table_path(source_dir: str, name: str) -> str:
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The declared columns of a table. No file is opened until the rows are needed."""
-    return spark.read.schema(DECLARED_TABLES[name].schema).parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.schema(DECLARED_TABLES[name].schema).parquet(table_path(source_dir, name))
 
 
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -31,4 +35,4 @@ class ParquetSource:
 
     def extract(self, name: str) -> DataFrame:
         """A whole table with the columns that its files really have."""
-        return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+        return self.spark.read.parquet(table_path(self.location, name))

@@ -1,35 +1,67 @@
-"""Small records on whichever file system the Spark session can reach."""
+"""Folders and small records on whichever file system the Spark session can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system (HDFS, an object store, a shared mount)."""
+    """A location on a Hadoop-compatible file system (HDFS, an object store, a shared mount)."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def hadoop(self) -> tuple[Any, Any]:
+        """The Hadoop `FileSystem` and `Path` objects behind this location."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        file_system, path = self.hadoop
+        return file_system.exists(path)
+
+    def names(self) -> list[str]:
+        """What the folder holds, in ascending order; nothing if it is missing."""
+        file_system, path = self.hadoop
+        found = file_system.listStatus(path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in found)
+
+    @contextmanager
+    def drafted(self) -> Iterator[Folder]:
+        """A new, hidden location to write to, which takes this name once it is complete.
+
+        If the name is taken by then, `FileExistsError` is raised and the draft is discarded.
+        """
+        draft = Folder(self.spark, f"{self.path.removesuffix(self.name)}.{uuid.uuid4().hex}.draft")
+        (file_system, target), (_, written) = self.hadoop, draft.hadoop
+        try:
+            yield draft
+            if self.exists() or not file_system.rename(written, target):
+                raise FileExistsError(f"{self.path} has been written by another job")
+        except Exception:
+            file_system.delete(written, True)
+            raise
+
     def record_names(self) -> list[str]:
         """The names of the records in this folder, in ascending order."""
-        file_system, path = self.resolve()
-        if not file_system.exists(path):
-            return []
-        files = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name.removesuffix(".json") for name in files if name.endswith(".json"))
+        return [name.removesuffix(".json") for name in self.names() if name.endswith(".json")]
 
     def read_record(self, name: str) -> dict[str, Any] | None:
         """The record called `name`, or None if it was never written."""
-        file_system, path = (self / f"{name}.json").resolve()
+        file_system, path = (self / f"{name}.json").hadoop
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)
@@ -39,19 +71,11 @@ class Folder:
             stream.close()
 
     def create_record(self, name: str, record: dict[str, Any]) -> None:
-        """Write `record` as one JSON line. It appears whole or not at all, and is never replaced."""
-        file_system, target = (self / f"{name}.json").resolve()
-        _, draft = (self / f".{uuid.uuid4().hex}.draft").resolve()
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(f"{json.dumps(record)}\n".encode())
-        finally:
-            stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            file_system.delete(draft, False)
-            raise FileExistsError(f"{self.path} already holds the record {name}")
-
-    def resolve(self) -> tuple[Any, Any]:
-        """The Hadoop `FileSystem` and `Path` objects behind this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        """Write `record` as a JSON line. It appears whole or not at all, and is never replaced."""
+        with (self / f"{name}.json").drafted() as draft:
+            file_system, path = draft.hadoop
+            stream = file_system.create(path, False)
+            try:
+                stream.write(f"{json.dumps(record)}\n".encode())
+            finally:
+                stream.close()

@@ -5,9 +5,9 @@ the whole table for every batch. The table is kept in three sections instead:
 
 - `loaded`: rows that are as the full load left them;
 - `settled`: changed rows and deletes that a compaction has taken out of `loaded`;
-- `recent`: the winning revisions since then, which hide rows of the other two.
+- `recent`: the deciding revisions of each batch since then, which hide rows of the other two.
 
-A merge rewrites only `recent`. Once that has grown to a good share of the table it is folded in.
+A merge writes only its own batch. Once `recent` is a good share of the table, it is folded in.
 """
 
 from __future__ import annotations
@@ -18,18 +18,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.changes import (
-    IS_DELETED,
-    LAST_CHANGE,
-    overlay,
-    superseding,
-    untouched,
-    winners,
-)
+from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, overlay, untouched, winners
 from tripmart.storage.table import Table, Version
 
 COMPACTION_SHARE = 0.25
 COMPACTION_MIN_ROWS = 100_000
+# Beyond this many batches in `recent`, they are rewritten as one so that reads open few files.
+MAX_RECENT_BATCHES = 16
 
 
 class MergedTable:
@@ -39,34 +34,26 @@ class MergedTable:
         self.table = table
         self.key = list(key)
 
-    def start(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
+    def start(self, rows: DataFrame) -> Version:
         """Create the table from a full load, unless it exists already."""
         return self.table.latest() or self.table.write(
-            None, untouched(rows), {"loaded": F.lit(True)}, marks=marks
+            None, untouched(rows), {"loaded": F.lit(True)}
         )
 
     def merge(self, revisions: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
         """Apply the revisions that are newer than what the table holds for their key."""
-        base = self.table.latest()
-        if base and base.row_count("settled"):
-            revisions = self._newer_than(base.read("settled"), winners(revisions, self.key))
+        base, keep = self.table.latest(), ["loaded", "settled", "recent"]
+        if base and len(base.paths("recent")) >= MAX_RECENT_BATCHES:
+            revisions = revisions.unionByName(base.read("recent"))
+            keep.remove("recent")
+        deciding = winners(revisions, self.key)
         if base:
-            revisions = base.read("recent").unionByName(revisions)
-        merged = self.table.write(
-            base,
-            winners(revisions, self.key),
-            {"recent": F.lit(True)},
-            keep=("loaded", "settled"),
-            marks=marks,
-        )
+            deciding = self._newer_than(base.read("settled"), deciding)
+
+        merged = self.table.write(base, deciding, {"recent": F.lit(True)}, keep=keep, marks=marks)
         allowance = max(COMPACTION_MIN_ROWS, COMPACTION_SHARE * merged.row_count())
         return self.compact() if merged.row_count("recent") > allowance else merged
 
-    def preview(self, revisions: DataFrame) -> DataFrame:
-        """The revisions that `merge` would apply, each with the one it replaces as `before`."""
-        stored = self.table.read().join(revisions.select(self.key).distinct(), self.key, "semi")
-        return superseding(stored, revisions, self.key)
-
     def compact(self) -> Version:
         """Rewrite the table so that no row hides another. Its content stays the same."""
         base = self.table.current()
@@ -78,10 +65,10 @@ class MergedTable:
         return self._resolved(self.table.current()).where(~F.col(IS_DELETED)).drop(IS_DELETED)
 
     def _resolved(self, version: Version) -> DataFrame:
-        older, recent = version.read("loaded", "settled"), version.read("recent")
-        return overlay(older, recent, self.key).select(*older.columns)
+        return overlay(version.read("loaded", "settled"), version.read("recent"), self.key)
 
     def _newer_than(self, settled: DataFrame, revisions: DataFrame) -> DataFrame:
-        same_key = [revisions[name].eqNullSafe(settled[name]) for name in self.key]
+        same_key = [revisions[name] == settled[name] for name in self.key]
         superseded = revisions[LAST_CHANGE] <= settled[LAST_CHANGE]
-        return revisions.join(settled, [*same_key, superseded], "left_anti")
+        newer = revisions.join(settled, [*same_key, superseded], "left_anti")
+        return newer.select(*settled.columns)

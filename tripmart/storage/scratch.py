@@ -14,7 +14,7 @@ from tripmart.storage.folder import Folder
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a new, empty folder on shared storage. It lasts until the application ends."""
     folder = Folder(spark, _shared_root(spark)) / f"tripmart-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = folder.resolve()
+    file_system, path = folder.hadoop
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

@@ -43,22 +43,29 @@ class Version:
         """The rows of the named sections, or of all of them."""
         return self._read(self._parts_of(sections))
 
-    def added_since(self, number: int) -> DataFrame:
-        """The rows that were written after the table's `number`-th write."""
-        return self._read([part for part in self.parts if part["version"] > number])
+    def added(self) -> DataFrame:
+        """The rows that this very write stored, without those it carried over."""
+        return self._read([part for part in self.parts if part["version"] == self.number])
 
     def row_count(self, *sections: str) -> int:
         """How many rows were written to the named sections, or to all of them."""
         return sum(part["rows"] for part in self._parts_of(sections))
 
+    def paths(self, *sections: str) -> list[str]:
+        """The folders of Parquet files that hold the named sections, or all of them."""
+        return self._paths(self._parts_of(sections))
+
     def _parts_of(self, sections: tuple[str, ...]) -> list[dict[str, Any]]:
         return [part for part in self.parts if not sections or part["section"] in sections]
 
+    def _paths(self, parts: list[dict[str, Any]]) -> list[str]:
+        return [(self.folder / part["path"]).path for part in parts]
+
     def _read(self, parts: list[dict[str, Any]]) -> DataFrame:
-        paths = [(self.folder / part["path"]).path for part in parts]
-        rows = self.folder.spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
+        reader = self.folder.spark.read.schema(StructType.fromJson(self.schema))
+        rows = reader.parquet(*self._paths(parts))
         # The limit tells the optimizer that there are no rows, so it drops joins against them.
-        return rows if paths else rows.limit(0)
+        return rows if parts else rows.limit(0)
 
 
 class Table:
@@ -66,7 +73,7 @@ class Table:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self.name = folder.path.rpartition("/")[2]
+        self.name = folder.name
         self._log = folder / "_versions"
         self._newest_seen: Version | None = None
 
@@ -101,6 +108,14 @@ class Table:
         version = self.latest()
         return version.marks.get(name) if version else None
 
+    def superseded(self, oldest_kept: int) -> list[str]:
+        """The data folders that no version from number `oldest_kept` on uses."""
+        if oldest_kept <= 1:
+            return []
+        earlier = {path for number in range(1, oldest_kept) for path in self.version(number).paths()}
+        unused = earlier.difference(self.version(oldest_kept).paths())
+        return sorted(path for path in unused if Folder(self.folder.spark, path).exists())
+
     def append(
         self, base: Version | None, rows: DataFrame, *, marks: Mapping[str, Any] | None = None
     ) -> Version:
@@ -142,7 +157,7 @@ class Table:
             if broken:
                 raise RejectedWrite(f"{self.name}: {'; '.join(broken)}")
         except Exception:
-            file_system, path = (self.folder / draft).resolve()
+            file_system, path = (self.folder / draft).hadoop
             file_system.delete(path, True)
             raise
 

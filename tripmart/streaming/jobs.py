@@ -1,6 +1,8 @@
-"""The streaming jobs, backfilled from a folder of Parquet exports into a new warehouse.
+"""The streaming jobs, backfilled from a folder of Parquet exports.
 
-To run one for good, give its definition in `loads` or `monitors` a stream from `read_inbox`.
+Progress is saved in the warehouse at `warehouse_dir`, so calling a job again with the same one
+goes on where it stopped. Without one, a job works in a new warehouse in scratch space. To follow
+files as they land, see `tripmart.streaming.live`.
 """
 
 from __future__ import annotations
@@ -18,52 +20,97 @@ from tripmart.streaming import loads, monitors
 from tripmart.streaming.replay import replay
 
 FLIGHT_CHANGES, HOTEL_CHANGES = "flight_booking_changes", "hotel_booking_changes"
+ENVELOPE = ("change_id", "change_type", "changed_at")
 
 
-def stream_daily_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_bookings(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep daily volume, revenue and mean price up to date as bookings stream in."""
-    names = ["flight_bookings", "hotel_bookings"]
-    return replay(Warehouse(spark), source_dir, names, loads.daily_totals)
+    return replay(
+        Warehouse(spark, warehouse_dir),
+        source_dir,
+        loads.daily_totals,
+        tables=["flight_bookings", "hotel_bookings"],
+        columns=["departure_date", "check_in_date", "price"],
+    )
 
 
-def stream_flight_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_flight_fact_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Append newly booked seats to a fact as they arrive, with their dimension keys."""
-    warehouse = Warehouse(spark)
-    jobs = (plans.dim_airline, plans.dim_aircraft, plans.dim_airport)
+    warehouse = Warehouse(spark, warehouse_dir)
+    rebuilds = (plans.dim_airline, plans.dim_aircraft, plans.dim_airport)
     airlines, aircraft, airports = side_by_side(
-        spark, *[partial(job, spark, source_dir, warehouse.location) for job in jobs]
-    )
-    define = partial(
-        loads.sold_seats, dim_airline=airlines, dim_aircraft=aircraft, dim_airport=airports
+        spark, *[partial(rebuild, spark, source_dir, warehouse.location) for rebuild in rebuilds]
     )
-    return replay(warehouse, source_dir, [FLIGHT_CHANGES], define)
+    star = {"dim_airline": airlines, "dim_aircraft": aircraft, "dim_airport": airports}
+    return replay(warehouse, source_dir, loads.sold_seats, tables=[FLIGHT_CHANGES], star=star)
 
 
-def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_customer_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Maintain the type 2 customer history continuously as extracts land."""
-    first_load = read_table(spark, source_dir, "customers")
-    define = partial(loads.customer_history, first_load=first_load, start=FIRST_LOAD)
-    return replay(Warehouse(spark), source_dir, ["customer_extracts"], define).drop("updated_at")
-
-
-def stream_hotel_bookings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return replay(
+        Warehouse(spark, warehouse_dir),
+        source_dir,
+        loads.customer_history,
+        tables=["customer_extracts"],
+        first_load=read_table(spark, source_dir, "customers"),
+        start=FIRST_LOAD,
+    ).drop("updated_at")
+
+
+def stream_hotel_bookings_upsert(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep hotel bookings current from a stream of late, repeated and out-of-order changes."""
-    first_load = read_table(spark, source_dir, "hotel_bookings")
-    define = partial(loads.booking_upserts, table=HOTEL_BOOKINGS, first_load=first_load)
-    return replay(Warehouse(spark), source_dir, [HOTEL_CHANGES], define)
+    return replay(
+        Warehouse(spark, warehouse_dir),
+        source_dir,
+        loads.booking_upserts,
+        tables=[HOTEL_CHANGES],
+        table=HOTEL_BOOKINGS,
+        first_load=read_table(spark, source_dir, "hotel_bookings"),
+    )
 
 
-def stream_hourly_booking_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_booking_activity(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count new, changed and cancelled flight bookings per hour, and how late they arrive."""
-    return replay(Warehouse(spark), source_dir, [FLIGHT_CHANGES], monitors.hourly_activity)
+    return replay(
+        Warehouse(spark, warehouse_dir),
+        source_dir,
+        monitors.hourly_activity,
+        tables=[FLIGHT_CHANGES],
+        columns=[*ENVELOPE, "received_at"],
+    )
 
 
-def stream_airline_sliding_price(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_airline_sliding_price(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Watch each airline's mean price of newly sold tickets over a sliding week."""
-    return replay(Warehouse(spark), source_dir, [FLIGHT_CHANGES], monitors.sliding_airline_price)
+    return replay(
+        Warehouse(spark, warehouse_dir),
+        source_dir,
+        monitors.sliding_airline_price,
+        tables=[FLIGHT_CHANGES],
+        columns=[*ENVELOPE, "airline_id", "price"],
+    )
 
 
-def stream_flight_hotel_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_flight_hotel_match(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Pair new flight and hotel bookings of one trip that were made within a day of each other."""
-    names = [FLIGHT_CHANGES, HOTEL_CHANGES]
-    return replay(Warehouse(spark), source_dir, names, monitors.flight_hotel_pairs)
+    return replay(
+        Warehouse(spark, warehouse_dir),
+        source_dir,
+        monitors.flight_hotel_pairs,
+        tables=[FLIGHT_CHANGES, HOTEL_CHANGES],
+        columns=[*ENVELOPE, "trip_id", "price"],
+    )

@@ -6,6 +6,7 @@ without effect, so every row counts exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,11 @@ from tripmart.operators.changes import revisions
 from tripmart.plans.bookings import daily_figures, daily_tallies
 from tripmart.plans.facts import with_flight_keys
 from tripmart.plans.snapshot import Snapshot, seen_after
+from tripmart.plans.star import Star
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.schemas import FLIGHT_BOOKINGS, SourceTable
 from tripmart.storage.merged import MergedTable
-from tripmart.streaming.stream import Stream
+from tripmart.streaming.stream import STATE_ON_DISK, Stream
 
 
 def daily_totals(warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) -> Stream:
@@ -30,7 +32,7 @@ def daily_totals(warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) ->
 
     totals = daily_figures(daily_tallies(flights, hotels))
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return Stream(writer, warehouse.stream(table.name), table.read)
+    return Stream(writer, warehouse.stream(table.name), once_stored(table, table.read, totals))
 
 
 def booking_upserts(
@@ -43,7 +45,8 @@ def booking_upserts(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         bookings.merge(revisions(batch))
 
-    return Stream(changes.writeStream.foreachBatch(merge), warehouse.stream(table.name), bookings.read)
+    writer = changes.writeStream.foreachBatch(merge)
+    return Stream(writer, warehouse.stream(table.name), bookings.read)
 
 
 def customer_history(
@@ -54,21 +57,16 @@ def customer_history(
     snapshot.merge_run(first_load, start)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        snapshot.merge(seen_after(batch, start))
+        snapshot.merge_sightings(seen_after(batch, start))
 
     writer = extracts.writeStream.foreachBatch(merge)
     return Stream(writer, warehouse.stream("customer_history"), snapshot.read)
 
 
-def sold_seats(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    dim_airline: DataFrame,
-    dim_aircraft: DataFrame,
-    dim_airport: DataFrame,
-) -> Stream:
-    """An append-only fact of newly booked seats with their dimension keys."""
-    fact = with_flight_keys(new_bookings(changes), dim_airline, dim_aircraft, dim_airport).select(
+def sold_seats(warehouse: Warehouse, changes: DataFrame, star: Star) -> Stream:
+    """An append-only fact of newly booked seats, with the keys that they have in `star`."""
+    dimensions = (star["dim_airline"], star["dim_aircraft"], star["dim_airport"])
+    fact = with_flight_keys(new_bookings(changes), *dimensions).select(
         "change_id",
         *FLIGHT_BOOKINGS.key,
         "customer_id",
@@ -88,6 +86,13 @@ def new_bookings(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type") == "insert").dropDuplicates(["change_id"])
 
 
+def once_stored(
+    table: Table, read: Callable[[], DataFrame], rows: DataFrame
+) -> Callable[[], DataFrame]:
+    """`read`, but giving no rows instead of an error until the stream `rows` has had a batch."""
+    return lambda: read() if table.latest() else rows.sparkSession.createDataFrame([], rows.schema)
+
+
 def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> Stream:
     """Append a stream to a live table through Spark's file sink, which commits batch by batch."""
     path = warehouse.live(name).folder.path
@@ -95,4 +100,5 @@ def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> Stream:
         rows.writeStream.format("parquet").option("path", path),
         warehouse.stream(name),
         lambda: warehouse.spark.read.schema(rows.schema).parquet(path),
+        STATE_ON_DISK,
     )

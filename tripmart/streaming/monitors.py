@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.operators.changes import IS_DELETED, LAST_CHANGE
 from tripmart.plans.warehouse import Warehouse
 from tripmart.storage.merged import MergedTable
-from tripmart.streaming.loads import append_to, new_bookings
-from tripmart.streaming.stream import Stream
+from tripmart.streaming.loads import append_to, new_bookings, once_stored
+from tripmart.streaming.stream import STATE_ON_DISK, Stream
 
 SECOND = 1_000_000
 HOUR = 3_600 * SECOND
@@ -89,7 +89,7 @@ def flight_hotel_pairs(
 
 
 def _upsert_to(warehouse: Warehouse, name: str, totals: DataFrame, key: Sequence[str]) -> Stream:
-    """Store only the groups that each batch has changed; a later batch's row replaces an earlier."""
+    """Store only the groups that each batch has changed, in place of their earlier rows."""
     table = MergedTable(warehouse.live(name), key)
 
     def merge(updated: DataFrame, batch_id: int) -> None:
@@ -97,7 +97,8 @@ def _upsert_to(warehouse: Warehouse, name: str, totals: DataFrame, key: Sequence
         table.merge(updated.withColumns(revision))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    return Stream(writer, warehouse.stream(name), lambda: table.read().drop(LAST_CHANGE))
+    read = once_stored(table.table, lambda: table.read().drop(LAST_CHANGE), totals)
+    return Stream(writer, warehouse.stream(name), read, STATE_ON_DISK)
 
 
 def _microseconds(time: str) -> Column:

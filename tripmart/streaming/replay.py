@@ -1,56 +1,95 @@
-"""Backfilling a streaming job from stored tables, delivery by delivery."""
+"""Backfilling a streaming job from the tables of an export."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.ranges import RANGE, Ranges
+from tripmart.functions.dates import moment
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
-from tripmart.sources.parquet import read_table
+from tripmart.sources.feeds import extract_times
+from tripmart.sources.parquet import read_table, table_path
+from tripmart.sources.schemas import DECLARED_TABLES
 from tripmart.storage.folder import Folder
 from tripmart.streaming.stream import Stream, read_inbox
 
 DELIVERIES = 3
 
-# The order in which the rows of each table reached the warehouse.
-ARRIVAL_ORDER = {
-    "flight_bookings": ["trip_id", "flight_number", "seat_number"],
-    "hotel_bookings": ["trip_id"],
-    "customer_extracts": ["extracted_at", "customer_id"],
-    "flight_booking_changes": ["received_at", "change_id"],
-    "hotel_booking_changes": ["received_at", "change_id"],
-}
-
 
 def replay(
-    warehouse: Warehouse, source_dir: str, names: Sequence[str], define: Callable[..., Stream]
+    warehouse: Warehouse,
+    source_dir: str,
+    define: Callable[..., Stream],
+    tables: Sequence[str],
+    columns: Sequence[str] | None = None,
+    **arguments,
 ) -> DataFrame:
-    """Feed the named tables to the job `define(warehouse, *streams)`, and return its table.
+    """Feed whole `tables` to `define(warehouse, *streams, **arguments)`, and return its result.
 
-    The tables land whole and unchanged, in arrival order, as a few deliveries. The job stops
-    after each and is restarted from its saved progress for the next.
+    The job runs as it would on a schedule: it stops after each delivery and is restarted from its
+    saved progress for the next. A replay that was interrupted is finished by calling it again.
+    `columns` names those that the job reads, if it doesn't read all.
     """
-    spark, inbox = warehouse.spark, warehouse.root / "inbox"
-    landings = side_by_side(spark, *[partial(_landing, inbox, source_dir, name) for name in names])
-    stream = None
-    for delivery in range(DELIVERIES):
-        side_by_side(spark, *[partial(land, delivery) for land in landings])
-        stream = stream or define(warehouse, *[read_inbox(spark, inbox.path, n) for n in names])
+    inbox = warehouse.inbox(define.__name__)
+    backlogs = [Backlog(inbox / name, source_dir, name, columns) for name in tables]
+
+    def land(delivery: int) -> None:
+        side_by_side(warehouse.spark, *[partial(backlog.land, delivery) for backlog in backlogs])
+
+    land(0)
+    stream = define(warehouse, *[backlog.stream() for backlog in backlogs], **arguments)
+    stream.catch_up()
+    for delivery in range(1, DELIVERIES):
+        land(delivery)
         stream.catch_up()
     return stream.read()
 
 
-def _landing(inbox: Folder, source_dir: str, name: str) -> Callable[[int], None]:
-    rows = read_table(inbox.spark, source_dir, name)
-    labelled = Ranges.of(rows, ARRIVAL_ORDER[name], DELIVERIES).label(rows)
+class Backlog:
+    """A table of an export, offered as a stream of several batches.
 
-    def land(delivery: int) -> None:
-        part = labelled.where(F.col(RANGE) == delivery).drop(RANGE)
-        part.write.mode("append").parquet((inbox / name).path)
+    A table of many files is streamed where it lies. Spark can't take a single file in parts,
+    though, and extracts must arrive in the order of their runs; those are landed in `inbox`.
+    """
+
+    def __init__(
+        self, inbox: Folder, source_dir: str, name: str, columns: Sequence[str] | None = None
+    ) -> None:
+        self._inbox = inbox
+        self._table = DECLARED_TABLES[name]
+        self._columns = [c for c in self._table.columns if columns is None or c in columns]
+        self._path = table_path(source_dir, name)
+        self._rows = read_table(inbox.spark, source_dir, name)
+        self._is_ordered = "extracted_at" in self._table.key
+        self._files_per_batch = 0 if self._is_ordered else len(self._rows.inputFiles()) // DELIVERIES
+
+    def stream(self) -> DataFrame:
+        if self._files_per_batch:
+            return read_inbox(self._inbox.spark, self._path, self._table, self._files_per_batch)
+        return read_inbox(self._inbox.spark, self._inbox.path, self._table)
+
+    def land(self, delivery: int) -> None:
+        """Let a delivery arrive, all at once, unless it has done so before."""
+        target = self._inbox / f"delivery-{delivery}"
+        if not self._files_per_batch and not target.exists():
+            with target.drafted() as draft:
+                part = self._rows.where(self._delivery == delivery).select(*self._columns)
+                part.write.parquet(draft.path)
 
-    return land
+    @cached_property
+    def _delivery(self) -> Column:
+        share = F.pmod(F.hash(*self._table.key), F.lit(DELIVERIES))
+        if not self._is_ordered:
+            return share
+        # The shares of all runs, in time order, are divided evenly among the deliveries.
+        runs, taken = extract_times(self._rows), F.col("extracted_at")
+        starts = [divmod(later * len(runs), DELIVERIES) for later in range(1, DELIVERIES) if runs]
+        reached = [
+            (taken > moment(runs[run])) | ((taken == moment(runs[run])) & (share >= first_share))
+            for run, first_share in starts
+        ]
+        return sum((start.cast("int") for start in reached), F.lit(0))

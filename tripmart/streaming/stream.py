@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmart.sources.schemas import DECLARED_TABLES
+from tripmart.sources.schemas import SourceTable
 from tripmart.storage.folder import Folder
 
-# Changes may arrive arbitrarily late and none may be lost, so no watermark clears the state.
-# It is therefore kept on disk rather than on the heap, and a batch saves only what it changed.
-STATE_SETTINGS = {
+MAX_FILES_PER_BATCH = 2_000
+
+# Changes may arrive arbitrarily late and none may be lost, so no watermark clears the state of a
+# job that remembers them. It is kept on disk rather than on the heap, and a batch saves only what
+# it changed.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,12 +29,14 @@ STATE_SETTINGS = {
 class Stream:
     """A job that goes on from the progress saved in `checkpoint` whenever it is started.
 
-    `read` returns the table that it maintains, as it stands.
+    `read` returns the table that it maintains, as it stands. The job runs with its `settings`
+    wherever the session has none of its own.
     """
 
     writer: DataStreamWriter
     checkpoint: Folder
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -44,7 +49,7 @@ class Stream:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they are needed only until then.
         conf = self.checkpoint.spark.conf
-        unset = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
+        unset = {key: value for key, value in self.settings.items() if conf.get(key, None) is None}
         for key, value in unset.items():
             conf.set(key, value)
         try:
@@ -54,13 +59,15 @@ class Stream:
                 conf.unset(key)
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str, name: str, batch_size: int = 2**38) -> DataFrame:
-    """The Parquet files landing in `<inbox_dir>/<name>`, oldest first, in the declared columns.
-
-    A backlog is worked off in batches of at most `batch_size` bytes.
-    """
+def read_inbox(
+    spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files landing anywhere under `folder`, oldest first, in the declared columns."""
     return (
-        spark.readStream.schema(DECLARED_TABLES[name].schema)
-        .option("maxBytesPerTrigger", batch_size)
-        .parquet(f"{inbox_dir}/{name}")
+        spark.readStream.schema(table.schema)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
+        # Spark would otherwise pass over a file that is dated a week before the newest it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
     )
