@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,11 @@ from pyspark.sql import SparkSession
 from tests import odd_rows
 from tests.rows import settings, write_export
 from tripmart.operators import ranges, sizing
+from tripmart.plans.run import run_warehouse
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import session_builder
+from tripmart.sources.parquet import FIRST_LOAD, ParquetSource
+from tripmart.storage.table import Table
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     ]
     session = (
         session_builder("tripmart-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(home / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(home / "catalog"))
@@ -61,11 +65,39 @@ def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def odd_warehouse(spark: SparkSession, odd_export: str) -> Warehouse:
+    """A warehouse built from the odd export. Tests only read from it."""
+    built = Warehouse(spark)
+    run_warehouse(ParquetSource(spark, odd_export), built, FIRST_LOAD)
+    return built
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """A block that must fail because the named table stops taking writes."""
+
+    @contextmanager
+    def of(name: str, after_writes: int = 0) -> Iterator[None]:
+        write = Table.write
+
+        def write_or_fail(table, base, *arguments, **options):
+            if table.name == name and (base.number if base else 0) >= after_writes:
+                raise OSError(f"the storage of {name} is unavailable")
+            return write(table, base, *arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="unavailable"):
+            patch.setattr(Table, "write", write_or_fail)
+            yield
+
+    return of
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small rows take the ways meant for large ones: no broadcasts and many ranges."""

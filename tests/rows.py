@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,8 +32,8 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def read_rows(export: str, name: str) -> list[dict]:
-    return pq.read_table(f"{export}/{name}.parquet").to_pylist()
+def read_rows(export: str, name: str, columns: list[str] | None = None) -> list[dict]:
+    return pq.read_table(f"{export}/{name}.parquet", columns=columns).to_pylist()
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -41,6 +42,13 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""

@@ -1,9 +1,11 @@
 """Every job that has a definition in SQL returns exactly what that SQL does."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.rows import settings
+from tests.rows import plan_of, settings
 from tripmart.catalog import all_jobs
 from tripmart.definitions import definition, has_definition
 
@@ -13,7 +15,9 @@ DEFINED = [name for name in JOBS if has_definition(name)]
 
 def check(spark, name, export):
     is_ordered = name.startswith("report_") and name != "report_key_insights"
-    assert_matches_sql(JOBS[name](spark, export), definition(name), export, is_ordered)
+    result = JOBS[name](spark, export)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, definition(name), export, is_ordered)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -30,3 +34,9 @@ def test_on_odd_rows_planned_as_if_large_in_another_time_zone(spark, odd_export,
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_empty_tables(spark, empty_export, name):
     check(spark, name, empty_export)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINED))
+def test_jobs_without_a_definition_cope_with_empty_tables(spark, empty_export, name):
+    forecast_days = 56 if name == "daily_volume_forecast" else 0
+    assert len(JOBS[name](spark, empty_export).collect()) == forecast_days

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.analytics import customers, demand, estimates, fares, network, trips
+from tripmart.analytics import customers, demand, estimates, fares, network, rebookings, trips
 from tripmart.sources.parquet import read_table, read_tables
 
 FLIGHTS, STAYS = "flight_bookings", "hotel_bookings"
+FLIGHT_CHANGES, STAY_CHANGES = "flight_booking_changes", "hotel_booking_changes"
 
 
 def customer_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,6 +86,22 @@ def airline_fare_per_km(spark: SparkSession, source_dir: str) -> DataFrame:
     return fares.fare_per_km(*read_tables(spark, source_dir, FLIGHTS, "airports"))
 
 
+def ticket_price_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many tickets are sold, and at what price, in each week before departure."""
+    return rebookings.price_by_lead_time(read_table(spark, source_dir, FLIGHT_CHANGES))
+
+
+def airline_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of each airline's seats per month that were cancelled, and the revenue lost."""
+    return rebookings.cancellation_rates(*read_tables(spark, source_dir, FLIGHTS, FLIGHT_CHANGES))
+
+
+def daily_volume_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days whose bookings or revenue have changed since the first load."""
+    tables = read_tables(spark, source_dir, FLIGHTS, STAYS, FLIGHT_CHANGES, STAY_CHANGES)
+    return rebookings.restated_days(*tables)
+
+
 def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports scored by their weight as hubs in the network of booked flights."""
     return network.hub_rank(*read_tables(spark, source_dir, FLIGHTS, "airports"))

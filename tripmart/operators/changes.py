@@ -60,9 +60,12 @@ def superseding(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
 
 
 def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The deciding revisions among `newer`, and those of `older` whose key it lacks."""
+    """The deciding revisions among `newer`, and those of `older` whose key it lacks.
+
+    The result has the columns of `older`.
+    """
     unchanged = older.join(newer.select(*key).distinct(), list(key), "left_anti")
-    return unchanged.unionByName(winners(newer, key)).select(*older.columns)
+    return unchanged.select(*older.columns).union(winners(newer.select(*older.columns), key))
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

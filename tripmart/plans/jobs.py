@@ -16,7 +16,7 @@ from tripmart.operators.changes import LAST_CHANGE
 from tripmart.operators.ranges import with_dense_key
 from tripmart.plans import dimensions, facts, incremental, point_in_time, staging, star
 from tripmart.plans.run import run_warehouse
-from tripmart.plans.snapshot import Snapshot, all_sightings
+from tripmart.plans.snapshot import Snapshot, read_sightings
 from tripmart.plans.source_star import SourceStar
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
@@ -46,7 +46,7 @@ def star_schema_rebuild(
     side_by_side(
         spark,
         lambda: staging.load_tables(source, warehouse),
-        lambda: Snapshot(warehouse).merge_sightings(_customer_sightings(spark, source_dir)),
+        lambda: Snapshot(warehouse).merge_sightings(read_sightings(spark, source_dir)),
     )
     return star.described_bookings(star.rebuild_star(warehouse))
 
@@ -107,7 +107,7 @@ def customer_snapshot_merge(
 
 def customer_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which customers each extract shows as new or changed, and in which attributes."""
-    changes = history.changes(_customer_sightings(spark, source_dir), CUSTOMERS.key, FIRST_LOAD)
+    changes = history.changes(read_sightings(spark, source_dir), CUSTOMERS.key, FIRST_LOAD)
     return changes.withColumnRenamed(history.VALID_FROM, "extracted_at")
 
 
@@ -219,7 +219,7 @@ def fct_flight_customer_asof(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_country_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much revenue changes country when bookings follow the customer's current profile."""
     flights, hotels = read_tables(spark, source_dir, "flight_bookings", "hotel_bookings")
-    sightings = _customer_sightings(spark, source_dir, "customer_country")
+    sightings = read_sightings(spark, source_dir, ["customer_country"])
     return point_in_time.revenue_by_country(flights, hotels, sightings)
 
 
@@ -271,15 +271,6 @@ def _store(rows: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
     return Warehouse(rows.sparkSession, warehouse_dir).mart(name).replace(rows).read()
 
 
-def _customer_sightings(spark: SparkSession, source_dir: str, *attributes: str) -> DataFrame:
-    """Every sighting of a customer in the export, with the given attributes or with all."""
-    columns = [*CUSTOMERS.key, *(attributes or CUSTOMERS.attributes)]
-    customers, extracts = read_tables(spark, source_dir, "customers", "customer_extracts")
-    return all_sightings(
-        customers.select(*columns), extracts.select(*columns, "extracted_at"), FIRST_LOAD
-    )
-
-
 def _customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    versions = history.versions(_customer_sightings(spark, source_dir), CUSTOMERS.key)
+    versions = history.versions(read_sightings(spark, source_dir), CUSTOMERS.key)
     return dimensions.dim_customer(materialize(versions))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import moment
@@ -13,6 +14,7 @@ from tripmart.operators.history import VALID_FROM, VALID_TO
 from tripmart.operators.skew import thin_hot_copies
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.feeds import extract_times
+from tripmart.sources.parquet import FIRST_LOAD, read_tables
 from tripmart.sources.schemas import CUSTOMERS, SourceTable
 from tripmart.storage.table import Version
 
@@ -42,10 +44,10 @@ class Snapshot:
 
     def catch_up(self, extracts: DataFrame) -> None:
         """Merge the runs of an extract feed that follow the last merged one, storing each."""
+        sightings = seen_after(extracts, self.last_run(), self.entity)
         for run_time in extract_times(extracts):
             if run_time > self.last_run():
-                run = extracts.where(F.col("extracted_at") == moment(run_time))
-                self._merge(seen_after(run, self.last_run(), self.entity), run_time)
+                self._merge(sightings.where(F.col(VALID_FROM) == moment(run_time)), run_time)
 
     def merge_sightings(self, sightings: DataFrame) -> Version:
         """Merge sightings of any number of runs, or of part of one, in a single pass."""
@@ -89,3 +91,14 @@ def seen_after(extracts: DataFrame, start: datetime, entity: SourceTable = CUSTO
 def all_sightings(first_load: DataFrame, extracts: DataFrame, start: datetime) -> DataFrame:
     """The first load of the customers, taken at `start`, and every later extract."""
     return seen_at(first_load, start).unionByName(seen_after(extracts, start))
+
+
+def read_sightings(
+    spark: SparkSession, source_dir: str, attributes: Sequence[str] = tuple(CUSTOMERS.attributes)
+) -> DataFrame:
+    """Every sighting of a customer in a Parquet export, with the given attributes."""
+    columns = [*CUSTOMERS.key, *attributes]
+    customers, extracts = read_tables(spark, source_dir, "customers", "customer_extracts")
+    return all_sightings(
+        customers.select(*columns), extracts.select(*columns, "extracted_at"), FIRST_LOAD
+    )

@@ -16,6 +16,7 @@ from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.staging import staged_tables
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
+from tripmart.storage.table import RejectedWrite
 
 Star = Mapping[str, DataFrame]
 
@@ -60,7 +61,7 @@ def build_star(
 ) -> Star:
     """Replace the dimensions, then the booking facts, then the daily fact, and publish them."""
     tables = {**staged, "customer_history": customer_history}
-    versions = {}
+    versions = dict.fromkeys(_MODELS)
 
     def store(name: str) -> None:
         build, inputs = _MODELS[name]
@@ -70,9 +71,19 @@ def build_star(
         )
         tables[name] = versions[name].read()
 
+    def publish() -> dict[str, int]:
+        for booking_type in BOOKING_TYPES:
+            fact = versions[f"fct_{booking_type}_bookings"]
+            if fact.row_count() != (bookings := staged[f"{booking_type}_bookings"].count()):
+                raise RejectedWrite(
+                    f"{fact.folder.name} has {fact.row_count()} rows for {bookings} bookings; "
+                    "a source table repeats a primary key"
+                )
+        return {"release": warehouse.publish(versions)}
+
     for layer in (_DIMENSIONS, _BOOKING_FACTS, _SUMMARIES):
         side_by_side(warehouse.spark, *[partial(store, name) for name in layer])
-    journal.step(PUBLISH_STEP, lambda: {"release": warehouse.publish(versions)})
+    journal.step(PUBLISH_STEP, publish)
     return {name: tables[name] for name in _MODELS}
 
 

@@ -1,19 +1,21 @@
-"""Bookings that point at customers, airlines, aircraft, airports or hotels that aren't there.
+"""Keys that don't hold: repeated ids, and bookings that point at something that isn't there.
 
-Bookings are counted per id before any join, so a very busy id is a single row.
+Rows are counted per id before any join, so a very busy id is a single row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import sum_or_zero
+from tripmart.operators.history import VALID_FROM
 from tripmart.plans.bookings import all_bookings
-from tripmart.sources.schemas import OPERATIONAL_TABLES
+from tripmart.sources.schemas import DECLARED_TABLES
 
 # A booking table, one of its columns, and the table whose primary key that column holds.
 FOREIGN_KEYS = (
@@ -27,11 +29,38 @@ FOREIGN_KEYS = (
 )
 
 
+def audit_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table: rows without a key, rows that repeat one, and keys whose rows disagree.
+
+    Feeds may repeat a row, but no table may have a conflict. Rows are compared by a 64-bit hash,
+    so that only keys are shuffled.
+    """
+
+    def audit(name: str, rows: DataFrame) -> DataFrame:
+        key = DECLARED_TABLES[name].key
+        # The hash passes over nulls, so it is told where they are.
+        content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        lacks_key, copies = reduce(or_, map(F.isnull, key)), F.col("copies")
+        return (
+            rows.groupBy(*key)
+            .agg(F.count("*").alias("copies"), (F.min(content) < F.max(content)).alias("disagree"))
+            .agg(
+                F.lit(name).alias("table_name"),
+                sum_or_zero(copies).alias("total_rows"),
+                sum_or_zero(F.when(lacks_key, copies)).alias("null_key_rows"),
+                sum_or_zero(F.when(~lacks_key, copies - 1)).alias("repeated_rows"),
+                F.count_if(~lacks_key & F.col("disagree")).alias("conflicting_keys"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, (audit(*table) for table in tables.items()))
+
+
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key: how many bookings would get a null dimension key, and why."""
 
     def audit(table: str, column: str, target: str) -> DataFrame:
-        (key,) = OPERATIONAL_TABLES[target].key
+        (key,) = DECLARED_TABLES[target].key
         known = tables[target].select(F.col(key).alias("known"))
         value, rows = F.col(column), F.col("count")
         is_orphan = value.isNotNull() & F.col("known").isNull()
@@ -77,3 +106,23 @@ def late_customers(
         F.min_by("customer_country", "extracted_at").alias("customer_country"),
     )
     return missing.join(first_seen, "customer_id", "left")
+
+
+def vanished_customers(flights: DataFrame, hotels: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Customers that the newest run lacks, when they were last seen, and what they have booked.
+
+    The history keeps such customers current, so nothing else shows that the source dropped them.
+    """
+    newest_run = sightings.agg(F.max(VALID_FROM)).scalar()
+    booked = (
+        all_bookings(flights, hotels, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("total_bookings"), F.max("full_date").alias("last_travel_date"))
+    )
+    return (
+        sightings.groupBy("customer_id")
+        .agg(F.max(VALID_FROM).alias("last_seen_at"))
+        .where(F.col("last_seen_at") < newest_run)
+        .join(booked, "customer_id", "left")
+        .fillna(0, "total_bookings")
+    )

@@ -7,12 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans.run import run_warehouse
+from tripmart.plans.snapshot import read_sightings
 from tripmart.plans.staging import staged_tables
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality import conflicts, duplicates, integrity, quarantine, reconciliation
 from tripmart.session import side_by_side
 from tripmart.sources.parquet import FIRST_LOAD, ParquetSource, read_table, read_tables
-from tripmart.sources.schemas import OPERATIONAL_TABLES
+from tripmart.sources.schemas import DECLARED_TABLES, OPERATIONAL_TABLES
+
+
+def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count null, repeated and conflicting primary keys in every table and feed."""
+    tables = {name: read_table(spark, source_dir, name) for name in DECLARED_TABLES}
+    return integrity.audit_primary_keys(tables)
 
 
 def booking_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,6 +37,12 @@ def late_arriving_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def vanished_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that the source has dropped but the history keeps current, with their bookings."""
+    bookings = read_tables(spark, source_dir, "flight_bookings", "hotel_bookings")
+    return integrity.vanished_customers(*bookings, read_sightings(spark, source_dir, attributes=[]))
+
+
 def booking_quarantine(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

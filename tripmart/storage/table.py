@@ -59,7 +59,7 @@ class Version:
         return [part for part in self.parts if not sections or part["section"] in sections]
 
     def _paths(self, parts: list[dict[str, Any]]) -> list[str]:
-        return [(self.folder / part["path"]).path for part in parts]
+        return [f"{self.folder.path}/{p['folder']}/{_SECTION}={p['section']}" for p in parts]
 
     def _read(self, parts: list[dict[str, Any]]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(self.schema))
@@ -149,27 +149,17 @@ class Table:
         there are any the write is discarded. If another writer has moved the table on from
         `base`, `FileExistsError` is raised rather than losing that writer's update.
         """
-        reject = reject or {}
-        draft = f"data-{uuid.uuid4().hex}"
+        number = base.number + 1 if base else 1
+        draft = self.folder / f"data-{uuid.uuid4().hex}"
         try:
-            counts = self._write_files(draft, rows, sections, reject)
-            broken = [f"{counts[rule]} row(s) with {rule}" for rule in reject if counts[rule]]
-            if broken:
-                raise RejectedWrite(f"{self.name}: {'; '.join(broken)}")
+            counts = self._write_files(draft, rows, sections, reject or {})
         except Exception:
-            file_system, path = (self.folder / draft).hadoop
-            file_system.delete(path, True)
+            _discard(draft)
             raise
 
-        number = base.number + 1 if base else 1
         kept = [part for part in base.parts if part["section"] in keep] if base else []
         written = [
-            {
-                "section": name,
-                "path": f"{draft}/{_SECTION}={name}",
-                "rows": counts[name],
-                "version": number,
-            }
+            {"section": name, "folder": draft.name, "rows": counts[name], "version": number}
             for name in sections
             if counts[name]
         ]
@@ -178,29 +168,40 @@ class Table:
             "parts": kept + written,
             "marks": {**(base.marks if base else {}), **(marks or {})},
         }
-        self._log.create_record(f"{number:010d}", record)
+        try:
+            self._log.create_record(f"{number:010d}", record)
+        except FileExistsError:
+            _discard(draft)
+            raise
         self._newest_seen = Version(self.folder, number, **record)
         return self._newest_seen
 
     def _write_files(
         self,
-        draft: str,
+        draft: Folder,
         rows: DataFrame,
         sections: Mapping[str, Column],
         reject: Mapping[str, Column],
     ) -> dict[str, int]:
-        """Write the rows in one pass and count them per section and per rule."""
+        """Write the rows, count them per section and check the rules, all in one pass."""
         *others, last = sections
-        section = F.lit(last)
-        for name in reversed(others):
-            section = F.when(sections[name], name).otherwise(section)
+        section = F.coalesce(*[F.when(sections[name], name) for name in others], F.lit(last))
 
         observation = Observation()
         counted = {**{name: section == name for name in sections}, **reject}
         rows = rows.observe(observation, *[F.count_if(c).alias(n) for n, c in counted.items()])
-        target = self.folder / draft
         if others:
-            rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(target.path)
+            rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(draft.path)
         else:
-            rows.write.parquet((target / f"{_SECTION}={last}").path)
-        return observation.get
+            rows.write.parquet((draft / f"{_SECTION}={last}").path)
+
+        counts = observation.get
+        if broken := [f"{counts[rule]} row(s) with {rule}" for rule in reject if counts[rule]]:
+            raise RejectedWrite(f"{self.name}: {'; '.join(broken)}")
+        return counts
+
+
+def _discard(draft: Folder) -> None:
+    """Remove the folder that a write has just made, before any version has named it."""
+    file_system, path = draft.hadoop
+    file_system.delete(path, True)
