@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows
-from tests.rows import settings, write_export
-from tripmart.operators import ranges, sizing
+from tests.rows import planned_as_if_large, write_export
 from tripmart.plans.run import run_warehouse
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import session_builder
@@ -22,13 +21,8 @@ from tripmart.storage.table import Table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session that tries a failed task again, as a cluster would."""
     home = tmp_path_factory.mktemp("spark")
-    # Tests run many small plans, for which the JVM's quick compiler alone is fastest.
-    java_options = [
-        "-XX:TieredStopAtLevel=1",
-        "-XX:ReservedCodeCacheSize=512m",
-        f"-Dderby.stream.error.file={home / 'derby.log'}",
-    ]
     session = (
         session_builder("tripmart-tests")
         .master("local[*, 2]")
@@ -37,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(home / "catalog"))
         .config("spark.log.level", "OFF")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", " ".join(java_options))
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={home}/derby.log")
         .getOrCreate()
     )
     yield session
@@ -99,9 +93,6 @@ def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextMana
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small rows take the ways meant for large ones: no broadcasts and many ranges."""
-    monkeypatch.setattr(sizing, "TINY_BYTES", 0)
-    monkeypatch.setattr(ranges, "MIN_ROWS_PER_RANGE", 3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with planned_as_if_large(spark):
         yield

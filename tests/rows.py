@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tripmart.operators import ranges, sizing
 from tripmart.sources.schemas import DECLARED_TABLES
 
 
@@ -44,9 +45,18 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small rows take the ways meant for large ones: no broadcasts and many ranges."""
+    with (
+        mock.patch.object(sizing, "TINY_BYTES", 0),
+        mock.patch.object(ranges, "MIN_ROWS_PER_RANGE", 3),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
 
 
 @contextmanager

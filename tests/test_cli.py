@@ -46,8 +46,8 @@ def test_reports_and_sql_answer_from_the_published_star(command, odd_warehouse,
     stored = ("--warehouse", odd_warehouse.location)
     routes = command("report", "top_routes", *stored)
     assert_matches_sql(routes, definition("report_top_routes"), odd_export)
-    both = command("sql", "SELECT hotel_id FROM final.dim_hotel JOIN stg_hotel USING (hotel_id)", *stored)
-    assert_matches_sql(both, "SELECT hotel_id FROM hotel", odd_export)
+    both = "SELECT hotel_id FROM final.dim_hotel JOIN stg_hotel USING (hotel_id)"
+    assert_matches_sql(command("sql", both, *stored), "SELECT hotel_id FROM hotel", odd_export)
 
 
 def test_a_run_can_be_exported_to_a_database(spark, command, sample_export, warehouse, monkeypatch):

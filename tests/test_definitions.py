@@ -1,11 +1,13 @@
 """Every job that has a definition in SQL returns exactly what that SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.rows import plan_of, settings
+from tests.rows import plan_of, planned_as_if_large, settings
 from tripmart.catalog import all_jobs
 from tripmart.definitions import definition, has_definition
 
@@ -20,20 +22,23 @@ def check(spark, name, export):
     assert_matches_sql(result, definition(name), export, is_ordered)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_export(spark, sample_export, name):
-    check(spark, name, sample_export)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_planned_as_if_large_in_another_time_zone(spark, odd_export, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        check(spark, name, odd_export)
+@pytest.fixture(scope="module", params=["odd_export", "sample_export", "empty_export"])
+def checks(request, spark):
+    """The selected checks on one export. Small jobs mostly wait, so several run at a time."""
+    export = request.getfixturevalue(request.param)
+    selected = {item.name.partition("[")[2] for item in request.session.items}
+    names = [name for name in DEFINED if f"{request.param}-{name}]" in selected]
+    with ExitStack() as conditions, ThreadPoolExecutor(max_workers=4) as pool:
+        if request.param == "odd_export":
+            conditions.enter_context(planned_as_if_large(spark))
+            daylight_saving = {"spark.sql.session.timeZone": "America/St_Johns"}
+            conditions.enter_context(settings(spark, daylight_saving))
+        return {name: pool.submit(check, spark, name, export) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_export, name):
-    check(spark, name, empty_export)
+def test_a_job_matches_its_definition(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINED))

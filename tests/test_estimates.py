@@ -63,7 +63,7 @@ def test_active_customers_per_day_and_thirty_days(spark, flights, odd_export):
     ).collect()
     assert {row[0]: row.total_bookings for row in found} == {k: len(v) for k, v in days.items()}
     for day, _, on_the_day, in_thirty_days in found:
-        period = [customer for back in range(30) for customer in days.get(day - timedelta(back), [])]
+        period = [id_ for back in range(30) for id_ in days.get(day - timedelta(back), [])]
         assert is_close(on_the_day, days[day]) and is_close(in_thirty_days, period)
 
 

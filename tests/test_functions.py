@@ -26,7 +26,9 @@ def test_weeks_are_iso_sunday_is_zero_and_names_are_padded(spark):
 
 def test_the_calendar_has_no_buffer_and_its_keys_lead_back_to_their_days(spark):
     days = calendar(spark, [date(2010, 1, 2)], [(date(2019, 1, 1), date(2019, 1, 31))])
-    assert days.count() == days.where(dates.date_of_key("date_key") == days.full_date).count() == 3317
+    assert days.count() == 3317
+    from_keys = days.select(dates.date_of_key("date_key").alias("day"))
+    assert values(from_keys) == values(days, "full_date")
 
 
 def test_a_reversed_span_gives_no_calendar(spark):

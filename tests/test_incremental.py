@@ -39,7 +39,7 @@ def test_a_stopped_job_goes_on_from_its_first_unfinished_month(
     assert_matches_sql(result, definition(job.__name__), odd_export)
 
 
-def test_daily_totals_take_changes_that_land_in_months_already_counted(spark, odd_export, warehouse):
+def test_daily_totals_take_changes_landing_in_months_already_counted(spark, odd_export, warehouse):
     full_load = read_tables(spark, odd_export, "flight_bookings", "hotel_bookings")
     feeds = read_tables(spark, odd_export, "flight_booking_changes", "hotel_booking_changes")
     totals = LiveDailyTotals(warehouse, *full_load)
@@ -75,7 +75,11 @@ def test_hotel_fact_keys_are_kept_and_never_reused(spark, warehouse):
     fact.start(frame(spark, "hotel_bookings", [{"trip_id": trip} for trip in (10, 20, 30)]))
 
     first = [change(2, "delete", 30), change(3, "delete", 10), change(4, "insert", 5)]
-    second = [change(1, "update", 30), change(5, "insert", 10, customer_id=8), change(6, "insert", 1)]
+    second = [
+        change(1, "update", 30),
+        change(5, "insert", 10, customer_id=8),
+        change(6, "insert", 1),
+    ]
     for batch in (first, second, first + second):
         fact.merge(frame(spark, "hotel_booking_changes", batch))
     assert values(fact.read(), "hotel_booking_key", "trip_id", "customer_key") == [

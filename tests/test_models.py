@@ -31,7 +31,8 @@ def as_pandas(rows):
 
 
 def test_predicted_prices_are_far_closer_than_the_median(spark, medium_export):
-    flights = pd.read_parquet(f"{medium_export}/flight_bookings.parquet").dropna(subset="departure_date")
+    flights = pd.read_parquet(f"{medium_export}/flight_bookings.parquet")
+    flights = flights.dropna(subset="departure_date")
     median = flights[(flights.departure_date < CUTOFF) & (flights.price > 0)].price.median()
     scored = as_pandas(jobs.ticket_price_model(spark, medium_export)).query("price > 0")
     error = (scored.price - scored.predicted_price).abs().mean()
@@ -77,7 +78,8 @@ def test_every_later_trip_gets_a_probability_that_ignores_its_own_hotel(spark, o
 def test_the_forecast_beats_last_years_average(spark, large_export):
     days = pd.read_parquet(f"{large_export}/flight_bookings.parquet", columns=["departure_date"])
     average = (pd.to_datetime(days.departure_date).dt.year == 2025).sum() / 365
-    found = as_pandas(jobs.daily_volume_forecast(spark, large_export)).query("booking_type == 'flight'")
+    found = as_pandas(jobs.daily_volume_forecast(spark, large_export))
+    found = found[found.booking_type == "flight"]
     error = (found.actual_bookings - found.forecast_bookings).abs().mean()
     assert error < (found.actual_bookings - average).abs().mean()
 
@@ -92,16 +94,18 @@ def test_the_forecast_covers_every_day_and_ignores_the_days_it_predicts(spark, o
     assert_same_rows(changed, original)
 
 
-def test_planted_anomalies_are_flagged_but_not_season_weekday_or_one_wrong_price(spark):
+def test_planted_anomalies_are_flagged_but_not_season_weekday_or_single_odd_rows(spark):
     rush, outage, sale, typo = (date(2024, month, 10) for month in (2, 5, 8, 11))
-    dice, flights = random.Random(0), [{}, {"departure_date": typo, "price": 30_000}]
+    stray, dice = date(2026, 3, 1), random.Random(0)
+    flights = [{}, {"departure_date": typo, "price": 30_000}, {"departure_date": stray}]
     for number in range(3 * 365):
         day = date(2023, 1, 1) + timedelta(number)
         season = 1 + 0.3 * math.sin(2 * math.pi * number / 365)
         usual = (60 + number / 50) * season * (1.4 if day.weekday() == 4 else 1)
         fare = 300 * season * (0.5 if day == sale else 1)
         for _ in range(round(usual * {rush: 3, outage: 0}.get(day, 1))):
-            flights.append({"departure_date": day, "price": int(fare * dice.lognormvariate(0, 0.4))})
+            price = int(fare * dice.lognormvariate(0, 0.4))
+            flights.append({"departure_date": day, "price": price})
 
     found = daily_volume.anomalies(
         frame(spark, "flight_bookings", flights), frame(spark, "hotel_bookings", [])
@@ -118,7 +122,7 @@ def test_segments_are_compact_and_customers_sit_in_their_nearest(spark, request,
     del seats[None]
     assert dict(zip(found.customer_id, (found.trips * found.seats_per_trip).round())) == seats
 
-    points = np.column_stack([np.log(found.trips), np.log(found.seats_per_trip), found.business_share])
+    points = np.column_stack([np.log(found[["trips", "seats_per_trip"]]), found.business_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

@@ -87,5 +87,5 @@ def test_components_are_found_when_no_task_sees_a_whole_chain(spark):
     chain, star = nodes[:70], nodes[70:]
     links = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], (chain[1], chain[0])]
     scattered = spark.createDataFrame(dice.sample(links, len(links)), "one bigint, other bigint")
-    expected = [(node, min(group)) for group in (chain, star) for node in group if node > min(group)]
+    expected = [(node, min(group)) for group in (chain, star) for node in sorted(group)[1:]]
     assert values(connected_components(scattered)) == sorted(expected)

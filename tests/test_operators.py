@@ -77,7 +77,8 @@ def test_a_salted_lookup_equals_a_join_and_balances_its_tasks(spark, skewed, as_
 
 
 @pytest.mark.parametrize(
-    "limit, join", [("1m", "BroadcastHashJoin"), ("20k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")]
+    "limit, join",
+    [("1m", "BroadcastHashJoin"), ("20k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")],
 )
 def test_the_size_of_a_dimension_decides_how_it_is_joined(spark, skewed, limit, join):
     dimension = spark.range(5_000).select(F.col("id").alias("key"), F.col("id").alias("found"))
@@ -96,4 +97,5 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     prices = [(size, price) for size, group in groups.items() for price in [*group, None]]
     rows = spark.createDataFrame(prices, "group int, price int")
     found = exact_quantiles(rows, ["group"], "price", {"low": 0.25, "high": 0.75})
-    assert values(found) == [(n, n, *np.quantile(group, [0.25, 0.75])) for n, group in groups.items()]
+    expected = [(size, size, *np.quantile(group, [0.25, 0.75])) for size, group in groups.items()]
+    assert values(found) == expected

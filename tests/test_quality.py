@@ -27,8 +27,9 @@ def test_accepted_and_quarantined_bookings_together_are_the_source(spark, odd_ex
 )
 def test_a_layer_that_differs_from_staging_fails(odd_warehouse, table, damage):
     star = odd_warehouse.star()
+    star[table] = damage(star[table])
     with pytest.raises(ReconciliationError, match="differs from staging"):
-        reconciliation.compare_layers(staged_tables(odd_warehouse), star | {table: damage(star[table])})
+        reconciliation.compare_layers(staged_tables(odd_warehouse), star)
 
 
 @pytest.mark.parametrize("instead_of_two", [0, 3, 99, None])
@@ -59,10 +60,11 @@ def test_respelled_listings_match_and_namesakes_and_neighbours_do_not(spark):
         [(None, None, None)],
         [("", "", "")],
     ]
+    columns = ("hotel_id", "hotel_name", "hotel_address", "city")
     listings, expected = [], []
     for number, hotel in enumerate(hotels):
         for id_, listing in enumerate(hotel, start=10 * number):
-            listings.append(dict(zip(("hotel_id", "hotel_name", "hotel_address", "city"), (id_, *listing))))
+            listings.append(dict(zip(columns, (id_, *listing))))
             expected.append((id_, 10 * number, len(hotel)))
     matched = match_listings(frame(spark, "hotel", listings))
     assert values(matched, "hotel_id", "canonical_hotel_id", "group_size") == expected

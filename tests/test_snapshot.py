@@ -17,7 +17,8 @@ def snapshot(warehouse):
 
 
 def customers(spark, *rows):
-    return frame(spark, "customers", [dict(zip(("customer_id", "customer_country"), r)) for r in rows])
+    columns = ("customer_id", "customer_country")
+    return frame(spark, "customers", [dict(zip(columns, row)) for row in rows])
 
 
 def extracts(spark, *rows):
@@ -65,7 +66,7 @@ def test_the_customer_table_needs_filled_and_unique_ids(spark, snapshot, rows):
 
 
 @pytest.mark.parametrize("countries", [("North", "South"), ("South", "North"), ("South", None)])
-def test_an_extract_that_contradicts_itself_leaves_the_history_as_it_was(spark, snapshot, countries):
+def test_a_contradictory_extract_leaves_the_history_as_it_was(spark, snapshot, countries):
     snapshot.merge_run(customers(spark, (1, "North")), JAN)
     feed = extracts(spark, *[(1, country, FEB) for country in countries], (1, "West", APR))
     with pytest.raises(RejectedWrite, match="repeated within one run"):

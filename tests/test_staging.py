@@ -45,7 +45,8 @@ def test_a_null_key_fails_its_own_table_only_and_raises_an_alert(spark, warehous
 
     stays = warehouse.staging("hotel_bookings").read()
     assert values(stays, "trip_id", "price") == [(1, 80), (2, None)]
-    assert {step: done["rows"] for step, done in journal.finished_steps().items()} == {"load_hotel": 1}
+    finished = {step: done["rows"] for step, done in journal.finished_steps().items()}
+    assert finished == {"load_hotel": 1}
     (alert,) = warehouse.alerts()
     assert alert["step"] == "load_hotel_bookings" and "required column trip_id" in alert["error"]
 

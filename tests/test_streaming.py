@@ -45,8 +45,8 @@ def test_an_export_of_many_files_is_streamed_without_a_copy(spark, odd_export, w
     export = tmp_path / "export"
     for name in DECLARED_TABLES:
         rows = pq.read_table(f"{odd_export}/{name}.parquet")
-        size = len(rows) // 6 + 1
-        pq.write_to_dataset(rows, export / f"{name}.parquet", max_rows_per_file=size, row_group_size=size)
+        folder, size = export / f"{name}.parquet", len(rows) // 6 + 1
+        pq.write_to_dataset(rows, folder, max_rows_per_file=size, row_group_size=size)
 
     result = jobs.stream_daily_bookings(spark, str(export), warehouse.location)
     assert_matches_sql(result, definition("stream_daily_bookings"), odd_export)

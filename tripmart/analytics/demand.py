@@ -127,7 +127,10 @@ def nightly_occupancy(stays: DataFrame, hotels: DataFrame) -> DataFrame:
             ),
         )
         .groupBy("country", "city", "day")
-        .agg(F.sum("step").alias("rooms"), F.sum(F.col("rate") * F.col("step").cast("tinyint")).alias("rate"))
+        .agg(
+            F.sum("step").alias("rooms"),
+            F.sum(F.col("rate") * F.col("step").cast("tinyint")).alias("rate"),
+        )
     )
 
     in_time = Window.partitionBy("country", "city").orderBy("day")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.analytics import jobs as analytics_jobs
 from tripmart.models import jobs as model_jobs
-from tripmart.plans import jobs as warehouse_jobs
+from tripmart.plans import jobs as plan_jobs
 from tripmart.plans.star import row_counts
 from tripmart.quality import jobs as quality_jobs
 from tripmart.reports import jobs as report_jobs
@@ -17,6 +17,8 @@ from tripmart.reports import leaders, prices, summary, volume
 from tripmart.streaming import jobs as streaming_jobs
 from tripmart.streaming.live import LiveStreams
 
+JOB_MODULES = (plan_jobs, report_jobs, quality_jobs, analytics_jobs, model_jobs, streaming_jobs)
+
 # Each takes the tables of a star by name.
 REPORTS = {
     "daily_volume": volume.daily_volume,
@@ -37,10 +39,9 @@ STREAMS = {name: method for name, method in vars(LiveStreams).items() if not nam
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the `jobs` modules. Each takes a session and a Parquet export."""
-    modules = (warehouse_jobs, report_jobs, quality_jobs, analytics_jobs, model_jobs, streaming_jobs)
     return {
         name: job
-        for module in modules
+        for module in JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and inspect.getmodule(job) is module and not name.startswith("_")
     }

@@ -16,10 +16,12 @@ SERIES = ["booking_type"]
 SIGMAS_PER_MAD = 1.4826
 # Even a single booking's price is assumed to vary by this much, in logarithms.
 MIN_PRICE_NOISE = 0.01
+# A day with this share of the usual volume shows that its series is running.
+BUSY_SHARE = 0.25
 
 
 def forecast(flights: DataFrame, hotels: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Actual and forecast bookings per type for `days` days from `start`, learned from before it."""
+    """Actual and forecast bookings per type for `days` days from `start`, learned before it."""
     day = F.col("full_date")
     horizon = flights.sparkSession.range(days, numPartitions=1).select(
         each_booking_type(),
@@ -61,7 +63,7 @@ def anomalies(flights: DataFrame, hotels: DataFrame, threshold: float = 4.0) ->
             F.avg(F.when(price > 0, F.ln(price))).alias("log_price"),
         )
     )
-    days = fill_gaps(daily, SERIES).fillna(0, ["total_bookings"])
+    days = _with_empty_days(daily)
     days = with_expected(days, SERIES, F.log1p("total_bookings"), "usual_volume")
     days = with_expected(days, SERIES, F.col("log_price"), "usual_price")
 
@@ -87,6 +89,23 @@ def anomalies(flights: DataFrame, hotels: DataFrame, threshold: float = 4.0) ->
     )
 
 
+def _with_empty_days(daily: DataFrame) -> DataFrame:
+    """Add the days without bookings, from a series' first busy day to its last.
+
+    A stray booking dated long after all others thus doesn't turn the days between into outages.
+    """
+    day, booked, series = F.col("full_date"), F.col("total_bookings"), Window.partitionBy(*SERIES)
+    busy_day = F.when(booked >= BUSY_SHARE * F.median(booked).over(series), day)
+    running = day.between(F.min("_busy_day").over(series), F.max("_busy_day").over(series))
+    return (
+        fill_gaps(daily, SERIES)
+        .withColumn("_busy_day", busy_day)
+        .withColumn("total_bookings", F.coalesce(booked, F.when(running, 0)))
+        .where(booked.isNotNull())
+        .drop("_busy_day")
+    )
+
+
 def _as_count(log_volume: Column) -> Column:
     return F.greatest(F.expm1(log_volume), F.lit(0.0))
 

@@ -45,7 +45,7 @@ class PriceModel:
     airports: DataFrame
 
     def predict(self, flights: DataFrame) -> DataFrame:
-        """Add a positive, finite `predicted_price`. Null and unseen attributes count as ordinary."""
+        """Add a positive, finite `predicted_price`. Null and unseen values count as ordinary."""
         log_price = self.log_fare + F.zeroifnull("premium")
         predicted = F.exp(_within(log_price, 0, math.log(HIGHEST_PRICE)))
         described = lookup(_describe(flights, self.airports), self.premiums, "airline_id")

@@ -76,4 +76,5 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
 
 def _packed(rows: DataFrame, key: Sequence[str]) -> Column:
     """All of a revision but its key, as a struct that is greater for a later change."""
-    return F.struct(LAST_CHANGE, *[name for name in rows.columns if name not in (*key, LAST_CHANGE)])
+    values = [name for name in rows.columns if name not in (*key, LAST_CHANGE)]
+    return F.struct(LAST_CHANGE, *values)

@@ -45,9 +45,8 @@ def with_expected(rows: DataFrame, series: Sequence[str], value: Column, name: s
     """
     in_time = Window.partitionBy(*series).orderBy(F.unix_date(DAY))
     same_weekday = Window.partitionBy(*series, F.dayofweek(DAY))
-    same_season = (
-        Window.partitionBy(*series).orderBy(F.dayofyear(DAY)).rangeBetween(-SEASON_DAYS, SEASON_DAYS)
-    )
+    through_the_year = Window.partitionBy(*series).orderBy(F.dayofyear(DAY))
+    same_season = through_the_year.rangeBetween(-SEASON_DAYS, SEASON_DAYS)
     observed, level, weekday, yearly, season, trend = map(
         F.col, ("_observed", "_level", "_weekday", "_yearly", "_season", "_trend")
     )

@@ -1,12 +1,14 @@
-"""Finding the keys that own so many rows that a shuffle would leave one task with the work.
+"""Keys and copies that own so many rows that a shuffle would leave one task with the work.
 
-Keys are found in a sample. The sample decides how rows are spread, never what the result is.
+Hot keys are found in a sample. The sample decides how rows are spread, never what the result is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> dict[int, float
     sampled = min(total, tasks * SAMPLE_ROWS_PER_TASK)
     per_task = max(2.0, sampled / tasks)
     heaviest = (
-        rows.select(F.xxhash64(*key).alias("key"))
-        .sample(sampled / total, seed=0)
-        .groupBy("key")
+        rows.sample(sampled / total, seed=0)
+        .groupBy(F.xxhash64(*key))
         .count()
         .where(F.col("count") > per_task / 2)
         .orderBy(F.desc("count"))
@@ -41,3 +42,18 @@ def thin_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Removing copies takes a shuffle of its own, so it is done only if they could swamp a task.
     """
     return rows.distinct() if hot_keys(rows, key, limit=1) else rows
+
+
+def once_each(stream: DataFrame, id_column: str) -> DataFrame:
+    """The first row of each id in a stream, however often and however late it comes again.
+
+    Unlike on a table, `dropDuplicates` on a stream shuffles every copy to the one task that
+    remembers the id. Copies that lie close together are therefore removed before the shuffle.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([id_column])

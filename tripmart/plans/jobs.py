@@ -6,6 +6,7 @@ session's scratch space. All of them return rows as read back from what they sto
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -185,8 +186,9 @@ def fct_flight_bookings(
 ) -> DataFrame:
     """Rebuild the flight fact together with the dimensions that it looks up."""
     warehouse_dir = Warehouse(spark, warehouse_dir).location
-    jobs = (dim_customer, dim_airline, dim_aircraft, dim_airport)
-    looked_up = side_by_side(spark, *[partial(job, spark, source_dir, warehouse_dir) for job in jobs])
+    looked_up = _run_together(
+        [dim_customer, dim_airline, dim_aircraft, dim_airport], spark, source_dir, warehouse_dir
+    )
     rows = facts.flight_fact(read_table(spark, source_dir, "flight_bookings"), *looked_up)
     return _store(rows, warehouse_dir, "fct_flight_bookings")
 
@@ -196,8 +198,7 @@ def fct_hotel_bookings(
 ) -> DataFrame:
     """Rebuild the hotel fact together with the dimensions that it looks up."""
     warehouse_dir = Warehouse(spark, warehouse_dir).location
-    jobs = (dim_customer, dim_hotel, dim_date)
-    looked_up = side_by_side(spark, *[partial(job, spark, source_dir, warehouse_dir) for job in jobs])
+    looked_up = _run_together([dim_customer, dim_hotel, dim_date], spark, source_dir, warehouse_dir)
     rows = facts.hotel_fact(read_table(spark, source_dir, "hotel_bookings"), *looked_up)
     return _store(rows, warehouse_dir, "fct_hotel_bookings")
 
@@ -271,6 +272,10 @@ def _store(rows: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
     return Warehouse(rows.sparkSession, warehouse_dir).mart(name).replace(rows).read()
 
 
+def _run_together(jobs: list[Callable], spark: SparkSession, *folders: str) -> list[DataFrame]:
+    return side_by_side(spark, *[partial(job, spark, *folders) for job in jobs])
+
+
 def _customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = history.versions(read_sightings(spark, source_dir), CUSTOMERS.key)
     return dimensions.dim_customer(materialize(versions))

@@ -63,8 +63,8 @@ def _as_of(
     Most bookings predate the history, so a customer's first version counts as valid from the
     beginning of time. A customer's periods then cover every moment exactly once.
     """
-    start = F.lag(VALID_TO).over(history.timeline(CUSTOMERS.key))
-    periods = materialize(versions.select("customer_id", *described, start.alias("since"), VALID_TO))
+    start = F.lag(VALID_TO).over(history.timeline(CUSTOMERS.key)).alias("since")
+    periods = materialize(versions.select("customer_id", *described, start, VALID_TO))
     at, since, until = day.cast("timestamp_ntz"), F.col("since"), F.col(VALID_TO)
     valid = day.isNotNull() & (since.isNull() | (since <= at)) & (until.isNull() | (at < until))
     return lookup(bookings, periods, "customer_id", how, valid).drop("since", VALID_TO)

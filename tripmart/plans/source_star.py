@@ -73,7 +73,9 @@ class SourceStar(dict[str, DataFrame]):
             "price",
             "ends",
         )
-        days = bookings.groupBy("full_date", "booking_type").agg(*tally(), F.max("ends").alias("end"))
+        days = bookings.groupBy("full_date", "booking_type").agg(
+            *tally(), F.max("ends").alias("end")
+        )
         # The only way for a booking's day to miss the calendar is a check-in beyond its end.
         # The window holds at most two rows per day.
         in_calendar = F.col("full_date") <= F.max("end").over(Window.partitionBy())

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripmart.functions.dates import moment
 from tripmart.operators import history
 from tripmart.plans import dimensions
-from tripmart.plans.snapshot import all_sightings
+from tripmart.plans.snapshot import read_sightings
 from tripmart.plans.source_star import SourceStar
 from tripmart.reports import leaders, prices, summary, volume
-from tripmart.sources.parquet import FIRST_LOAD, read_tables
 from tripmart.storage.scratch import materialize
 
 
@@ -67,13 +64,10 @@ def report_key_insights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_customer_versions(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """The first ten customer versions, to verify that history is kept."""
-    customers, extracts = read_tables(spark, source_dir, "customers", "customer_extracts")
     # Keys are positions by id and every customer has a version, so only the histories of the
     # first `count` customers can reach the list. The others need no sorting or numbering.
-    later = extracts.where(F.col("extracted_at") > moment(FIRST_LOAD))
-    ids = customers.select("customer_id").union(later.select("customer_id")).distinct()
-    last_id = ids.orderBy("customer_id").limit(count).agg(F.max("customer_id")).first()[0]
-    leading = [rows.where(F.col("customer_id") <= last_id) for rows in (customers, later)]
-    versions = history.versions(all_sightings(*leading, FIRST_LOAD), ["customer_id"])
+    sightings = read_sightings(spark, source_dir)
+    first_customers = sightings.select("customer_id").distinct().orderBy("customer_id").limit(count)
+    versions = history.versions(sightings.join(first_customers, "customer_id"), ["customer_id"])
     dimension = dimensions.dim_customer(materialize(versions))
     return summary.customer_versions({"dim_customer": dimension}, count)

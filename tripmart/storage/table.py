@@ -112,8 +112,8 @@ class Table:
         """The data folders that no version from number `oldest_kept` on uses."""
         if oldest_kept <= 1:
             return []
-        earlier = {path for number in range(1, oldest_kept) for path in self.version(number).paths()}
-        unused = earlier.difference(self.version(oldest_kept).paths())
+        *earlier, kept = (self.version(number).paths() for number in range(1, oldest_kept + 1))
+        unused = set().union(*earlier).difference(kept)
         return sorted(path for path in unused if Folder(self.folder.spark, path).exists())
 
     def append(

@@ -7,13 +7,10 @@ files as they land, see `tripmart.streaming.live`.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import jobs as plans
+from tripmart.plans import dimensions
 from tripmart.plans.warehouse import Warehouse
-from tripmart.session import side_by_side
 from tripmart.sources.parquet import FIRST_LOAD, read_table
 from tripmart.sources.schemas import HOTEL_BOOKINGS
 from tripmart.streaming import loads, monitors
@@ -41,11 +38,11 @@ def stream_flight_fact_load(
 ) -> DataFrame:
     """Append newly booked seats to a fact as they arrive, with their dimension keys."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuilds = (plans.dim_airline, plans.dim_aircraft, plans.dim_airport)
-    airlines, aircraft, airports = side_by_side(
-        spark, *[partial(rebuild, spark, source_dir, warehouse.location) for rebuild in rebuilds]
-    )
-    star = {"dim_airline": airlines, "dim_aircraft": aircraft, "dim_airport": airports}
+    star = {
+        "dim_airline": dimensions.dim_airline(read_table(spark, source_dir, "airlines")),
+        "dim_aircraft": dimensions.dim_aircraft(read_table(spark, source_dir, "aircrafts")),
+        "dim_airport": dimensions.dim_airport(read_table(spark, source_dir, "airports")),
+    }
     return replay(warehouse, source_dir, loads.sold_seats, tables=[FLIGHT_CHANGES], star=star)
 
 

@@ -12,7 +12,7 @@ from tripmart.streaming.stream import Stream, read_inbox
 
 
 class LiveStreams:
-    """Each public method opens one job. Staging tables serve as the full load that feeds continue."""
+    """Each public method opens one job. Staging holds the full load that the feeds continue."""
 
     def __init__(self, warehouse: Warehouse, inbox_dir: str) -> None:
         self._warehouse = warehouse

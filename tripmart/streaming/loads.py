@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.changes import revisions
+from tripmart.operators.skew import once_each
 from tripmart.plans.bookings import daily_figures, daily_tallies
 from tripmart.plans.facts import with_flight_keys
 from tripmart.plans.snapshot import Snapshot, seen_after
 from tripmart.plans.star import Star
 from tripmart.plans.warehouse import Warehouse
+from tripmart.session import side_by_side
 from tripmart.sources.schemas import FLIGHT_BOOKINGS, SourceTable
 from tripmart.storage.merged import MergedTable
+from tripmart.storage.table import Table
 from tripmart.streaming.stream import STATE_ON_DISK, Stream
 
 
@@ -64,10 +68,20 @@ def customer_history(
 
 
 def sold_seats(warehouse: Warehouse, changes: DataFrame, star: Star) -> Stream:
-    """An append-only fact of newly booked seats, with the keys that they have in `star`."""
-    dimensions = (star["dim_airline"], star["dim_aircraft"], star["dim_airport"])
-    fact = with_flight_keys(new_bookings(changes), *dimensions).select(
-        "change_id",
+    """An append-only fact of newly booked seats, with their dimension keys.
+
+    Rebuilds renumber keys, so the first start copies the dimensions of `star` to live tables of
+    the same names, and all rows of the fact refer to those.
+    """
+
+    def pinned(name: str) -> DataFrame:
+        table = warehouse.live(name)
+        return (table.latest() or table.replace(star[name])).read()
+
+    names = ("dim_airline", "dim_aircraft", "dim_airport")
+    dimensions = side_by_side(warehouse.spark, *[partial(pinned, name) for name in names])
+    fact = new_bookings(
+        with_flight_keys(changes, *dimensions),
         *FLIGHT_BOOKINGS.key,
         "customer_id",
         "airline_key",
@@ -81,9 +95,10 @@ def sold_seats(warehouse: Warehouse, changes: DataFrame, star: Star) -> Stream:
     return append_to(warehouse, "fct_sold_seats", fact)
 
 
-def new_bookings(changes: DataFrame) -> DataFrame:
-    """The inserts of a change stream, each once however often it is delivered."""
-    return changes.where(F.col("change_type") == "insert").dropDuplicates(["change_id"])
+def new_bookings(changes: DataFrame, *columns: str) -> DataFrame:
+    """`change_id` and `columns` of a stream's inserts, each once however often it is delivered."""
+    inserts = changes.where(F.col("change_type") == "insert")
+    return once_each(inserts.select("change_id", *columns), "change_id")
 
 
 def once_stored(

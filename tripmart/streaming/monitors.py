@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.changes import IS_DELETED, LAST_CHANGE
+from tripmart.operators.skew import once_each
 from tripmart.plans.warehouse import Warehouse
 from tripmart.storage.merged import MergedTable
 from tripmart.streaming.loads import append_to, new_bookings, once_stored
@@ -22,8 +23,9 @@ def hourly_activity(warehouse: Warehouse, changes: DataFrame) -> Stream:
     """Changes per clock hour and type, how many arrived over an hour late, and the worst delay."""
     delay = _microseconds("received_at") - _microseconds("changed_at")
     hour = F.col("hour")
+    envelopes = changes.select("change_id", "change_type", "changed_at", "received_at")
     activity = (
-        changes.dropDuplicates(["change_id"])
+        once_each(envelopes, "change_id")
         .groupBy(F.window("changed_at", "1 hour").alias("hour"), "change_type")
         .agg(
             F.count("*").alias("total_changes"),
@@ -38,9 +40,10 @@ def hourly_activity(warehouse: Warehouse, changes: DataFrame) -> Stream:
 
 def sliding_airline_price(warehouse: Warehouse, changes: DataFrame) -> Stream:
     """Each airline's newly sold tickets and their mean price, over the week from each midnight."""
-    sold = new_bookings(changes.where(F.col("airline_id").isNotNull() & (F.col("price") > 0)))
+    paid = changes.where(F.col("airline_id").isNotNull() & (F.col("price") > 0))
     prices = (
-        sold.groupBy("airline_id", F.window("changed_at", "7 days", "1 day").alias("week"))
+        new_bookings(paid, "airline_id", "changed_at", "price")
+        .groupBy("airline_id", F.window("changed_at", "7 days", "1 day").alias("week"))
         .agg(F.count("*").alias("total_bookings"), F.avg("price").alias("avg_price"))
         .withColumn("week", F.col("week").start.cast("date"))
         .withColumnRenamed("week", "window_start")
@@ -59,7 +62,7 @@ def flight_hotel_pairs(
     """
 
     def side(changes: DataFrame, kind: str) -> DataFrame:
-        return new_bookings(changes).select(
+        return new_bookings(changes, "trip_id", "price", "changed_at").select(
             "trip_id",
             F.col("change_id").alias(f"{kind}_change_id"),
             F.col("price").alias(f"{kind}_price"),

@@ -65,17 +65,18 @@ class Backlog:
         self._path = table_path(source_dir, name)
         self._rows = read_table(inbox.spark, source_dir, name)
         self._is_ordered = "extracted_at" in self._table.key
-        self._files_per_batch = 0 if self._is_ordered else len(self._rows.inputFiles()) // DELIVERIES
+        self._files_per_batch = len(self._rows.inputFiles()) // DELIVERIES
+        self._stays_in_place = self._files_per_batch > 0 and not self._is_ordered
 
     def stream(self) -> DataFrame:
-        if self._files_per_batch:
+        if self._stays_in_place:
             return read_inbox(self._inbox.spark, self._path, self._table, self._files_per_batch)
-        return read_inbox(self._inbox.spark, self._inbox.path, self._table)
+        return read_inbox(self._inbox.spark, (self._inbox / "delivery-*").path, self._table)
 
     def land(self, delivery: int) -> None:
         """Let a delivery arrive, all at once, unless it has done so before."""
         target = self._inbox / f"delivery-{delivery}"
-        if not self._files_per_batch and not target.exists():
+        if not self._stays_in_place and not target.exists():
             with target.drafted() as draft:
                 part = self._rows.where(self._delivery == delivery).select(*self._columns)
                 part.write.parquet(draft.path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -47,25 +51,27 @@ class Stream:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
+        conf, context = self.checkpoint.spark.conf, self.checkpoint.spark.sparkContext
+        settings = dict(self.settings)
+        if context.master.startswith("local"):
+            # State partitions are never coalesced, and Spark's default is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+
         # A query copies the session's settings as it starts, so they are needed only until then.
-        conf = self.checkpoint.spark.conf
-        unset = {key: value for key, value in self.settings.items() if conf.get(key, None) is None}
-        for key, value in unset.items():
-            conf.set(key, value)
-        try:
+        with _STARTING, ExitStack() as restore:
+            for key, value in settings.items():
+                if conf.get(key, None) is None:
+                    conf.set(key, value)
+                    restore.callback(conf.unset, key)
             return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
-        finally:
-            for key in unset:
-                conf.unset(key)
 
 
 def read_inbox(
     spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files landing anywhere under `folder`, oldest first, in the declared columns."""
+    """The Parquet files landing in `folder`, oldest first, in the declared columns."""
     return (
         spark.readStream.schema(table.schema)
-        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
         # Spark would otherwise pass over a file that is dated a week before the newest it has seen.
         .option("maxFileAge", "36500d")
