@@ -1,15 +1,18 @@
 """Streams neither lose nor double rows when they are stopped, and read large exports in place."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.rows import arrow_table, values
 from tripmart.catalog import all_jobs
 from tripmart.definitions import definition
 from tripmart.sources.schemas import DECLARED_TABLES
 from tripmart.streaming import jobs
+from tripmart.streaming.live import LiveStreams
 from tripmart.streaming.stream import Stream
 
 STREAMING_JOBS = [job for name, job in all_jobs().items() if name.startswith("stream_")]
@@ -41,6 +44,41 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
     assert_matches_sql(result, definition(job.__name__), odd_export)
 
 
+def land(inbox, feed, *changes):
+    """Let a file of inserts arrive, each given as its change id, trip and year."""
+    rows = [
+        {"change_id": id_, "change_type": "insert", "trip_id": trip}
+        | dict.fromkeys(["changed_at", "received_at"], datetime(year, 1, 1))
+        for id_, trip, year in changes
+    ]
+    folder = inbox / f"{feed}_booking_changes"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(folder.name, rows), folder / f"{len([*folder.iterdir()])}.parquet")
+
+
+@pytest.mark.parametrize("memory, counted", [("1 day", 1), ("1 millisecond", 2)])
+def test_a_memory_forgets_old_ids_but_drops_no_late_change(warehouse, tmp_path, memory, counted):
+    for changes in ([(1, 1, 2026)], [(2, 2, 1960)], [(1, 1, 2026)]):
+        land(tmp_path, "flight", *changes)
+        stream = LiveStreams(warehouse, str(tmp_path), memory).hourly_activity()
+        stream.catch_up()
+    found = values(stream.read(), "hour_start", "total_changes")
+    assert found == [(datetime(1960, 1, 1), 1), (datetime(2026, 1, 1), counted)]
+
+
+def test_pairs_with_a_memory_wait_for_late_partners_and_expire_their_state(warehouse, tmp_path):
+    land(tmp_path, "hotel")
+    land(tmp_path, "flight", (1, 1, 1960), (2, 2, 2026))
+    stream = LiveStreams(warehouse, str(tmp_path), "1 day").flight_hotel_pairs()
+    stream.catch_up()
+    land(tmp_path, "hotel", (9, 1, 1960))
+    query = stream.catch_up()
+
+    assert values(stream.read(), "flight_change_id", "hotel_change_id") == [(1, 9)]
+    plan = query._jsq.explainInternal(False)
+    assert "left value predicate" in plan and "right value predicate" in plan
+
+
 def test_an_export_of_many_files_is_streamed_without_a_copy(spark, odd_export, warehouse, tmp_path):
     export = tmp_path / "export"
     for name in DECLARED_TABLES:

@@ -97,7 +97,7 @@ def stream(options: Options) -> DataFrame:
     """Let a streaming job process the files that have landed since it last ran."""
     warehouse = _warehouse(options)
     with warehouse.journal(inbox=options.inbox).alerting(f"stream_{options.name}"):
-        opened = STREAMS[options.name](LiveStreams(warehouse, options.inbox))
+        opened = STREAMS[options.name](LiveStreams(warehouse, options.inbox, options.memory))
         if options.every:
             opened.follow(options.every).awaitTermination()
         else:
@@ -189,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--inbox", required=True, help="holds a folder of files per feed")
     streaming.add_argument("--every", help="keep running and look this often, like '1 minute'")
+    streaming.add_argument("--memory", help="forget changes after this long, like '90 days'")
     add(alerts, stored)
     add(superseded, stored).add_argument(
         "--keep", type=int, default=2, help="versions and releases still in use (default: 2)"

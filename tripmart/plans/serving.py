@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tripmart.plans.warehouse import Warehouse
+from tripmart.storage.folder import Folder
 from tripmart.storage.table import Version
 
 
@@ -12,14 +13,14 @@ def register_star(warehouse: Warehouse, schema: str = "final") -> None:
     The views go into the session's catalog, so with a metastore other applications see them too.
     They stay on this release until they are registered again.
     """
-    spark, folder = warehouse.spark, (warehouse.root / "catalog").path
+    spark, folder = warehouse.spark, (warehouse.root / "catalog").absolute()
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :folder", {"folder": folder})
     for name, version in warehouse.release().items():
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{name} AS {_select(version)}")
 
 
 def _select(version: Version) -> str:
-    if paths := version.paths():
+    if paths := [Folder(version.folder.spark, path).absolute() for path in version.paths()]:
         return " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in paths)
     columns = [f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in version.read().dtypes]
     return f"SELECT {', '.join(columns)} WHERE false"

@@ -30,7 +30,8 @@ def session_builder(name: str = "tripmart") -> SparkSession.Builder:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the cluster is set up to spread a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -29,6 +29,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def absolute(self) -> str:
+        """The location in a form that means the same in every application."""
+        file_system, path = self.hadoop
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self.hadoop
         return file_system.exists(path)

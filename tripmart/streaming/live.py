@@ -12,11 +12,16 @@ from tripmart.streaming.stream import Stream, read_inbox
 
 
 class LiveStreams:
-    """Each public method opens one job. Staging holds the full load that the feeds continue."""
+    """Each public method opens one job. Staging holds the full load that the feeds continue.
 
-    def __init__(self, warehouse: Warehouse, inbox_dir: str) -> None:
+    `memory` bounds the state of the jobs that remember changes. Whether a job has one is part of
+    its saved progress, so that is settled at its first start.
+    """
+
+    def __init__(self, warehouse: Warehouse, inbox_dir: str, memory: str | None = None) -> None:
         self._warehouse = warehouse
         self._inbox_dir = inbox_dir
+        self._memory = memory
 
     def daily_totals(self) -> Stream:
         bookings = map(self._arriving, (schemas.FLIGHT_BOOKINGS, schemas.HOTEL_BOOKINGS))
@@ -38,18 +43,19 @@ class LiveStreams:
 
     def sold_seats(self) -> Stream:
         changes = self._arriving(schemas.FLIGHT_CHANGES)
-        return loads.sold_seats(self._warehouse, changes, self._warehouse.star())
+        return loads.sold_seats(self._warehouse, changes, self._warehouse.star(), self._memory)
 
     def hourly_activity(self) -> Stream:
-        return monitors.hourly_activity(self._warehouse, self._arriving(schemas.FLIGHT_CHANGES))
+        changes = self._arriving(schemas.FLIGHT_CHANGES)
+        return monitors.hourly_activity(self._warehouse, changes, self._memory)
 
     def sliding_airline_price(self) -> Stream:
         changes = self._arriving(schemas.FLIGHT_CHANGES)
-        return monitors.sliding_airline_price(self._warehouse, changes)
+        return monitors.sliding_airline_price(self._warehouse, changes, self._memory)
 
     def flight_hotel_pairs(self) -> Stream:
         changes = map(self._arriving, (schemas.FLIGHT_CHANGES, schemas.HOTEL_CHANGES))
-        return monitors.flight_hotel_pairs(self._warehouse, *changes)
+        return monitors.flight_hotel_pairs(self._warehouse, *changes, self._memory)
 
     def _upserts(self, feed: schemas.SourceTable, table: schemas.SourceTable) -> Stream:
         first_load = self._warehouse.staging(table.name).read().select(*table.columns)

@@ -1,20 +1,13 @@
-"""Streams that keep warehouse tables current.
-
-After a crash Spark offers the unfinished batch again. Each sink here takes a repeated batch
-without effect, so every row counts exactly once.
-"""
+"""Streams that keep warehouse tables current. Merging a batch again has no effect in any."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.operators.changes import revisions
-from tripmart.operators.skew import once_each
 from tripmart.plans.bookings import daily_figures, daily_tallies
 from tripmart.plans.facts import with_flight_keys
 from tripmart.plans.snapshot import Snapshot, seen_after
@@ -23,20 +16,26 @@ from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources.schemas import FLIGHT_BOOKINGS, SourceTable
 from tripmart.storage.merged import MergedTable
-from tripmart.storage.table import Table
-from tripmart.streaming.stream import STATE_ON_DISK, Stream
+from tripmart.streaming.repeats import SEEN_AT, new_bookings
+from tripmart.streaming.sinks import append_to, replace_in
+from tripmart.streaming.stream import Stream
+
+SOLD_SEAT_COLUMNS = (
+    *FLIGHT_BOOKINGS.key,
+    "customer_id",
+    "airline_key",
+    "aircraft_key",
+    "airport_src_key",
+    "airport_dst_key",
+    "departure_date_key",
+    "travel_class",
+    "price",
+)
 
 
 def daily_totals(warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) -> Stream:
     """Bookings, revenue and mean price per day and type. The state is two tallies per day."""
-    table = warehouse.live("daily_bookings")
-
-    def store(totals: DataFrame, _batch_id: int) -> None:
-        table.replace(totals)
-
-    totals = daily_figures(daily_tallies(flights, hotels))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return Stream(writer, warehouse.stream(table.name), once_stored(table, table.read, totals))
+    return replace_in(warehouse, "daily_bookings", daily_figures(daily_tallies(flights, hotels)))
 
 
 def booking_upserts(
@@ -67,11 +66,13 @@ def customer_history(
     return Stream(writer, warehouse.stream("customer_history"), snapshot.read)
 
 
-def sold_seats(warehouse: Warehouse, changes: DataFrame, star: Star) -> Stream:
+def sold_seats(
+    warehouse: Warehouse, changes: DataFrame, star: Star, memory: str | None = None
+) -> Stream:
     """An append-only fact of newly booked seats, with their dimension keys.
 
     Rebuilds renumber keys, so the first start copies the dimensions of `star` to live tables of
-    the same names, and all rows of the fact refer to those.
+    the same names, and all rows of the fact refer to those. For `memory`, see `once_each`.
     """
 
     def pinned(name: str) -> DataFrame:
@@ -80,40 +81,5 @@ def sold_seats(warehouse: Warehouse, changes: DataFrame, star: Star) -> Stream:
 
     names = ("dim_airline", "dim_aircraft", "dim_airport")
     dimensions = side_by_side(warehouse.spark, *[partial(pinned, name) for name in names])
-    fact = new_bookings(
-        with_flight_keys(changes, *dimensions),
-        *FLIGHT_BOOKINGS.key,
-        "customer_id",
-        "airline_key",
-        "aircraft_key",
-        "airport_src_key",
-        "airport_dst_key",
-        "departure_date_key",
-        "travel_class",
-        "price",
-    )
-    return append_to(warehouse, "fct_sold_seats", fact)
-
-
-def new_bookings(changes: DataFrame, *columns: str) -> DataFrame:
-    """`change_id` and `columns` of a stream's inserts, each once however often it is delivered."""
-    inserts = changes.where(F.col("change_type") == "insert")
-    return once_each(inserts.select("change_id", *columns), "change_id")
-
-
-def once_stored(
-    table: Table, read: Callable[[], DataFrame], rows: DataFrame
-) -> Callable[[], DataFrame]:
-    """`read`, but giving no rows instead of an error until the stream `rows` has had a batch."""
-    return lambda: read() if table.latest() else rows.sparkSession.createDataFrame([], rows.schema)
-
-
-def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> Stream:
-    """Append a stream to a live table through Spark's file sink, which commits batch by batch."""
-    path = warehouse.live(name).folder.path
-    return Stream(
-        rows.writeStream.format("parquet").option("path", path),
-        warehouse.stream(name),
-        lambda: warehouse.spark.read.schema(rows.schema).parquet(path),
-        STATE_ON_DISK,
-    )
+    fact = new_bookings(with_flight_keys(changes, *dimensions), SOLD_SEAT_COLUMNS, memory)
+    return append_to(warehouse, "fct_sold_seats", fact.drop(SEEN_AT))

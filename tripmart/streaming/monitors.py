@@ -1,71 +1,72 @@
-"""Streams that watch the change feeds: activity, prices and flights booked with hotels."""
+"""Streams that watch the change feeds: activity, prices and flights booked with hotels.
 
-from __future__ import annotations
+Each takes an optional `memory` that bounds how long changes are remembered; see `once_each`.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.changes import IS_DELETED, LAST_CHANGE
-from tripmart.operators.skew import once_each
 from tripmart.plans.warehouse import Warehouse
-from tripmart.storage.merged import MergedTable
-from tripmart.streaming.loads import append_to, new_bookings, once_stored
-from tripmart.streaming.stream import STATE_ON_DISK, Stream
+from tripmart.streaming.repeats import SEEN_AT, new_bookings, once_each
+from tripmart.streaming.sinks import append_to, upsert_to
+from tripmart.streaming.stream import Stream
 
 SECOND = 1_000_000
 HOUR = 3_600 * SECOND
 PAIRING_REACH = 24 * HOUR
 
 
-def hourly_activity(warehouse: Warehouse, changes: DataFrame) -> Stream:
+def hourly_activity(warehouse: Warehouse, changes: DataFrame, memory: str | None = None) -> Stream:
     """Changes per clock hour and type, how many arrived over an hour late, and the worst delay."""
     delay = _microseconds("received_at") - _microseconds("changed_at")
-    hour = F.col("hour")
-    envelopes = changes.select("change_id", "change_type", "changed_at", "received_at")
     activity = (
-        once_each(envelopes, "change_id")
-        .groupBy(F.window("changed_at", "1 hour").alias("hour"), "change_type")
+        once_each(changes, ["change_type", "changed_at", "received_at"], memory)
+        .groupBy(F.window("changed_at", "1 hour").start.alias("hour_start"), "change_type")
         .agg(
             F.count("*").alias("total_changes"),
             F.count_if(delay > HOUR).alias("late_changes"),
             _floor_divide(F.max(delay), SECOND).alias("max_delay_seconds"),
         )
-        .withColumn("hour", hour.start)
-        .withColumnRenamed("hour", "hour_start")
     )
-    return _upsert_to(warehouse, "hourly_activity", activity, ["hour_start", "change_type"])
+    return upsert_to(warehouse, "hourly_activity", activity, ["hour_start", "change_type"])
 
 
-def sliding_airline_price(warehouse: Warehouse, changes: DataFrame) -> Stream:
+def sliding_airline_price(
+    warehouse: Warehouse, changes: DataFrame, memory: str | None = None
+) -> Stream:
     """Each airline's newly sold tickets and their mean price, over the week from each midnight."""
     paid = changes.where(F.col("airline_id").isNotNull() & (F.col("price") > 0))
+    week = F.window("changed_at", "7 days", "1 day")
     prices = (
-        new_bookings(paid, "airline_id", "changed_at", "price")
-        .groupBy("airline_id", F.window("changed_at", "7 days", "1 day").alias("week"))
+        new_bookings(paid, ["airline_id", "changed_at", "price"], memory)
+        .groupBy("airline_id", week.start.cast("date").alias("window_start"))
         .agg(F.count("*").alias("total_bookings"), F.avg("price").alias("avg_price"))
-        .withColumn("week", F.col("week").start.cast("date"))
-        .withColumnRenamed("week", "window_start")
     )
-    return _upsert_to(warehouse, "sliding_airline_price", prices, ["airline_id", "window_start"])
+    return upsert_to(warehouse, "sliding_airline_price", prices, ["airline_id", "window_start"])
 
 
 def flight_hotel_pairs(
-    warehouse: Warehouse, flight_changes: DataFrame, hotel_changes: DataFrame
+    warehouse: Warehouse,
+    flight_changes: DataFrame,
+    hotel_changes: DataFrame,
+    memory: str | None = None,
 ) -> Stream:
     """New flight and hotel bookings of one trip that were made within a day of each other.
 
     The streams are joined on the trip and on a two-day slot of time, with a hotel booking
     entered in both slots that it can reach. A very busy trip id is thus spread over its slots,
-    and a booking is compared only with partners that are close in time.
+    and a booking is compared only with partners that are close in time. With a `memory`, a
+    booking waits that long for its partners; without one, for good.
     """
 
     def side(changes: DataFrame, kind: str) -> DataFrame:
-        return new_bookings(changes, "trip_id", "price", "changed_at").select(
-            "trip_id",
+        return new_bookings(changes, ["trip_id", "price", "changed_at"], memory).select(
+            F.col("trip_id").alias(f"{kind}_trip"),
             F.col("change_id").alias(f"{kind}_change_id"),
             F.col("price").alias(f"{kind}_price"),
+            F.col(SEEN_AT).alias(f"{kind}_seen"),
             _microseconds("changed_at").alias(f"{kind}_at"),
         )
 
@@ -74,36 +75,27 @@ def flight_hotel_pairs(
 
     flight_at, hotel_at = F.col("flight_at"), F.col("hotel_at")
     reachable = F.array(slot(hotel_at - PAIRING_REACH), slot(hotel_at + PAIRING_REACH))
-    flights = side(flight_changes, "flight").withColumn("slot", slot(flight_at))
-    hotels = side(hotel_changes, "hotel").withColumn("slot", F.explode(reachable))
-    pairs = (
-        flights.join(hotels, ["trip_id", "slot"])
-        .where(F.abs(flight_at - hotel_at) <= PAIRING_REACH)
-        .select(
-            "flight_change_id",
-            "hotel_change_id",
-            "trip_id",
-            "flight_price",
-            "hotel_price",
-            (hotel_at < flight_at).alias("hotel_first"),
-        )
+    flights = side(flight_changes, "flight").withColumn("flight_slot", slot(flight_at))
+    hotels = side(hotel_changes, "hotel").withColumn("hotel_slot", F.explode(reachable))
+    matches = [
+        flights.flight_trip == hotels.hotel_trip,
+        flights.flight_slot == hotels.hotel_slot,
+        F.abs(flight_at - hotel_at) <= PAIRING_REACH,
+    ]
+    if memory:
+        seen, wait = flights.flight_seen, F.lit(memory).cast("interval")
+        matches.append(hotels.hotel_seen.between(seen - wait, seen + wait))
+    pairs = flights.join(hotels, matches).select(
+        "flight_change_id",
+        "hotel_change_id",
+        flights.flight_trip.alias("trip_id"),
+        "flight_price",
+        "hotel_price",
+        (hotel_at < flight_at).alias("hotel_first"),
     )
     return append_to(warehouse, "flight_hotel_pairs", pairs)
 
 
-def _upsert_to(warehouse: Warehouse, name: str, totals: DataFrame, key: Sequence[str]) -> Stream:
-    """Store only the groups that each batch has changed, in place of their earlier rows."""
-    table = MergedTable(warehouse.live(name), key)
-
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        revision = {LAST_CHANGE: F.lit(batch_id).cast("bigint"), IS_DELETED: F.lit(False)}
-        table.merge(updated.withColumns(revision))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    read = once_stored(table.table, lambda: table.read().drop(LAST_CHANGE), totals)
-    return Stream(writer, warehouse.stream(name), read, STATE_ON_DISK)
-
-
 def _microseconds(time: str) -> Column:
     # `timestamp_diff` would go through the session's time zone and its daylight saving.
     return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")

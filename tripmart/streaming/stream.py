@@ -15,9 +15,8 @@ from tripmart.storage.folder import Folder
 
 MAX_FILES_PER_BATCH = 2_000
 
-# Changes may arrive arbitrarily late and none may be lost, so no watermark clears the state of a
-# job that remembers them. It is kept on disk rather than on the heap, and a batch saves only what
-# it changed.
+# A job that remembers single changes has a large state. It is kept on disk rather than on the
+# heap, and a batch saves only what it changed.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,9 +41,11 @@ class Stream:
     read: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self._start(availableNow=True).awaitTermination()
+    def catch_up(self) -> StreamingQuery:
+        """Process everything that has arrived, and return the stopped query with its progress."""
+        query = self._start(availableNow=True)
+        query.awaitTermination()
+        return query
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input every `interval`."""
