@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripmart.operators import ranges, sizing
+from tripmart.session import changed_settings
 from tripmart.sources.schemas import DECLARED_TABLES
 
 
@@ -52,21 +53,8 @@ def plan_of(rows: DataFrame) -> str:
 def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small rows take the ways meant for large ones: no broadcasts and many ranges."""
     with (
-        mock.patch.object(sizing, "TINY_BYTES", 0),
+        mock.patch.object(sizing, "TINY_BYTES", 1),
         mock.patch.object(ranges, "MIN_ROWS_PER_RANGE", 3),
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):
         yield
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -7,9 +7,10 @@ from contextlib import ExitStack
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.rows import plan_of, planned_as_if_large, settings
+from tests.rows import plan_of, planned_as_if_large
 from tripmart.catalog import all_jobs
 from tripmart.definitions import definition, has_definition
+from tripmart.session import changed_settings
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -32,7 +33,7 @@ def checks(request, spark):
         if request.param == "odd_export":
             conditions.enter_context(planned_as_if_large(spark))
             daylight_saving = {"spark.sql.session.timeZone": "America/St_Johns"}
-            conditions.enter_context(settings(spark, daylight_saving))
+            conditions.enter_context(changed_settings(spark, daylight_saving))
         return {name: pool.submit(check, spark, name, export) for name in names}
 
 

@@ -10,8 +10,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import frame, values
 from tripmart.analytics import network
-from tripmart.operators import pagerank, paths
-from tripmart.operators.components import connected_components
+from tripmart.operators import components, pagerank, paths
+from tripmart.session import changed_settings
 
 AIRPORTS = [-5, *range(1, 12), 2**63 - 1]
 # Rows of source, target and price: a chain with a dear shortcut and a way back, a dead end, an
@@ -81,11 +81,13 @@ def test_cheapest_paths_match_floyd_warshall(tables, monkeypatch, broadcast_link
     assert values(network.cheapest_paths(*tables)) == expected
 
 
-def test_components_are_found_when_no_task_sees_a_whole_chain(spark):
+def test_components_are_found_when_no_task_sees_a_whole_chain(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 20)
     dice = random.Random(0)
     nodes = dice.sample(range(-100, 100), 120)
     chain, star = nodes[:70], nodes[70:]
     links = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], (chain[1], chain[0])]
     scattered = spark.createDataFrame(dice.sample(links, len(links)), "one bigint, other bigint")
     expected = [(node, min(group)) for group in (chain, star) for node in sorted(group)[1:]]
-    assert values(connected_components(scattered)) == sorted(expected)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert values(components.connected_components(scattered)) == sorted(expected)

@@ -8,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.rows import plan_of, settings, values
+from tests.rows import plan_of, values
 from tripmart.operators.lookup import lookup
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.ranges import distinct_with_successor, with_dense_key, with_total_before
 from tripmart.operators.skew import thin_hot_copies
+from tripmart.session import changed_settings
 
 
 @pytest.fixture
@@ -24,7 +25,8 @@ def skewed(spark):
 
 
 def largest_share(rows):
-    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with changed_settings(rows.sparkSession, uncoalesced):
         sizes = np.bincount([row[0] for row in rows.select(F.spark_partition_id(), "*").collect()])
     return sizes.max() / sizes.sum()
 
@@ -82,7 +84,7 @@ def test_a_salted_lookup_equals_a_join_and_balances_its_tasks(spark, skewed, as_
 )
 def test_the_size_of_a_dimension_decides_how_it_is_joined(spark, skewed, limit, join):
     dimension = spark.range(5_000).select(F.col("id").alias("key"), F.col("id").alias("found"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert join in plan_of(lookup(skewed, dimension, "key"))
 
 

@@ -129,15 +129,23 @@ def job(options: Options) -> DataFrame:
     arguments = {"warehouse_dir": options.warehouse} if options.warehouse else {}
     if not arguments.keys() <= inspect.signature(function).parameters.keys():
         raise ValueError(f"{options.name} stores nothing and takes no --warehouse")
-    return function(session_builder().getOrCreate(), options.source, **arguments)
+    return function(_session(), options.source, **arguments)
+
+
+def _session() -> SparkSession:
+    spark, width = session_builder().getOrCreate(), "spark.sql.shuffle.partitions"
+    # Spark's default is meant for a cluster, and a stream's state is never coalesced.
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(width, None) is None:
+        spark.conf.set(width, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(session_builder().getOrCreate(), options.warehouse)
+    return Warehouse(_session(), options.warehouse)
 
 
 def _source(options: Options) -> staging.Source:
-    spark = session_builder().getOrCreate()
+    spark = _session()
     if options.source:
         return ParquetSource(spark, options.source)
     return DatabaseSource(spark, Connection.from_environment("TRIPMART_SOURCE"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.kernels import smallest_connected
+from tripmart.operators.kernels import in_chunks, smallest_connected
 from tripmart.operators.lookup import lookup
 from tripmart.storage.scratch import materialize
 
+# How many links a task holds in memory at a time, at 16 bytes each.
+LINKS_PER_CHUNK = 1_000_000
+
 
 def links_by_trait(traits: DataFrame) -> DataFrame:
     """From rows of `node` and `trait`: link each node to the smallest node sharing a trait.
@@ -50,16 +54,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(_settle_locally(links))
     while not _is_settled(links):
-        links = materialize(_settle_locally(_small_star(materialize(_large_star(links)))))
+        # The more links a task has, the more it can settle, so tasks are filled to their bound.
+        tasks = math.ceil(links.count() / LINKS_PER_CHUNK)
+        closer = _small_star(materialize(_large_star(links)))
+        links = materialize(_settle_locally(closer.coalesce(tasks)))
     return links.withColumnRenamed("parent", "root")
 
 
 def _settle_locally(links: DataFrame) -> DataFrame:
-    """Within each Arrow batch, point every `node` straight at its smallest reachable `parent`."""
+    """Within each chunk of links, point every `node` at its smallest reachable `parent`."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = np.unique([end.to_numpy() for end in batch.columns], return_inverse=True)
+        for chunk in in_chunks(batches, LINKS_PER_CHUNK):
+            ids, ends = np.unique([end.to_numpy() for end in chunk.columns], return_inverse=True)
             parents = ids[smallest_connected(len(ids), *ends.reshape(2, -1))]
             yield pa.record_batch({"node": ids[ids != parents], "parent": parents[ids != parents]})
 

@@ -6,8 +6,10 @@ Nodes are positions in an array here; `source` and `target` hold the two ends of
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Send these functions along with the tasks, so that executors don't need the package installed.
@@ -16,6 +18,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 UNREACHABLE = np.iinfo(np.int64).max
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather a task's batches into tables, each closed as soon as it has `rows` rows."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def smallest_connected(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
     """For each node, the smallest node that a chain of links connects it to."""
     root = np.arange(size)

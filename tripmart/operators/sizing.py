@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripmart.session import shuffle_partitions
+
 # One task gets through this much sooner than a job could plan how to share it out.
 TINY_BYTES = 512 * 1024
 
@@ -21,6 +23,11 @@ def is_tiny(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < TINY_BYTES
 
 
+def worthwhile_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle tasks, or fewer if each would get only a tiny share."""
+    return min(shuffle_partitions(rows.sparkSession), 1 + estimated_bytes(rows) // TINY_BYTES)
+
+
 def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether `rows`, dealt over `tasks`, stay within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -44,20 +44,25 @@ class Folder:
         found = file_system.listStatus(path) if self.exists() else []
         return sorted(status.getPath().getName() for status in found)
 
+    def move_to(self, target: Folder) -> None:
+        """Give this file or folder a new name. If that is taken, `FileExistsError` is raised."""
+        file_system, path = self.hadoop
+        if target.exists() or not file_system.rename(path, target.hadoop[1]):
+            raise FileExistsError(f"{target.path} has been written by another job")
+
     @contextmanager
     def drafted(self) -> Iterator[Folder]:
         """A new, hidden location to write to, which takes this name once it is complete.
 
-        If the name is taken by then, `FileExistsError` is raised and the draft is discarded.
+        If writing fails, or the name is taken by then, the draft is discarded.
         """
         draft = Folder(self.spark, f"{self.path.removesuffix(self.name)}.{uuid.uuid4().hex}.draft")
-        (file_system, target), (_, written) = self.hadoop, draft.hadoop
         try:
             yield draft
-            if self.exists() or not file_system.rename(written, target):
-                raise FileExistsError(f"{self.path} has been written by another job")
+            draft.move_to(self)
         except Exception:
-            file_system.delete(written, True)
+            file_system, path = draft.hadoop
+            file_system.delete(path, True)
             raise
 
     def record_names(self) -> list[str]:

@@ -46,8 +46,8 @@ class MergedTable:
         if base and len(base.paths("recent")) >= MAX_RECENT_BATCHES:
             revisions = revisions.unionByName(base.read("recent"))
             keep.remove("recent")
-        deciding = winners(revisions, self.key)
-        if base:
+        deciding = winners(revisions.select(*(base or revisions).columns), self.key)
+        if base and base.row_count("settled"):
             deciding = self._newer_than(base.read("settled"), deciding)
 
         merged = self.table.write(base, deciding, {"recent": F.lit(True)}, keep=keep, marks=marks)
@@ -70,5 +70,4 @@ class MergedTable:
     def _newer_than(self, settled: DataFrame, revisions: DataFrame) -> DataFrame:
         same_key = [revisions[name] == settled[name] for name in self.key]
         superseded = revisions[LAST_CHANGE] <= settled[LAST_CHANGE]
-        newer = revisions.join(settled, [*same_key, superseded], "left_anti")
-        return newer.select(*settled.columns)
+        return revisions.join(settled, [*same_key, superseded], "left_anti")

@@ -39,6 +39,10 @@ class Version:
     parts: list[dict[str, Any]]
     marks: dict[str, Any]
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
+
     def read(self, *sections: str) -> DataFrame:
         """The rows of the named sections, or of all of them."""
         return self._read(self._parts_of(sections))

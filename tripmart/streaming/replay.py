@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import moment
+from tripmart.operators.sizing import worthwhile_tasks
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources.feeds import extract_times
@@ -36,15 +37,14 @@ def replay(
     """
     inbox = warehouse.inbox(define.__name__)
     backlogs = [Backlog(inbox / name, source_dir, name, columns) for name in tables]
-
-    def land(delivery: int) -> None:
-        side_by_side(warehouse.spark, *[partial(backlog.land, delivery) for backlog in backlogs])
-
-    land(0)
-    stream = define(warehouse, *[backlog.stream() for backlog in backlogs], **arguments)
-    stream.catch_up()
-    for delivery in range(1, DELIVERIES):
-        land(delivery)
+    streams = side_by_side(warehouse.spark, *[backlog.open for backlog in backlogs])
+    stream = replace(
+        define(warehouse, *streams, **arguments),
+        partitions=max(worthwhile_tasks(backlog.rows) for backlog in backlogs),
+    )
+    for delivery in range(DELIVERIES):
+        for backlog in backlogs:
+            backlog.land(delivery)
         stream.catch_up()
     return stream.read()
 
@@ -53,41 +53,42 @@ class Backlog:
     """A table of an export, offered as a stream of several batches.
 
     A table of many files is streamed where it lies. Spark can't take a single file in parts,
-    though, and extracts must arrive in the order of their runs; those are landed in `inbox`.
+    though, and extracts must arrive in the order of their runs. Those tables are cut into
+    deliveries, which wait in `inbox` until they are landed.
     """
 
     def __init__(
         self, inbox: Folder, source_dir: str, name: str, columns: Sequence[str] | None = None
     ) -> None:
-        self._inbox = inbox
         self._table = DECLARED_TABLES[name]
-        self._columns = [c for c in self._table.columns if columns is None or c in columns]
-        self._path = table_path(source_dir, name)
-        self._rows = read_table(inbox.spark, source_dir, name)
-        self._is_ordered = "extracted_at" in self._table.key
-        self._files_per_batch = len(self._rows.inputFiles()) // DELIVERIES
-        self._stays_in_place = self._files_per_batch > 0 and not self._is_ordered
-
-    def stream(self) -> DataFrame:
-        if self._stays_in_place:
-            return read_inbox(self._inbox.spark, self._path, self._table, self._files_per_batch)
-        return read_inbox(self._inbox.spark, (self._inbox / "delivery-*").path, self._table)
+        self._source = table_path(source_dir, name)
+        self._inbox = inbox
+        self._waiting = inbox / "waiting"
+        self._unread = set(self._table.columns).difference(columns or self._table.columns)
+        self.rows = read_table(inbox.spark, source_dir, name)
+
+    def open(self) -> DataFrame:
+        spark, is_ordered = self._inbox.spark, "extracted_at" in self._table.key
+        files_per_batch = len(self.rows.inputFiles()) // DELIVERIES
+        if files_per_batch and not is_ordered:
+            return read_inbox(spark, self._source, self._table, files_per_batch)
+
+        if not self._waiting.exists():
+            share = F.pmod(F.xxhash64(*self._table.key), F.lit(DELIVERIES))
+            cut = self.rows.withColumn("delivery", self._in_order(share) if is_ordered else share)
+            with self._waiting.drafted() as draft:
+                cut.drop(*self._unread).write.partitionBy("delivery").parquet(draft.path)
+        return read_inbox(spark, (self._inbox / "landed-*").path, self._table)
 
     def land(self, delivery: int) -> None:
-        """Let a delivery arrive, all at once, unless it has done so before."""
-        target = self._inbox / f"delivery-{delivery}"
-        if not self._stays_in_place and not target.exists():
-            with target.drafted() as draft:
-                part = self._rows.where(self._delivery == delivery).select(*self._columns)
-                part.write.parquet(draft.path)
-
-    @cached_property
-    def _delivery(self) -> Column:
-        share = F.pmod(F.hash(*self._table.key), F.lit(DELIVERIES))
-        if not self._is_ordered:
-            return share
-        # The shares of all runs, in time order, are divided evenly among the deliveries.
-        runs, taken = extract_times(self._rows), F.col("extracted_at")
+        """Let a delivery arrive, all at once, if it is waiting."""
+        waiting = self._waiting / f"delivery={delivery}"
+        if waiting.exists():
+            waiting.move_to(self._inbox / f"landed-{delivery}")
+
+    def _in_order(self, share: Column) -> Column:
+        """Divide the shares of all extract runs, earliest first, evenly among the deliveries."""
+        runs, taken = extract_times(self.rows), F.col("extracted_at")
         starts = [divmod(later * len(runs), DELIVERIES) for later in range(1, DELIVERIES) if runs]
         reached = [
             (taken > moment(runs[run])) | ((taken == moment(runs[run])) & (share >= first_share))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripmart.session import changed_settings
 from tripmart.sources.schemas import SourceTable
 from tripmart.storage.folder import Folder
 
@@ -33,13 +33,15 @@ class Stream:
     """A job that goes on from the progress saved in `checkpoint` whenever it is started.
 
     `read` returns the table that it maintains, as it stands. The job runs with its `settings`
-    wherever the session has none of its own.
+    wherever the session has none of its own. Its state is spread over `partitions`, by default
+    the session's shuffle partitions; Spark keeps the number of the first start for good.
     """
 
     writer: DataStreamWriter
     checkpoint: Folder
     read: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     def catch_up(self) -> StreamingQuery:
         """Process everything that has arrived, and return the stopped query with its progress."""
@@ -52,19 +54,14 @@ class Stream:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        conf, context = self.checkpoint.spark.conf, self.checkpoint.spark.sparkContext
-        settings = dict(self.settings)
-        if context.master.startswith("local"):
-            # State partitions are never coalesced, and Spark's default is meant for a cluster.
-            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-
+        spark = self.checkpoint.spark
         # A query copies the session's settings as it starts, so they are needed only until then.
-        with _STARTING, ExitStack() as restore:
-            for key, value in settings.items():
-                if conf.get(key, None) is None:
-                    conf.set(key, value)
-                    restore.callback(conf.unset, key)
-            return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
+        with _STARTING:
+            settings = {key: spark.conf.get(key, value) for key, value in self.settings.items()}
+            if self.partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+            with changed_settings(spark, settings):
+                return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
 
 
 def read_inbox(
