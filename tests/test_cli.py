@@ -3,11 +3,12 @@
 import json
 import shutil
 import uuid
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tripmart.catalog import all_jobs
+from tripmart.catalog import all_jobs, summary_of
 from tripmart.cli import main
 from tripmart.definitions import definition
 from tripmart.sources.connection import Connection
@@ -70,3 +71,9 @@ def test_jobs_are_listed_and_run_by_name(spark, sample_export, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     assert main(["job", "report_travel_class", "--source", sample_export]) == 0
     assert "business" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_job_as_the_command_line_does():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    rows = [f"| `{name}` | {summary_of(job)} |" for name, job in all_jobs().items()]
+    assert [line for line in listed.splitlines() if line.startswith("| `")] == rows

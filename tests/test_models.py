@@ -10,31 +10,40 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import planted_rows
 from tests.compare import assert_same_rows
-from tests.rows import frame, read_rows, values
+from tests.rows import frame, read_rows, values, write_export
 from tripmart.models import CUTOFF, daily_volume, hotel_attach, jobs, ticket_price
 from tripmart.sources.parquet import read_tables
 
 
-@pytest.fixture
-def medium_export(data_dir):
-    return str(data_dir / "sf0.01")
+@pytest.fixture(scope="module")
+def planted_export(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("planted"), **planted_rows.tables())
 
 
 @pytest.fixture
-def large_export(data_dir):
-    return str(data_dir / "sf0.1")
+def export(request, data_dir):
+    """A sample export such as "sf0.01", or one that the tests build: "odd" or "planted"."""
+    if request.param.startswith("sf"):
+        return str(data_dir / request.param)
+    return request.getfixturevalue(f"{request.param}_export")
+
+
+def on_exports(*names):
+    return pytest.mark.parametrize("export", names, indirect=True)
 
 
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
 
 
-def test_predicted_prices_are_far_closer_than_the_median(spark, medium_export):
-    flights = pd.read_parquet(f"{medium_export}/flight_bookings.parquet")
+@on_exports("planted", "sf0.01")
+def test_predicted_prices_are_far_closer_than_the_median(spark, export):
+    flights = pd.read_parquet(f"{export}/flight_bookings.parquet")
     flights = flights.dropna(subset="departure_date")
     median = flights[(flights.departure_date < CUTOFF) & (flights.price > 0)].price.median()
-    scored = as_pandas(jobs.ticket_price_model(spark, medium_export)).query("price > 0")
+    scored = as_pandas(jobs.ticket_price_model(spark, export)).query("price > 0")
     error = (scored.price - scored.predicted_price).abs().mean()
     assert error <= 0.7 * (scored.price - median).abs().mean()
 
@@ -52,8 +61,9 @@ def test_every_later_booking_gets_a_price_that_ignores_its_own(spark, odd_export
     assert_same_rows(changed, original)
 
 
-def test_trips_with_a_hotel_are_ranked_above_those_without(spark, medium_export):
-    scored = as_pandas(jobs.hotel_attach_model(spark, medium_export))
+@on_exports("planted", "sf0.01")
+def test_trips_with_a_hotel_are_ranked_above_those_without(spark, export):
+    scored = as_pandas(jobs.hotel_attach_model(spark, export))
     positives, negatives = scored.has_hotel.sum(), (~scored.has_hotel).sum()
     mean_rank = scored.hotel_probability.rank()[scored.has_hotel].mean()
     area_under_curve = (mean_rank - (positives + 1) / 2) / negatives
@@ -75,10 +85,11 @@ def test_every_later_trip_gets_a_probability_that_ignores_its_own_hotel(spark, o
     assert dict(changed) == pytest.approx(dict(original), abs=1e-6)
 
 
-def test_the_forecast_beats_last_years_average(spark, large_export):
-    days = pd.read_parquet(f"{large_export}/flight_bookings.parquet", columns=["departure_date"])
+@on_exports("planted", "sf0.1")
+def test_the_forecast_beats_last_years_average(spark, export):
+    days = pd.read_parquet(f"{export}/flight_bookings.parquet", columns=["departure_date"])
     average = (pd.to_datetime(days.departure_date).dt.year == 2025).sum() / 365
-    found = as_pandas(jobs.daily_volume_forecast(spark, large_export))
+    found = as_pandas(jobs.daily_volume_forecast(spark, export))
     found = found[found.booking_type == "flight"]
     error = (found.actual_bookings - found.forecast_bookings).abs().mean()
     assert error < (found.actual_bookings - average).abs().mean()
@@ -114,9 +125,8 @@ def test_planted_anomalies_are_flagged_but_not_season_weekday_or_single_odd_rows
     assert [row.full_date for row in found if row.is_price_anomaly] == [sale]
 
 
-@pytest.mark.parametrize("export", ["medium_export", "odd_export"])
-def test_segments_are_compact_and_customers_sit_in_their_nearest(spark, request, export):
-    export = request.getfixturevalue(export)
+@on_exports("odd", "sf0.01")
+def test_segments_are_compact_and_customers_sit_in_their_nearest(spark, export):
     found = as_pandas(jobs.customer_behaviour_clusters(spark, export))
     seats = Counter(row["customer_id"] for row in read_rows(export, "flight_bookings"))
     del seats[None]
@@ -143,11 +153,12 @@ def visits(export):
     return earlier, later
 
 
-def test_recommendations_hit_more_often_than_the_most_popular_airports(spark, large_export):
-    earlier, later = visits(large_export)
+@on_exports("planted", "sf0.1")
+def test_recommendations_hit_more_often_than_the_most_popular_airports(spark, export):
+    earlier, later = visits(export)
     visitors = Counter(airport for visited in earlier.values() for airport in visited)
     popular = sorted(visitors, key=lambda airport: (-visitors[airport], airport))
-    picks = as_pandas(jobs.destination_recommendations(spark, large_export))
+    picks = as_pandas(jobs.destination_recommendations(spark, export))
     picks = picks.groupby("customer_id").airport_id.agg(set)
 
     def hits(picks_of):
@@ -159,9 +170,8 @@ def test_recommendations_hit_more_often_than_the_most_popular_airports(spark, la
     assert hits(lambda customer: picks.get(customer, set())) > hits(most_popular)
 
 
-@pytest.mark.parametrize("export", ["sample_export", "odd_export"])
-def test_every_traveller_gets_five_new_airports_or_all_that_are_left(spark, request, export):
-    export = request.getfixturevalue(export)
+@on_exports("odd", "sf0.001")
+def test_every_traveller_gets_five_new_airports_or_all_that_are_left(spark, export):
     earlier, _ = visits(export)
     picks = defaultdict(dict)
     for customer, rank, airport in values(jobs.destination_recommendations(spark, export)):

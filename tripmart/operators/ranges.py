@@ -55,7 +55,7 @@ class Ranges:
         The sample affects the balance of the work, never its result.
         """
         keys = derive(rows)
-        if is_tiny(keys):
+        if is_tiny(rows):
             return cls(keys.schema)
         total = rows.count()
         count = _range_count(total, shuffle_partitions(rows.sparkSession))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,6 +25,16 @@ class RejectedWrite(ValueError):
     """Rows broke a rule of the table, which keeps its earlier content."""
 
 
+@dataclass(frozen=True)
+class Part:
+    """The rows that write number `version` put into one section. `path` is within the table."""
+
+    section: str
+    path: str
+    rows: int
+    version: int
+
+
 @dataclass(frozen=True)
 class Version:
     """A table's content after one write. It never changes.
@@ -35,13 +45,13 @@ class Version:
 
     folder: Folder
     number: int
-    schema: dict[str, Any]
-    parts: list[dict[str, Any]]
+    schema: StructType
+    parts: list[Part]
     marks: dict[str, Any]
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromJson(self.schema).names
+        return self.schema.names
 
     def read(self, *sections: str) -> DataFrame:
         """The rows of the named sections, or of all of them."""
@@ -49,25 +59,24 @@ class Version:
 
     def added(self) -> DataFrame:
         """The rows that this very write stored, without those it carried over."""
-        return self._read([part for part in self.parts if part["version"] == self.number])
+        return self._read([part for part in self.parts if part.version == self.number])
 
     def row_count(self, *sections: str) -> int:
         """How many rows were written to the named sections, or to all of them."""
-        return sum(part["rows"] for part in self._parts_of(sections))
+        return sum(part.rows for part in self._parts_of(sections))
 
     def paths(self, *sections: str) -> list[str]:
         """The folders of Parquet files that hold the named sections, or all of them."""
         return self._paths(self._parts_of(sections))
 
-    def _parts_of(self, sections: tuple[str, ...]) -> list[dict[str, Any]]:
-        return [part for part in self.parts if not sections or part["section"] in sections]
+    def _parts_of(self, sections: tuple[str, ...]) -> list[Part]:
+        return [part for part in self.parts if not sections or part.section in sections]
 
-    def _paths(self, parts: list[dict[str, Any]]) -> list[str]:
-        return [f"{self.folder.path}/{p['folder']}/{_SECTION}={p['section']}" for p in parts]
+    def _paths(self, parts: list[Part]) -> list[str]:
+        return [(self.folder / part.path).path for part in parts]
 
-    def _read(self, parts: list[dict[str, Any]]) -> DataFrame:
-        reader = self.folder.spark.read.schema(StructType.fromJson(self.schema))
-        rows = reader.parquet(*self._paths(parts))
+    def _read(self, parts: list[Part]) -> DataFrame:
+        rows = self.folder.spark.read.schema(self.schema).parquet(*self._paths(parts))
         # The limit tells the optimizer that there are no rows, so it drops joins against them.
         return rows if parts else rows.limit(0)
 
@@ -94,7 +103,11 @@ class Table:
     def version(self, number: int) -> Version | None:
         """The content after the table's `number`-th write."""
         record = self._log.read_record(f"{number:010d}")
-        return Version(self.folder, number, **record) if record else None
+        if record is None:
+            return None
+        schema = StructType.fromJson(record["schema"])
+        parts = [Part(**part) for part in record["parts"]]
+        return Version(self.folder, number, schema, parts, record["marks"])
 
     def current(self) -> Version:
         """The newest version of a table that must exist."""
@@ -161,23 +174,20 @@ class Table:
             _discard(draft)
             raise
 
-        kept = [part for part in base.parts if part["section"] in keep] if base else []
-        written = [
-            {"section": name, "folder": draft.name, "rows": counts[name], "version": number}
+        parts = [part for part in base.parts if part.section in keep] if base else []
+        parts += [
+            Part(name, f"{draft.name}/{_SECTION}={name}", counts[name], number)
             for name in sections
             if counts[name]
         ]
-        record = {
-            "schema": rows.schema.jsonValue(),
-            "parts": kept + written,
-            "marks": {**(base.marks if base else {}), **(marks or {})},
-        }
+        marks = {**(base.marks if base else {}), **(marks or {})}
+        record = {"schema": rows.schema.jsonValue(), "parts": [*map(asdict, parts)], "marks": marks}
         try:
             self._log.create_record(f"{number:010d}", record)
         except FileExistsError:
             _discard(draft)
             raise
-        self._newest_seen = Version(self.folder, number, **record)
+        self._newest_seen = Version(self.folder, number, rows.schema, parts, marks)
         return self._newest_seen
 
     def _write_files(
