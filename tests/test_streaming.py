@@ -79,6 +79,21 @@ def test_pairs_with_a_memory_wait_for_late_partners_and_expire_their_state(wareh
     assert "left value predicate" in plan and "right value predicate" in plan
 
 
+def test_the_pairs_of_a_hot_trip_are_spread_over_tasks(warehouse, tmp_path, as_if_large):
+    land(tmp_path, "hotel")
+    land(tmp_path, "flight", *[(id_, 1, 2026) for id_ in range(300)])
+    LiveStreams(warehouse, str(tmp_path)).flight_hotel_pairs().catch_up()
+    # By the restart the trip is no longer hot, but its flights still wait where they were put.
+    land(tmp_path, "flight", *[(id_, id_, 2026) for id_ in range(300, 9_000)])
+    land(tmp_path, "hotel", (9, 1, 2026))
+    stream = LiveStreams(warehouse, str(tmp_path)).flight_hotel_pairs()
+    stream.catch_up()
+
+    assert values(stream.read(), "flight_change_id") == [(id_,) for id_ in range(300)]
+    per_task = stream.read().groupBy("_metadata.file_path").count()
+    assert max(values(per_task, "count")) < (100,)
+
+
 def test_an_export_of_many_files_is_streamed_without_a_copy(spark, odd_export, warehouse, tmp_path):
     export = tmp_path / "export"
     for name in DECLARED_TABLES:

@@ -6,8 +6,7 @@ key. A plain shuffle join hands all rows of a key to one task.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,15 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.sizing import fits_in_memory
-from tripmart.operators.skew import hot_keys
+from tripmart.operators.skew import every_salt, hot_keys, one_salt
 from tripmart.session import shuffle_partitions
 
-# Each key beyond the heaviest 200 holds under half a percent of the rows. Those are joined
-# unsalted, and adaptive execution splits their partitions if they still stand out.
-MAX_SALTED_KEYS = 200
-# Pieces of a hot key are kept well below a task's size, since hashing may put several in one.
-PIECES_PER_TASK = 8
-
 _SALT = "_salt"
 
 
@@ -39,8 +32,8 @@ def lookup(
 
     The dimension is broadcast if it is within the session's broadcast limit. Otherwise the rows
     of each hot key are dealt out over as many tasks as their share calls for, and only the
-    dimension rows of those keys are copied. Rows are dealt by a hash of their content, which a
-    retried task repeats exactly; they should therefore carry their own key or be pre-aggregated.
+    dimension rows of those keys are copied. Equal rows stay together, so `rows` should carry
+    their own key or be pre-aggregated.
 
     `condition` may further restrict matches, using columns of both sides. Hot keys are found in
     a sample of `rows`, or of `keys_from` if that holds the same keys and is cheaper to compute.
@@ -49,10 +42,9 @@ def lookup(
     columns = rows.columns + [name for name in dimension.columns if name not in keys]
     strategy = _join_strategy(dimension)
     sampled = rows if keys_from is None else keys_from
-    if strategy != "broadcast" and (hot := hot_keys(sampled, keys, MAX_SALTED_KEYS)):
-        pieces = _pieces(keys, hot)
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
-        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if strategy != "broadcast" and (hot := hot_keys(sampled, keys)):
+        rows = rows.withColumn(_SALT, one_salt(keys, hot, rows.columns))
+        dimension = dimension.withColumn(_SALT, every_salt(keys, hot))
         keys.append(_SALT)
 
     found = dimension.withColumnsRenamed({key: f"_found_{key}" for key in keys})
@@ -70,10 +62,3 @@ def _join_strategy(dimension: DataFrame) -> str | None:
     if fits_in_memory(dimension, shuffle_partitions(dimension.sparkSession)):
         return "shuffle_hash"
     return None
-
-
-def _pieces(keys: Sequence[str], hot: Mapping[int, float]) -> Column:
-    """Into how many pieces the rows of a key are split; one unless it is hot."""
-    entries = [f"{hashed}L, {math.ceil(tasks * PIECES_PER_TASK)}" for hashed, tasks in hot.items()]
-    by_hash = F.expr(f"map({', '.join(entries)})")
-    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))

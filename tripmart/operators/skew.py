@@ -5,21 +5,30 @@ Hot keys are found in a sample. The sample decides how rows are spread, never wh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.sizing import is_tiny
 from tripmart.session import shuffle_partitions
 
 SAMPLE_ROWS_PER_TASK = 200
+# Each key beyond the heaviest 200 holds under half a percent of the rows. Those are joined
+# unsalted, and adaptive execution splits their partitions if they still stand out.
+MAX_HOT_KEYS = 200
+# Pieces of a hot key are kept well below a task's size, since hashing may put several in one.
+PIECES_PER_TASK = 8
 
+# The `xxhash64` of each hot key, and into how many pieces its rows should be split.
+HotKeys = Sequence[tuple[int, int]]
 
-def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> dict[int, float]:
-    """Up to `limit` keys that would fill over half a task: `xxhash64` of each, and tasks filled."""
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The keys whose rows would fill more than half a task."""
     if rows.isStreaming or is_tiny(rows) or not (total := rows.count()):
-        return {}
+        return []
     tasks = shuffle_partitions(rows.sparkSession)
     sampled = min(total, tasks * SAMPLE_ROWS_PER_TASK)
     per_task = max(2.0, sampled / tasks)
@@ -29,9 +38,23 @@ def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> dict[int, float
         .count()
         .where(F.col("count") > per_task / 2)
         .orderBy(F.desc("count"))
-        .limit(limit)
+        .limit(MAX_HOT_KEYS)
+        .collect()
     )
-    return {hashed: seen / per_task for hashed, seen in heaviest.collect()}
+    return [(hashed, math.ceil(seen / per_task * PIECES_PER_TASK)) for hashed, seen in heaviest]
+
+
+def one_salt(key: Sequence[str], hot: HotKeys, content: Sequence[str]) -> Column:
+    """For the skewed side of a join: the piece of its key that a row belongs to.
+
+    Rows are dealt by a hash of their `content` columns, which a retried task repeats exactly.
+    """
+    return F.pmod(F.hash(*content), _pieces(key, hot))
+
+
+def every_salt(key: Sequence[str], hot: HotKeys) -> Column:
+    """For the other side: repeats a row once for each piece of its key."""
+    return F.explode(F.sequence(F.lit(0), _pieces(key, hot) - 1))
 
 
 def thin_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,4 +62,11 @@ def thin_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Removing copies takes a shuffle of its own, so it is done only if they could swamp a task.
     """
-    return rows.distinct() if hot_keys(rows, key, limit=1) else rows
+    return rows.distinct() if hot_keys(rows, key) else rows
+
+
+def _pieces(key: Sequence[str], hot: HotKeys) -> Column:
+    if not hot:
+        return F.lit(1)
+    entries = ", ".join(f"{hashed}L, {pieces}" for hashed, pieces in hot)
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*key)), F.lit(1))

@@ -13,7 +13,7 @@ from tripmart.plans import dimensions
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.parquet import FIRST_LOAD, read_table
 from tripmart.sources.schemas import HOTEL_BOOKINGS
-from tripmart.streaming import loads, monitors
+from tripmart.streaming import loads, monitors, pairs
 from tripmart.streaming.replay import replay
 
 FLIGHT_CHANGES, HOTEL_CHANGES = "flight_booking_changes", "hotel_booking_changes"
@@ -107,7 +107,8 @@ def stream_flight_hotel_match(
     return replay(
         Warehouse(spark, warehouse_dir),
         source_dir,
-        monitors.flight_hotel_pairs,
+        pairs.flight_hotel_pairs,
         tables=[FLIGHT_CHANGES, HOTEL_CHANGES],
         columns=[*ENVELOPE, "trip_id", "price"],
+        known_changes=read_table(spark, source_dir, FLIGHT_CHANGES),
     )

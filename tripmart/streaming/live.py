@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources import schemas
-from tripmart.streaming import loads, monitors
+from tripmart.streaming import loads, monitors, pairs
 from tripmart.streaming.stream import Stream, read_inbox
 
 
@@ -55,11 +55,16 @@ class LiveStreams:
 
     def flight_hotel_pairs(self) -> Stream:
         changes = map(self._arriving, (schemas.FLIGHT_CHANGES, schemas.HOTEL_CHANGES))
-        return monitors.flight_hotel_pairs(self._warehouse, *changes, self._memory)
+        reader = self._warehouse.spark.read.schema(schemas.FLIGHT_CHANGES.schema)
+        landed = reader.parquet(self._folder(schemas.FLIGHT_CHANGES))
+        return pairs.flight_hotel_pairs(self._warehouse, *changes, landed, self._memory)
 
     def _upserts(self, feed: schemas.SourceTable, table: schemas.SourceTable) -> Stream:
         first_load = self._warehouse.staging(table.name).read().select(*table.columns)
         return loads.booking_upserts(self._warehouse, self._arriving(feed), table, first_load)
 
     def _arriving(self, table: schemas.SourceTable) -> DataFrame:
-        return read_inbox(self._warehouse.spark, f"{self._inbox_dir}/{table.name}", table)
+        return read_inbox(self._warehouse.spark, self._folder(table), table)
+
+    def _folder(self, table: schemas.SourceTable) -> str:
+        return f"{self._inbox_dir}/{table.name}"

@@ -1,33 +1,30 @@
-"""Streams that watch the change feeds: activity, prices and flights booked with hotels.
+"""Streams that watch the change feed of flights: how busy it is, and what tickets sell for.
 
 Each takes an optional `memory` that bounds how long changes are remembered; see `once_each`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.clock import HOUR, SECOND, microseconds, whole
 from tripmart.plans.warehouse import Warehouse
-from tripmart.streaming.repeats import SEEN_AT, new_bookings, once_each
-from tripmart.streaming.sinks import append_to, upsert_to
+from tripmart.streaming.repeats import new_bookings, once_each
+from tripmart.streaming.sinks import upsert_to
 from tripmart.streaming.stream import Stream
 
-SECOND = 1_000_000
-HOUR = 3_600 * SECOND
-PAIRING_REACH = 24 * HOUR
-
 
 def hourly_activity(warehouse: Warehouse, changes: DataFrame, memory: str | None = None) -> Stream:
     """Changes per clock hour and type, how many arrived over an hour late, and the worst delay."""
-    delay = _microseconds("received_at") - _microseconds("changed_at")
+    delay = microseconds("received_at") - microseconds("changed_at")
     activity = (
         once_each(changes, ["change_type", "changed_at", "received_at"], memory)
         .groupBy(F.window("changed_at", "1 hour").start.alias("hour_start"), "change_type")
         .agg(
             F.count("*").alias("total_changes"),
             F.count_if(delay > HOUR).alias("late_changes"),
-            _floor_divide(F.max(delay), SECOND).alias("max_delay_seconds"),
+            whole(SECOND, F.max(delay)).alias("max_delay_seconds"),
         )
     )
     return upsert_to(warehouse, "hourly_activity", activity, ["hour_start", "change_type"])
@@ -45,61 +42,3 @@ def sliding_airline_price(
         .agg(F.count("*").alias("total_bookings"), F.avg("price").alias("avg_price"))
     )
     return upsert_to(warehouse, "sliding_airline_price", prices, ["airline_id", "window_start"])
-
-
-def flight_hotel_pairs(
-    warehouse: Warehouse,
-    flight_changes: DataFrame,
-    hotel_changes: DataFrame,
-    memory: str | None = None,
-) -> Stream:
-    """New flight and hotel bookings of one trip that were made within a day of each other.
-
-    The streams are joined on the trip and on a two-day slot of time, with a hotel booking
-    entered in both slots that it can reach. A very busy trip id is thus spread over its slots,
-    and a booking is compared only with partners that are close in time. With a `memory`, a
-    booking waits that long for its partners; without one, for good.
-    """
-
-    def side(changes: DataFrame, kind: str) -> DataFrame:
-        return new_bookings(changes, ["trip_id", "price", "changed_at"], memory).select(
-            F.col("trip_id").alias(f"{kind}_trip"),
-            F.col("change_id").alias(f"{kind}_change_id"),
-            F.col("price").alias(f"{kind}_price"),
-            F.col(SEEN_AT).alias(f"{kind}_seen"),
-            _microseconds("changed_at").alias(f"{kind}_at"),
-        )
-
-    def slot(time: Column) -> Column:
-        return _floor_divide(time, 2 * PAIRING_REACH)
-
-    flight_at, hotel_at = F.col("flight_at"), F.col("hotel_at")
-    reachable = F.array(slot(hotel_at - PAIRING_REACH), slot(hotel_at + PAIRING_REACH))
-    flights = side(flight_changes, "flight").withColumn("flight_slot", slot(flight_at))
-    hotels = side(hotel_changes, "hotel").withColumn("hotel_slot", F.explode(reachable))
-    matches = [
-        flights.flight_trip == hotels.hotel_trip,
-        flights.flight_slot == hotels.hotel_slot,
-        F.abs(flight_at - hotel_at) <= PAIRING_REACH,
-    ]
-    if memory:
-        seen, wait = flights.flight_seen, F.lit(memory).cast("interval")
-        matches.append(hotels.hotel_seen.between(seen - wait, seen + wait))
-    pairs = flights.join(hotels, matches).select(
-        "flight_change_id",
-        "hotel_change_id",
-        flights.flight_trip.alias("trip_id"),
-        "flight_price",
-        "hotel_price",
-        (hotel_at < flight_at).alias("hotel_first"),
-    )
-    return append_to(warehouse, "flight_hotel_pairs", pairs)
-
-
-def _microseconds(time: str) -> Column:
-    # `timestamp_diff` would go through the session's time zone and its daylight saving.
-    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
-
-
-def _floor_divide(amount: Column, unit: int) -> Column:
-    return F.call_function("div", amount - F.pmod(amount, F.lit(unit)), F.lit(unit))
