@@ -1,28 +1,34 @@
-"""Bookings and keys seen against the customer history instead of the current profile."""
+"""Bookings and keys seen against the customer history instead of the current profile.
+
+Most bookings predate the history. They take their customer's first version.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import tally
 from tripmart.operators import history
+from tripmart.operators.asof import as_of
 from tripmart.operators.history import VALID_FROM, VALID_TO
-from tripmart.operators.lookup import lookup
 from tripmart.operators.ranges import with_dense_key
 from tripmart.plans.bookings import all_bookings
 from tripmart.sources.schemas import CUSTOMERS, FLIGHT_BOOKINGS
-from tripmart.storage.scratch import materialize
 
 
 def flights_as_of(flights: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each flight booking with the customer version that was valid when its day began."""
-    described = ["customer_key", "customer_country", "is_current"]
-    versions = dim_customer.withColumnsRenamed(
-        {"effective_date": VALID_FROM, "expiry_date": VALID_TO}
+    versions = dim_customer.select(
+        "customer_id",
+        "customer_key",
+        "customer_country",
+        "is_current",
+        F.col("effective_date").alias(VALID_FROM),
+        F.col("expiry_date").alias(VALID_TO),
     )
     bookings = flights.select(*FLIGHT_BOOKINGS.key, "customer_id", "departure_date")
-    return _as_of(bookings, F.col("departure_date"), versions, described, "left")
+    return as_of(bookings, versions, CUSTOMERS.key, F.col("departure_date").cast("timestamp_ntz"))
 
 
 def revenue_by_country(flights: DataFrame, hotels: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -37,10 +43,10 @@ def revenue_by_country(flights: DataFrame, hotels: DataFrame, sightings: DataFra
     residences = residences.withColumn("country_now", F.last("country_then").over(whole_history))
 
     bookings = all_bookings(flights, hotels, "customer_id", "trip_id", "price")
-    countries = ["country_then", "country_now"]
+    day_begins = F.col("full_date").cast("timestamp_ntz")
     return (
-        _as_of(bookings, F.col("full_date"), residences, countries, "inner")
-        .groupBy("booking_type", *countries)
+        as_of(bookings, residences, CUSTOMERS.key, day_begins, "inner")
+        .groupBy("booking_type", "country_then", "country_now")
         .agg(*tally())
         .drop("priced_bookings")
     )
@@ -53,18 +59,3 @@ def key_remap(first_load: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.min("customer_key").alias("new_key"), F.max("customer_key").alias("current_key")
     )
     return old_keys.join(new_keys, "customer_id")
-
-
-def _as_of(
-    bookings: DataFrame, day: Column, versions: DataFrame, described: list[str], how: str
-) -> DataFrame:
-    """Add the `described` columns of the version that was valid at the start of `day`.
-
-    Most bookings predate the history, so a customer's first version counts as valid from the
-    beginning of time. A customer's periods then cover every moment exactly once.
-    """
-    start = F.lag(VALID_TO).over(history.timeline(CUSTOMERS.key)).alias("since")
-    periods = materialize(versions.select("customer_id", *described, start, VALID_TO))
-    at, since, until = day.cast("timestamp_ntz"), F.col("since"), F.col(VALID_TO)
-    valid = day.isNotNull() & (since.isNull() | (since <= at)) & (until.isNull() | (at < until))
-    return lookup(bookings, periods, "customer_id", how, valid).drop("since", VALID_TO)
