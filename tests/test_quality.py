@@ -68,3 +68,13 @@ def test_respelled_listings_match_and_namesakes_and_neighbours_do_not(spark):
             expected.append((id_, 10 * number, len(hotel)))
     matched = match_listings(frame(spark, "hotel", listings))
     assert values(matched, "hotel_id", "canonical_hotel_id", "group_size") == expected
+
+
+def test_every_copy_of_a_listing_joins_the_copies_of_its_misspelling(spark, as_if_large):
+    # The hotel and its misspelling are made up for the test.
+    names = ["Harbour Lodge", "Harbuor Lodge", "Station Hotel"]
+    place = {"hotel_address": "4 Quay Lane", "city": "Aldby"}
+    listings = [{"hotel_id": id_, "hotel_name": names[id_ % 3], **place} for id_ in range(900)]
+    matched = match_listings(frame(spark, "hotel", listings))
+    expected = [(id_, 2, 300) if id_ % 3 == 2 else (id_, 0, 600) for id_ in range(900)]
+    assert values(matched, "hotel_id", "canonical_hotel_id", "group_size") == expected

@@ -9,13 +9,25 @@ from tripmart.functions.measures import sum_or_zero
 from tripmart.operators.lookup import lookup
 from tripmart.storage.scratch import materialize
 
+SEAT = ["airline_id", "flight_number", "departure_date", "seat_number"]
+
 
 def double_booked_seats(flights: DataFrame) -> DataFrame:
-    """Seats sold more than once on one flight and day, and the revenue beyond the first sale."""
+    """Seats sold more than once on one flight and day, and the revenue beyond the first sale.
+
+    Nearly every seat is sold once, so only a hash of each is counted at first. The few suspects
+    are then grouped by the seat itself, which also clears those that share a hash by accident.
+    """
+    sales = (
+        flights.dropna(subset=["airline_id", "departure_date"])
+        .select(*SEAT, "trip_id", "customer_id", "price")
+        .withColumn("seat_hash", F.xxhash64(*SEAT))
+    )
+    repeated = sales.groupBy("seat_hash").count().where(F.col("count") > 1).select("seat_hash")
     first_price = F.coalesce(F.min_by("price", "trip_id"), F.lit(0))
     return (
-        flights.dropna(subset=["airline_id", "departure_date"])
-        .groupBy("airline_id", "flight_number", "departure_date", "seat_number")
+        lookup(sales, materialize(repeated), "seat_hash", "inner")
+        .groupBy(*SEAT)
         .agg(
             F.count("*").alias("total_bookings"),
             F.count_distinct("customer_id").alias("distinct_customers"),

@@ -89,13 +89,16 @@ def _spellings(listings: DataFrame) -> DataFrame:
             street,
         ).alias("anchor", "text"),
     )
-    # Most listings are alone with their street and with their name, and need no variants.
-    shared = anchored.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return (
-        lookup(anchored, shared, "anchor", "inner")
-        .withColumn("variant", F.explode(typo_variants(F.col("text"))))
-        .select("node", F.struct("anchor", "variant").alias("trait"))
+    exact = anchored.withColumn("variant", F.xxhash64("text"))
+
+    # Variants are costly, so one listing stands in for all that are spelled alike, and a spelling
+    # that is alone at its anchor needs none.
+    spellings = materialize(anchored.groupBy("anchor", "text").agg(F.min("node").alias("node")))
+    shared = spellings.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    near = lookup(spellings, shared, "anchor", "inner").withColumn(
+        "variant", F.explode(typo_variants(F.col("text")))
     )
+    return exact.unionByName(near).select("node", F.struct("anchor", "variant").alias("trait"))
 
 
 def _links_without_address(listings: DataFrame) -> DataFrame:
