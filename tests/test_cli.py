@@ -47,6 +47,9 @@ def test_reports_and_sql_answer_from_the_published_star(command, odd_warehouse,
     stored = ("--warehouse", odd_warehouse.location)
     routes = command("report", "top_routes", *stored)
     assert_matches_sql(routes, definition("report_top_routes"), odd_export)
+    months = command("report", "monthly_price", "--since", "2026-01-01", *stored)
+    recent = f"FROM ({definition('report_monthly_price')}) WHERE year >= 2026"
+    assert_matches_sql(months, recent, odd_export)
     both = "SELECT hotel_id FROM final.dim_hotel JOIN stg_hotel USING (hotel_id)"
     assert_matches_sql(command("sql", both, *stored), "SELECT hotel_id FROM hotel", odd_export)
 

@@ -1,6 +1,7 @@
 """Reports and analysts' SQL on a stored star, and the plans of the reports."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -11,6 +12,8 @@ from tripmart.catalog import REPORTS
 from tripmart.definitions import definition
 from tripmart.plans.serving import register_star
 from tripmart.reports import jobs
+from tripmart.reports.period import within
+from tripmart.session import changed_settings
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +29,27 @@ def test_a_report_on_the_stored_star_equals_its_definition(odd_warehouse, first_
     assert_matches_sql(REPORTS[name](odd_warehouse.star()), expected, first_load)
 
 
+def test_a_period_holds_both_of_its_ends_and_no_undated_booking(odd_warehouse, odd_export):
+    star = odd_warehouse.star()
+    days = sorted({row.full_date for row in REPORTS["daily_volume"](star).collect()})
+    for first, last in [(days[1], days[-2]), (days[1], None), (None, days[1]), (days[1], days[0])]:
+        period = within(star, first, last)
+        between = f"BETWEEN '{first or days[0]}' AND '{last or days[-1]}'"
+        daily = f"FROM ({definition('report_daily_volume')}) WHERE full_date {between}"
+        assert_matches_sql(REPORTS["daily_volume"](period), daily, odd_export)
+        for kind, day in [("flight", "departure_date"), ("hotel", "check_in_date")]:
+            trips = f"SELECT trip_id FROM {kind}_bookings WHERE {day} {between}"
+            assert_matches_sql(period[f"fct_{kind}_bookings"].select("trip_id"), trips, odd_export)
+
+
+def test_the_bounds_of_a_period_reach_the_scan(spark, odd_warehouse):
+    quarter = within(odd_warehouse.star(), date(2025, 1, 1), date(2025, 3, 31))
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(REPORTS["monthly_price"](quarter))
+    assert "GreaterThanOrEqual(departure_date_key,20250101)" in plan
+    assert "LessThanOrEqual(departure_date_key,20250331)" in plan
+
+
 def test_analysts_can_join_the_published_views_by_surrogate_keys(spark, odd_warehouse, odd_export):
     register_star(odd_warehouse)
     weekend_seats = spark.sql("""

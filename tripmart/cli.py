@@ -7,9 +7,9 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.catalog import REPORTS, STREAMS, all_jobs, summary_of
 from tripmart.plans import staging, star
@@ -17,6 +17,7 @@ from tripmart.plans.run import run_warehouse, take_snapshot
 from tripmart.plans.serving import register_star
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality import reconciliation
+from tripmart.reports.period import within
 from tripmart.session import session_builder
 from tripmart.sources.connection import Connection
 from tripmart.sources.database import DatabaseSource
@@ -74,8 +75,8 @@ def reconcile(options: Options) -> DataFrame:
 
 
 def report(options: Options) -> DataFrame:
-    """Run a business report on the published star."""
-    return REPORTS[options.name](_warehouse(options).star())
+    """Run a business report on the published star, for all time or for a period of travel."""
+    return REPORTS[options.name](within(_warehouse(options).star(), options.since, options.through))
 
 
 def sql(options: Options) -> DataFrame:
@@ -190,7 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     add(snapshot, stored, timed, tabular)
     add(rebuild, stored, tabular)
     add(reconcile, stored, tabular)
-    add(report, stored, tabular).add_argument("name", choices=REPORTS)
+    reporting = add(report, stored, tabular)
+    reporting.add_argument("name", choices=REPORTS)
+    reporting.add_argument("--since", type=date.fromisoformat, help="the first day of travel")
+    reporting.add_argument("--through", type=date.fromisoformat, help="the last day of travel")
     add(sql, stored, tabular).add_argument("query")
     add(export, stored)
     streaming = add(stream, stored, tabular)

@@ -1,0 +1,32 @@
+"""Reporting on a period of travel instead of all time."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from tripmart.functions.dates import date_key
+from tripmart.plans.star import Star
+
+# The key of the day on which each fact counts its rows.
+DATED_BY = {
+    "fct_flight_bookings": "departure_date_key",
+    "fct_hotel_bookings": "check_in_date_key",
+    "fct_daily_bookings": "date_key",
+}
+
+
+def within(star: Star, first: date | None = None, last: date | None = None) -> Star:
+    """A stored star with only the facts from day `first` through `last`; either may be left open.
+
+    Any report can run on the result. The bounds reach the Parquet scans, which skip the row
+    groups and pages that lie outside them. A booking without a calendar day is in no period.
+    """
+    limited = dict(star)
+    for name, key in DATED_BY.items():
+        if first:
+            limited[name] = limited[name].where(F.col(key) >= date_key(F.lit(first)))
+        if last:
+            limited[name] = limited[name].where(F.col(key) <= date_key(F.lit(last)))
+    return limited
