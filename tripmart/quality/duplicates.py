@@ -54,15 +54,14 @@ def match_listings(hotels: DataFrame) -> DataFrame:
 
 
 def _normalized_listings(hotels: DataFrame) -> DataFrame:
-    """`node`, `name`, `city` and `street` for every address line that has a number in it."""
+    """`node`, `name`, `city` and `street` for each address line with a number, else the whole."""
     address = F.col("hotel_address")
     numbered_lines = F.filter(F.split(address, r"\R"), lambda line: line.rlike(r"\p{N}"))
-    lines = F.when(F.size(numbered_lines) > 0, numbered_lines).otherwise(F.array(address))
-    bare = hotels.withColumn("line", F.explode(lines)).select(
+    bare = hotels.withColumn("line", F.explode_outer(numbered_lines)).select(
         F.col("hotel_id").alias("node"),
         bare_letters(F.col("hotel_name")).alias("name"),
         F.coalesce(bare_letters(F.col("city")), F.lit("")).alias("city"),
-        bare_letters(abbreviate_streets(F.col("line"))).alias("street"),
+        bare_letters(abbreviate_streets(F.coalesce("line", address))).alias("street"),
     )
 
     name, city, street = F.col("name"), F.col("city"), F.col("street")
