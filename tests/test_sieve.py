@@ -1,0 +1,40 @@
+"""Semi and anti joins behind a Bloom filter are exact, and shuffle little."""
+
+import re
+
+import pytest
+
+from tests.rows import plan_of, values
+from tripmart.operators import sieve
+from tripmart.storage.scratch import materialize
+
+
+def seats(spark, count, step=1):
+    """Numbered seats, ten to a trip. Seat 0 has no trip."""
+    columns = ["id", "nullif(id, 0) div 10 AS trip", "string(id % 10) AS seat"]
+    return materialize(spark.range(0, count, step).selectExpr(*columns))
+
+
+@pytest.mark.parametrize("words", [1, 16, sieve.FILTER_WORDS])
+def test_the_result_is_exact_however_full_the_filter_is(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    rows, some = seats(spark, 2_000), seats(spark, 3_000, step=7).select("trip", "seat")
+    keys = some.union(some)
+    touched = set(range(7, 2_000, 7))
+    assert values(sieve.with_keys(rows, keys), "id") == [(n,) for n in sorted(touched)]
+    others = sieve.without_keys(rows, keys)
+    assert others.columns == rows.columns
+    assert values(others, "id") == [(n,) for n in range(2_000) if n not in touched]
+
+
+@pytest.mark.parametrize("join", [sieve.with_keys, sieve.without_keys])
+def test_rows_meet_the_filter_before_the_shuffle(spark, as_if_large, join):
+    plan = plan_of(join(seats(spark, 100), seats(spark, 10).select("trip", "seat")))
+    assert re.search(r"hashpartitioning\(trip.*\n(.*(Project|Filter).*\n)*.*BroadcastHash", plan)
+
+
+def test_few_untouched_rows_pass_a_well_filled_filter(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", 200)
+    keys = seats(spark, 1_000).select("trip", "seat")
+    suspects, _ = sieve.sift(seats(spark, 100_000), keys)
+    assert 1_000 <= suspects.count() < 4_000

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.sieve import with_keys, without_keys
+
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
 BATCH = "batch"
@@ -44,9 +46,7 @@ def superseding(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     Each comes with the revision that it replaces as the struct `before`, null for a new key.
     All batches are decided in one pass, in a window that holds one row per batch of a key.
     """
-    # Comparing hashes is cheap, and a stored row that matches by accident has no effect.
-    touched = incoming.select(F.xxhash64(*key).alias("_touched")).distinct()
-    affected = stored.join(touched, F.xxhash64(*key) == F.col("_touched"), "semi")
+    affected = with_keys(stored, incoming.select(*key))
     candidates = winners(incoming.unionByName(affected, allowMissingColumns=True), [*key, BATCH])
 
     in_turn = Window.partitionBy(*key).orderBy(F.asc_nulls_first(BATCH))
@@ -64,8 +64,8 @@ def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame
 
     The result has the columns of `older`.
     """
-    unchanged = older.join(newer.select(*key).distinct(), list(key), "left_anti")
-    return unchanged.select(*older.columns).union(winners(newer.select(*older.columns), key))
+    unchanged = without_keys(older, newer.select(*key))
+    return unchanged.union(winners(newer.select(*older.columns), key))
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

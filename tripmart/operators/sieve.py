@@ -1,0 +1,73 @@
+"""Finding the few rows of a huge table that a batch touches, without shuffling the table.
+
+A batch of changes soon outgrows a broadcast join, and a shuffle join would then move every stored
+row. A Bloom filter of the batch's keys has a fixed size, so it can still be broadcast, and only the
+rows that pass it are shuffled. An exact join follows, so the filter never affects the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.operators.sizing import estimated_bytes, fits_in_memory
+
+# The filter is a table of at most this many rows of two longs, or 32 MB. Filled with ten million
+# keys, it lets about one other row in seventy pass.
+FILTER_WORDS = 2**21
+BITS_PER_KEY = 3
+# Keys of more than this size would set nearly every bit, so they are joined without a filter.
+MAX_FILTERED_BYTES = 2**30
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal a row of `keys` in its columns: a semi join."""
+    if _is_worth_filtering(keys):
+        rows, _ = sift(rows, keys)
+    return _marked(rows, keys).where(F.col("_listed").isNotNull()).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All other `rows`: an anti join. They may be read twice, so they should be a stored table."""
+
+    def unlisted(some: DataFrame) -> DataFrame:
+        return _marked(some, keys).where(F.col("_listed").isNull()).select(*rows.columns)
+
+    if not _is_worth_filtering(keys):
+        return unlisted(rows)
+    suspects, cleared = sift(rows, keys)
+    return cleared.union(unlisted(suspects))
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may be among `keys`, and those that surely aren't."""
+    word, bits = F.col("_word"), F.col("_bits")
+    words = _placed(keys, keys.columns).groupBy(word).agg(F.bit_or(bits).alias("_set"))
+    probed = _placed(rows, keys.columns).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_set").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def _is_worth_filtering(keys: DataFrame) -> bool:
+    return not fits_in_memory(keys) and estimated_bytes(keys) <= MAX_FILTERED_BYTES
+
+
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    # The optimizer would move a real semi or anti join ahead of the filter, onto the whole table.
+    return rows.join(keys.distinct().withColumn("_listed", F.lit(True)), keys.columns, "left")
+
+
+def _placed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add a key's `_word` of the filter and its `_bits` in there, from separate parts of a hash."""
+    positions = [F.shiftright("_hash", 6 * n).bitwiseAND(63) for n in range(BITS_PER_KEY)]
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, position.cast("int")) for position in positions]
+    return rows.withColumn("_hash", F.xxhash64(*key)).withColumns(
+        {
+            "_word": F.pmod(F.shiftright("_hash", 6 * BITS_PER_KEY), F.lit(FILTER_WORDS)),
+            "_bits": reduce(lambda some, more: some.bitwiseOR(more), bits),
+        }
+    )
