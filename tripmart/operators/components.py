@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.kernels import in_chunks, smallest_connected
 from tripmart.operators.lookup import lookup
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import Steps, materialize
 
 # How many links a task holds in memory at a time, at 16 bytes each.
 LINKS_PER_CHUNK = 1_000_000
@@ -52,13 +52,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), so the number of passes grows only with the logarithm of the
     longest chain. In between, each task settles whatever its own links already show.
     """
-    links = materialize(_settle_locally(links))
-    while not _is_settled(links):
-        # The more links a task has, the more it can settle, so tasks are filled to their bound.
-        tasks = math.ceil(links.count() / LINKS_PER_CHUNK)
-        closer = _small_star(materialize(_large_star(links)))
-        links = materialize(_settle_locally(closer.coalesce(tasks)))
-    return links.withColumnRenamed("parent", "root")
+    with Steps() as steps:
+        links = steps.store(_settle_locally(links))
+        while not _is_settled(links):
+            # The more links a task has, the more it can settle, so tasks are filled to their bound.
+            tasks = math.ceil(links.count() / LINKS_PER_CHUNK)
+            closer = _small_star(steps.store(_large_star(links)))
+            links = steps.store(_settle_locally(closer.coalesce(tasks)))
+            steps.keep_only(links)
+        return steps.result(links.withColumnRenamed("parent", "root"))
 
 
 def _settle_locally(links: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.column import Column
 
+from tripmart.session import changed_settings
 from tripmart.storage.folder import Folder
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a new, empty folder on shared storage. It lasts until the application ends."""
@@ -26,17 +30,70 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
     true size of the result, which decides whether later joins broadcast it.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and take the named aggregates of the rows in the same pass."""
+    return _measured(rows, materialize, measures)
+
+
+class Steps:
+    """The intermediate tables of one computation, which are removed when its block ends.
+
+    Whatever leaves the block must not read them any more, so write it with `result`. The shuffle
+    files behind a table are released as soon as it is written.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.keep_only()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for the length of the block."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        with changed_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            table = _written(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        return _measured(rows, self.store, measures)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlast the block."""
+        table = self.store(rows)
+        self._tables.pop()
+        return table
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the tables stored so far, except the `needed` ones."""
+        tables, self._tables = self._tables, []
+        for table, folder in tables:
+            if any(table is other for other in needed):
+                self._tables.append((table, folder))
+            else:
+                file_system, path = folder.hadoop
+                file_system.delete(path, True)
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], measures: Mapping[str, Column]
+) -> tuple[DataFrame, dict]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -44,7 +101,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
     return context.getCheckpointDir()
