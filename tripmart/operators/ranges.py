@@ -44,12 +44,20 @@ class Ranges:
     cuts: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str]) -> Ranges:
-        """Cut `rows` into as many ranges of similar size as they call for."""
-        return cls.of_derived(rows, lambda some: some.select(*order))
+    def of(cls, rows: DataFrame, order: Sequence[str], rows_per_range: int | None = None) -> Ranges:
+        """Cut `rows` into as many ranges of similar size as they call for.
+
+        If each row takes much work, `rows_per_range` says how few are worth a task.
+        """
+        return cls.of_derived(rows, lambda some: some.select(*order), rows_per_range)
 
     @classmethod
-    def of_derived(cls, rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> Ranges:
+    def of_derived(
+        cls,
+        rows: DataFrame,
+        derive: Callable[[DataFrame], DataFrame],
+        rows_per_range: int | None = None,
+    ) -> Ranges:
         """Like `of`, for the keys `derive(rows)`. Only a bounded sample of them is computed.
 
         The sample affects the balance of the work, never its result.
@@ -58,7 +66,7 @@ class Ranges:
         if is_tiny(rows):
             return cls(keys.schema)
         total = rows.count()
-        count = _range_count(total, shuffle_partitions(rows.sparkSession))
+        count = _range_count(total, shuffle_partitions(rows.sparkSession), rows_per_range)
         if count == 1:
             return cls(keys.schema)
 
@@ -165,8 +173,8 @@ def distinct_with_successor(
     return ranges.spread(derived.distinct()).select(*derived.columns, successor.alias(name))
 
 
-def _range_count(rows: int, tasks: int) -> int:
+def _range_count(rows: int, tasks: int, rows_per_range: int | None) -> int:
     """One range per task, but no tiny ranges and no huge ones."""
-    worthwhile = min(tasks, math.ceil(rows / MIN_ROWS_PER_RANGE))
+    worthwhile = min(tasks, math.ceil(rows / (rows_per_range or MIN_ROWS_PER_RANGE)))
     needed = math.ceil(rows / MAX_ROWS_PER_RANGE)
     return min(max(worthwhile, needed, 1), MAX_RANGES)
