@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import word_count
@@ -22,26 +22,29 @@ from tripmart.llm.documents import KEY, attach, variant
 from tripmart.operators.ranges import with_dense_key, with_total_before
 from tripmart.storage.scratch import Steps
 
-# Takes one row per `source`, with its `source_rank` and `source_size`, and adds a `weight`.
-Weights = Callable[[DataFrame], DataFrame]
+# Gives a source's weight from its name and its rank among the names, which counts from 1.
+Weights = Callable[[Column, Column], Column]
 
 _CONTENT = ("text", "source")
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weigh sources by name. None stands for the documents without a source."""
-    weight = F.coalesce(
-        *(F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items()),
-        F.lit(float(default)),
-    )
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weight(source: Column, _rank: Column) -> Column:
+        named = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
+        return F.coalesce(*named, F.lit(float(default)))
+
+    return weight
 
 
 def cyclic_weights(*weights: float) -> Weights:
     """Deal the weights out again and again over the sources by code point, with null last."""
-    turn = ((F.col("source_rank") - 1) % len(weights)).cast("int")
-    weight = F.lit([float(value) for value in weights])[turn]
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weight(_source: Column, rank: Column) -> Column:
+        return F.lit(list(map(float, weights)))[((rank - 1) % len(weights)).cast("int")]
+
+    return weight
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,8 @@ def _weighted_sources(steps: Steps, sized: DataFrame, weights: Weights) -> DataF
     sources = steps.store(sized.groupBy("queue").agg(F.sum("words").alias("source_size")))
     placed = with_total_before(sources, "source_start", "source_size", ["queue"])
     ranked = with_dense_key(placed, "source_rank", ["queue"], keys_from=sources)
-    return steps.store(weights(ranked.withColumn("source", F.col("queue.source"))).drop("source"))
+    weight = weights(F.col("queue.source"), F.col("source_rank"))
+    return steps.store(ranked.withColumn("weight", weight))
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
