@@ -84,7 +84,7 @@ def plan_mix(
 
     Sources share the budget by weight. No target exceeds `max_epochs` times its source's size;
     the excess goes to the others by weight. Each source ends within one document of its target,
-    and the mix never exceeds the budget. Equal input and `seed` give the same mix.
+    and the mix at the document boundary nearest to the budget. Reruns give the same mix.
 
     A null source is a source of its own, and a null id an id like any other. Documents without
     words are never taken, nor are sources without a positive weight. Rows that agree in id, source
@@ -110,7 +110,7 @@ def plan_mix(
         )
         timed = steps.store(_finish_times(entries, max_epochs, seed))
         in_order = with_total_before(timed, "mix_offset", "words", ["finish", "source_rank", "end"])
-        schedule = in_order.where(F.col("mix_offset") + F.col("words") <= budget)
+        schedule = in_order.where(F.col("mix_offset") + F.col("words") / 2 < budget)
         return Mix(entries, steps.result(schedule.select(*KEY, "epoch", "mix_offset")))
 
 
