@@ -41,6 +41,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, dots included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
