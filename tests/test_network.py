@@ -59,18 +59,16 @@ def test_hub_scores_solve_the_page_rank_equations(tables):
     assert_same_rows(network.hub_rank(*tables).collect(), list(expected))
 
 
-def test_page_rank_is_the_same_when_the_graph_is_cut_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(pagerank, "MAX_ROWS_PER_BLOCK", 20)
+def test_page_rank_converges_over_several_partitions_and_a_salted_hub(spark, as_if_large):
     weights = np.random.default_rng(0).integers(0, 3, (8, 8)) * (1 - np.eye(8, dtype=int))
     links = [(*map(int, pair), int(weights[tuple(pair)])) for pair in np.argwhere(weights)]
-    scores = pagerank.page_rank(
-        spark.range(8).toDF("node"),
-        spark.createDataFrame(links, "source bigint, target bigint, weight bigint").coalesce(1),
-        damping=0.1,
-        tolerance=1e-5,
-    )
-    expected = exact_page_rank(weights, 0.1)
-    assert [score for _, score in values(scores)] == pytest.approx(expected, abs=1e-5)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scores = pagerank.page_rank(
+            spark.range(8).toDF("node"),
+            spark.createDataFrame(links, "source bigint, target bigint, weight bigint"),
+        )
+    expected = exact_page_rank(weights, 0.85)
+    assert [score for _, score in values(scores)] == pytest.approx(expected, abs=1e-9)
 
 
 @pytest.mark.parametrize("broadcast_links", [paths.MAX_BROADCAST_LINKS, 0])

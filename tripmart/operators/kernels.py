@@ -53,17 +53,3 @@ def distances_from(
         np.minimum.at(distance, target[live], before[source[live]] + cost[live])
         improved = distance < before
     return distance
-
-
-def circulate(
-    inflow: np.ndarray, source: np.ndarray, target: np.ndarray, share: np.ndarray
-) -> np.ndarray:
-    """All that ever arrives at each node, if each link passes on its `share` of every arrival.
-
-    The shares of a node must add up to less than 1, so that the flow dies out.
-    """
-    total, moving = inflow.copy(), inflow
-    while moving.sum() > np.finfo(float).eps * total.sum():
-        moving = np.bincount(target, moving[source] * share, len(inflow))
-        total += moving
-    return total

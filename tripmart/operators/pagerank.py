@@ -1,63 +1,65 @@
-"""Weighted PageRank, computed block by block."""
+"""Weighted PageRank by repeated joins and aggregations."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.kernels import circulate
 from tripmart.operators.lookup import lookup
-from tripmart.storage.scratch import materialize_measured
+from tripmart.operators.skew import HotKeys, every_salt, hot_keys, one_salt
+from tripmart.storage.scratch import Steps
 
-MAX_ROWS_PER_BLOCK = 2_000_000
+STEPS_PER_CHECKPOINT = 12
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The `score` of each `node`, given one link of `source`, `target`, `weight` per pair.
 
-    Every node starts with one unit in motion. What arrives at a node adds to its score, and the
-    share `damping` of it moves on along the node's links. Scaling the scores to a sum of 1 then
-    gives PageRank in which a node without links spreads its score evenly (Del Corso et al.,
-    "Fast PageRank Computation via a Sparse Linear System", 2005).
+    In each step a node gets `1 - damping`, plus the share `damping` of the scores of the nodes
+    that link to it. Scaling the result to a sum of 1 gives PageRank in which a node without links
+    spreads its score evenly (Del Corso et al., "Fast PageRank Computation via a Sparse Linear
+    System", 2005).
 
-    Nodes are dealt into blocks of bounded size. In each pass a block follows its inner links to
-    the end, and only what leaves it is shuffled. That never takes more passes than stepping
-    link by link would, and far fewer if blocks are few. It ends when the amount still in motion
-    is below the share `tolerance` of all scores. `links` should be a stored table.
+    A step shrinks the error by `damping` at least, so the change since the last checkpoint bounds
+    what is left. The steps go on until that is below the share `tolerance` of all scores. `links`
+    should be a stored table.
     """
-    blocks = max(1, math.ceil((links.count() + nodes.count()) / MAX_ROWS_PER_BLOCK))
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = lookup(links, outgoing, "source").select(
-        F.pmod(F.xxhash64("source"), F.lit(blocks)).alias("block"),
-        "source",
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
+    shrink = damping**STEPS_PER_CHECKPOINT
+    with Steps() as steps:
+        # An empty link to itself keeps a node in the result although nothing may link to it.
+        shares = steps.store(shares.union(nodes.select("node", "node", F.lit(0.0))))
+        hubs = hot_keys(shares, ["source"])
+        scores = nodes.select("node", F.lit(1.0).alias("score"))
+        while True:
+            scores = scores.withColumn("before", F.col("score"))
+            for _ in range(STEPS_PER_CHECKPOINT):
+                scores = _step(scores, shares, hubs, damping)
+            change = F.sum(F.abs(F.col("score") - F.col("before")))
+            scores, sums = steps.store_measured(scores, total=F.sum("score"), change=change)
+            steps.keep_only(shares, scores)
+
+            total, error = sums["total"] or 1, (sums["change"] or 0) * shrink / (1 - shrink)
+            if error <= tolerance * total:
+                return steps.result(scores.select("node", (F.col("score") / total).alias("score")))
 
-    def settle_block(block: pd.DataFrame, leaving: pd.DataFrame) -> pd.DataFrame:
-        members = pd.Index(block.node)
-        source, target = members.get_indexer(leaving.source), members.get_indexer(leaving.target)
-        share, inner = leaving.share.to_numpy(), target >= 0
-        arrived = circulate(block.moving.to_numpy(), source[inner], target[inner], share[inner])
-        kept = {"node": block.node, "score": block.score + arrived, "moving": 0.0}
-        passed_on = {"node": leaving.target, "score": 0.0, "moving": arrived[source] * share}
-        return pd.concat([pd.DataFrame(kept), pd.DataFrame(passed_on)[~inner]])
-
-    state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("moving"))
-    while True:
-        settled = (
-            state.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
-            .groupBy("block")
-            .cogroup(shares.groupBy("block"))
-            .applyInPandas(settle_block, "node bigint, score double, moving double")
-            .groupBy("node")
-            .agg(F.sum("score").alias("score"), F.sum("moving").alias("moving"))
+
+def _step(scores: DataFrame, shares: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
+    """Pass the scores on along all links. The links of `hubs` are dealt over several tasks."""
+    scores, key = scores.withColumnRenamed("node", "source"), ["source"]
+    if hubs:
+        shares = shares.withColumn("salt", one_salt(key, hubs, ["target"]))
+        scores, key = scores.withColumn("salt", every_salt(key, hubs)), [*key, "salt"]
+    return (
+        shares.join(scores, key)
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (F.sum(F.col("share") * F.col("score")) + (1 - damping)).alias("score"),
+            F.max(F.when(F.col("source") == F.col("target"), F.col("before"))).alias("before"),
         )
-        state, total = materialize_measured(settled, score=F.sum("score"), moving=F.sum("moving"))
-        if not total["moving"] or total["moving"] < tolerance * total["score"]:
-            return state.select("node", (F.col("score") / (total["score"] or 1)).alias("score"))
+    )

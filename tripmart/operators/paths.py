@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.kernels import UNREACHABLE, distances_from
 from tripmart.operators.lookup import lookup
 from tripmart.session import shuffle_partitions
-from tripmart.storage.scratch import materialize_measured
+from tripmart.storage.scratch import Steps, materialize_measured
 
 # At 24 bytes a link, the largest network that is broadcast takes 48 MB.
 MAX_BROADCAST_LINKS = 2_000_000
@@ -63,21 +63,29 @@ def _search_by_joins(links: DataFrame) -> DataFrame:
     """Extend the paths that improved in the last pass by one link, until none improves."""
     onward = links.toDF("target", "next", "step")
     paths, improved = links.withColumns({"hops": F.lit(1), "improved": F.lit(True)}), True
-    while improved:
-        frontier = paths.where("improved").drop("improved")
-        longer = lookup(frontier, onward, "target", "inner").select(
-            "source",
-            F.col("next").alias("target"),
-            (F.col("cost") + F.col("step")).alias("cost"),
-            (F.col("hops") + 1).alias("hops"),
-        )
-        known = paths.drop("improved").withColumn("known", F.col("cost") + F.col("hops"))
-        best = (
-            known.unionByName(longer.where("source != target"), allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(*[F.min(name).alias(name) for name in ("cost", "hops", "known")])
-            .withColumn("improved", ~F.col("known").eqNullSafe(F.col("cost") + F.col("hops")))
-        )
-        paths, measured = materialize_measured(best.drop("known"), improved=F.count_if("improved"))
-        improved = measured["improved"] > 0
-    return paths.drop("improved")
+    with Steps() as steps:
+        while improved:
+            paths, found = steps.store_measured(
+                _extended(paths, onward), better=F.count_if("improved")
+            )
+            steps.keep_only(paths)
+            improved = found["better"] > 0
+        return steps.result(paths.drop("improved"))
+
+
+def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    frontier = paths.where("improved").drop("improved")
+    longer = lookup(frontier, onward, "target", "inner").select(
+        "source",
+        F.col("next").alias("target"),
+        (F.col("cost") + F.col("step")).alias("cost"),
+        (F.col("hops") + 1).alias("hops"),
+    )
+    known = paths.drop("improved").withColumn("known", F.col("cost") + F.col("hops"))
+    return (
+        known.unionByName(longer.where("source != target"), allowMissingColumns=True)
+        .groupBy("source", "target")
+        .agg(*[F.min(name).alias(name) for name in ("cost", "hops", "known")])
+        .withColumn("improved", ~F.col("known").eqNullSafe(F.col("cost") + F.col("hops")))
+        .drop("known")
+    )
