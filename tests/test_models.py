@@ -125,6 +125,45 @@ def test_planted_anomalies_are_flagged_but_not_season_weekday_or_single_odd_rows
     assert [row.full_date for row in found if row.is_price_anomaly] == [sale]
 
 
+def steady_bookings(spark, *stretches):
+    """Flights or stays: for each stretch so many a day, from its first day through its last."""
+    stretches = spark.createDataFrame(stretches, "first date, last date, daily int")
+    return (
+        stretches.withColumn("departure_date", F.explode(F.sequence("first", "last")))
+        .withColumn("price", F.explode(F.array_repeat(F.lit(100), "daily")))
+        .withColumn("check_in_date", F.col("departure_date"))
+    )
+
+
+@pytest.mark.parametrize("silent_days", [365, 366, 1500])
+def test_empty_days_count_however_many_there_are(spark, silent_days):
+    last = CUTOFF - timedelta(silent_days + 1)
+    booked = steady_bookings(
+        spark, (last - timedelta(799), last, 50), (CUTOFF, date(2026, 3, 1), 50)
+    )
+    forecast = daily_volume.forecast(booked, booked, CUTOFF)
+    assert values(forecast, "forecast_bookings") == [(pytest.approx(0.0),)] * 56
+    flagged = daily_volume.anomalies(booked, booked).where("is_volume_anomaly")
+    assert values(flagged, "total_bookings") == [(0,)] * 2 * silent_days
+
+
+@pytest.mark.parametrize("remaining", [0, 8])
+def test_a_long_outage_and_a_feed_that_stops_early_are_flagged(spark, remaining):
+    start, down, end = date(2023, 1, 1), date(2024, 6, 1), date(2025, 12, 31)
+    outage = [down + timedelta(day) for day in range(45)]
+    flights = steady_bookings(
+        spark,
+        (start, down - timedelta(1), 60),
+        (down, outage[-1], remaining),
+        (down + timedelta(45), end, 60),
+    )
+    stays = steady_bookings(spark, (start, end - timedelta(10), 30))
+    flagged = daily_volume.anomalies(flights, stays).where("is_volume_anomaly")
+    assert values(flagged, "booking_type", "full_date") == [("flight", day) for day in outage] + [
+        ("hotel", end - timedelta(day)) for day in reversed(range(10))
+    ]
+
+
 @on_exports("odd", "sf0.01")
 def test_segments_are_compact_and_customers_sit_in_their_nearest(spark, export):
     found = as_pandas(jobs.customer_behaviour_clusters(spark, export))

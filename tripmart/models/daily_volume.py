@@ -7,8 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.seasonal import fill_gaps, with_expected
+from tripmart.operators.seasonal import fill_gaps, local_level, with_expected
 from tripmart.plans.bookings import all_bookings, each_booking_type
+from tripmart.storage.scratch import materialize
 
 SERIES = ["booking_type"]
 
@@ -16,8 +17,8 @@ SERIES = ["booking_type"]
 SIGMAS_PER_MAD = 1.4826
 # Even a single booking's price is assumed to vary by this much, in logarithms.
 MIN_PRICE_NOISE = 0.01
-# A day with this share of the usual volume shows that its series is running.
-BUSY_SHARE = 0.25
+# Weeks at under half or over twice the long-run level are an event, not a trend. In logarithms.
+MAX_SWING = 0.7
 
 
 def forecast(flights: DataFrame, hotels: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -50,6 +51,10 @@ def anomalies(flights: DataFrame, hotels: DataFrame, threshold: float = 4.0) ->
     A score is the departure in standard deviations of the series' own noise, allowing for quiet
     days being noisier than busy ones. Price is judged by `typical_price`, the geometric mean of
     the positive prices, so that one mistyped ticket doesn't flag a whole day.
+
+    Both types have a row for every day from the first booking of either to the last. Nothing is
+    expected before the business is under way or after all of it has ended, so a stray date far
+    from all others doesn't turn the days between into outages.
     """
     price = F.col("price")
     daily = (
@@ -63,11 +68,12 @@ def anomalies(flights: DataFrame, hotels: DataFrame, threshold: float = 4.0) ->
             F.avg(F.when(price > 0, F.ln(price))).alias("log_price"),
         )
     )
-    days = _with_empty_days(daily)
-    days = with_expected(days, SERIES, F.log1p("total_bookings"), "usual_volume")
-    days = with_expected(days, SERIES, F.col("log_price"), "usual_price")
+    days = _on_one_calendar(materialize(daily))
+    volume = F.when(F.col("in_business"), F.log1p("total_bookings"))
+    days = with_expected(days, SERIES, volume, "usual_volume", MAX_SWING)
+    days = with_expected(days, SERIES, F.col("log_price"), "usual_price", MAX_SWING)
 
-    expected = _as_count(F.col("usual_volume"))
+    expected = _as_count(F.when(F.col("in_business"), F.col("usual_volume")))
     # After Anscombe's transform, counts of independent bookings vary by 1 at any level.
     volume_error = 2 * (F.sqrt(F.col("total_bookings") + 3 / 8) - F.sqrt(expected + 3 / 8))
     price_error = (F.col("log_price") - F.col("usual_price")) * F.sqrt("paid")
@@ -89,20 +95,21 @@ def anomalies(flights: DataFrame, hotels: DataFrame, threshold: float = 4.0) ->
     )
 
 
-def _with_empty_days(daily: DataFrame) -> DataFrame:
-    """Add the days without bookings, from a series' first busy day to its last.
+def _on_one_calendar(daily: DataFrame) -> DataFrame:
+    """Add the empty days, and `in_business`: between the first and last day of steady bookings."""
+    day = F.col("full_date")
+    span = daily.agg(F.array_compact(F.array(F.min(day), F.max(day))).alias("ends"))
+    ends = span.select(F.explode(F.array_distinct("ends")).alias("full_date"))
+    framed = ends.select(day, each_booking_type()).join(daily, [*SERIES, "full_date"], "full")
 
-    A stray booking dated long after all others thus doesn't turn the days between into outages.
-    """
-    day, booked, series = F.col("full_date"), F.col("total_bookings"), Window.partitionBy(*SERIES)
-    busy_day = F.when(booked >= BUSY_SHARE * F.median(booked).over(series), day)
-    running = day.between(F.min("_busy_day").over(series), F.max("_busy_day").over(series))
+    # This window holds two rows per day.
+    calendar, steady_day = Window.partitionBy(), F.when(F.col("level") > 0, day)
+    first, last = F.min(steady_day).over(calendar), F.max(steady_day).over(calendar)
     return (
-        fill_gaps(daily, SERIES)
-        .withColumn("_busy_day", busy_day)
-        .withColumn("total_bookings", F.coalesce(booked, F.when(running, 0)))
-        .where(booked.isNotNull())
-        .drop("_busy_day")
+        fill_gaps(framed, SERIES)
+        .fillna(0, "total_bookings")
+        .withColumn("level", local_level(SERIES, F.col("total_bookings")))
+        .withColumn("in_business", F.coalesce(day.between(first, last), F.lit(True)))
     )
 
 
@@ -111,5 +118,6 @@ def _as_count(log_volume: Column) -> Column:
 
 
 def _score(error: Column, min_noise: float) -> Column:
-    noise = SIGMAS_PER_MAD * F.median(F.abs(error)).over(Window.partitionBy(*SERIES))
+    usual_error = F.median(F.when(F.col("total_bookings") > 0, F.abs(error)))
+    noise = SIGMAS_PER_MAD * usual_error.over(Window.partitionBy(*SERIES))
     return error / F.greatest(noise, F.lit(min_noise))

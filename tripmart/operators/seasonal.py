@@ -6,27 +6,25 @@ handled side by side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DAY = "full_date"
 
-# A longer silence means that the series wasn't running; a stray date in 1900 doesn't start it.
-MAX_GAP_DAYS = 366
 # Days on either side that are pooled for the local level, the season and the trend.
 LEVEL_DAYS, SEASON_DAYS, TREND_DAYS = 10, 5, 35
 HALF_YEAR = 182
 
 
 def fill_gaps(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add the missing days between the rows of each series, with nulls in the other columns."""
+    """Add all missing days between the rows of each series, with nulls in the other columns."""
     following = F.lead(DAY).over(Window.partitionBy(*series).orderBy(DAY))
-    gap = F.datediff(following, DAY)
     values = [name for name in rows.columns if name not in (*series, DAY)]
     return (
-        rows.withColumn("_missing", F.when(gap <= MAX_GAP_DAYS, gap - 1).otherwise(0))
+        rows.withColumn("_missing", F.zeroifnull(F.datediff(following, DAY) - 1))
         .withColumn("_later", F.explode(F.sequence(F.lit(0), "_missing")))
         .select(
             *series,
@@ -36,36 +34,61 @@ def fill_gaps(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def with_expected(rows: DataFrame, series: Sequence[str], value: Column, name: str) -> DataFrame:
+def local_level(series: Sequence[str], value: Column) -> Column:
+    """The median of the three weeks around each day. Where it is 0, the series is silent."""
+    return _around(_median(value), series, LEVEL_DAYS)
+
+
+def with_expected(
+    rows: DataFrame, series: Sequence[str], value: Column, name: str, max_swing: float = math.inf
+) -> DataFrame:
     """Add what `value` should be on each day: trend plus yearly season plus weekday effect.
 
     The parts are peeled off one after another with medians, so unusual days hardly move them.
     Days with a null value teach nothing but still get an expectation, which makes this a
     forecast for days past the last value. Pass logarithms for effects that multiply.
+
+    The trend would in time adopt anything that lasts. So it doesn't learn from stretches, however
+    long, whose level is over `max_swing` off a robust line through the whole series. Silent
+    stretches say nothing about that line, the season or the weekdays.
     """
-    in_time = Window.partitionBy(*series).orderBy(F.unix_date(DAY))
+    whole = Window.partitionBy(*series)
+    in_time = whole.orderBy(F.unix_date(DAY))
     same_weekday = Window.partitionBy(*series, F.dayofweek(DAY))
-    through_the_year = Window.partitionBy(*series).orderBy(F.dayofyear(DAY))
-    same_season = through_the_year.rangeBetween(-SEASON_DAYS, SEASON_DAYS)
+    same_season = whole.orderBy(F.dayofyear(DAY)).rangeBetween(-SEASON_DAYS, SEASON_DAYS)
     observed, level, weekday, yearly, season, trend = map(
         F.col, ("_observed", "_level", "_weekday", "_yearly", "_season", "_trend")
     )
+    growth, swing, lesson = map(F.col, ("_growth", "_swing", "_lesson"))
 
-    def around(aggregate: Column, days: int) -> Column:
-        return aggregate.over(in_time.rangeBetween(-days, days))
+    def heard(amount: Column) -> Column:
+        return F.when(level != 0, amount)
 
+    def typical(amount: Column, among: WindowSpec) -> Column:
+        return F.zeroifnull(_median(heard(amount)).over(among))
+
+    year = 2 * HALF_YEAR
     return (
         rows.withColumn("_observed", value)
-        .withColumn("_level", around(_median(observed), LEVEL_DAYS))
-        .withColumn("_yearly", around(F.avg(level), HALF_YEAR))
-        .withColumn("_weekday", F.zeroifnull(_median(observed - level).over(same_weekday)))
-        .withColumn("_season", F.zeroifnull(_median(observed - weekday - yearly).over(same_season)))
-        .withColumn("_trend", around(_median(observed - weekday - season), TREND_DAYS))
-        .withColumn("_trend", F.last(F.when(observed.isNotNull(), trend), True).over(in_time))
+        .withColumn("_level", local_level(series, observed))
+        .withColumn("_yearly", _around(F.avg(heard(level)), series, HALF_YEAR))
+        .withColumn("_growth", (level - F.lag(heard(level), year).over(in_time)) / year)
+        .withColumn("_weekday", typical(observed - level, same_weekday))
+        .withColumn("_season", typical(observed - weekday - yearly, same_season))
+        .withColumn("_swing", level - season - typical(growth, whole) * F.unix_date(DAY))
+        .withColumn("_swing", swing - typical(swing, whole))
+        .withColumn("_lesson", F.when(F.abs(swing) <= max_swing, observed - weekday - season))
+        .withColumn("_trend", _around(_median(lesson), series, TREND_DAYS))
+        .withColumn("_trend", F.last(F.when(lesson.isNotNull(), trend), True).over(in_time))
         .select(*rows.columns, (trend + season + weekday).alias(name))
     )
 
 
+def _around(aggregate: Column, series: Sequence[str], days: int) -> Column:
+    in_time = Window.partitionBy(*series).orderBy(F.unix_date(DAY))
+    return aggregate.over(in_time.rangeBetween(-days, days))
+
+
 def _median(value: Column) -> Column:
     # Spark's `median` refuses window frames; `percentile` takes them.
     return F.percentile(value, 0.5)
