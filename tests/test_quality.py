@@ -78,3 +78,18 @@ def test_every_copy_of_a_listing_joins_the_copies_of_its_misspelling(spark, as_i
     matched = match_listings(frame(spark, "hotel", listings))
     expected = [(id_, 2, 300) if id_ % 3 == 2 else (id_, 0, 600) for id_ in range(900)]
     assert values(matched, "hotel_id", "canonical_hotel_id", "group_size") == expected
+
+
+@pytest.mark.parametrize("city", ["Newport", None])
+def test_namesakes_in_two_countries_stay_apart(spark, city):
+    # The hotels are made up for the test.
+    listed = [("Royal Inn", country) for country in ("UK", None, "Kenya", "uk ", "")]
+    listed += [("Old Mill", None), ("Old Mill", "UK")]
+    place = {"hotel_address": "2 High Street", "city": city}
+    listings = [
+        {"hotel_id": id_, "hotel_name": name, "country": country, **place}
+        for id_, (name, country) in enumerate(listed)
+    ]
+    matched = match_listings(frame(spark, "hotel", listings))
+    found = [row[1:] for row in values(matched, "hotel_id", "canonical_hotel_id", "group_size")]
+    assert found == [(0, 2), (1, 2), (2, 1), (0, 2), (1, 2), (5, 2), (5, 2)]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import abbreviate_streets, bare_letters, typo_variants
-from tripmart.operators.components import label_groups, links_by_trait
+from tripmart.operators.components import connected_components, label_groups, links_by_trait
 from tripmart.operators.lookup import lookup
 from tripmart.storage.scratch import materialize
 
@@ -44,13 +44,36 @@ def match_listings(hotels: DataFrame) -> DataFrame:
     Listings are then one hotel if their street address and their name agree, allowing one typo
     in either but none in the numbers. A name alone is not enough, as chains use one name many
     times. A listing without an address joins its namesakes in the city if those have one address.
+
+    Listings in two known countries are never one hotel. Those without a country join the others
+    if these have just one, and else stay among themselves.
     """
     listings = materialize(_normalized_listings(hotels))
     links = links_by_trait(_spellings(listings)).union(_links_without_address(listings))
-    named = hotels.select(F.col("hotel_id").alias("node"), "hotel_name", "city")
-    return label_groups(named, links).withColumnsRenamed(
-        {"node": "hotel_id", "root": "canonical_hotel_id"}
+    country = F.nullif(bare_letters(F.col("country")), F.lit("")).alias("country")
+    alike = materialize(
+        hotels.join(connected_components(links), F.col("hotel_id") == F.col("node"), "left").select(
+            "hotel_id", "hotel_name", "city", country, F.coalesce("root", "hotel_id").alias("root")
+        )
+    )
+
+    # The windows hold one row per country of a group.
+    group = Window.partitionBy("root")
+    only_country = F.when(F.count("country").over(group) == 1, F.max("country").over(group))
+    same_hotel = Window.partitionBy("root", "home")
+    place = F.struct("root", "country").alias("place")
+    split = (
+        alike.groupBy("root", "country")
+        .agg(F.min("hotel_id").alias("first"), F.count("*").alias("listings"))
+        .withColumn("home", F.coalesce("country", only_country))
+        .select(
+            place,
+            F.min("first").over(same_hotel).alias("canonical_hotel_id"),
+            F.sum("listings").over(same_hotel).alias("group_size"),
+        )
     )
+    named = alike.select("hotel_id", "hotel_name", "city", place)
+    return lookup(named, split, "place").drop("place")
 
 
 def _normalized_listings(hotels: DataFrame) -> DataFrame:
