@@ -9,19 +9,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import day_of_week, is_weekend
-from tripmart.functions.measures import add_tallies, mean_price, stay_nights
+from tripmart.functions.measures import TALLY_COLUMNS, add_tallies, mean_price, stay_nights, tally
 from tripmart.operators.lookup import lookup
-from tripmart.plans.bookings import daily_tallies, each_booking_type
-from tripmart.plans.dimensions import calendar_days
+from tripmart.plans.bookings import all_bookings, daily_tallies, each_booking_type
 
 
 def daily_series(flights: DataFrame, hotels: DataFrame) -> DataFrame:
-    """A tally for every calendar day and booking type, with zeros where nothing was booked."""
+    """A tally for every calendar day and booking type, with zeros where nothing was booked.
+
+    One scan finds both the tallies and the end of the calendar. Each booked day then brings the
+    empty days that follow it.
+    """
+    day, last_day = F.col("full_date"), F.col("last_day")
+    bookings = all_bookings(
+        flights.withColumn("ends", F.col("departure_date")),
+        hotels.withColumn("ends", F.col("check_out_date")),
+        "price",
+        "ends",
+    )
+    by_type = F.map_from_entries(F.collect_list(F.struct("booking_type", F.struct(*TALLY_COLUMNS))))
+    own = F.when(F.col("day") == day, F.try_element_at("tallies", F.col("booking_type")))
     return (
-        calendar_days(flights, hotels)
-        .select("full_date", each_booking_type())
-        .join(daily_tallies(flights, hotels), ["full_date", "booking_type"], "left")
-        .fillna(0)
+        bookings.groupBy("full_date", "booking_type")
+        .agg(*tally(), F.max("ends").alias("ends"))
+        .groupBy("full_date")
+        .agg(by_type.alias("tallies"), F.max("ends").alias("ends"))
+        .withColumn("last_day", F.max("ends").over(Window.partitionBy()))
+        .where(day <= last_day)
+        .withColumn("until", F.least(F.lead(day).over(Window.orderBy(day)) - 1, last_day))
+        .withColumn("day", F.explode(F.sequence(day, "until")))
+        .select("*", each_booking_type())
+        .select(
+            F.col("day").alias("full_date"),
+            "booking_type",
+            *[F.zeroifnull(own[name]).alias(name) for name in TALLY_COLUMNS],
+        )
     )
 
 

@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.sampling import Sample
 from tripmart.operators.sizing import fits_in_memory
 from tripmart.operators.skew import every_salt, hot_keys, one_salt
 from tripmart.session import shuffle_partitions
@@ -26,7 +27,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     condition: Column | None = None,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Join `rows` ("left" or "inner") to `dimension` on the equally named columns `on`.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tripmart.operators.sampling import Sample
 from tripmart.operators.sizing import is_tiny
 from tripmart.session import shuffle_partitions
 
@@ -44,7 +45,9 @@ class Ranges:
     cuts: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], rows_per_range: int | None = None) -> Ranges:
+    def of(
+        cls, rows: DataFrame | Sample, order: Sequence[str], rows_per_range: int | None = None
+    ) -> Ranges:
         """Cut `rows` into as many ranges of similar size as they call for.
 
         If each row takes much work, `rows_per_range` says how few are worth a task.
@@ -54,7 +57,7 @@ class Ranges:
     @classmethod
     def of_derived(
         cls,
-        rows: DataFrame,
+        rows: DataFrame | Sample,
         derive: Callable[[DataFrame], DataFrame],
         rows_per_range: int | None = None,
     ) -> Ranges:
@@ -62,17 +65,17 @@ class Ranges:
 
         The sample affects the balance of the work, never its result.
         """
-        keys = derive(rows)
-        if is_tiny(rows):
+        source = Sample.of(rows)
+        keys = derive(source.table)
+        if is_tiny(source.table):
             return cls(keys.schema)
-        total = rows.count()
-        count = _range_count(total, shuffle_partitions(rows.sparkSession), rows_per_range)
+        count = _range_count(source.total, shuffle_partitions(keys.sparkSession), rows_per_range)
         if count == 1:
             return cls(keys.schema)
 
         wanted = min(count * SAMPLE_ROWS_PER_RANGE, MAX_SAMPLE_ROWS)
         sample = (
-            derive(rows.sample(min(1.0, wanted / total), seed=0))
+            derive(source.draw(wanted))
             .orderBy(*keys.columns)
             .limit(2 * wanted)
             .select(F.to_json(F.struct("*"), _EXACT_JSON))
@@ -130,19 +133,19 @@ def with_dense_key(
     order: Sequence[str],
     *,
     after: int = 0,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Put a column first that numbers the rows `after + 1`, `after + 2`, ... by `order`.
 
     The `order` columns must identify a row. They are read a few times to plan the ranges, so if
     `rows` is costly to compute, pass a plain table with the very same keys as `keys_from`.
     """
-    keys = rows if keys_from is None else keys_from
+    keys = Sample.of(rows if keys_from is None else keys_from)
     ranges = Ranges.of(keys, order)
     # The id's lower 33 bits count a partition's rows as they leave the sort, which a retried task
     # repeats exactly. `row_number` would give the same, but buffers the whole range once more.
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    number = ranges.total_before(keys, F.lit(1)) + position + (after + 1)
+    number = ranges.total_before(keys.table, F.lit(1)) + position + (after + 1)
     in_order = ranges.spread(rows).sortWithinPartitions(*order)
     return in_order.select(number.alias(name), *rows.columns)
 

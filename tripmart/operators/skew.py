@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.sampling import Sample
 from tripmart.operators.sizing import is_tiny
 from tripmart.session import shuffle_partitions
 
@@ -25,15 +26,16 @@ PIECES_PER_TASK = 8
 HotKeys = Sequence[tuple[int, int]]
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+def hot_keys(rows: DataFrame | Sample, key: Sequence[str]) -> HotKeys:
     """The keys whose rows would fill more than half a task."""
-    if rows.isStreaming or is_tiny(rows) or not (total := rows.count()):
+    sample = Sample.of(rows)
+    if sample.table.isStreaming or is_tiny(sample.table) or not sample.total:
         return []
-    tasks = shuffle_partitions(rows.sparkSession)
-    sampled = min(total, tasks * SAMPLE_ROWS_PER_TASK)
+    tasks = shuffle_partitions(sample.table.sparkSession)
+    sampled = min(sample.total, tasks * SAMPLE_ROWS_PER_TASK)
     per_task = max(2.0, sampled / tasks)
     heaviest = (
-        rows.sample(sampled / total, seed=0)
+        sample.draw(sampled)
         .groupBy(F.xxhash64(*key))
         .count()
         .where(F.col("count") > per_task / 2)

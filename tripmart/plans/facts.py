@@ -9,6 +9,7 @@ from tripmart.functions.dates import date_key
 from tripmart.functions.measures import mean_price, stay_nights, tally
 from tripmart.operators.lookup import lookup
 from tripmart.operators.ranges import with_dense_key
+from tripmart.operators.sampling import Sample
 from tripmart.plans.dimensions import current_customers
 from tripmart.sources.schemas import FLIGHT_BOOKINGS, HOTEL_BOOKINGS
 
@@ -44,17 +45,19 @@ def flight_fact(
     dim_aircraft: DataFrame,
     dim_airport: DataFrame,
 ) -> DataFrame:
-    """One row per booked seat. Numbering comes last, so the fact is stored in key order."""
+    """One row per booked seat.
+
+    The bookings are read four times: for their number, for one sample that plans both the joins
+    and the key ranges, for the sizes of those ranges, and for the fact itself.
+    """
     bookings = bookings.select(*FLIGHT_BOOKINGS.columns)
     customers = current_customers(dim_customer).select("customer_id", "customer_key")
-    keyed = with_flight_keys(bookings, dim_airline, dim_aircraft, dim_airport)
-    keyed = lookup(keyed, customers, "customer_id", keys_from=bookings)
-    return with_dense_key(
-        keyed.select(*FLIGHT_FACT_COLUMNS),
-        "flight_booking_key",
-        FLIGHT_BOOKINGS.key,
-        keys_from=bookings,
-    )
+    ids = ("customer_id", "airline_id", "aircraft_id", "airport_src", "airport_dst")
+    with Sample.shared(bookings.select(*FLIGHT_BOOKINGS.key, *ids)) as sample:
+        keyed = with_flight_keys(bookings, dim_airline, dim_aircraft, dim_airport, sample)
+        keyed = lookup(keyed, customers, "customer_id", keys_from=sample)
+        keyed = keyed.select(*FLIGHT_FACT_COLUMNS)
+        return with_dense_key(keyed, "flight_booking_key", FLIGHT_BOOKINGS.key, keys_from=sample)
 
 
 def hotel_fact(
@@ -107,7 +110,11 @@ def numbered_days(tallies: DataFrame) -> DataFrame:
 
 
 def with_flight_keys(
-    flights: DataFrame, dim_airline: DataFrame, dim_aircraft: DataFrame, dim_airport: DataFrame
+    flights: DataFrame,
+    dim_airline: DataFrame,
+    dim_aircraft: DataFrame,
+    dim_airport: DataFrame,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add the keys of airline, aircraft, both airports and departure date to a table or stream."""
     airports = dim_airport.select("airport_id", "airport_key")
@@ -118,7 +125,7 @@ def with_flight_keys(
         airports.toDF("airport_src", "airport_src_key"),
         airports.toDF("airport_dst", "airport_dst_key"),
     ):
-        keyed = lookup(keyed, key_map, key_map.columns[0], keys_from=flights)
+        keyed = lookup(keyed, key_map, key_map.columns[0], keys_from=sample or flights)
     # The calendar spans all departures by construction, so their key needs no join.
     return keyed.withColumn("departure_date_key", date_key("departure_date"))
 

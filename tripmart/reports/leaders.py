@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from tripmart.functions.measures import add_tallies, mean_price, tally
 from tripmart.plans.star import Star
 
+ROUTE_KEYS = ("airport_src_key", "airport_dst_key")
+
 
 def top_airlines(star: Star, count: int = 10) -> DataFrame:
     """The airlines with the most bookings. Ids alike in name and country count together."""
+    tallies = star["fct_flight_bookings"].groupBy("airline_key").agg(*tally())
+    return leading_airlines(tallies, star, count)
+
+
+def leading_airlines(tallies: DataFrame, star: Star, count: int) -> DataFrame:
+    """`top_airlines`, given a tally for each airline key."""
     airline = ["airline_name", "country"]
     totals = (
-        star["fct_flight_bookings"]
-        .groupBy("airline_key")
-        .agg(*tally())
-        .join(star["dim_airline"], "airline_key")
+        tallies.join(star["dim_airline"], "airline_key")
         .groupBy(*airline)
         .agg(*add_tallies())
         .select(*airline, "total_bookings", mean_price())
@@ -49,13 +54,16 @@ def top_hotels(star: Star, count: int = 10) -> DataFrame:
 
 def top_routes(star: Star, count: int = 10) -> DataFrame:
     """The city pairs with the most booked seats. Direction matters."""
+    flights = star["fct_flight_bookings"]
+    return leading_routes(flights.groupBy(*ROUTE_KEYS).agg(*tally()), star, count)
+
+
+def leading_routes(tallies: DataFrame, star: Star, count: int) -> DataFrame:
+    """`top_routes`, given a tally for each pair of airport keys."""
     route = ["source_city", "destination_city"]
     cities = star["dim_airport"].select("airport_key", "city")
     totals = (
-        star["fct_flight_bookings"]
-        .groupBy("airport_src_key", "airport_dst_key")
-        .agg(*tally())
-        .join(cities.toDF("airport_src_key", "source_city"), "airport_src_key")
+        tallies.join(cities.toDF("airport_src_key", "source_city"), "airport_src_key")
         .join(cities.toDF("airport_dst_key", "destination_city"), "airport_dst_key")
         .groupBy(*route)
         .agg(*add_tallies())

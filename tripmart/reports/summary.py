@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.dates import month_of_key, year_of_key
+from tripmart.functions.measures import mean_price, tally
 from tripmart.plans.star import Star
-from tripmart.reports import leaders, prices
+from tripmart.reports import leaders
+from tripmart.storage.scratch import materialize
 
 
 def key_insights(star: Star) -> DataFrame:
@@ -16,21 +20,22 @@ def key_insights(star: Star) -> DataFrame:
 
     `amount` is the revenue for the hotel and the mean price for all others.
     """
+    by_airline, by_route, by_class, by_month = _flight_tallies(star)
     no_detail = F.lit(None).cast("string")
     findings = [
-        leaders.top_airlines(star, 1).select(
+        leaders.leading_airlines(by_airline, star, 1).select(
             F.lit("top_airline"), "airline_name", "country", "total_bookings", "avg_price"
         ),
-        leaders.top_routes(star, 1).select(
+        leaders.leading_routes(by_route, star, 1).select(
             F.lit("top_route"), "source_city", "destination_city", "total_flights", "avg_price"
         ),
         leaders.top_hotels(star, 1).select(
             F.lit("top_hotel"), "hotel_name", "city", "total_bookings", "total_revenue"
         ),
-        prices.class_split(star).select(
-            F.lit("travel_class"), "travel_class", no_detail, "total_bookings", "avg_price"
+        by_class.select(
+            F.lit("travel_class"), "travel_class", no_detail, "total_bookings", mean_price()
         ),
-        _extreme_months(star).select(
+        _extreme_months(by_month).select(
             "insight", "month", no_detail, "total_bookings", "avg_ticket_price"
         ),
     ]
@@ -49,7 +54,20 @@ def customer_versions(star: Star, count: int = 10) -> DataFrame:
     )
 
 
-def _extreme_months(star: Star) -> DataFrame:
+def _flight_tallies(star: Star) -> list[DataFrame]:
+    """The flights tallied by airline, by route, by class and by month, all in one scan."""
+    groupings = [["airline_key"], list(leaders.ROUTE_KEYS), ["travel_class"], ["year", "month"]]
+    day = F.col("departure_date_key")
+    tallies = materialize(
+        star["fct_flight_bookings"]
+        .withColumns({"year": year_of_key(day), "month": month_of_key(day)})
+        .groupingSets(groupings, *chain(*groupings))
+        .agg(*tally(), *[(F.grouping(by) == 0).alias(f"by_{by}") for by, *_ in groupings])
+    )
+    return [tallies.where(f"by_{by}") for by, *_ in groupings]
+
+
+def _extreme_months(tallies: DataFrame) -> DataFrame:
     price = F.col("avg_ticket_price")
 
     def month_with_least(insight: str, order: Column) -> Column:
@@ -64,5 +82,5 @@ def _extreme_months(star: Star) -> DataFrame:
     both = F.array(
         month_with_least("cheapest_month", price), month_with_least("dearest_month", -price)
     )
-    priced_months = prices.monthly_ticket_price(star).where(price.isNotNull())
-    return priced_months.agg(F.array_compact(both).alias("found")).select(F.inline("found"))
+    months = tallies.select("year", "month", "total_bookings", mean_price("avg_ticket_price"))
+    return months.dropna().agg(F.array_compact(both).alias("found")).select(F.inline("found"))
