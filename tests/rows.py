@@ -49,6 +49,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_scans(rows: DataFrame) -> tuple[int, int]:
+    """How many file scans feed an exchange before any join, and how many there are in all."""
+    above: dict[int, str] = {}
+    nearest = []
+    for line in plan_of(rows).splitlines():
+        node = line.lstrip(" :+-")
+        above = {depth: name for depth, name in above.items() if depth < len(line) - len(node)}
+        if "FileScan" in node:
+            nearest.append(above[max(above)] if above else "")
+        elif "Exchange" in node or "Join" in node:
+            above[len(line) - len(node)] = node
+    return sum("Exchange" in node for node in nearest), len(nearest)
+
+
 @contextmanager
 def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small rows take the ways meant for large ones: no broadcasts and many ranges."""

@@ -6,11 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tests.rows import frame, values
+from tests.rows import frame, shuffled_scans, values, write_export
 from tripmart.definitions import definition
 from tripmart.plans import jobs
+from tripmart.plans.bookings import keyed_bookings
 from tripmart.plans.incremental import LiveDailyTotals, LiveHotelFact
+from tripmart.plans.refresh import refresh_from_changes
+from tripmart.plans.star import rebuild_star
+from tripmart.plans.warehouse import Warehouse
+from tripmart.reports.volume import daily_volume
 from tripmart.sources.parquet import read_tables
+from tripmart.streaming.jobs import stream_hotel_bookings_upsert
 
 
 def change(change_id, change_type, trip_id, month=1, **booking):
@@ -19,23 +25,23 @@ def change(change_id, change_type, trip_id, month=1, **booking):
 
 
 @pytest.mark.parametrize(
-    "job, table",
+    "job, area, table",
     [
-        (jobs.flight_bookings_merge, "flight_bookings"),
-        (jobs.fct_daily_bookings_incremental, "ledger_totals"),
+        (jobs.flight_bookings_merge, Warehouse.staging, "flight_bookings"),
+        (jobs.fct_daily_bookings_incremental, Warehouse.live, "ledger_totals"),
     ],
 )
 def test_a_stopped_job_goes_on_from_its_first_unfinished_month(
-    spark, odd_export, warehouse, outage, job, table
+    spark, odd_export, warehouse, outage, job, area, table
 ):
     with outage(table, after_writes=2):
         job(spark, odd_export, warehouse.location)
-    assert warehouse.live(table).current().number == 2
+    assert area(warehouse, table).current().number == 2
 
     for _ in range(2):
         result = job(spark, odd_export, warehouse.location)
         # The full load, then January, February and March.
-        assert warehouse.live(table).current().number == 4
+        assert area(warehouse, table).current().number == 4
     assert_matches_sql(result, definition(job.__name__), odd_export)
 
 
@@ -69,6 +75,60 @@ def test_daily_totals_are_stored_as_they_stood_after_each_month(spark, warehouse
     ]
 
 
+def test_daily_totals_find_old_values_without_a_shuffle(spark, odd_export, warehouse, as_if_large):
+    full_load = read_tables(spark, odd_export, "flight_bookings", "hotel_bookings")
+    feeds = read_tables(spark, odd_export, "flight_booking_changes", "hotel_booking_changes")
+    totals = LiveDailyTotals(warehouse, *full_load)
+    totals.catch_up(*feeds)
+    changes = keyed_bookings(*feeds, "change_id", "change_type", "received_at")
+    assert shuffled_scans(totals.entries(spark.createDataFrame(changes.toArrow()))) == (0, 3)
+
+
+def changed_export(folder, kind):
+    """Trips 1 to 3 at 10 each. Then 1 is moved and repriced, 2 is deleted and 4 inserted."""
+
+    def booking(day, price):
+        when = dict.fromkeys(
+            ("departure_date", "check_in_date", "check_out_date"), date(2026, 5, day)
+        )
+        return {"flight_number": "A1", "seat_number": "1A", "price": price, **when}
+
+    changes = [
+        change(5, "update", 1, **booking(2, 70)),
+        change(6, "delete", 2, **booking(1, 10)),
+        change(7, "insert", 4, **booking(3, 5)),
+    ]
+    tables = {"bookings": [{"trip_id": trip, **booking(1, 10)} for trip in (1, 2, 3)]}
+    tables["booking_changes"] = changes
+    return write_export(folder, **{f"{kind}_{name}": rows for name, rows in tables.items()})
+
+
+@pytest.mark.parametrize(
+    "kind, job", [("flight", jobs.flight_bookings_merge), ("hotel", stream_hotel_bookings_upsert)]
+)
+def test_merged_changes_reach_the_star_without_an_extract(spark, warehouse, tmp_path, kind, job):
+    export = changed_export(tmp_path / "export", kind)
+    jobs.warehouse_first_run(spark, export, warehouse.location)
+    job(spark, export, warehouse.location)
+    star = rebuild_star(warehouse)
+
+    for rows in (spark.table(f"stg_{kind}_bookings"), star[f"fct_{kind}_bookings"]):
+        assert values(rows, "trip_id", "price") == [(1, 70), (3, 10), (4, 5)]
+    revenues = values(daily_volume(star), "full_date", "total_revenue")
+    assert revenues == [(date(2026, 5, 1), 10), (date(2026, 5, 2), 70), (date(2026, 5, 3), 5)]
+
+
+def test_older_changes_in_a_later_refresh_alter_nothing(spark, warehouse, tmp_path):
+    export = changed_export(tmp_path / "export", "hotel")
+    jobs.warehouse_refresh_from_changes(spark, export, warehouse.location)
+    late = [change(3, "update", 1, price=99), change(4, "update", 2), change(8, "delete", 3)]
+    no_flights = frame(spark, "flight_booking_changes", [])
+    refresh_from_changes(warehouse, no_flights, frame(spark, "hotel_booking_changes", late))
+    served = spark.table("final.fct_hotel_bookings")
+    assert values(served, "hotel_booking_key", "trip_id", "price") == [(1, 1, 70), (2, 4, 5)]
+    assert values(spark.table("final.dim_date"), "date_key") == [(20260502,), (20260503,)]
+
+
 def test_hotel_fact_keys_are_kept_and_never_reused(spark, warehouse):
     customers = spark.createDataFrame([(8, 1)], "customer_id bigint, customer_key bigint")
     fact = LiveHotelFact(warehouse, customers, customers.toDF("hotel_id", "hotel_key"))

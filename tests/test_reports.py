@@ -7,12 +7,13 @@ import pytest
 
 from tests import odd_rows
 from tests.compare import assert_matches_sql
-from tests.rows import plan_of, write_export
+from tests.rows import plan_of, values, write_export
+from tripmart.analytics.jobs import daily_volume_trend, weekday_seasonality
 from tripmart.catalog import REPORTS
 from tripmart.definitions import definition
+from tripmart.plans.jobs import warehouse_first_run, warehouse_sql_serving
 from tripmart.plans.serving import register_star
 from tripmart.reports import jobs
-from tripmart.reports.period import within
 from tripmart.session import changed_settings
 
 
@@ -33,7 +34,7 @@ def test_a_period_holds_both_of_its_ends_and_no_undated_booking(odd_warehouse, o
     star = odd_warehouse.star()
     days = sorted({row.full_date for row in REPORTS["daily_volume"](star).collect()})
     for first, last in [(days[1], days[-2]), (days[1], None), (None, days[1]), (days[1], days[0])]:
-        period = within(star, first, last)
+        period = odd_warehouse.star(first, last)
         between = f"BETWEEN '{first or days[0]}' AND '{last or days[-1]}'"
         daily = f"FROM ({definition('report_daily_volume')}) WHERE full_date {between}"
         assert_matches_sql(REPORTS["daily_volume"](period), daily, odd_export)
@@ -43,11 +44,30 @@ def test_a_period_holds_both_of_its_ends_and_no_undated_booking(odd_warehouse, o
 
 
 def test_the_bounds_of_a_period_reach_the_scan(spark, odd_warehouse):
-    quarter = within(odd_warehouse.star(), date(2025, 1, 1), date(2025, 3, 31))
+    quarter = odd_warehouse.star(date(2025, 1, 1), date(2025, 3, 31))
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(REPORTS["monthly_price"](quarter))
     assert "GreaterThanOrEqual(departure_date_key,20250101)" in plan
     assert "LessThanOrEqual(departure_date_key,20250331)" in plan
+    assert re.search(r"PartitionFilters: [^\]]* >= 202501\).* <= 202503\)\]", plan)
+
+
+def test_sql_is_answered_from_the_stored_star_without_the_source(spark, warehouse, tmp_path):
+    sold = [(date(2025, 12, 31), 100), (date(2025, 12, 1), -30), (date(2025, 12, 9), None)]
+    sold += [(date(2026, 5, 1), None), (None, 500)]
+    seat = {"flight_number": "A1", "seat_number": "1A"}
+    flights = [
+        {"trip_id": trip, "departure_date": day, "price": price, **seat}
+        for trip, (day, price) in enumerate(sold)
+    ]
+    export = write_export(tmp_path / "export", flight_bookings=flights)
+    warehouse_first_run(spark, export, warehouse.location)
+
+    other_session = spark.newSession()
+    months = warehouse_sql_serving(other_session, str(tmp_path / "gone"), warehouse.location)
+    assert values(months) == [(2025, "December ", 12, 35.0, 3), (2026, "May      ", 5, None, 1)]
+    served = {name: other_session.table(f"final.{name}").dtypes for name in warehouse.star()}
+    assert served == {name: rows.dtypes for name, rows in warehouse.star().items()}
 
 
 def test_analysts_can_join_the_published_views_by_surrogate_keys(spark, odd_warehouse, odd_export):
@@ -90,3 +110,8 @@ def test_a_report_scans_the_flights_once_and_only_what_it_needs(spark, odd_expor
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(job(spark, odd_export)))
     read = [" ".join(re.findall(r"(\w+)#", scan)) for scan in scans]
     assert [found for found in read if "price" in found and "check_in" not in found] == [columns]
+
+
+@pytest.mark.parametrize("job", [daily_volume_trend, weekday_seasonality])
+def test_the_daily_series_scans_each_booking_table_once(spark, odd_export, job):
+    assert plan_of(job(spark, odd_export)).count("FileScan") == 2

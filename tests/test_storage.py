@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import values
-from tripmart.storage import merged
+from tests.rows import plan_of, shuffled_scans, values
+from tripmart.session import changed_settings
 from tripmart.storage.merged import MergedTable
-from tripmart.storage.scratch import materialize, scratch_folder
+from tripmart.storage.scratch import Steps, materialize, scratch_folder
 from tripmart.storage.table import RejectedWrite
 
 REVISION = "id bigint, note string, last_change_id bigint, is_deleted boolean"
@@ -69,9 +69,7 @@ def test_only_folders_that_kept_versions_do_not_use_are_superseded(spark, table)
     assert table.superseded(oldest_kept=3) == first.paths()
 
 
-def test_a_merged_table_ends_the_same_whatever_the_order_of_changes(spark, table, monkeypatch):
-    monkeypatch.setattr(merged, "COMPACTION_MIN_ROWS", 17)
-    monkeypatch.setattr(merged, "MAX_RECENT_BATCHES", 2)
+def test_a_merged_table_ends_the_same_whatever_the_order_of_changes(spark, table):
     dice = random.Random(1)
     changes = [(dice.randrange(20), f"note {n}", n, dice.random() < 0.4) for n in range(40)]
     expected = {key: (key, "loaded", None, False) for key in range(0, 30, 2)}
@@ -81,19 +79,50 @@ def test_a_merged_table_ends_the_same_whatever_the_order_of_changes(spark, table
     bookings.start(spark.range(0, 30, 2).withColumn("note", F.lit("loaded")))
     arrivals = dice.sample(changes + changes[:9], 49)
     for start in range(0, len(arrivals), 7):
-        bookings.merge(spark.createDataFrame(arrivals[start : start + 7], REVISION))
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": str(4 + start % 9)}):
+            bookings.merge(spark.createDataFrame(arrivals[start : start + 7], REVISION))
 
-    assert table.current().row_count("settled") > 0
+    assert table.mark("loaded") == 12
     assert values(bookings.read()) == sorted(row[:3] for row in expected.values() if not row[3])
 
 
-def test_a_merge_writes_only_its_own_batch(spark, table):
+def test_a_merge_writes_only_changed_rows(spark, table):
     bookings = MergedTable(table, ["id"])
     bookings.start(spark.range(100).withColumn("note", F.lit("loaded")))
     version = bookings.merge(spark.createDataFrame([(5, "changed", 1, False)] * 3, REVISION))
     assert values(version.added()) == [(5, "changed", 1, False)]
 
 
+def test_merging_and_reading_never_shuffle_what_is_stored(spark, table, as_if_large):
+    table.replace(spark.range(100).withColumn("note", F.lit("loaded")))
+    bookings = MergedTable(table, ["id"])
+    bookings.merge(batch := spark.createDataFrame([(5, "changed", 1, False)], REVISION))
+    assert "Exchange" not in plan_of(bookings.read())
+    assert shuffled_scans(bookings.merged_changes(batch)) == (0, 1)
+
+
+def test_a_full_load_replaces_the_changes_merged_before_it(spark, table):
+    bookings = MergedTable(table, ["id"])
+    bookings.start(spark.range(2).withColumn("note", F.lit("first")))
+    bookings.merge(spark.createDataFrame([(0, None, 1, True)], REVISION))
+    table.replace(spark.range(2).withColumns({"note": F.lit("second"), "extra": F.lit(7)}))
+    bookings.merge(spark.createDataFrame([(1, "changed", 2, False)], REVISION))
+    assert values(bookings.rows()) == [(0, "second", 7), (1, "changed", None)]
+
+
+def test_steps_leave_only_their_result_behind(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with Steps() as steps:
+        first = steps.store(spark.range(3))
+        second = steps.store(first.where("id > 0"))
+        steps.keep_only(second)
+        assert (exists(first), exists(second)) == (False, True)
+        result = steps.result(second)
+    assert not exists(second) and values(result) == [(1,), (2,)]
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(name.startswith(shared) for name in materialize(spark.range(3)).inputFiles())

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.sieve import with_keys, without_keys
-
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
 BATCH = "batch"
@@ -46,7 +44,7 @@ def superseding(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     Each comes with the revision that it replaces as the struct `before`, null for a new key.
     All batches are decided in one pass, in a window that holds one row per batch of a key.
     """
-    affected = with_keys(stored, incoming.select(*key))
+    affected = stored.join(incoming.select(*key).distinct(), list(key), "left_semi")
     candidates = winners(incoming.unionByName(affected, allowMissingColumns=True), [*key, BATCH])
 
     in_turn = Window.partitionBy(*key).orderBy(F.asc_nulls_first(BATCH))
@@ -64,8 +62,19 @@ def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame
 
     The result has the columns of `older`.
     """
-    unchanged = without_keys(older, newer.select(*key))
-    return unchanged.union(winners(newer.select(*older.columns), key))
+    unchanged = older.join(newer.select(*key).distinct(), list(key), "left_anti")
+    return winners(newer.select(*older.columns), key).unionByName(unchanged)
+
+
+def later_of(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of two tables with one revision per key: the later one of each key."""
+    old = stored.select(*key, _packed(stored, key).alias("_old"))
+    new = incoming.select(*key, _packed(stored, key).alias("_new"))
+    return (
+        old.join(new, list(key), "full")
+        .withColumn("_winner", F.greatest("_old", "_new"))
+        .select(*[name if name in key else f"_winner.{name}" for name in stored.columns])
+    )
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import mean_price, tally
+from tripmart.operators.changes import BATCH, IS_DELETED
+from tripmart.sources.schemas import FLIGHT_BOOKINGS
 
 BOOKING_TYPES = ("flight", "hotel")
+BOOKING_KEY = ("trip_id", "booking_type", "flight_number", "seat_number")
 
 
 def all_bookings(flights: DataFrame, hotels: DataFrame, *columns: str) -> DataFrame:
@@ -23,6 +26,29 @@ def all_bookings(flights: DataFrame, hotels: DataFrame, *columns: str) -> DataFr
     )
 
 
+def keyed_bookings(flights: DataFrame, hotels: DataFrame, *columns: str) -> DataFrame:
+    """`all_bookings` with their price and `BOOKING_KEY`, in which a stay has no flight or seat."""
+    hotels = hotels.withColumns({"flight_number": F.lit(""), "seat_number": F.lit("")})
+    return all_bookings(flights, hotels, *FLIGHT_BOOKINGS.key, "price", *columns)
+
+
+def tally_moves(entries: DataFrame) -> DataFrame:
+    """For `superseding` revisions of bookings: tallies out of the old day and into the new one."""
+
+    def move(revision: Column, sign: int) -> Column:
+        return F.struct(
+            revision.full_date.alias("full_date"),
+            F.lit(sign).alias("total_bookings"),
+            (revision.price.cast("bigint") * sign).alias("total_revenue"),
+            (revision.price.isNotNull().cast("int") * sign).alias("priced_bookings"),
+            (~revision[IS_DELETED]).alias("counts"),
+        )
+
+    out_and_in = F.array(move(F.col("before"), -1), move(F.struct(*entries.columns), 1))
+    moves = entries.select(BATCH, "booking_type", F.inline(out_and_in))
+    return moves.where("counts").drop("counts")
+
+
 def each_booking_type() -> Column:
     """A `booking_type` column that repeats a row once for each type."""
     return F.explode(F.lit(list(BOOKING_TYPES))).alias("booking_type")

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import add_tallies
-from tripmart.operators.changes import (
-    BATCH,
-    IS_DELETED,
-    LAST_CHANGE,
-    revisions,
-    superseding,
-    untouched,
-)
+from tripmart.operators.changes import BATCH, IS_DELETED, LAST_CHANGE, revisions, superseding
 from tripmart.operators.ranges import with_dense_key
-from tripmart.plans.bookings import all_bookings, daily_figures, daily_tallies
+from tripmart.plans.bookings import (
+    BOOKING_KEY,
+    daily_figures,
+    daily_tallies,
+    keyed_bookings,
+    tally_moves,
+)
 from tripmart.plans.facts import HOTEL_FACT_COLUMNS, with_stay_keys
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources.feeds import month_received, pending_months, received_in
-from tripmart.sources.schemas import FLIGHT_BOOKINGS, HOTEL_BOOKINGS
-from tripmart.storage.merged import MergedTable
+from tripmart.sources.schemas import HOTEL_BOOKINGS
+from tripmart.storage.merged import LOADED, MergedTable
 from tripmart.storage.scratch import materialize, materialize_measured
 
 
@@ -59,7 +58,7 @@ class LiveHotelFact:
         """
         stored = self.fact.table.current()
         batch = revisions(changes).withColumn(BATCH, F.lit(stored.number))
-        keys = stored.read().select(*HOTEL_BOOKINGS.key, self.KEY, LAST_CHANGE)
+        keys = self.fact.revisions().select(*HOTEL_BOOKINGS.key, self.KEY, LAST_CHANGE)
         deciding = superseding(keys, batch, HOTEL_BOOKINGS.key).select(
             f"before.{self.KEY}", *HOTEL_BOOKINGS.columns, LAST_CHANGE, IS_DELETED
         )
@@ -67,7 +66,7 @@ class LiveHotelFact:
         pending, counted = materialize_measured(deciding, new=F.count_if(is_new))
 
         # Until the first merge, the keys given out are those of the rows that the fact began with.
-        given = stored.marks.get("keys_given", stored.row_count("loaded"))
+        given = stored.marks.get("keys_given", stored.row_count(LOADED))
         new = pending.where(is_new).drop(self.KEY)
         numbered = pending.where(~is_new).unionByName(
             with_dense_key(new, self.KEY, HOTEL_BOOKINGS.key, after=given)
@@ -79,7 +78,7 @@ class LiveHotelFact:
 
     def read(self) -> DataFrame:
         """One row per remaining stay."""
-        return self.fact.read().drop(LAST_CHANGE)
+        return self.fact.rows()
 
     def _keyed(self, stays: DataFrame, *kept: str) -> DataFrame:
         keyed = with_stay_keys(stays, self._customers, self._hotels)
@@ -89,16 +88,17 @@ class LiveHotelFact:
 class LiveDailyTotals:
     """Daily totals that follow late, moved, repriced and cancelled bookings without a recount.
 
-    `flights` and `hotels` are the full load that the change feeds continue. Changes that take
-    effect are first entered in a ledger, each with the day and price that it replaces. Month by
-    month, the totals then take those bookings out of their old day and into their new one. They
-    note how much of the ledger they contain, so a stop between any two writes loses nothing.
+    `flights` and `hotels` are the full load that the change feeds continue. It is read once, into
+    a bucketed table of each booking's day and price. New changes that take effect are first entered
+    in a ledger, each with the day and price that it replaces. Month by month, the totals then take
+    those bookings out of their old day and into their new one. Totals and bookings note how much
+    of the ledger they contain, so a stop between any two writes loses nothing.
     """
 
-    KEY = ("trip_id", "booking_type", "flight_number", "seat_number")
     DAY = ("full_date", "booking_type")
 
     def __init__(self, warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) -> None:
+        self.bookings = MergedTable(warehouse.live("booking_days"), BOOKING_KEY)
         self.ledger = warehouse.live("booking_ledger")
         self.totals = warehouse.live("ledger_totals")
         self._full_load = (flights, hotels)
@@ -106,71 +106,57 @@ class LiveDailyTotals:
     def catch_up(self, flight_changes: DataFrame, hotel_changes: DataFrame) -> None:
         """Apply the monthly batches of both feeds that are not yet counted."""
         envelope = ("change_id", "change_type", "received_at")
-        changes = _ledger_rows(flight_changes, hotel_changes, *envelope)
-        months, _ = side_by_side(
-            changes.sparkSession,
-            lambda: pending_months(changes, self.ledger.mark("months") or {}),
-            self._follow_ledger,
+        changes = keyed_bookings(flight_changes, hotel_changes, *envelope)
+        entered = self.ledger.mark("months") or {}
+        followers = (self._update_totals, self._update_bookings)
+        months, *_ = side_by_side(
+            changes.sparkSession, lambda: pending_months(changes, entered), *followers
         )
         if months:
-            self._enter(changes, months)
-            self._follow_ledger()
+            marks = {"months": entered | months, "newest": list(months)}
+            self.ledger.replace(self.entries(received_in(changes, *months)), marks=marks)
+            side_by_side(changes.sparkSession, *followers)
 
     def read(self) -> DataFrame:
         """Bookings, revenue and mean price of each day and type that has bookings."""
         return daily_figures(self.totals.read())
 
-    def _enter(self, changes: DataFrame, months: dict[str, int]) -> None:
-        """Add months to the ledger. Changes that were entered or overtaken before add nothing."""
-        entered, stored = self.ledger.latest(), untouched(_ledger_rows(*self._full_load))
-        if entered:
-            stored = stored.unionByName(entered.read().drop(BATCH, "before"))
-        incoming = revisions(received_in(changes, *months).withColumn(BATCH, month_received()))
-        marks = {"months": (self.ledger.mark("months") or {}) | months, "newest": list(months)}
-        self.ledger.append(entered, superseding(stored, incoming, self.KEY), marks=marks)
-
-    def _follow_ledger(self) -> None:
-        """Restate the totals for each month of the newest entries that they still lack."""
+    def entries(self, changes: DataFrame) -> DataFrame:
+        """The ledger for `changes`. Those that were entered or overtaken before add nothing."""
+        incoming = revisions(changes.withColumn(BATCH, month_received()))
+        return superseding(self.bookings.revisions(), incoming, BOOKING_KEY)
+
+    def _update_bookings(self) -> None:
+        stored, ledger = self.bookings.start(keyed_bookings(*self._full_load)), self.ledger.latest()
+        if ledger and stored.marks.get("reached") != ledger.number:
+            self.bookings.merge(ledger.read(), {"reached": ledger.number})
+
+    def _update_totals(self) -> None:
+        """Restate the totals for each month of the ledger that they still lack."""
         totals = self.totals.latest() or self.totals.replace(
-            daily_tallies(*self._full_load), marks={"reached": [0, ""]}
+            daily_tallies(*self._full_load).withColumn("restated_in", F.lit(None).cast("date")),
+            marks={"reached": [0, ""]},
         )
         ledger = self.ledger.latest()
         newest = ledger.marks["newest"] if ledger else []
         if due := [month for month in newest if [ledger.number, month] > totals.marks["reached"]]:
-            moves = materialize(self._moves(ledger.added()))
+            moves = tally_moves(ledger.read()).groupBy(BATCH, *self.DAY).agg(*add_tallies())
+            moves = materialize(moves)
             for month in due:
-                restated = self._restated(moves.where(F.col(BATCH) == month).drop(BATCH))
+                restated = self._restated(moves.where(F.col(BATCH) == month))
                 self.totals.replace(restated, marks={"reached": [ledger.number, month]})
 
-    def _moves(self, entries: DataFrame) -> DataFrame:
-        """What each batch of ledger entries adds to or takes from the days that it touches."""
-        out_and_in = F.array(_move(F.col("before"), -1), _move(F.struct(*entries.columns), 1))
-        moves = entries.select(BATCH, "booking_type", F.inline(out_and_in)).where("counts")
-        return moves.groupBy(BATCH, *self.DAY).agg(*add_tallies())
-
     def _restated(self, moves: DataFrame) -> DataFrame:
+        """Add a batch's moves to the days that it touches, and carry the other days over."""
+        stored, day = self.totals.read(), F.struct(*self.DAY)
+        touched = moves.select(day.alias("touched"))
         revenue = F.when(F.col("priced_bookings") > 0, F.col("total_revenue"))
-        return (
-            self.totals.read()
-            .unionByName(moves)
+        restated = (
+            stored.join(touched, day == F.col("touched"), "left_semi")
+            .unionByName(moves, allowMissingColumns=True)
             .groupBy(*self.DAY)
-            .agg(*add_tallies())
+            .agg(*add_tallies(), F.max(BATCH).alias("restated_in"))
             .where(F.col("total_bookings") > 0)
             .withColumn("total_revenue", revenue)
         )
-
-
-def _ledger_rows(flights: DataFrame, hotels: DataFrame, *kept: str) -> DataFrame:
-    hotels = hotels.withColumns({"flight_number": F.lit(""), "seat_number": F.lit("")})
-    return all_bookings(flights, hotels, *FLIGHT_BOOKINGS.key, "price", *kept)
-
-
-def _move(revision: Column, sign: int) -> Column:
-    """What adding (1) or taking out (-1) a revision does to the tally of its day."""
-    return F.struct(
-        revision.full_date.alias("full_date"),
-        F.lit(sign).alias("total_bookings"),
-        (revision.price.cast("bigint") * sign).alias("total_revenue"),
-        (revision.price.isNotNull().cast("int") * sign).alias("priced_bookings"),
-        (~revision[IS_DELETED]).alias("counts"),
-    )
+        return stored.join(touched, day == F.col("touched"), "left_anti").unionByName(restated)

@@ -13,18 +13,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import history
-from tripmart.operators.changes import LAST_CHANGE
 from tripmart.operators.ranges import with_dense_key
-from tripmart.plans import dimensions, facts, incremental, point_in_time, staging, star
+from tripmart.plans import dimensions, facts, incremental, months, point_in_time, staging, star
+from tripmart.plans.refresh import refresh_from_changes
 from tripmart.plans.run import run_warehouse
+from tripmart.plans.serving import MONTHLY_PRICES, answer
 from tripmart.plans.snapshot import Snapshot, read_sightings
 from tripmart.plans.source_star import SourceStar
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources import feeds
 from tripmart.sources.parquet import FIRST_LOAD, ParquetSource, read_table, read_tables
-from tripmart.sources.schemas import CUSTOMERS, FLIGHT_BOOKINGS, OPERATIONAL_TABLES
-from tripmart.storage.merged import MergedTable
+from tripmart.sources.schemas import CUSTOMERS, OPERATIONAL_TABLES
 from tripmart.storage.scratch import materialize
 
 
@@ -52,6 +52,25 @@ def star_schema_rebuild(
     return star.described_bookings(star.rebuild_star(warehouse))
 
 
+def warehouse_refresh_from_changes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry new, changed and cancelled bookings into the star, and list what it then holds."""
+    changes = read_tables(spark, source_dir, "flight_booking_changes", "hotel_booking_changes")
+    warehouse = _built(spark, source_dir, warehouse_dir)
+    return star.identified_bookings(refresh_from_changes(warehouse, *changes))
+
+
+def warehouse_sql_serving(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    query: str = MONTHLY_PRICES,
+) -> DataFrame:
+    """Answer an analyst's SQL from the published star; by default, monthly ticket prices."""
+    return answer(_built(spark, source_dir, warehouse_dir), query)
+
+
 def staging_full_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -227,15 +246,14 @@ def revenue_by_country_asof(spark: SparkSession, source_dir: str) -> DataFrame:
 def flight_bookings_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the flight bookings current by merging their change feed month by month."""
+    """Keep the staged flight bookings current by merging their change feed month by month."""
     first_load, changes = read_tables(
         spark, source_dir, "flight_bookings", "flight_booking_changes"
     )
-    table = Warehouse(spark, warehouse_dir).live("flight_bookings")
-    bookings = MergedTable(table, FLIGHT_BOOKINGS.key)
+    bookings = staging.staged_table(Warehouse(spark, warehouse_dir), "flight_bookings")
     bookings.start(first_load)
     incremental.catch_up(bookings, changes)
-    return bookings.read().drop(LAST_CHANGE)
+    return staging.offer_view("flight_bookings", bookings.rows())
 
 
 def fct_hotel_bookings_incremental(
@@ -269,7 +287,15 @@ def fct_daily_bookings_incremental(
 
 
 def _store(rows: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
-    return Warehouse(rows.sparkSession, warehouse_dir).mart(name).replace(rows).read()
+    return months.read(months.store(Warehouse(rows.sparkSession, warehouse_dir).mart(name), rows))
+
+
+def _built(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse, after a first run unless it has a published star already."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has_release():
+        run_warehouse(ParquetSource(spark, source_dir), warehouse, FIRST_LOAD)
+    return warehouse
 
 
 def _run_together(jobs: list[Callable], spark: SparkSession, *folders: str) -> list[DataFrame]:

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from tripmart.plans.months import TRAVEL_MONTH
 from tripmart.plans.warehouse import Warehouse
 from tripmart.storage.folder import Folder
 from tripmart.storage.table import Version
 
+MONTHLY_PRICES = """
+    SELECT year, month_name, month, avg(price) AS avg_ticket_price, count(*) AS total_bookings
+    FROM final.fct_flight_bookings
+    JOIN final.dim_date ON departure_date_key = date_key
+    GROUP BY year, month_name, month
+    ORDER BY year, month
+"""
+
+
+def answer(warehouse: Warehouse, query: str) -> DataFrame:
+    """Run SQL over the views `final.<table>` of the last finished rebuild, in any session."""
+    register_star(warehouse)
+    return warehouse.spark.sql(query)
+
 
 def register_star(warehouse: Warehouse, schema: str = "final") -> None:
     """Create or replace a view `<schema>.<table>` for each table of the newest release.
@@ -20,10 +37,12 @@ def register_star(warehouse: Warehouse, schema: str = "final") -> None:
 
 
 def _select(version: Version) -> str:
+    fields = [field for field in version.schema if field.name != TRAVEL_MONTH]
     if paths := [Folder(version.folder.spark, path).absolute() for path in version.paths()]:
-        return " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(path)}" for path in paths)
-    columns = [f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in version.read().dtypes]
-    return f"SELECT {', '.join(columns)} WHERE false"
+        columns = ", ".join(_quoted(field.name) for field in fields)
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(at)}" for at in paths)
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in fields]
+    return f"SELECT {', '.join(nulls)} WHERE false"
 
 
 def _quoted(name: str) -> str:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import moment
@@ -53,6 +53,11 @@ class Snapshot:
         """Merge sightings of any number of runs, or of part of one, in a single pass."""
         return self._merge(sightings)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Replace all versions, closed ones too, by `change(versions)`."""
+        base = self.table.current()
+        return self.table.write(base, change(base.read()), _sections())
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -70,7 +75,7 @@ class Snapshot:
         return self.table.write(
             base,
             versions.select(*columns, F.col(VALID_FROM).alias("updated_at"), VALID_FROM, VALID_TO),
-            {"open": F.col(VALID_TO).isNull(), "closed": F.lit(True)},
+            _sections(),
             keep=("closed",),
             reject=rules,
             marks={"last_run": run_time.isoformat()} if run_time else None,
@@ -102,3 +107,7 @@ def read_sightings(
     return all_sightings(
         customers.select(*columns), extracts.select(*columns, "extracted_at"), FIRST_LOAD
     )
+
+
+def _sections() -> dict[str, Column]:
+    return {"open": F.col(VALID_TO).isNull(), "closed": F.lit(True)}

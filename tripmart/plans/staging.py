@@ -14,6 +14,7 @@ from tripmart.plans.journal import Journal
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources.schemas import OPERATIONAL_TABLES
+from tripmart.storage.merged import MergedTable
 from tripmart.storage.table import Version
 
 
@@ -58,8 +59,14 @@ def load_tables(
 
 
 def staged_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The seven staging tables as they are now, each also offered as its view."""
-    return {name: offer_view(name, warehouse.staging(name).read()) for name in OPERATIONAL_TABLES}
+    """The seven staging tables with all changes merged so far, each also offered as its view."""
+    tables = {name: staged_table(warehouse, name) for name in OPERATIONAL_TABLES}
+    return {name: offer_view(name, table.rows()) for name, table in tables.items()}
+
+
+def staged_table(warehouse: Warehouse, name: str) -> MergedTable:
+    """A staging table as something that takes changes until its next full load."""
+    return MergedTable(warehouse.staging(name), OPERATIONAL_TABLES[name].key)
 
 
 def offer_view(name: str, staged: DataFrame) -> DataFrame:

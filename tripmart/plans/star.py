@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.lookup import lookup
-from tripmart.plans import dimensions, facts
+from tripmart.plans import dimensions, facts, months
 from tripmart.plans.bookings import BOOKING_TYPES
 from tripmart.plans.journal import Journal
 from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.staging import staged_tables
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
+from tripmart.sources.schemas import FLIGHT_BOOKINGS, OPERATIONAL_TABLES
 from tripmart.storage.table import RejectedWrite
 
 Star = Mapping[str, DataFrame]
@@ -67,9 +68,9 @@ def build_star(
         build, inputs = _MODELS[name]
         table = warehouse.mart(name)
         versions[name] = journal.table_step(
-            f"build_{name}", table, lambda: table.replace(build(*(tables[i] for i in inputs)))
+            f"build_{name}", table, lambda: months.store(table, build(*map(tables.get, inputs)))
         )
-        tables[name] = versions[name].read()
+        tables[name] = months.read(versions[name])
 
     def publish() -> dict[str, int]:
         for booking_type in BOOKING_TYPES:
@@ -96,25 +97,32 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> Da
     return reduce(DataFrame.unionByName, counts)
 
 
-def described_bookings(star: Star) -> DataFrame:
-    """Every flight and hotel booking, with its surrogate keys resolved through the dimensions."""
+def identified_bookings(star: Star) -> DataFrame:
+    """Every booking under the source's own ids, as far as its surrogate keys lead back to them."""
+    through = partial(_role, star)
+    customers = through("dim_customer", "customer_key", customer_id="customer_id")
+    flights = _resolved(
+        star,
+        "flight",
+        customers,
+        through("dim_date", "departure_date_key", full_date="full_date"),
+        through("dim_airline", "airline_key", provider_id="airline_id"),
+    )
+    hotels = _resolved(
+        star,
+        "hotel",
+        customers,
+        through("dim_hotel", "hotel_key", provider_id="hotel_id"),
+        through("dim_date", "check_in_date_key", full_date="full_date"),
+    )
+    shown = [*FLIGHT_BOOKINGS.key, "full_date", "customer_id", "provider_id", "price"]
+    both = flights.unionByName(hotels, allowMissingColumns=True)
+    return both.select("booking_type", "booking_key", *shown)
 
-    def through(dimension: str, key: str, **columns: str) -> DataFrame:
-        table = star[dimension]
-        return table.select(table.columns[0], *columns.values()).toDF(key, *columns)
-
-    def describe(booking_type: str, *roles: DataFrame) -> DataFrame:
-        rows = fact = star[f"fct_{booking_type}_bookings"].select(
-            F.lit(booking_type).alias("booking_type"),
-            F.col(f"{booking_type}_booking_key").alias("booking_key"),
-            "trip_id",
-            "price",
-            *[role.columns[0] for role in roles],
-        )
-        for role in roles:
-            rows = lookup(rows, role, role.columns[0], keys_from=fact)
-        return rows
 
+def described_bookings(star: Star) -> DataFrame:
+    """Every flight and hotel booking, with its surrogate keys resolved through the dimensions."""
+    through, describe = partial(_role, star), partial(_resolved, star)
     # Customers may need a shuffle, so they are looked up before names widen the rows.
     customers = star["dim_customer"].select("customer_key", "customer_id", "customer_country")
     flights = describe(
@@ -158,3 +166,22 @@ def bookings_per_version(star: Star) -> DataFrame:
             *versions.columns, F.zeroifnull("count").alias(f"{booking_type}_rows")
         )
     return versions
+
+
+def _role(star: Star, dimension: str, key: str, **columns: str) -> DataFrame:
+    """Some columns of a dimension under new names, led by the fact's `key` for it."""
+    table = star[dimension]
+    return table.select(table.columns[0], *columns.values()).toDF(key, *columns)
+
+
+def _resolved(star: Star, booking_type: str, *roles: DataFrame) -> DataFrame:
+    rows = fact = star[f"fct_{booking_type}_bookings"].select(
+        F.lit(booking_type).alias("booking_type"),
+        F.col(f"{booking_type}_booking_key").alias("booking_key"),
+        *OPERATIONAL_TABLES[f"{booking_type}_bookings"].key,
+        "price",
+        *[role.columns[0] for role in roles],
+    )
+    for role in roles:
+        rows = lookup(rows, role, role.columns[0], keys_from=fact)
+    return rows

@@ -1,8 +1,8 @@
 """The layout of a warehouse under one location.
 
-    staging/<table>     full copies of the operational tables
+    staging/<table>     full copies of the operational tables, and the changes merged since
     snapshots/<table>   type 2 history
-    mart/<table>        dimensions and facts
+    mart/<table>        dimensions and facts; the two booking facts by month of travel
     live/<table>        tables kept current from change feeds and streams
     checked/<table>     bookings divided into accepted and quarantined ones
     streams/<name>      saved progress of streaming jobs
@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.plans import months
 from tripmart.plans.journal import Journal
 from tripmart.storage.folder import Folder
 from tripmart.storage.scratch import scratch_folder
@@ -78,6 +79,9 @@ class Warehouse:
         )
         return number
 
+    def has_release(self) -> bool:
+        return bool((self.root / "releases").record_names())
+
     def release(self, back: int = 0) -> dict[str, Version]:
         """The table versions of the newest release, or of one up to `back` releases before it."""
         releases = self.root / "releases"
@@ -87,13 +91,15 @@ class Warehouse:
         numbers = releases.read_record(names[0])
         return {name: self.mart(name).version(number) for name, number in numbers.items()}
 
-    def star(self) -> dict[str, DataFrame]:
+    def star(self, first: date | None = None, last: date | None = None) -> dict[str, DataFrame]:
         """The dimensions and facts of the last finished rebuild, by name.
 
         Every rebuild renumbers the surrogate keys, so facts only fit the dimensions they were
         built with. Tables of a rebuild that is under way, or that failed, are not served.
+
+        `first` and `last` limit the facts to a period of travel, on which any report can run.
         """
-        return {name: version.read() for name, version in self.release().items()}
+        return {name: months.read(stored, first, last) for name, stored in self.release().items()}
 
     def superseded(self, keep: int = 2) -> list[str]:
         """The data folders that neither a table's last `keep` versions nor those releases use.
@@ -102,8 +108,7 @@ class Warehouse:
         """
         if keep < 1:
             raise ValueError("at least the newest version must be kept")
-        has_releases = (self.root / "releases").record_names()
-        released = self.release(back=keep - 1).values() if has_releases else []
+        released = self.release(back=keep - 1).values() if self.has_release() else []
         pinned = {version.folder.path: version.number for version in released}
         unused = []
         for area in (self.root / name for name in _TABLE_AREAS):

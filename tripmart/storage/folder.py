@@ -38,6 +38,18 @@ class Folder:
         file_system, path = self.hadoop
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self.hadoop
+        return file_system.getFileStatus(path).isFile()
+
+    def stamp(self) -> str:
+        """A text that changes with the content, and sorts by the time of the last change."""
+        file_system, path = self.hadoop
+        changed = max(
+            (entry.getModificationTime() for entry in file_system.listStatus(path)), default=0
+        )
+        return f"{changed:015d}-{file_system.getContentSummary(path).getLength()}"
+
     def names(self) -> list[str]:
         """What the folder holds, in ascending order; nothing if it is missing."""
         file_system, path = self.hadoop

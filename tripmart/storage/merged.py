@@ -1,13 +1,9 @@
-"""A large table kept current from a change feed, at a cost that follows the changes.
+"""A large table kept current from a change feed, without ever shuffling what is stored.
 
 Changes are scattered over all trips and years, so rewriting the files they touch would rewrite
-the whole table for every batch. The table is kept in three sections instead:
-
-- `loaded`: rows that are as the full load left them;
-- `settled`: changed rows and deletes that a compaction has taken out of `loaded`;
-- `recent`: the deciding revisions of each batch since then, which hide rows of the other two.
-
-A merge writes only its own batch. Once `recent` is a good share of the table, it is folded in.
+the whole table for every batch. The full load is left alone instead, and the deciding revision of
+each changed key is stored beside it. Both are bucketed by the key, so merging and reading are
+plain joins in which only a new batch is shuffled. The next full load replaces both.
 """
 
 from __future__ import annotations
@@ -18,17 +14,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, overlay, untouched, winners
+from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, later_of, untouched, winners
+from tripmart.session import shuffle_partitions
+from tripmart.storage.buckets import Buckets
+from tripmart.storage.folder import Folder
 from tripmart.storage.table import Table, Version
 
-COMPACTION_SHARE = 0.25
-COMPACTION_MIN_ROWS = 100_000
-# Beyond this many batches in `recent`, they are rewritten as one so that reads open few files.
-MAX_RECENT_BATCHES = 16
+LOADED, CHANGED = "loaded", "changed"
 
 
 class MergedTable:
-    """A table of one row per `key` that takes revisions, all or nothing and in any order."""
+    """A table of one row per `key` that takes revisions, all or nothing and in any order.
+
+    `table` may hold a plain full load, as staging does. The first merge then buckets it.
+    """
 
     def __init__(self, table: Table, key: Sequence[str]) -> None:
         self.table = table
@@ -36,38 +35,73 @@ class MergedTable:
 
     def start(self, rows: DataFrame) -> Version:
         """Create the table from a full load, unless it exists already."""
-        return self.table.latest() or self.table.write(
-            None, untouched(rows), {"loaded": F.lit(True)}
-        )
+        return self.table.latest() or self._store_load(None, untouched(rows))
 
     def merge(self, revisions: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
-        """Apply the revisions that are newer than what the table holds for their key."""
-        base, keep = self.table.latest(), ["loaded", "settled", "recent"]
-        if base and len(base.paths("recent")) >= MAX_RECENT_BATCHES:
-            revisions = revisions.unionByName(base.read("recent"))
-            keep.remove("recent")
-        deciding = winners(revisions.select(*(base or revisions).columns), self.key)
-        if base and base.row_count("settled"):
-            deciding = self._newer_than(base.read("settled"), deciding)
-
-        merged = self.table.write(base, deciding, {"recent": F.lit(True)}, keep=keep, marks=marks)
-        allowance = max(COMPACTION_MIN_ROWS, COMPACTION_SHARE * merged.row_count())
-        return self.compact() if merged.row_count("recent") > allowance else merged
-
-    def compact(self) -> Version:
-        """Rewrite the table so that no row hides another. Its content stays the same."""
+        """Apply the revisions that are newer than what the table holds for their key.
+
+        Columns of the table that the revisions lack become null in the rows that they set.
+        """
+        base = self.table.current()
+        buckets = self._buckets(base)
+        if _is_plain(base) or base.marks[LOADED] != buckets.count:
+            base = self._store_load(base, self._section(base, LOADED))
+        return self._store(base, CHANGED, self.merged_changes(revisions), marks or {})
+
+    def merged_changes(self, revisions: DataFrame) -> DataFrame:
+        """What `merge` stores: the deciding revision of each key that has changed."""
         base = self.table.current()
-        sections = {"loaded": F.col(LAST_CHANGE).isNull(), "settled": F.lit(True)}
-        return self.table.write(base, self._resolved(base), sections)
+        stored = self._section(base, CHANGED)
+        batch = stored.limit(0).unionByName(revisions, allowMissingColumns=True)
+        batch = winners(batch.select(*stored.columns), self.key)
+        return later_of(stored, self._buckets(base).deal(batch), self.key)
+
+    def revisions(self) -> DataFrame:
+        """The deciding revision of every key, deletes included."""
+        version = self.table.current()
+        changed = self._section(version, CHANGED)
+        unchanged = self._section(version, LOADED).join(changed, self.key, "left_anti")
+        return changed.unionByName(unchanged)
 
     def read(self) -> DataFrame:
         """The remaining rows with their `last_change_id`, which is null if they never changed."""
-        return self._resolved(self.table.current()).where(~F.col(IS_DELETED)).drop(IS_DELETED)
+        return self.revisions().where(~F.col(IS_DELETED)).drop(IS_DELETED)
+
+    def rows(self) -> DataFrame:
+        """The remaining rows in the columns of the full load."""
+        version = self.table.current()
+        return version.read() if _is_plain(version) else self.read().drop(LAST_CHANGE)
+
+    def _section(self, version: Version, name: str) -> DataFrame:
+        if _is_plain(version):
+            return untouched(version.read() if name == LOADED else version.read(CHANGED))
+        if not (paths := version.paths(name)):
+            return version.read(name)
+        folder = Folder(version.folder.spark, *paths)
+        return Buckets(self.key, version.marks[name]).read(folder, version.schema)
+
+    def _buckets(self, base: Version | None) -> Buckets:
+        """As many buckets as the widest session so far has had shuffle partitions."""
+        width = shuffle_partitions(self.table.folder.spark)
+        return Buckets(self.key, max(width, base.marks.get(LOADED, 0) if base else 0))
+
+    def _store_load(self, base: Version | None, rows: DataFrame) -> Version:
+        return self._store(base, LOADED, self._buckets(base).deal(rows), {})
+
+    def _store(
+        self, base: Version | None, section: str, rows: DataFrame, marks: Mapping[str, Any]
+    ) -> Version:
+        """Replace one section, and note its number of buckets under its name."""
+        buckets = self._buckets(base)
+        return self.table.write(
+            base,
+            rows,
+            {section: F.lit(True)},
+            keep={LOADED, CHANGED} - {section},
+            marks={**marks, section: buckets.count},
+            save=buckets.save,
+        )
 
-    def _resolved(self, version: Version) -> DataFrame:
-        return overlay(version.read("loaded", "settled"), version.read("recent"), self.key)
 
-    def _newer_than(self, settled: DataFrame, revisions: DataFrame) -> DataFrame:
-        same_key = [revisions[name] == settled[name] for name in self.key]
-        superseded = revisions[LAST_CHANGE] <= settled[LAST_CHANGE]
-        return revisions.join(settled, [*same_key, superseded], "left_anti")
+def _is_plain(version: Version) -> bool:
+    return IS_DELETED not in version.columns or LAST_CHANGE not in version.columns

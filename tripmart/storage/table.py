@@ -8,7 +8,7 @@ write leaves the table as it was, and a job may read the very table that it is r
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -20,6 +20,9 @@ from tripmart.storage.folder import Folder
 
 _SECTION = "_section"
 
+# Writes rows as Parquet into the new folder at a path.
+Save = Callable[[DataFrame, str], None]
+
 
 class RejectedWrite(ValueError):
     """Rows broke a rule of the table, which keeps its earlier content."""
@@ -158,6 +161,7 @@ class Table:
         keep: Iterable[str] = (),
         reject: Mapping[str, Column] | None = None,
         marks: Mapping[str, Any] | None = None,
+        save: Save = lambda rows, path: rows.write.parquet(path),
     ) -> Version:
         """Store the version that follows `base`: `rows`, plus the sections of `base` in `keep`.
 
@@ -165,11 +169,12 @@ class Table:
         `reject` describes rows that must not occur; they are counted during the write, and if
         there are any the write is discarded. If another writer has moved the table on from
         `base`, `FileExistsError` is raised rather than losing that writer's update.
+        `save` lays out the files of a write to a single section.
         """
         number = base.number + 1 if base else 1
         draft = self.folder / f"data-{uuid.uuid4().hex}"
         try:
-            counts = self._write_files(draft, rows, sections, reject or {})
+            counts = self._write_files(draft, rows, sections, reject or {}, save)
         except Exception:
             _discard(draft)
             raise
@@ -196,6 +201,7 @@ class Table:
         rows: DataFrame,
         sections: Mapping[str, Column],
         reject: Mapping[str, Column],
+        save: Save,
     ) -> dict[str, int]:
         """Write the rows, count them per section and check the rules, all in one pass."""
         *others, last = sections
@@ -207,7 +213,7 @@ class Table:
         if others:
             rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(draft.path)
         else:
-            rows.write.parquet((draft / f"{_SECTION}={last}").path)
+            save(rows, (draft / f"{_SECTION}={last}").path)
 
         counts = observation.get
         if broken := [f"{counts[rule]} row(s) with {rule}" for rule in reject if counts[rule]]:
