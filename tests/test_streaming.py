@@ -1,20 +1,35 @@
 """Streams neither lose nor double rows when they are stopped, and read large exports in place."""
 
+import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.rows import arrow_table, values
-from tripmart.catalog import all_jobs
+from tripmart.catalog import STREAMS, all_jobs
 from tripmart.definitions import definition
+from tripmart.session import changed_settings, shuffle_partitions
 from tripmart.sources.schemas import DECLARED_TABLES
 from tripmart.streaming import jobs
 from tripmart.streaming.live import LiveStreams
 from tripmart.streaming.stream import Stream
 
+FLIGHT_FEED, HOTEL_FEED = "flight_booking_changes", "hotel_booking_changes"
+# The live stream that continues each job, and the tables that both read as streams.
+LIVE = {
+    "stream_daily_bookings": ("daily_totals", "flight_bookings", "hotel_bookings"),
+    "stream_flight_fact_load": ("sold_seats", FLIGHT_FEED),
+    "stream_customer_history": ("customer_history", "customer_extracts"),
+    "stream_hotel_bookings_upsert": ("hotel_bookings", HOTEL_FEED),
+    "stream_hourly_booking_activity": ("hourly_activity", FLIGHT_FEED),
+    "stream_airline_sliding_price": ("sliding_airline_price", FLIGHT_FEED),
+    "stream_flight_hotel_match": ("flight_hotel_pairs", FLIGHT_FEED, HOTEL_FEED),
+}
 STREAMING_JOBS = [job for name, job in all_jobs().items() if name.startswith("stream_")]
 
 
@@ -56,40 +71,108 @@ def land(inbox, feed, *changes):
     pq.write_table(arrow_table(folder.name, rows), folder / f"{len([*folder.iterdir()])}.parquet")
 
 
-@pytest.mark.parametrize("memory, counted", [("1 day", 1), ("1 millisecond", 2)])
-def test_a_memory_forgets_old_ids_but_drops_no_late_change(warehouse, tmp_path, memory, counted):
-    for changes in ([(1, 1, 2026)], [(2, 2, 1960)], [(1, 1, 2026)]):
+def quarters(export, table, first, end):
+    """Some of the four quarters of a table; of an extract feed, in the order of its runs."""
+    rows = pq.read_table(f"{export}/{table}.parquet")
+    rows = rows.sort_by("extracted_at") if "extracted_at" in rows.column_names else rows
+    return rows[len(rows) * first // 4 : len(rows) * end // 4]
+
+
+def export_without(export, tables, folder):
+    left_out = shutil.ignore_patterns(*[f"{table}.parquet" for table in tables])
+    return shutil.copytree(export, folder, ignore=left_out)
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_each_start_takes_the_new_files_and_a_live_stream_goes_on(
+    spark, odd_export, warehouse, tmp_path, job
+):
+    (live, *tables), recount = LIVE[job.__name__], definition(job.__name__)
+    export = export_without(odd_export, tables, tmp_path / "export")
+    for part in range(3):
+        for table in tables:
+            rows = quarters(odd_export, table, part, part + 1)
+            for half in [rows[:1], rows[1:]] if part == 2 else [rows]:
+                pq.write_to_dataset(half, export / f"{table}.parquet")
+        result = job(spark, str(export), warehouse.location)
+        assert_matches_sql(result, recount, str(export))
+    assert not (warehouse.root / "inbox").exists()
+
+    for table in tables:
+        pq.write_to_dataset(quarters(odd_export, table, 3, 4), tmp_path / "live" / table)
+    stream = STREAMS[live](LiveStreams(warehouse, str(tmp_path / "live")))
+    stream.catch_up()
+    assert_matches_sql(stream.read().select(*result.columns), recount, odd_export)
+
+    for state in Path(warehouse.location).glob("streams/*/state/0"):
+        assert len(list(state.glob("[0-9]*"))) == shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_bookings, jobs.stream_customer_history])
+def test_a_single_file_may_grow_and_become_a_folder(spark, odd_export, warehouse, tmp_path, job):
+    _, *tables = LIVE[job.__name__]
+    for end, write in [(1, pq.write_table), (2, pq.write_table), (4, pq.write_to_dataset)]:
+        export = export_without(odd_export, tables, tmp_path / f"export-{end}")
+        for table in tables:
+            write(quarters(odd_export, table, 0, end), export / f"{table}.parquet")
+        result = job(spark, str(export), warehouse.location)
+        assert_matches_sql(result, definition(job.__name__), str(export))
+
+
+@pytest.mark.parametrize("is_in_order", [True, False])
+def test_extracts_split_by_run_are_not_copied(spark, odd_export, warehouse, tmp_path, is_in_order):
+    export = export_without(odd_export, ["customer_extracts"], tmp_path / "export")
+    (folder := export / "customer_extracts.parquet").mkdir()
+    rows = quarters(odd_export, "customer_extracts", 0, 4)
+    for number, run in enumerate(rows["extracted_at"].unique()):
+        pq.write_table(rows.filter(pc.field("extracted_at") == run), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (0, 100 + (number if is_in_order else -number)))
+
+    result = jobs.stream_customer_history(spark, str(export), warehouse.location)
+    assert_matches_sql(result, definition("stream_customer_history"), odd_export)
+    assert (len(committed_batches(warehouse)) > 1) == is_in_order
+    assert not (warehouse.root / "inbox").exists()
+
+
+def test_a_job_refuses_another_inbox_than_its_own(warehouse, tmp_path):
+    land(tmp_path / "first", "flight")
+    LiveStreams(warehouse, str(tmp_path / "first")).hourly_activity()
+    with pytest.raises(ValueError, match="first"):
+        LiveStreams(warehouse, str(tmp_path / "second")).hourly_activity()
+
+
+def test_a_very_late_change_counts_and_a_very_late_repeat_does_not(warehouse, tmp_path):
+    for changes in ([(1, 1, 1960)] * 50, [(2, 2, 2026)], [(1, 1, 1960), (3, 3, 1960)]):
         land(tmp_path, "flight", *changes)
-        stream = LiveStreams(warehouse, str(tmp_path), memory).hourly_activity()
-        stream.catch_up()
+        stream = LiveStreams(warehouse, str(tmp_path)).hourly_activity()
+        query = stream.catch_up()
     found = values(stream.read(), "hour_start", "total_changes")
-    assert found == [(datetime(1960, 1, 1), 1), (datetime(2026, 1, 1), counted)]
+    assert found == [(datetime(1960, 1, 1), 2), (datetime(2026, 1, 1), 1)]
+    assert "Arrow" not in query._jsq.explainInternal(False)
 
 
-def test_pairs_with_a_memory_wait_for_late_partners_and_expire_their_state(warehouse, tmp_path):
-    land(tmp_path, "hotel")
+def test_a_very_late_partner_is_paired(warehouse, tmp_path):
+    land(tmp_path, "hotel", (8, 2, 2026))
     land(tmp_path, "flight", (1, 1, 1960), (2, 2, 2026))
-    stream = LiveStreams(warehouse, str(tmp_path), "1 day").flight_hotel_pairs()
+    stream = LiveStreams(warehouse, str(tmp_path)).flight_hotel_pairs()
     stream.catch_up()
-    land(tmp_path, "hotel", (9, 1, 1960))
-    query = stream.catch_up()
-
-    assert values(stream.read(), "flight_change_id", "hotel_change_id") == [(1, 9)]
-    plan = query._jsq.explainInternal(False)
-    assert "left value predicate" in plan and "right value predicate" in plan
+    land(tmp_path, "hotel", (9, 1, 1960), (8, 2, 2026))
+    stream.catch_up()
+    assert values(stream.read(), "flight_change_id", "hotel_change_id") == [(1, 9), (2, 8)]
 
 
-def test_the_pairs_of_a_hot_trip_are_spread_over_tasks(warehouse, tmp_path, as_if_large):
-    land(tmp_path, "hotel")
-    land(tmp_path, "flight", *[(id_, 1, 2026) for id_ in range(300)])
+@pytest.mark.parametrize("hot, other", [("flight", "hotel"), ("hotel", "flight")])
+def test_a_trip_that_turns_hot_is_spread_over_tasks(warehouse, tmp_path, as_if_large, hot, other):
+    land(tmp_path, hot, (-1, 2, 2026))
+    land(tmp_path, other, (9, 1, 2026))
     LiveStreams(warehouse, str(tmp_path)).flight_hotel_pairs().catch_up()
-    # By the restart the trip is no longer hot, but its flights still wait where they were put.
-    land(tmp_path, "flight", *[(id_, id_, 2026) for id_ in range(300, 9_000)])
-    land(tmp_path, "hotel", (9, 1, 2026))
+    land(tmp_path, hot, *[(id_, 1, 2026) for id_ in range(300)])
     stream = LiveStreams(warehouse, str(tmp_path)).flight_hotel_pairs()
-    stream.catch_up()
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with changed_settings(warehouse.spark, uncoalesced):
+        stream.catch_up()
 
-    assert values(stream.read(), "flight_change_id") == [(id_,) for id_ in range(300)]
+    assert values(stream.read(), f"{hot}_change_id") == [(id_,) for id_ in range(300)]
     per_task = stream.read().groupBy("_metadata.file_path").count()
     assert max(values(per_task, "count")) < (100,)
 

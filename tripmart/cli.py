@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.catalog import REPORTS, STREAMS, all_jobs, summary_of
 from tripmart.plans import staging, star
+from tripmart.plans.erasure import erase_customers
+from tripmart.plans.export import export_star
+from tripmart.plans.refresh import refresh_from_changes
 from tripmart.plans.run import run_warehouse, take_snapshot
-from tripmart.plans.serving import register_star
+from tripmart.plans.serving import answer
 from tripmart.plans.warehouse import Warehouse
 from tripmart.quality import reconciliation
-from tripmart.reports.period import within
 from tripmart.session import session_builder
 from tripmart.sources.connection import Connection
 from tripmart.sources.database import DatabaseSource
-from tripmart.sources.database_sink import replace_tables
-from tripmart.sources.parquet import ParquetSource
-from tripmart.sources.schemas import OPERATIONAL_TABLES
+from tripmart.sources.parquet import ParquetSource, read_tables
+from tripmart.sources.schemas import FLIGHT_CHANGES, HOTEL_CHANGES, OPERATIONAL_TABLES
 from tripmart.streaming.live import LiveStreams
 
 log = logging.getLogger("tripmart")
@@ -67,6 +68,12 @@ def rebuild(options: Options) -> DataFrame:
     return star.row_counts(star.rebuild_star(_warehouse(options)))
 
 
+def refresh(options: Options) -> DataFrame:
+    """Merge both change feeds into staging, then rebuild and publish the star."""
+    feeds = read_tables(_session(), options.changes, FLIGHT_CHANGES.name, HOTEL_CHANGES.name)
+    return star.row_counts(refresh_from_changes(_warehouse(options), *feeds))
+
+
 def reconcile(options: Options) -> DataFrame:
     """Fail unless the published star accounts for every staged booking and price."""
     warehouse = _warehouse(options)
@@ -76,29 +83,33 @@ def reconcile(options: Options) -> DataFrame:
 
 def report(options: Options) -> DataFrame:
     """Run a business report on the published star, for all time or for a period of travel."""
-    return REPORTS[options.name](within(_warehouse(options).star(), options.since, options.through))
+    return REPORTS[options.name](_warehouse(options).star(options.since, options.through))
 
 
 def sql(options: Options) -> DataFrame:
     """Run SQL on the published star (final.<table>) and on staging (stg_<table>)."""
     warehouse = _warehouse(options)
-    register_star(warehouse)
     staging.staged_tables(warehouse)
-    return warehouse.spark.sql(options.query)
+    return answer(warehouse, options.query)
 
 
 def export(options: Options) -> None:
     """Copy the published star into the database that TRIPMART_TARGET_* names."""
-    warehouse, target = _warehouse(options), Connection.from_environment("TRIPMART_TARGET")
-    with warehouse.journal().alerting("export"):
-        replace_tables(warehouse.spark, target, warehouse.star())
+    export_star(_warehouse(options))
+
+
+def erase(options: Options) -> None:
+    """Erase customers' personal data, and list the folders of earlier copies to be deleted."""
+    warehouse = _warehouse(options)
+    for path in erase_customers(warehouse, warehouse.spark.read.parquet(options.customers)):
+        print(path)
 
 
 def stream(options: Options) -> DataFrame:
     """Let a streaming job process the files that have landed since it last ran."""
     warehouse = _warehouse(options)
     with warehouse.journal(inbox=options.inbox).alerting(f"stream_{options.name}"):
-        opened = STREAMS[options.name](LiveStreams(warehouse, options.inbox, options.memory))
+        opened = STREAMS[options.name](LiveStreams(warehouse, options.inbox))
         if options.every:
             opened.follow(options.every).awaitTermination()
         else:
@@ -190,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(snapshot, stored, timed, tabular)
     add(rebuild, stored, tabular)
+    add(refresh, stored, tabular).add_argument(
+        "--changes", required=True, help="a Parquet export with both change feeds"
+    )
     add(reconcile, stored, tabular)
     reporting = add(report, stored, tabular)
     reporting.add_argument("name", choices=REPORTS)
@@ -197,11 +211,13 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--through", type=date.fromisoformat, help="the last day of travel")
     add(sql, stored, tabular).add_argument("query")
     add(export, stored)
+    add(erase, stored).add_argument(
+        "--customers", required=True, help="a Parquet table with the column customer_id"
+    )
     streaming = add(stream, stored, tabular)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--inbox", required=True, help="holds a folder of files per feed")
     streaming.add_argument("--every", help="keep running and look this often, like '1 minute'")
-    streaming.add_argument("--memory", help="forget changes after this long, like '90 days'")
     add(alerts, stored)
     add(superseded, stored).add_argument(
         "--keep", type=int, default=2, help="versions and releases still in use (default: 2)"

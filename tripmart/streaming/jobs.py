@@ -1,8 +1,8 @@
 """The streaming jobs, backfilled from a folder of Parquet exports.
 
 Progress is saved in the warehouse at `warehouse_dir`, so calling a job again with the same one
-goes on where it stopped. Without one, a job works in a new warehouse in scratch space. To follow
-files as they land, see `tripmart.streaming.live`.
+goes on where it stopped and takes what the export has gained. Without one, a job works in a new
+warehouse in scratch space. `tripmart.streaming.live` continues a backfill as files land.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import dimensions
+from tripmart.plans.snapshot import Snapshot
+from tripmart.plans.staging import staged_table
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources.parquet import FIRST_LOAD, read_table
-from tripmart.sources.schemas import HOTEL_BOOKINGS
 from tripmart.streaming import loads, monitors, pairs
 from tripmart.streaming.replay import replay
 
@@ -50,28 +51,19 @@ def stream_customer_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Maintain the type 2 customer history continuously as extracts land."""
-    return replay(
-        Warehouse(spark, warehouse_dir),
-        source_dir,
-        loads.customer_history,
-        tables=["customer_extracts"],
-        first_load=read_table(spark, source_dir, "customers"),
-        start=FIRST_LOAD,
-    ).drop("updated_at")
+    warehouse = Warehouse(spark, warehouse_dir)
+    Snapshot(warehouse).merge_run(read_table(spark, source_dir, "customers"), FIRST_LOAD)
+    history = replay(warehouse, source_dir, loads.customer_history, tables=["customer_extracts"])
+    return history.drop("updated_at")
 
 
 def stream_hotel_bookings_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep hotel bookings current from a stream of late, repeated and out-of-order changes."""
-    return replay(
-        Warehouse(spark, warehouse_dir),
-        source_dir,
-        loads.booking_upserts,
-        tables=[HOTEL_CHANGES],
-        table=HOTEL_BOOKINGS,
-        first_load=read_table(spark, source_dir, "hotel_bookings"),
-    )
+    """Keep staged hotel bookings current from late, repeated and out-of-order changes."""
+    warehouse, table = Warehouse(spark, warehouse_dir), "hotel_bookings"
+    staged_table(warehouse, table).start(read_table(spark, source_dir, table))
+    return replay(warehouse, source_dir, loads.booking_upserts, [HOTEL_CHANGES], table=table)
 
 
 def stream_hourly_booking_activity(
@@ -110,5 +102,4 @@ def stream_flight_hotel_match(
         pairs.flight_hotel_pairs,
         tables=[FLIGHT_CHANGES, HOTEL_CHANGES],
         columns=[*ENVELOPE, "trip_id", "price"],
-        known_changes=read_table(spark, source_dir, FLIGHT_CHANGES),
     )

@@ -2,69 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.warehouse import Warehouse
 from tripmart.sources import schemas
+from tripmart.storage.folder import Folder
 from tripmart.streaming import loads, monitors, pairs
-from tripmart.streaming.stream import Stream, read_inbox
+from tripmart.streaming.inputs import LIVE, Input
+from tripmart.streaming.stream import Feed, Stream
 
 
 class LiveStreams:
-    """Each public method opens one job. Staging holds the full load that the feeds continue.
-
-    `memory` bounds the state of the jobs that remember changes. Whether a job has one is part of
-    its saved progress, so that is settled at its first start.
-    """
+    """Each public method opens one job. It continues the warehouse's full load, or a backfill."""
 
-    def __init__(self, warehouse: Warehouse, inbox_dir: str, memory: str | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, inbox_dir: str) -> None:
         self._warehouse = warehouse
-        self._inbox_dir = inbox_dir
-        self._memory = memory
+        self._inbox = Folder(warehouse.spark, inbox_dir)
 
     def daily_totals(self) -> Stream:
         bookings = map(self._arriving, (schemas.FLIGHT_BOOKINGS, schemas.HOTEL_BOOKINGS))
         return loads.daily_totals(self._warehouse, *bookings)
 
     def flight_bookings(self) -> Stream:
-        return self._upserts(schemas.FLIGHT_CHANGES, schemas.FLIGHT_BOOKINGS)
+        changes = self._arriving(schemas.FLIGHT_CHANGES)
+        return loads.booking_upserts(self._warehouse, changes, "flight_bookings")
 
     def hotel_bookings(self) -> Stream:
-        return self._upserts(schemas.HOTEL_CHANGES, schemas.HOTEL_BOOKINGS)
+        changes = self._arriving(schemas.HOTEL_CHANGES)
+        return loads.booking_upserts(self._warehouse, changes, "hotel_bookings")
 
     def customer_history(self) -> Stream:
-        return loads.customer_history(
-            self._warehouse,
-            self._arriving(schemas.CUSTOMER_EXTRACTS),
-            self._warehouse.staging("customers").read(),
-            Snapshot(self._warehouse).last_run(),
-        )
+        return loads.customer_history(self._warehouse, self._arriving(schemas.CUSTOMER_EXTRACTS))
 
     def sold_seats(self) -> Stream:
-        changes = self._arriving(schemas.FLIGHT_CHANGES)
-        return loads.sold_seats(self._warehouse, changes, self._warehouse.star(), self._memory)
+        return loads.sold_seats(self._warehouse, self._arriving(schemas.FLIGHT_CHANGES))
 
     def hourly_activity(self) -> Stream:
-        changes = self._arriving(schemas.FLIGHT_CHANGES)
-        return monitors.hourly_activity(self._warehouse, changes, self._memory)
+        return monitors.hourly_activity(self._warehouse, self._arriving(schemas.FLIGHT_CHANGES))
 
     def sliding_airline_price(self) -> Stream:
         changes = self._arriving(schemas.FLIGHT_CHANGES)
-        return monitors.sliding_airline_price(self._warehouse, changes, self._memory)
+        return monitors.sliding_airline_price(self._warehouse, changes)
 
     def flight_hotel_pairs(self) -> Stream:
         changes = map(self._arriving, (schemas.FLIGHT_CHANGES, schemas.HOTEL_CHANGES))
-        reader = self._warehouse.spark.read.schema(schemas.FLIGHT_CHANGES.schema)
-        landed = reader.parquet(self._folder(schemas.FLIGHT_CHANGES))
-        return pairs.flight_hotel_pairs(self._warehouse, *changes, landed, self._memory)
-
-    def _upserts(self, feed: schemas.SourceTable, table: schemas.SourceTable) -> Stream:
-        first_load = self._warehouse.staging(table.name).read().select(*table.columns)
-        return loads.booking_upserts(self._warehouse, self._arriving(feed), table, first_load)
-
-    def _arriving(self, table: schemas.SourceTable) -> DataFrame:
-        return read_inbox(self._warehouse.spark, self._folder(table), table)
+        return pairs.flight_hotel_pairs(self._warehouse, *changes)
 
-    def _folder(self, table: schemas.SourceTable) -> str:
-        return f"{self._inbox_dir}/{table.name}"
+    def _arriving(self, table: schemas.SourceTable) -> Feed:
+        return lambda job: Input(self._warehouse, job, table).open(LIVE, self._inbox / table.name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,14 @@ from tripmart.operators.changes import revisions
 from tripmart.plans.bookings import daily_figures, daily_tallies
 from tripmart.plans.facts import with_flight_keys
 from tripmart.plans.snapshot import Snapshot, seen_after
+from tripmart.plans.staging import staged_table
 from tripmart.plans.star import Star
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
-from tripmart.sources.schemas import FLIGHT_BOOKINGS, SourceTable
-from tripmart.storage.merged import MergedTable
-from tripmart.streaming.repeats import SEEN_AT, new_bookings
+from tripmart.sources.schemas import FLIGHT_BOOKINGS
+from tripmart.streaming.repeats import new_bookings
 from tripmart.streaming.sinks import append_to, replace_in
-from tripmart.streaming.stream import Stream
+from tripmart.streaming.stream import Feed, Stream
 
 SOLD_SEAT_COLUMNS = (
     *FLIGHT_BOOKINGS.key,
@@ -33,53 +32,47 @@ SOLD_SEAT_COLUMNS = (
 )
 
 
-def daily_totals(warehouse: Warehouse, flights: DataFrame, hotels: DataFrame) -> Stream:
+def daily_totals(warehouse: Warehouse, flights: Feed, hotels: Feed) -> Stream:
     """Bookings, revenue and mean price per day and type. The state is two tallies per day."""
-    return replace_in(warehouse, "daily_bookings", daily_figures(daily_tallies(flights, hotels)))
+    name = "daily_bookings"
+    return replace_in(warehouse, name, daily_figures(daily_tallies(flights(name), hotels(name))))
 
 
-def booking_upserts(
-    warehouse: Warehouse, changes: DataFrame, table: SourceTable, first_load: DataFrame
-) -> Stream:
-    """A bookings table that starts as `first_load` and follows its change feed in any order."""
-    bookings = MergedTable(warehouse.live(table.name), table.key)
-    bookings.start(first_load)
+def booking_upserts(warehouse: Warehouse, changes: Feed, table: str) -> Stream:
+    """Let a staged bookings table follow its change feed, in any order."""
+    bookings = staged_table(warehouse, table)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         bookings.merge(revisions(batch))
 
-    writer = changes.writeStream.foreachBatch(merge)
-    return Stream(writer, warehouse.stream(table.name), bookings.read)
+    writer = changes(table).writeStream.foreachBatch(merge)
+    return Stream(writer, warehouse.stream(table), bookings.read)
 
 
-def customer_history(
-    warehouse: Warehouse, extracts: DataFrame, first_load: DataFrame, start: datetime
-) -> Stream:
-    """The customer history from `start` on. Extracts must land in order, but may span batches."""
-    snapshot = Snapshot(warehouse)
-    snapshot.merge_run(first_load, start)
+def customer_history(warehouse: Warehouse, extracts: Feed) -> Stream:
+    """Continue the stored history. Extracts must land in order, but may span batches."""
+    name, snapshot = "customer_history", Snapshot(warehouse)
+    start = snapshot.last_run()
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         snapshot.merge_sightings(seen_after(batch, start))
 
-    writer = extracts.writeStream.foreachBatch(merge)
-    return Stream(writer, warehouse.stream("customer_history"), snapshot.read)
+    writer = extracts(name).writeStream.foreachBatch(merge)
+    return Stream(writer, warehouse.stream(name), snapshot.read)
 
 
-def sold_seats(
-    warehouse: Warehouse, changes: DataFrame, star: Star, memory: str | None = None
-) -> Stream:
+def sold_seats(warehouse: Warehouse, changes: Feed, star: Star | None = None) -> Stream:
     """An append-only fact of newly booked seats, with their dimension keys.
 
-    Rebuilds renumber keys, so the first start copies the dimensions of `star` to live tables of
-    the same names, and all rows of the fact refer to those. For `memory`, see `once_each`.
+    Rebuilds renumber keys, so the first start copies the dimensions of `star`, by default the
+    published one, to live tables of the same names. All rows of the fact refer to those.
     """
 
     def pinned(name: str) -> DataFrame:
         table = warehouse.live(name)
-        return (table.latest() or table.replace(star[name])).read()
+        return (table.latest() or table.replace((star or warehouse.star())[name])).read()
 
-    names = ("dim_airline", "dim_aircraft", "dim_airport")
+    fact, names = "fct_sold_seats", ("dim_airline", "dim_aircraft", "dim_airport")
     dimensions = side_by_side(warehouse.spark, *[partial(pinned, name) for name in names])
-    fact = new_bookings(with_flight_keys(changes, *dimensions), SOLD_SEAT_COLUMNS, memory)
-    return append_to(warehouse, "fct_sold_seats", fact.drop(SEEN_AT))
+    keyed = with_flight_keys(changes(fact), *dimensions)
+    return append_to(warehouse, fact, new_bookings(keyed, SOLD_SEAT_COLUMNS))

@@ -1,44 +1,42 @@
-"""Streams that watch the change feed of flights: how busy it is, and what tickets sell for.
-
-Each takes an optional `memory` that bounds how long changes are remembered; see `once_each`.
-"""
+"""Streams that watch the change feed of flights: how busy it is, and what tickets sell for."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import HOUR, SECOND, microseconds, whole
 from tripmart.plans.warehouse import Warehouse
 from tripmart.streaming.repeats import new_bookings, once_each
-from tripmart.streaming.sinks import upsert_to
-from tripmart.streaming.stream import Stream
+from tripmart.streaming.sinks import add_up_in
+from tripmart.streaming.stream import Feed, Stream
 
 
-def hourly_activity(warehouse: Warehouse, changes: DataFrame, memory: str | None = None) -> Stream:
+def hourly_activity(warehouse: Warehouse, changes: Feed) -> Stream:
     """Changes per clock hour and type, how many arrived over an hour late, and the worst delay."""
-    delay = microseconds("received_at") - microseconds("changed_at")
-    activity = (
-        once_each(changes, ["change_type", "changed_at", "received_at"], memory)
-        .groupBy(F.window("changed_at", "1 hour").start.alias("hour_start"), "change_type")
-        .agg(
-            F.count("*").alias("total_changes"),
-            F.count_if(delay > HOUR).alias("late_changes"),
-            whole(SECOND, F.max(delay)).alias("max_delay_seconds"),
-        )
+    name, delay = "hourly_activity", microseconds("received_at") - microseconds("changed_at")
+    counted = once_each(changes(name), ["change_type", "changed_at", "received_at"]).select(
+        F.window("changed_at", "1 hour").start.alias("hour_start"),
+        "change_type",
+        F.lit(1).cast("bigint").alias("total_changes"),
+        (delay > HOUR).cast("bigint").alias("late_changes"),
+        whole(SECOND, delay).alias("max_delay_seconds"),
     )
-    return upsert_to(warehouse, "hourly_activity", activity, ["hour_start", "change_type"])
+    measures = {"total_changes": F.sum, "late_changes": F.sum, "max_delay_seconds": F.max}
+    return add_up_in(warehouse, name, counted, ["hour_start", "change_type"], measures)
 
 
-def sliding_airline_price(
-    warehouse: Warehouse, changes: DataFrame, memory: str | None = None
-) -> Stream:
+def sliding_airline_price(warehouse: Warehouse, changes: Feed) -> Stream:
     """Each airline's newly sold tickets and their mean price, over the week from each midnight."""
-    paid = changes.where(F.col("airline_id").isNotNull() & (F.col("price") > 0))
-    week = F.window("changed_at", "7 days", "1 day")
-    prices = (
-        new_bookings(paid, ["airline_id", "changed_at", "price"], memory)
-        .groupBy("airline_id", week.start.cast("date").alias("window_start"))
-        .agg(F.count("*").alias("total_bookings"), F.avg("price").alias("avg_price"))
+    name, key = "sliding_airline_price", ["airline_id", "window_start"]
+    paid = changes(name).where(F.col("airline_id").isNotNull() & (F.col("price") > 0))
+    sold = new_bookings(paid, ["airline_id", "changed_at", "price"]).select(
+        "airline_id",
+        F.window("changed_at", "7 days", "1 day").start.cast("date").alias("window_start"),
+        F.lit(1).cast("bigint").alias("total_bookings"),
+        F.col("price").cast("bigint").alias("revenue"),
     )
-    return upsert_to(warehouse, "sliding_airline_price", prices, ["airline_id", "window_start"])
+    sums = add_up_in(warehouse, name, sold, key, {"total_bookings": F.sum, "revenue": F.sum})
+    mean = (F.col("revenue") / F.col("total_bookings")).alias("avg_price")
+    return replace(sums, read=lambda: sums.read().select(*key, "total_bookings", mean))

@@ -4,77 +4,86 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.functions.clock import HOUR, microseconds, whole
-from tripmart.operators.skew import HotKeys, every_salt, hot_keys, one_salt
+from tripmart.operators.skew import every_salt, hot_keys, one_salt
 from tripmart.plans.warehouse import Warehouse
-from tripmart.streaming.repeats import SEEN_AT, new_bookings
-from tripmart.streaming.sinks import append_to
-from tripmart.streaming.stream import Stream
+from tripmart.streaming.repeats import new_bookings
+from tripmart.streaming.sinks import append_once, of_new_rows
+from tripmart.streaming.stream import Feed, Stream
 
 NAME = "flight_hotel_pairs"
+PAIR = (
+    "flight_change_id bigint, hotel_change_id bigint, trip_id bigint,"
+    " flight_price int, hotel_price int, hotel_first boolean"
+)
 REACH = 24 * HOUR
 SLOT = 2 * REACH
 
+_MEETING = ["trip_id", "slot", "is_new_flight"]
 
-def flight_hotel_pairs(
-    warehouse: Warehouse,
-    flight_changes: DataFrame,
-    hotel_changes: DataFrame,
-    known_changes: DataFrame,
-    memory: str | None = None,
-) -> Stream:
+
+def flight_hotel_pairs(warehouse: Warehouse, flight_changes: Feed, hotel_changes: Feed) -> Stream:
     """New flight and hotel bookings of one trip that were made within a day of each other.
 
-    The streams are joined on the trip and on a two-day slot of time, with a hotel booking entered
-    in both slots that it can reach, so a booking meets only partners that are close in time.
-    Trips that are hot in `known_changes`, a table of the flight changes so far, are salted too.
-    With a `memory`, a booking waits that long for its partners; without one, for good.
+    Bookings wait for their partners for good, in a stored table. The state of a streaming join is
+    laid out once, whereas this way each batch is salted by the trips that are hot in it.
     """
-    hot = _hot_trips(warehouse, known_changes)
-    flight_at, hotel_at = F.col("flight_at"), F.col("hotel_at")
-    reachable = F.array(whole(SLOT, hotel_at - REACH), whole(SLOT, hotel_at + REACH))
-    flights = (
-        _side(flight_changes, "flight", memory)
-        .withColumn("flight_slot", whole(SLOT, flight_at))
-        .withColumn("flight_salt", one_salt(["flight_trip"], hot, ["flight_change_id"]))
-    )
-    hotels = (
-        _side(hotel_changes, "hotel", memory)
-        .withColumn("hotel_slot", F.explode(reachable))
-        .withColumn("hotel_salt", every_salt(["hotel_trip"], hot))
-    )
+    waiting, pairs = warehouse.live("new_bookings"), warehouse.live(NAME)
 
-    keys = ("trip", "slot", "salt")
-    matches = [flights[f"flight_{key}"] == hotels[f"hotel_{key}"] for key in keys]
-    matches.append(F.abs(flight_at - hotel_at) <= REACH)
-    if memory:
-        seen, wait = flights.flight_seen, F.lit(memory).cast("interval")
-        matches.append(hotels.hotel_seen.between(seen - wait, seen + wait))
-    pairs = flights.join(hotels, matches).select(
-        "flight_change_id",
-        "hotel_change_id",
-        flights.flight_trip.alias("trip_id"),
-        "flight_price",
-        "hotel_price",
-        (hotel_at < flight_at).alias("hotel_first"),
-    )
-    return append_to(warehouse, NAME, pairs)
+    def side(changes: Feed, is_flight: bool) -> DataFrame:
+        booked = (F.lit(is_flight).alias("is_flight"), microseconds("changed_at").alias("at"))
+        return changes(NAME).select("change_id", "change_type", "trip_id", "price", *booked)
 
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        append_once(waiting, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        stored = waiting.current()
+        first, last = stored.added().agg(F.min("at"), F.max("at")).first()
+        if first is not None:
+            near = stored.read().where(F.col("at").between(first - REACH, last + REACH))
+            append_once(pairs, _new_pairs(near, batch_id), batch_id)
+
+    both = side(flight_changes, True).union(side(hotel_changes, False))
+    bookings = new_bookings(both, ["is_flight", "trip_id", "price", "at"])
+    return of_new_rows(warehouse, NAME, bookings, pair, StructType.fromDDL(PAIR))
 
-def _side(changes: DataFrame, kind: str, memory: str | None) -> DataFrame:
-    return new_bookings(changes, ["trip_id", "price", "changed_at"], memory).select(
-        F.col("trip_id").alias(f"{kind}_trip"),
-        F.col("change_id").alias(f"{kind}_change_id"),
-        F.col("price").alias(f"{kind}_price"),
-        F.col(SEEN_AT).alias(f"{kind}_seen"),
-        microseconds("changed_at").alias(f"{kind}_at"),
-    )
 
+def _new_pairs(bookings: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of new flights with any hotel, and of earlier flights with a new hotel.
 
-def _hot_trips(warehouse: Warehouse, known_changes: DataFrame) -> HotKeys:
-    """The hot trips as found at the job's first start, since its state is laid out by them."""
-    progress = warehouse.stream(NAME)
-    if progress.read_record("layout") is None:
-        progress.create_record("layout", {"hot_trips": hot_keys(known_changes, ["trip_id"])})
-    return progress.read_record("layout")["hot_trips"]
+    They meet by trip and by a two-day slot of time, with a hotel booking entered in both slots
+    that it can reach, so a booking meets only partners that are close in time.
+    """
+    at, is_new = F.col("at"), F.col("batch_id") == batch_id
+    booking = F.struct("change_id", "price", "at")
+    flights = bookings.where(F.col("is_flight")).select(
+        "trip_id",
+        whole(SLOT, at).alias("slot"),
+        is_new.alias("is_new_flight"),
+        booking.alias("flight"),
+    )
+    hotels = (
+        bookings.where(~F.col("is_flight"))
+        .withColumn("slot", F.explode(F.array(whole(SLOT, at - REACH), whole(SLOT, at + REACH))))
+        .withColumn("is_new_flight", F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))))
+        .select(*_MEETING, booking.alias("hotel"))
+    )
+
+    hot_flights, hot_hotels = hot_keys(flights, _MEETING), hot_keys(hotels, _MEETING)
+    flights = flights.withColumn("flight_salt", one_salt(_MEETING, hot_flights, ["flight"]))
+    flights = flights.withColumn("hotel_salt", every_salt(_MEETING, hot_hotels))
+    hotels = hotels.withColumn("hotel_salt", one_salt(_MEETING, hot_hotels, ["hotel"]))
+    hotels = hotels.withColumn("flight_salt", every_salt(_MEETING, hot_flights))
+    return (
+        flights.join(hotels, [*_MEETING, "flight_salt", "hotel_salt"])
+        .where(F.abs(F.col("flight.at") - F.col("hotel.at")) <= REACH)
+        .select(
+            F.col("flight.change_id").alias("flight_change_id"),
+            F.col("hotel.change_id").alias("hotel_change_id"),
+            "trip_id",
+            F.col("flight.price").alias("flight_price"),
+            F.col("hotel.price").alias("hotel_price"),
+            (F.col("hotel.at") < F.col("flight.at")).alias("hotel_first"),
+        )
+    )

@@ -2,39 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEEN_AT = "seen_at"
 
+def once_each(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`change_id` and `columns` of each change, in the batch that first has it. For update mode.
 
-def once_each(changes: DataFrame, columns: Sequence[str], memory: str | None = None) -> DataFrame:
-    """`change_id` and `columns` of each change, and `seen_at`, when the job first processed it.
-
-    By default every id is remembered for good. A `memory` like "90 days" bounds that state. It
-    runs on the job's own clock, so still no change is dropped for being late, but a repeat that
-    comes later than that after its original counts again.
+    Every change is remembered for good, so a repeat counts once however late it comes. Unlike
+    `dropDuplicates` on a stream, an aggregation merges a task's copies before the shuffle, so a
+    change that is repeated without end doesn't swamp the task that remembers it.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["change_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    # Unlike on a table, `dropDuplicates` on a stream shuffles every copy to the one task that
-    # remembers the id. Copies that lie close together are therefore removed before the shuffle.
-    narrow = changes.select("change_id", *columns)
-    thinned = narrow.mapInArrow(first_of_each, narrow.schema)
-    seen = thinned.withColumn(SEEN_AT, F.current_timestamp())
-    if memory is None:
-        return seen.dropDuplicates(["change_id"])
-    return seen.withWatermark(SEEN_AT, memory).dropDuplicatesWithinWatermark(["change_id"])
+    return (
+        changes.withColumn("batch_time", F.current_timestamp())
+        .groupBy("change_id", *columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
-def new_bookings(changes: DataFrame, columns: Sequence[str], memory: str | None) -> DataFrame:
+def new_bookings(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`once_each` for the inserts of a change stream."""
-    return once_each(changes.where(F.col("change_type") == "insert"), columns, memory)
+    return once_each(changes.where(F.col("change_type") == "insert"), columns)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import moment
-from tripmart.operators.sizing import worthwhile_tasks
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources.feeds import extract_times
 from tripmart.sources.parquet import read_table, table_path
 from tripmart.sources.schemas import DECLARED_TABLES
 from tripmart.storage.folder import Folder
-from tripmart.streaming.stream import Stream, read_inbox
+from tripmart.streaming.inputs import BACKFILL, Input
+from tripmart.streaming.stream import Stream
 
 DELIVERIES = 3
 
@@ -29,69 +30,97 @@ def replay(
     columns: Sequence[str] | None = None,
     **arguments,
 ) -> DataFrame:
-    """Feed whole `tables` to `define(warehouse, *streams, **arguments)`, and return its result.
+    """Feed whole `tables` to `define(warehouse, *feeds, **arguments)`, and return its result.
 
-    The job runs as it would on a schedule: it stops after each delivery and is restarted from its
-    saved progress for the next. A replay that was interrupted is finished by calling it again.
-    `columns` names those that the job reads, if it doesn't read all.
+    Each call takes whatever the export holds by then and the job hasn't seen, so it also finishes
+    a replay that was interrupted. `columns` names those that the job reads, if not all.
     """
-    inbox = warehouse.inbox(define.__name__)
-    backlogs = [Backlog(inbox / name, source_dir, name, columns) for name in tables]
-    streams = side_by_side(warehouse.spark, *[backlog.open for backlog in backlogs])
-    stream = replace(
-        define(warehouse, *streams, **arguments),
-        partitions=max(worthwhile_tasks(backlog.rows) for backlog in backlogs),
-    )
-    for delivery in range(DELIVERIES):
-        for backlog in backlogs:
-            backlog.land(delivery)
+    backlogs = [Backlog(warehouse, source_dir, name, columns) for name in tables]
+    stream = define(warehouse, *[backlog.open for backlog in backlogs], **arguments)
+    side_by_side(warehouse.spark, *[backlog.take_new_rows for backlog in backlogs])
+    while True:
+        waiting = [backlog.land() for backlog in backlogs]
         stream.catch_up()
-    return stream.read()
+        if not any(waiting):
+            return stream.read()
 
 
 class Backlog:
     """A table of an export, offered as a stream of several batches.
 
-    A table of many files is streamed where it lies. Spark can't take a single file in parts,
-    though, and extracts must arrive in the order of their runs. Those tables are cut into
-    deliveries, which wait in `inbox` until they are landed.
+    A folder is streamed where it lies, however many files it has. Spark can't stream a table that
+    is a single file, so its rows are copied to the warehouse's inbox, in deliveries that land one
+    after another. Should that table change, the rows with new keys are delivered in the same way.
     """
 
     def __init__(
-        self, inbox: Folder, source_dir: str, name: str, columns: Sequence[str] | None = None
+        self, warehouse: Warehouse, source_dir: str, name: str, columns: Sequence[str] | None = None
     ) -> None:
+        self._warehouse = warehouse
         self._table = DECLARED_TABLES[name]
-        self._source = table_path(source_dir, name)
-        self._inbox = inbox
-        self._waiting = inbox / "waiting"
-        self._unread = set(self._table.columns).difference(columns or self._table.columns)
-        self.rows = read_table(inbox.spark, source_dir, name)
-
-    def open(self) -> DataFrame:
-        spark, is_ordered = self._inbox.spark, "extracted_at" in self._table.key
-        files_per_batch = len(self.rows.inputFiles()) // DELIVERIES
-        if files_per_batch and not is_ordered:
-            return read_inbox(spark, self._source, self._table, files_per_batch)
-
-        if not self._waiting.exists():
-            share = F.pmod(F.xxhash64(*self._table.key), F.lit(DELIVERIES))
-            cut = self.rows.withColumn("delivery", self._in_order(share) if is_ordered else share)
-            with self._waiting.drafted() as draft:
-                cut.drop(*self._unread).write.partitionBy("delivery").parquet(draft.path)
-        return read_inbox(spark, (self._inbox / "landed-*").path, self._table)
-
-    def land(self, delivery: int) -> None:
-        """Let a delivery arrive, all at once, if it is waiting."""
-        waiting = self._waiting / f"delivery={delivery}"
-        if waiting.exists():
-            waiting.move_to(self._inbox / f"landed-{delivery}")
-
-    def _in_order(self, share: Column) -> Column:
-        """Divide the shares of all extract runs, earliest first, evenly among the deliveries."""
-        runs, taken = extract_times(self.rows), F.col("extracted_at")
-        starts = [divmod(later * len(runs), DELIVERIES) for later in range(1, DELIVERIES) if runs]
-        reached = [
-            (taken > moment(runs[run])) | ((taken == moment(runs[run])) & (share >= first_share))
-            for run, first_share in starts
-        ]
-        return sum((start.cast("int") for start in reached), F.lit(0))
+        self._source = Folder(warehouse.spark, table_path(source_dir, name))
+        self._unread = set(self._table.attributes).difference(columns or self._table.columns)
+        self._rows = read_table(warehouse.spark, source_dir, name)
+        self._inbox: Folder | None = None
+
+    def open(self, job: str) -> DataFrame:
+        source = partial(Input(self._warehouse, job, self._table).open, BACKFILL)
+        inbox = self._warehouse.inbox(job) / self._table.name
+        if self._source.is_file() or inbox.exists():
+            self._inbox = inbox
+            return source(inbox / "landed-*", files=None)
+        files = math.ceil(len(self._rows.inputFiles()) / DELIVERIES)
+        return source(self._source, files if self._can_go_file_by_file() else None)
+
+    def take_new_rows(self) -> None:
+        """Cut the rows that the inbox lacks into deliveries, unless the table is as it was."""
+        if not self._inbox or (cut := self._inbox / f"cut-{self._source.stamp()}").exists():
+            return
+        rows, key = self._rows, list(self._table.key)
+        landed = [self._inbox / name for name in self._inbox.names() if name.startswith("landed-")]
+        if taken := [delivery.path for delivery in landed + self._waiting()]:
+            known = self._warehouse.spark.read.schema(self._table.schema).parquet(*taken)
+            rows = rows.join(known.select(*key).distinct(), key, "left_anti")
+
+        share = F.pmod(F.xxhash64(*key), F.lit(DELIVERIES))
+        rows = rows.withColumn("delivery", _in_order(rows, share) if self._is_ordered() else share)
+        with cut.drafted() as draft:
+            rows.drop(*self._unread).write.partitionBy("delivery").parquet(draft.path)
+
+    def land(self) -> bool:
+        """Let the next delivery arrive, all at once, and tell whether more are waiting."""
+        waiting = self._waiting() if self._inbox else []
+        if waiting:
+            waiting[0].move_to(self._inbox / f"landed-{len(self._inbox.names())}")
+        return len(waiting) > 1
+
+    def _waiting(self) -> list[Folder]:
+        cuts = [self._inbox / name for name in self._inbox.names() if name.startswith("cut-")]
+        return [cut / name for cut in cuts for name in cut.names() if name.startswith("delivery=")]
+
+    def _is_ordered(self) -> bool:
+        return "extracted_at" in self._table.key
+
+    def _can_go_file_by_file(self) -> bool:
+        """Extracts can only if no file has a later run than a younger file, or one of its age."""
+        if not self._is_ordered():
+            return True
+        age = F.unix_millis("_metadata.file_modification_time").alias("age")
+        files = self._rows.groupBy("_metadata.file_path", age).agg(
+            F.min("extracted_at").alias("first"), F.max("extracted_at").alias("last")
+        )
+        # The window holds one row per file, in the worst order that Spark may take them in.
+        before = Window.orderBy("age", F.desc("last"), F.desc("first"))
+        latest = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+        return files.withColumn("latest", latest).where("latest > first").isEmpty()
+
+
+def _in_order(extracts: DataFrame, share: Column) -> Column:
+    """Divide the shares of all extract runs, earliest first, evenly among the deliveries."""
+    runs, taken = extract_times(extracts), F.col("extracted_at")
+    starts = [divmod(later * len(runs), DELIVERIES) for later in range(1, DELIVERIES) if runs]
+    reached = [
+        (taken > moment(runs[run])) | ((taken == moment(runs[run])) & (share >= first_share))
+        for run, first_share in starts
+    ]
+    return sum((start.cast("int") for start in reached), F.lit(0))

@@ -6,17 +6,18 @@ effect, so every row counts exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from tripmart.operators.changes import IS_DELETED, LAST_CHANGE
 from tripmart.plans.warehouse import Warehouse
-from tripmart.storage.merged import MergedTable
 from tripmart.storage.table import Table
 from tripmart.streaming.stream import STATE_ON_DISK, Stream
 
+# The mark under which a table notes the last batch that it has taken.
+LAST_BATCH = "last_batch"
+
 
 def replace_in(warehouse: Warehouse, name: str, totals: DataFrame) -> Stream:
     """Store all groups of a small aggregation after each batch."""
@@ -26,35 +27,64 @@ def replace_in(warehouse: Warehouse, name: str, totals: DataFrame) -> Stream:
         table.replace(complete)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return Stream(writer, warehouse.stream(name), _once_stored(table, table.read, totals))
+    return Stream(writer, warehouse.stream(name), lambda: stored_rows(table, totals.schema))
+
 
+def add_up_in(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    measures: Mapping[str, Callable[[str], Column]],
+) -> Stream:
+    """Fold each batch of new `rows` into stored groups, whose number must not follow the rows'.
 
-def upsert_to(warehouse: Warehouse, name: str, totals: DataFrame, key: Sequence[str]) -> Stream:
-    """Store only the groups that each batch has changed, in place of their earlier rows."""
-    groups = MergedTable(warehouse.live(name), key)
+    `measures` names the aggregate of each column. It must suit partial results, as a sum does.
+    """
+    table = warehouse.live(name)
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        revision = {LAST_CHANGE: F.lit(batch_id).cast("bigint"), IS_DELETED: F.lit(False)}
-        groups.merge(updated.withColumns(revision))
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if not _is_repeat(table, batch, batch_id):
+            groups = stored_rows(table, rows.schema).unionByName(batch).groupBy(*key)
+            totals = groups.agg(*[add(column).alias(column) for column, add in measures.items()])
+            table.replace(totals, marks={LAST_BATCH: batch_id})
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    read = _once_stored(groups.table, lambda: groups.read().drop(LAST_CHANGE), totals)
-    return Stream(writer, warehouse.stream(name), read, STATE_ON_DISK)
+    return of_new_rows(warehouse, name, rows, fold, rows.schema)
 
 
 def append_to(warehouse: Warehouse, name: str, rows: DataFrame) -> Stream:
-    """Append rows through Spark's file sink, which commits batch by batch."""
-    path = warehouse.live(name).folder.path
-    return Stream(
-        rows.writeStream.format("parquet").option("path", path),
-        warehouse.stream(name),
-        lambda: warehouse.spark.read.schema(rows.schema).parquet(path),
-        STATE_ON_DISK,
+    """Append each batch of new `rows`."""
+    table = warehouse.live(name)
+    return of_new_rows(
+        warehouse, name, rows, lambda *batch: append_once(table, *batch), rows.schema
     )
 
 
-def _once_stored(
-    table: Table, read: Callable[[], DataFrame], rows: DataFrame
-) -> Callable[[], DataFrame]:
-    """`read`, but giving no rows instead of an error until the stream `rows` has had a batch."""
-    return lambda: read() if table.latest() else rows.sparkSession.createDataFrame([], rows.schema)
+def append_once(table: Table, batch: DataFrame, batch_id: int) -> None:
+    if not _is_repeat(table, batch, batch_id):
+        table.append(table.latest(), batch, marks={LAST_BATCH: batch_id})
+
+
+def of_new_rows(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    schema: StructType,
+) -> Stream:
+    """The job that lets `store` keep the live table `name`, of `schema`, from `once_each` rows."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    table = warehouse.live(name)
+    return Stream(writer, warehouse.stream(name), lambda: stored_rows(table, schema), STATE_ON_DISK)
+
+
+def stored_rows(table: Table, schema: StructType) -> DataFrame:
+    """The table's rows; none until the stream has had a batch."""
+    return table.read() if table.latest() else table.folder.spark.read.schema(schema).parquet()
+
+
+def _is_repeat(table: Table, batch: DataFrame, batch_id: int) -> bool:
+    """Whether the table has the batch. It is then computed anyway, for Spark to save its state."""
+    if is_stored := table.mark(LAST_BATCH) == batch_id:
+        batch.write.format("noop").mode("overwrite").save()
+    return is_stored

@@ -1,4 +1,4 @@
-"""A streaming job with saved progress, and the folder of arriving files that feeds it."""
+"""A streaming job with saved progress."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.session import changed_settings
-from tripmart.sources.schemas import SourceTable
 from tripmart.storage.folder import Folder
 
-MAX_FILES_PER_BATCH = 2_000
+# Opens the arriving rows of one table for the job with the given name.
+Feed = Callable[[str], DataFrame]
 
 # A job that remembers single changes has a large state. It is kept on disk rather than on the
 # heap, and a batch saves only what it changed.
@@ -33,15 +33,14 @@ class Stream:
     """A job that goes on from the progress saved in `checkpoint` whenever it is started.
 
     `read` returns the table that it maintains, as it stands. The job runs with its `settings`
-    wherever the session has none of its own. Its state is spread over `partitions`, by default
-    the session's shuffle partitions; Spark keeps the number of the first start for good.
+    wherever the session has none of its own. Its state is spread over the session's shuffle
+    partitions, and Spark keeps the number of the first start for good.
     """
 
     writer: DataStreamWriter
     checkpoint: Folder
     read: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
-    partitions: int | None = None
 
     def catch_up(self) -> StreamingQuery:
         """Process everything that has arrived, and return the stopped query with its progress."""
@@ -58,20 +57,5 @@ class Stream:
         # A query copies the session's settings as it starts, so they are needed only until then.
         with _STARTING:
             settings = {key: spark.conf.get(key, value) for key, value in self.settings.items()}
-            if self.partitions:
-                settings["spark.sql.shuffle.partitions"] = str(self.partitions)
             with changed_settings(spark, settings):
                 return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
-
-
-def read_inbox(
-    spark: SparkSession, folder: str, table: SourceTable, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files landing in `folder`, oldest first, in the declared columns."""
-    return (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
-        # Spark would otherwise pass over a file that is dated a week before the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-    )
