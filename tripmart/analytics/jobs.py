@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.analytics import customers, demand, estimates, fares, network, rebookings, trips
+from tripmart.analytics import customers, demand, estimates, fares, network, pace, rebookings, trips
 from tripmart.sources.parquet import read_table, read_tables
 
 FLIGHTS, STAYS = "flight_bookings", "hotel_bookings"
@@ -36,6 +36,17 @@ def flight_connections(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.connections(read_table(spark, source_dir, FLIGHTS))
 
 
+def origin_destination_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand and revenue from true origin to final destination, over connecting flights."""
+    return trips.journey_demand(read_table(spark, source_dir, FLIGHTS))
+
+
+def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bookings stood on the books for each travel month, day by day."""
+    tables = read_tables(spark, source_dir, FLIGHTS, STAYS, FLIGHT_CHANGES, STAY_CHANGES)
+    return pace.booking_pace(*tables)
+
+
 def daily_volume_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """A gap-free daily series with moving volume, moving price and year-to-date revenue."""
     return demand.volume_trend(*read_tables(spark, source_dir, FLIGHTS, STAYS))

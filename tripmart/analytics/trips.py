@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import timetable
 from tripmart.functions.measures import stay_nights, sum_or_zero
-from tripmart.operators.ranges import distinct_with_successor
+from tripmart.operators.ranges import distinct_with_successor, with_total_before
+from tripmart.storage.scratch import materialize
 
 SECONDS_PER_DAY = 86_400
 MAX_LAYOVER_SECONDS = SECONDS_PER_DAY
@@ -59,25 +60,70 @@ def connections(flights: DataFrame) -> DataFrame:
     doesn't simply fly back. Legs are ordered in ranges that may cut through a trip, so even a
     trip id shared by a large part of the table is spread over many tasks.
     """
-    onward = F.col("onward")
-    days_later = F.datediff(onward.departure_date, "departure_date").cast("bigint")
-    arrival = timetable.seconds_of_day(F.col("departure_time")) + F.col("minutes") * 60
-    leaving = days_later * SECONDS_PER_DAY + timetable.seconds_of_day(onward.departure_time)
-    layover = leaving - arrival
+    layover = (F.avg(_layover_seconds()) / 60).alias("avg_layover_minutes")
     return (
         distinct_with_successor(flights, _legs, "onward")
-        .where(
-            (onward.trip_id == F.col("trip_id"))
-            & (onward.airport_src == F.col("airport_dst"))
-            & (onward.airport_dst != F.col("airport_src"))
-            & layover.between(0, MAX_LAYOVER_SECONDS)
-        )
+        .where(_connects())
         .groupBy(F.col("airport_dst").alias("airport_id"))
-        .agg(F.count("*").alias("connections"), (F.avg(layover) / 60).alias("avg_layover_minutes"))
+        .agg(F.count("*").alias("connections"), layover)
     )
 
 
-def _legs(flights: DataFrame) -> DataFrame:
+def journey_demand(flights: DataFrame) -> DataFrame:
+    """Journeys, travellers and revenue from true origin to final destination.
+
+    A journey is a chain of legs that connect. It is numbered by how many journeys end before it in
+    the order of all legs, which is cut into ranges as for `connections`.
+    """
+    seats = _legs(flights, "price")
+    order = seats.drop("price").columns
+    legs = seats.groupBy(*order).agg(F.count("*").alias("seats"), F.sum("price").alias("revenue"))
+    legs = distinct_with_successor(materialize(legs), lambda some: some, "onward")
+    legs = materialize(legs.withColumn("ends", F.when(_connects(), 0).otherwise(1)).drop("onward"))
+
+    departs = _departure_seconds(F.struct(*order))
+    leg = F.struct(departs.alias("departs"), *order, "seats")
+    minutes = (F.col("last.departs") - F.col("first.departs")) / 60 + F.col("last.minutes")
+    return (
+        with_total_before(legs, "journey", "ends", order)
+        .groupBy("journey")
+        .agg(F.min(leg).alias("first"), F.max(leg).alias("last"), F.sum("revenue").alias("revenue"))
+        .groupBy(
+            F.col("first.airport_src").alias("origin_airport_id"),
+            F.col("last.airport_dst").alias("destination_airport_id"),
+        )
+        .agg(
+            F.count("*").alias("journeys"),
+            F.count_if(F.col("first") == F.col("last")).alias("nonstop_journeys"),
+            F.sum("first.seats").alias("travellers"),
+            F.sum("revenue").alias("total_revenue"),
+            F.avg(minutes).alias("avg_journey_minutes"),
+        )
+    )
+
+
+def _connects() -> Column:
+    """Whether a leg connects to the `onward` one."""
+    onward = F.col("onward")
+    return (
+        (onward.trip_id == F.col("trip_id"))
+        & (onward.airport_src == F.col("airport_dst"))
+        & (onward.airport_dst != F.col("airport_src"))
+        & _layover_seconds().between(0, MAX_LAYOVER_SECONDS)
+    )
+
+
+def _layover_seconds() -> Column:
+    departs = _departure_seconds(F.struct("departure_date", "departure_time"))
+    return _departure_seconds(F.col("onward")) - departs - F.col("minutes") * 60
+
+
+def _departure_seconds(leg: Column) -> Column:
+    midnight = F.unix_date(leg.departure_date).cast("bigint") * SECONDS_PER_DAY
+    return midnight + timetable.seconds_of_day(leg.departure_time)
+
+
+def _legs(flights: DataFrame, *kept: str) -> DataFrame:
     """The leg of each seat with a readable timetable, its columns in the order legs are flown."""
     time, duration = F.col("departure_time"), F.col("flight_duration")
     return (
@@ -91,5 +137,6 @@ def _legs(flights: DataFrame) -> DataFrame:
             "airport_src",
             "airport_dst",
             timetable.duration_minutes(duration).alias("minutes"),
+            *kept,
         )
     )
