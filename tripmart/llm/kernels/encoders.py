@@ -9,17 +9,17 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, chain, filterfalse, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 
+from tripmart.llm.kernels.word_cache import WordCache
+
 # Gives the ids of each text, as little-endian unsigned 32-bit numbers.
 Encode = Callable[[Sequence[bytes]], list[bytes]]
 ID_BYTES = 4
 
-# The bound on the words whose ids a worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 650_000
 # The bound on a vocabulary file, since it is broadcast.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
@@ -50,7 +50,7 @@ def load_encoder(vocabulary: str) -> Encoder:
 class Encoder:
     """Encodes without begin, end or other added tokens, and without truncation or padding."""
 
-    # Whether the library puts a space before each text, which then stands in for the one at a split.
+    # Whether the library puts a space before each text, which stands in for the one at a split.
     adds_space = False
 
     def __init__(self, model: bytes) -> None:
@@ -109,31 +109,10 @@ class JsonEncoder(Encoder):
 
 
 class WordEncoder(JsonEncoder):
-    """For tokenizers that drop white space: a word is encoded once, and its ids are remembered.
-
-    Frequent words turn up early, so the first ones are kept. After many misses all are forgotten,
-    in case the language has changed.
-    """
+    """For tokenizers that drop white space: a word is encoded once, and its ids are remembered."""
 
     def start(self) -> Encode:
-        encode_words = self.start_library()
-        known: dict[bytes, bytes] = {}
-        misses = 0
-
-        def encode_text(text: bytes) -> bytes:
-            nonlocal misses
-            if misses > 10 * REMEMBERED_WORDS:
-                known.clear()
-                misses = 0
-            words = text.split()
-            new = list(set(filterfalse(known.__contains__, words)))
-            fresh = dict(zip(new, encode_words(new)))
-            misses += len(new)
-            if len(known) < REMEMBERED_WORDS:
-                known.update(fresh)
-            return b"".join(map(fresh.get, words, map(known.get, words)))
-
-        return lambda texts: list(map(encode_text, texts))
+        return WordCache(self.start_library()).encode
 
 
 def _decoded(texts: Sequence[bytes]) -> list[str]:

@@ -100,17 +100,28 @@ class Words:
         """For each word, how many words its text has from there on."""
         return self.firsts[1:][self.rows] - np.arange(len(self))
 
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The bytes of the chosen words."""
+        edges = np.append(np.column_stack([self.starts[chosen], self.ends[chosen]]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(chosen), buffers)
+        return with_gaps.take(2 * np.arange(len(chosen)))
+
     def names(self) -> np.ndarray:
         """The name of each word. Words of usual length are read eight bytes at a time."""
+        names = (self.ends - self.starts).astype(np.uint64)
+        for chosen, part in self.eights(_LONGEST_USUAL_WORD):
+            names[chosen] = pair_names(names[chosen], part)
+        for word in np.flatnonzero(self.ends - self.starts > _LONGEST_USUAL_WORD):
+            names[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return names
+
+    def eights(self, limit: int) -> Iterator[tuple[np.ndarray | slice, np.ndarray]]:
+        """For each eight of the first `limit` bytes: the words that reach them, and their bytes."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
         lengths = self.ends - self.starts
-        names, unread = lengths.astype(np.uint64), slice(None)
-        for done in range(0, _LONGEST_USUAL_WORD, 8):
-            mask = _BYTE_MASKS[np.minimum(lengths[unread] - done, 8)]
-            part = eight_bytes_at[self.starts[unread] + done] & mask
-            names[unread] = pair_names(names[unread], part)
-            unread = np.flatnonzero(lengths > done + 8)
-        for word in unread:
-            names[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return names
+        for done in range(0, limit, 8):
+            chosen = np.flatnonzero(lengths > done) if done else slice(None)
+            mask = _BYTE_MASKS[np.minimum(lengths[chosen] - done, 8)]
+            yield chosen, eight_bytes_at[self.starts[chosen] + done] & mask
