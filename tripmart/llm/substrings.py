@@ -84,7 +84,7 @@ def _cleared_windows(symbols: DataFrame) -> DataFrame:
 
 
 def _suspect_windows(texts: DataFrame, cleared: DataFrame, window: int) -> DataFrame:
-    """Name each window that isn't cleared. It is `beaten` if its own batch has it earlier."""
+    """The `_distinct_windows` of each document, leaving out those that are cleared."""
 
     def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -93,26 +93,47 @@ def _suspect_windows(texts: DataFrame, cleared: DataFrame, window: int) -> DataF
             spans, shift = spans.to_numpy(), words.firsts[rows]
             is_cleared = covered(len(words), shift + (spans >> 32), shift + (spans & 0xFFFFFFFF))
             starts = np.flatnonzero(~is_cleared & (words.remaining() >= window))
-
-            names, rows = words.names(), words.rows[starts]
-            name = window_names(names, starts, window, seed=1).view(np.int64)
-            check = window_names(names, starts, window, seed=2).astype(np.int32)
-            beaten = _has_earlier(name, check, batch["doc_id"].to_numpy()[rows])
-            start = (starts - words.firsts[rows]).astype(np.int32)
-            yield _keyed(batch, rows, name=name, check=check, start=start, beaten=beaten)
+            if len(starts):
+                yield _distinct_windows(batch, words, starts, window)
 
     texts, found = attach(keyed_texts(texts), cleared)
-    schema = "doc_id bigint, variant int, name bigint, check int, start int, beaten boolean"
-    return texts.select(*KEY, "text", f"{found}.cleared").mapInArrow(name_windows, schema)
+    return texts.select(*KEY, "text", f"{found}.cleared").mapInArrow(
+        name_windows,
+        "doc_id bigint, variant int, name bigint, check int,"
+        " start int, later_starts array<int>, beaten boolean",
+    )
+
 
+def _distinct_windows(
+    batch: pa.RecordBatch, words: Words, starts: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """One row per document and window `name`. It is `beaten` if a smaller id here has it."""
+    names, rows = words.names(), words.rows[starts]
+    name = window_names(names, starts, window, seed=1).view(np.int64)
+    check = window_names(names, starts, window, seed=2).astype(np.int32)
+    doc_id, start = batch["doc_id"].to_numpy()[rows], (starts - words.firsts[rows]).astype(np.int32)
 
-def _has_earlier(name: np.ndarray, check: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-    """Which windows equal the one with the smallest id among those of their `name`."""
-    order = np.argsort(doc_id, kind="stable")
-    _, firsts, groups = np.unique(name[order], return_index=True, return_inverse=True)
-    leader = np.empty_like(order)
-    leader[order] = order[firsts[groups]]
-    return (check == check[leader]) & (doc_id > doc_id[leader])
+    order = np.lexsort((doc_id, name))
+    name, check, doc_id, rows, start = (
+        field[order] for field in (name, check, doc_id, rows, start)
+    )
+    opens_name = np.append(True, (name[1:] != name[:-1]) | (check[1:] != check[:-1]))
+    opens_row = opens_name | np.append(True, rows[1:] != rows[:-1])
+    beaten = doc_id > doc_id[opens_name][np.cumsum(opens_name) - 1]
+    later_starts = listed(opens_row.sum(), np.cumsum(opens_row)[~opens_row] - 1, start[~opens_row])
+
+    # In the order of the texts, ids and starts compress well in the shuffle.
+    in_text_order = np.argsort(order[opens_row])
+    first = np.flatnonzero(opens_row)[in_text_order]
+    return _keyed(
+        batch,
+        rows[first],
+        name=name[first],
+        check=check[first],
+        start=start[first],
+        later_starts=later_starts.take(in_text_order),
+        beaten=beaten[first],
+    )
 
 
 def _repeated_windows(suspects: DataFrame) -> DataFrame:
@@ -122,6 +143,7 @@ def _repeated_windows(suspects: DataFrame) -> DataFrame:
     return (
         suspects.withColumn("earliest", F.min("doc_id").over(rivals))
         .where(F.col("beaten") | (F.col("doc_id") > F.col("earliest")))
+        .withColumn("start", F.explode(F.array_append("later_starts", F.col("start"))))
         .groupBy(*KEY)
         .agg(F.collect_set("start").alias("starts"))
     )
