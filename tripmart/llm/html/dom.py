@@ -31,6 +31,8 @@ _ENDS = {
 }
 _NAMING_ATTRIBUTES = frozenset("class id role itemprop aria-label".split())
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read numbers of thousands of digits. No character has one of over a hundred.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -49,7 +51,7 @@ class Node:
 def parse(html: str | None) -> list[Node]:
     """The nodes in page order, the root first. Broken markup is read as far as it makes sense."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(_ENDLESS_REFERENCE.sub("&#0", html or ""))
     builder.close()
     builder.end_block()
     return builder.nodes
@@ -122,7 +124,9 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._texts).split()):
             parent = self._open[-1][1]
             links = min(self._link_chars, len(text))
-            self.nodes.append(Node(parent, self.nodes[parent].tag, self._inline_tokens, text, links))
+            self.nodes.append(
+                Node(parent, self.nodes[parent].tag, self._inline_tokens, text, links)
+            )
         self._texts, self._inline_tokens, self._link_chars = [], frozenset(), 0
 
 

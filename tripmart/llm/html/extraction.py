@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.html.features import Forest, feature_matrix
 from tripmart.llm.html.model import NodeModel, fit_node_model, training_pages
-from tripmart.llm.kernels.words import byte_slices, listed
+from tripmart.llm.kernels.words import byte_slices, decoded, listed
 
 
 def extract_main_text(pages: DataFrame, model: NodeModel | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 
 
 def _main_texts(html: pa.Array, model: NodeModel) -> pa.Array:
-    forest = Forest(html.to_pylist())
+    forest = Forest(decoded(html))
     kept = np.flatnonzero(decode(forest, model.log_odds(feature_matrix(forest))) & forest.is_text)
     blocks = pa.array([forest.nodes[at].text for at in kept], pa.string())
     return pc.binary_join(listed(len(html), forest.page[kept], blocks), "\n")

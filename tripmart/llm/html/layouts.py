@@ -29,6 +29,7 @@ class _Site:
         self.main_blocks: list[str] = []
         self.uses_tags = self.dice.choice([0.0, 0.6, 1.0])
         self.uses_names = self.dice.choice([0.0, 0.7, 1.0, 1.0])
+        self.is_tabular = not self.uses_tags and self.chance(0.3)
         self.paragraph_words = self.dice.choice([12, 60, 60, 120, 300])
 
     def page(self) -> str:
@@ -37,11 +38,12 @@ class _Site:
         if self.chance(0.6):
             column = self.part("main", ARTICLE_TOKENS, column)
         columns = [self.perhaps(0.25, self.sidebar), column, self.perhaps(0.4, self.sidebar)]
-        if not self.uses_tags and self.chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         top = self.shuffled((0.3, self.notice), (0.6, self.masthead), (0.6, self.links))
         bottom = self.shuffled((0.9, self.footer), (0.25, self.notice))
         body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        if self.is_tabular:
+            rows = ("<tr><td>" + "</td><td>".join(cells) for cells in ([top], columns, [bottom]))
+            body = f"<table>{'</td></tr>'.join(rows)}</table>"
         if self.chance(0.04):
             body = f"<form><input type=hidden>{body}</form>"
         return f"<html><head><title>{self.words(2, 8)}</title></head><body>{body}</body></html>"
@@ -61,11 +63,11 @@ class _Site:
         return self.part("article", ARTICLE_TOKENS, head + body)
 
     def section(self) -> str:
-        style = self.dice.choices(["p", "div", "breaks"], [18, 1, 1])[0]
+        style = self.dice.choices(["p", "div", "span"], [18, 1, 1])[0]
 
         def paragraph() -> str:
             text = self.prose(1, self.dice.choice([6, *[self.paragraph_words] * 5]))
-            return self.kept("span", text) + "<br><br>" if style == "breaks" else self.kept(style, text)
+            return self.kept(style, text) + "<br><br>" * (style == "span")
 
         def items() -> str:
             return f"<ul>{self.several(2, 6, lambda: self.kept('li', self.phrase(1, 20)))}</ul>"
@@ -85,7 +87,7 @@ class _Site:
             items: 4,
             table: 2,
             lambda: self.named(self.dice.choice(["div", "p"]), FRAME_TOKENS, self.prose(1, 40)): 2,
-            lambda: self.named("div", FRAME_TOKENS, f"<p>{self.prose(3, 60)}</p>"): 2,
+            lambda: self.named("div", FRAME_TOKENS | COMMENT_TOKENS, self.blurb()): 3,
             lambda: f"<{(tag := self.dice.choice(['aside', 'footer']))}>{self.blurb()}</{tag}>": 2,
             self.form: 1,
         }
@@ -106,12 +108,16 @@ class _Site:
 
     def sidebar(self) -> str:
         parts = (0.6, self.blurb), (0.6, self.links), (0.3, self.teasers), (0.3, self.notice)
-        return self.part("aside", FRAME_TOKENS, self.perhaps(0.5, self.title) + self.shuffled(*parts))
+        return self.part(
+            "aside", FRAME_TOKENS, self.perhaps(0.5, self.title) + self.shuffled(*parts)
+        )
 
     def links(self) -> str:
         longest = self.dice.choice([1, 3, 10])
         if self.chance(0.3):
-            return self.part("nav", FRAME_TOKENS, self.several(2, 8, lambda: self.link(1, 3) + " | "))
+            return self.part(
+                "nav", FRAME_TOKENS, self.several(2, 8, lambda: self.link(1, 3) + " | ")
+            )
         items = self.several(1, 9, lambda: f"<li>{self.link(1, longest)}</li>")
         return self.part("nav", FRAME_TOKENS, f"{self.perhaps(0.2, self.title)}<ul>{items}</ul>")
 
@@ -132,15 +138,19 @@ class _Site:
         return self.part("aside", FRAME_TOKENS, self.perhaps(0.6, self.title) + cards)
 
     def comments(self) -> str:
-        said = self.dice.choice(["<p>{}</p>", self.part("div", ARTICLE_TOKENS, "<p>{}</p>")])
-        signed = self.dice.choice(["<b>{}</b>", "<div>{}</div>", "<h4>{}</h4>", "<a>{}</a>"])
+        said = self.dice.choice(["<p>{1}</p>", self.part("div", ARTICLE_TOKENS, "<p>{1}</p>")])
+        signed = self.dice.choice(["", "", "<b>{0}</b>", "<div>{0}</div>", "<h4>{0}</h4>"])
         entry = self.part(self.dice.choice(["article", "div", "li"]), COMMENT_TOKENS, signed + said)
-        longest = self.dice.choice([20, 60, 150])
+        entry = signed + said if self.chance(0.25) else entry
+        longest = self.dice.choice([20, 60, 150, 300])
         entries = self.several(1, 8, lambda: entry.format(self.words(1, 4), self.prose(2, longest)))
         inside = self.perhaps(0.7, self.title) + entries + self.perhaps(0.3, self.form)
         return self.part("section", COMMENT_TOKENS, inside)
 
     def blurb(self) -> str:
+        """Text outside the article, which now and then reads just like one."""
+        if self.chance(0.12):
+            return self.several(1, 5, lambda: f"<p>{self.prose(10, 2 * self.paragraph_words)}</p>")
         text = self.prose(1, self.dice.choice([12, 30, 80]))
         return f"<p>{text}</p>" if self.chance(0.6) else text + " "
 
@@ -162,6 +172,8 @@ class _Site:
 
     def part(self, tag: str, names: Collection[str], inside: str) -> str:
         """An element that says what it is by its tag, by its name, by both or not at all."""
+        if self.is_tabular and tag in ("header", "nav", "article", "footer") and self.chance(0.6):
+            return f"<hr>{inside}<hr>"
         tag = tag if self.chance(self.uses_tags) else "div"
         needs_name = 1.0 if tag in ("div", "section", "li") else 0.5
         if self.chance(self.uses_names * needs_name):

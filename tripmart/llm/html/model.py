@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.html.features import Forest, feature_matrix, node_features
 from tripmart.llm.html.layouts import made_up_page
-from tripmart.llm.kernels.words import byte_slices
+from tripmart.llm.kernels.words import byte_slices, decoded
 from tripmart.storage.scratch import Steps, scratch_folder
 
 # The bounds on the training set. Extraction itself takes every page, of any size.
@@ -60,7 +60,7 @@ def training_pages(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_declared_text(html) for html in batch["html"].to_pylist()]
+            texts = [_declared_text(html) for html in decoded(batch["html"])]
             yield batch.append_column("text", pa.array(texts, pa.string())).drop_null()
 
     def make_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +87,11 @@ def fit_node_model(labelled: DataFrame, trees: int = 24, depth: int = 7) -> Node
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in byte_slices(batch["html"]):
-                forest = Forest(batch["html"][rows].to_pylist())
-                lines = [set((text or "").split("\n")) for text in batch["text"][rows].to_pylist()]
-                is_main = [node.text in lines[page] for node, page in zip(forest.nodes, forest.page)]
+                forest = Forest(decoded(batch["html"][rows]))
+                lines = [set(text.split("\n")) for text in decoded(batch["text"][rows])]
+                is_main = [
+                    node.text in lines[page] for node, page in zip(forest.nodes, forest.page)
+                ]
                 label = forest.below(forest.is_text & is_main) > 0
                 columns = {"features": list(feature_matrix(forest)), "label": label.astype(float)}
                 yield pa.record_batch(columns)
