@@ -7,7 +7,6 @@ describes what a page says rather than its frame. Only built-in functions are us
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -36,10 +35,8 @@ class SpotSigs:
         lists and other languages are told apart too. A null or blank text has no signature.
         """
         tokens = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        found = let(
-            let(tokens, self._spots),
-            lambda spots: F.when(F.size(spots) > 0, spots).otherwise(let(words(text), self._chains)),
-        )
+        spots, chains = let(tokens, self._spots), let(words(text), self._chains)
+        found = let(spots, lambda some: F.when(F.size(some) > 0, some).otherwise(chains))
         return F.sort_array(F.array_distinct(found))
 
     def _spots(self, tokens: Column) -> Column:
@@ -98,7 +95,7 @@ def matching_fingerprints(
     `representative`, the smallest `doc_id` with the same signatures. A row without signatures or
     without an id matches nothing and stands for itself.
 
-    Sets are partitioned by length so that partners lie in the same or the next partition. There
+    Sets are partitioned by length so that partners lie in a few neighbouring partitions. There
     they meet through their rarest signatures, and only if the rest of both could still suffice.
     """
     threshold = Threshold(similarity)
@@ -113,11 +110,9 @@ def matching_fingerprints(
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         postings = _postings(steps, sets, threshold)
-        own_and_next = F.array(F.col("partition"), F.col("partition") + 1)
-        probes = postings.withColumn("partition", F.explode(own_and_next))
         one = sets.select("set_id", "leader", "signatures")
         pairs = (
-            candidate_pairs(probes, postings, ["partition", "signature"], threshold)
+            candidate_pairs(postings, postings, "signature", threshold)
             .join(one, "set_id")
             .join(one.toDF("other_id", "other", "other_signatures"), "other_id")
             .select(
@@ -134,20 +129,17 @@ def matching_fingerprints(
 
 
 def _postings(steps: Steps, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """List each set in its length `partition`, under the signatures that can be a first match."""
+    """List each set under the signatures that can be a first match."""
     items = sets.select(
         "set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature")
     )
     shared = steps.store(items.groupBy("signature").count().where(F.col("count") > 1))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
-    # A little wider than the greatest ratio of two partners' lengths, to allow for rounding.
-    partition_width = 0.001 - math.log(threshold.similarity)
     return steps.store(
         items.join(shared, "signature")
         .withColumn("rest", F.row_number().over(common_first))
         .where(F.col("rest") >= threshold.least_overlap(F.col("size")))
         .select(
-            F.floor(F.log("size") / partition_width).alias("partition"),
             "signature",
             block_count(F.col("count")),
             "set_id",

@@ -89,7 +89,7 @@ def similar_pairs(
     with Steps() as steps:
         members, segments = _cut_sets(steps, docs, n, threshold, fragments)
         postings = _postings(steps, segments, threshold).withColumn("group", F.col("set_id"))
-        pairs = candidate_pairs(postings, postings, ["rank"], threshold)
+        pairs = candidate_pairs(postings, postings, "rank", threshold)
         links = steps.store(_verified(pairs, segments, threshold))
 
         leaders = steps.store(members.groupBy("set_id").agg(F.min("doc_id").alias("leader")))
@@ -240,7 +240,9 @@ def _postings(steps: Steps, segments: DataFrame, threshold: Threshold) -> DataFr
     prefix_length = F.col("rest") - threshold.least_overlap(F.col("size")) + 1
     postings = (
         segments.where(prefix_length > 0)
-        .select("*", F.posexplode(F.slice("ranks", 1, prefix_length.cast("int"))).alias("at", "rank"))
+        .select(
+            "*", F.posexplode(F.slice("ranks", 1, prefix_length.cast("int"))).alias("at", "rank")
+        )
         .select("rank", "set_id", "size", (F.col("rest") - F.col("at")).alias("rest"))
     )
     centrality = (F.col("rest") / F.col("size")).alias("centrality")
@@ -282,7 +284,7 @@ def _pairs_across(
         .where(F.col("groups") > 1)
     )
     outsiders = postings.join(divided, "rank").where(F.col("group") != F.col("largest"))
-    return candidate_pairs(outsiders, postings, ["rank"], threshold)
+    return candidate_pairs(outsiders, postings, "rank", threshold)
 
 
 def _verified(pairs: DataFrame, segments: DataFrame, threshold: Threshold) -> DataFrame:

@@ -6,7 +6,7 @@ exactly on one counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # A list that is longer than this is shared out over tasks in blocks of this many sets.
 SETS_PER_BLOCK = 256
+# So many length partitions lie between a set and its longest possible partner.
+_PARTITIONS_PER_RATIO = 4
 
 
 class Threshold:
@@ -33,28 +35,43 @@ class Threshold:
         """How many items a set of `size` shares with any set that is similar enough."""
         return F.ceil(size.cast("bigint") * self._part / self._whole)
 
+    def longest_partner(self, size: Column, overlap: Column) -> Column:
+        """How large a set can be and still be similar enough, given this `overlap`."""
+        return F.floor(overlap.cast("bigint") * self._whole / self._part) + overlap - size
+
+    def length_partition(self, size: Column) -> Column:
+        """Partitions grow by a fixed factor, so every set has its partners in equally few."""
+        width = max(-math.log(self.similarity) / _PARTITIONS_PER_RATIO, 0.001)
+        return F.floor(F.log1p(size) / width)
+
 
 def candidate_pairs(
-    probes: DataFrame, postings: DataFrame, key: Sequence[str], threshold: Threshold
+    probes: DataFrame, postings: DataFrame, item: str, threshold: Threshold
 ) -> DataFrame:
     """The distinct pairs `set_id` < `other_id` that meet in a list and may reach the threshold.
 
-    Both sides have the list's `key` and its number of `blocks`, and `set_id`, `size`, `group` and
+    Both sides have the list's `item` and its number of `blocks`, and `set_id`, `size`, `group` and
     `rest`: how many of the set's items come at or after the listed one in the global order. At
-    the first item that two sets share, the smaller `rest` bounds their overlap. Sets of the same
-    `group` aren't paired.
+    the first item that two sets share, the smaller `rest` bounds their overlap.
+
+    Lists are partitioned by set length, and a probe visits only the lengths that its own `rest`
+    still allows. Sets of the same `group` aren't paired.
     """
+    size, rest = F.col("size"), F.col("rest")
+    shortest, longest = threshold.least_overlap(size), threshold.longest_partner(size, rest)
+    lengths = F.sequence(threshold.length_partition(shortest), threshold.length_partition(longest))
+    probes = probes.withColumn("partition", F.explode(lengths))
     probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     postings = postings.select(
-        *key,
+        item,
+        threshold.length_partition(size).alias("partition"),
         F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"),
         F.struct("set_id", "size", "group", "rest").alias("other"),
     )
-    at_most = F.least("rest", "other.rest")
     return (
-        probes.join(postings, [*key, "block"])
+        probes.join(postings, [item, "partition", "block"])
         .where(F.col("group") != F.col("other.group"))
-        .where(threshold.is_met(at_most, F.col("size"), F.col("other.size")))
+        .where(threshold.is_met(F.least(rest, "other.rest"), size, F.col("other.size")))
         .select(
             F.least("set_id", "other.set_id").alias("set_id"),
             F.greatest("set_id", "other.set_id").alias("other_id"),
