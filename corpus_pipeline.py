@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.8 over five-word shingles, keep the first."""
+    """Of documents linked by a similarity of 0.8 over five-word shingles, keep the first."""
     return drop_near_duplicates(docs)
 
 

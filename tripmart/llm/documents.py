@@ -41,7 +41,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def attach(
     docs: DataFrame, facts: DataFrame, how: str = "left", content: Sequence[str] = ("text",)
 ) -> tuple[DataFrame, str]:
-    """Join `facts` to `docs` by `KEY`, as one struct column. Returns the rows and that column's name."""
+    """Join `facts` to `docs` by `KEY`, as one struct column. Returns the rows and its name."""
     name, key = unused_name(docs, "facts"), unused_name(docs, "key")
     others = [column for column in facts.columns if column not in KEY]
     packed = facts.select(F.struct(*KEY).alias(key), F.struct(*others).alias(name))

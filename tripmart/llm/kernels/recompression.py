@@ -51,7 +51,8 @@ def high_symbols(words: Words, min_words: int, max_context: int) -> Symbols:
         found.append(symbols.at(fits & is_high & ~has_high_part))
         if not (fits & ~is_high).any():
             break
-        symbols, first, last = _name_pairs(symbols, step) if step % 2 else _name_runs(symbols, names)
+        level = _name_pairs(symbols, step) if step % 2 else _name_runs(symbols, names)
+        symbols, first, last = level
         has_high_part, step = is_high[first] | is_high[last], step + 1
 
     symbols = Symbols(*map(np.concatenate, zip(*found)))

@@ -64,7 +64,9 @@ def token_pieces(
             pieces = []
             for row, parts in groupby(encoded_parts(encoder.value, batch["text"]), itemgetter(0)):
                 ids = b"".join(part for _, part in parts) + end
-                pieces += [(row, at // step, ids[at : at + step]) for at in range(0, len(ids), step)]
+                pieces += [
+                    (row, at // step, ids[at : at + step]) for at in range(0, len(ids), step)
+                ]
             rows, numbers, ids = map(list, zip(*pieces))
             columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), pa.array(ids)]
             yield pa.record_batch(columns, ["doc_id", "piece", "ids"])

@@ -67,7 +67,7 @@ def judge_quality(
 ) -> DataFrame:
     """Add the `text_counts` of `text`, the names of the `failed_rules`, and `kept`.
 
-    Each row is judged alone, so repeated rows fare alike. A null or empty text has only zero counts.
+    Each row is judged alone, so repeated rows fare alike. A null or empty text counts zero.
     """
 
     def verdict(counts: Column) -> Column:
@@ -153,6 +153,8 @@ def _words_in_repeats(hashes: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    windows = F.transform(
+        hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))
+    )
     covered = let(let(F.sort_array(windows), repeated_starts), words_covered)
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)

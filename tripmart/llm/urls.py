@@ -45,7 +45,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             F.col("listed_on").cast("date").alias("day"),
             F.struct(priority.alias("priority"), expiry.alias("expiry")).alias("entry"),
         )
-        .where(F.col("key").rlike("^[^/]") & F.col("day").isNotNull() & (F.col("entry.priority") > 0))
+        .where(
+            F.col("key").rlike("^[^/]") & F.col("day").isNotNull() & (F.col("entry.priority") > 0)
+        )
         .groupBy("list_name", F.col("key").alias("pattern"), "day")
         .agg(F.max("entry").alias("entry"))
     )
