@@ -26,7 +26,7 @@ MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 # One space between two visible ASCII characters. No token spans it from the left.
 _SAFE_SPACE = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 # A made-up text that shows whether a tokenizer can be split as its encoder assumes.
-_PROBE = "It's  a test: 12 34 of\tthe ΟΔΟΣ,\r\nof the café 's 東京 . (x) <s> y\n".encode()
+_PROBE = "It's  a test: 12 34 of\tthe ΟΔΟΣ,\r\nof the café 's 東京 . (x) <s> y, z.\n".encode()
 
 
 def load_encoder(vocabulary: str) -> Encoder:
@@ -109,7 +109,7 @@ class JsonEncoder(Encoder):
 
 
 class WordEncoder(JsonEncoder):
-    """For tokenizers that drop white space: a word is encoded once, and its ids are remembered."""
+    """For tokenizers that drop white space and split off punctuation: words are encoded once."""
 
     def start(self) -> Encode:
         return WordCache(self.start_library()).encode

@@ -7,7 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tripmart.llm.kernels.words import Words, pair_names
 
@@ -15,19 +14,21 @@ from tripmart.llm.kernels.words import Words, pair_names
 SLOTS = 2**21
 WORD_BYTES, WORD_IDS = 24, 10
 
-# A rare word that is put between new words, so that one call encodes them all.
-_SEPARATOR = b"`"
+# The library is quickest on short texts, so new words are put in lines, with a rare word between.
+_SEPARATOR = b" ` "
+_WORDS_PER_LINE = 64
 
 
 class WordCache:
     """A table of fixed size in which each word has one slot, taken from whatever held it before.
 
-    Slots keep the word's own bytes, so a hit is never a mere hash collision.
+    Slots keep the word's own bytes, so a hit is never a mere hash collision. Full stops and
+    commas are looked up apart from the word before them, which leaves far fewer distinct words.
     """
 
     def __init__(self, encode: Callable[[Sequence[bytes]], list[bytes]]) -> None:
         self._encode = encode
-        self._separator_ids = self._ids_of(_SEPARATOR)
+        self._separator_ids = _as_ids(encode([_SEPARATOR]))
         self._lengths = np.zeros(SLOTS, np.uint8)
         self._spellings = np.zeros((SLOTS, WORD_BYTES // 8), np.uint64)
         self._counts = np.zeros(SLOTS, np.uint8)
@@ -35,7 +36,7 @@ class WordCache:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text's words, one after another."""
-        words = Words(pa.array(texts, pa.large_binary()))
+        words = Words(pa.array(texts, pa.large_binary()), stops_apart=True)
         lengths = words.ends - words.starts
         spellings = np.zeros((len(words), WORD_BYTES // 8), np.uint64)
         hashes = np.zeros(len(words), np.uint64)
@@ -64,19 +65,31 @@ class WordCache:
         return [ids[start:end].tobytes() for start, end in pairwise(bounds[words.firsts])]
 
     def _encoded(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words, and how many each has. If the separator is unclear, one by one."""
-        glue = pa.scalar(b" %b " % _SEPARATOR, spelled.type)
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(spelled)], spelled), glue)[0]
-        ids = self._ids_of(text.as_py())
+        """The ids of some words, and how many each has. The library sees each distinct one once."""
+        spelled = spelled.dictionary_encode()
+        distinct, which = spelled.dictionary.to_numpy(False).tolist(), spelled.indices.to_numpy()
+        ids, counts = self._together(distinct) or self._one_by_one(distinct)
+        return ids[_runs((np.cumsum(counts) - counts)[which], counts[which])], counts[which]
+
+    def _together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Encode words in lines, unless the separators can't be told from them afterwards."""
+        lines = [
+            _SEPARATOR.join(words[at : at + _WORDS_PER_LINE]) + _SEPARATOR
+            for at in range(0, len(words), _WORDS_PER_LINE)
+        ]
+        ids = _as_ids(self._encode(lines))
         cuts = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(self._separator_ids) == 1 and len(cuts) == len(spelled) - 1:
-            return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
-        each = self._encode(spelled.to_pylist())
-        sizes = np.fromiter(map(len, each), np.int64)
-        return np.frombuffer(b"".join(each), "<u4"), sizes // ids.itemsize
-
-    def _ids_of(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(self._encode([text])[0], "<u4")
+        if len(self._separator_ids) != 1 or len(cuts) != len(words):
+            return None
+        return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
+
+    def _one_by_one(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        each = self._encode(words)
+        return _as_ids(each), np.fromiter(map(len, each), np.int64) // self._ids.itemsize
+
+
+def _as_ids(encoded: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(encoded), "<u4")
 
 
 def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -50,6 +50,12 @@ def by_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as Python strings, with null as empty and broken UTF-8 replaced."""
+    raw = texts.cast(pa.large_binary()).fill_null(b"")
+    return [text.decode(errors="replace") for text in raw.to_pylist()]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each of `size` positions, whether it lies in one of the spans [start, end)."""
     changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -73,9 +79,10 @@ class Words:
 
     Word i is `data[starts[i]:ends[i]]` and belongs to text `rows[i]`. Text r has the words from
     `firsts[r]` up to `firsts[r + 1]`, and the bytes from `offsets[r]` up to `offsets[r + 1]`.
+    With `stops_apart`, a full stop or comma after one of a-z begins a new word.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, stops_apart: bool = False) -> None:
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -86,6 +93,9 @@ class Words:
         solid[1:-1] = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         inside = solid[:-1] & solid[1:]
         inside[self.offsets] = False
+        if stops_apart:
+            stops = np.flatnonzero((self.data == ord(".")) | (self.data == ord(",")))
+            inside[stops] &= (self.data[stops - 1] < ord("a")) | (self.data[stops - 1] > ord("z"))
         self.starts = np.flatnonzero(solid[1:] & ~inside)
         self.ends = np.flatnonzero(solid[:-1] & ~inside)
 
