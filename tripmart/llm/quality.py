@@ -53,6 +53,7 @@ RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", per="n_words", at_least=2, at_most=15),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.25),
+    Rule("stutter", "n_stutter_words", per="n_words", at_most=0.5),
     Rule("few_letters", "n_lettered_words", per="n_words", at_least=0.6),
     Rule("shouting", "n_shouted_words", per="n_words", at_most=0.5),
     Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.02, from_words=50),
@@ -92,6 +93,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 
     - `n_words`, and `word_chars`, their code points. `n_symbols`: the characters `#*$%&|<>`.
     - `n_repeat_words`: words in a window of five that the text has twice or more.
+    - `n_stutter_words`: words that equal the one before them.
     - `n_stop_words`, `n_lettered_words` (with a letter), `n_shouted_words` (two capitals first).
     - `n_lines` that hold a word; of these `n_dup_lines` equal an earlier one, `n_bullet_lines`
       begin with a bullet, and `n_ellipsis_lines` trail off.
@@ -108,6 +110,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "word_chars": F.length(F.concat_ws("", found)),
             "n_symbols": count("[#*$%&|<>]"),
             "n_repeat_words": let(_window_hashes(found), _words_in_repeats),
+            "n_stutter_words": F.size(F.filter(found, lambda w, at: w == F.get(found, at - 1))),
             "n_stop_words": F.size(F.filter(found, lambda word: word.isin(_spellings(stop_words)))),
             "n_lettered_words": count(rf"\p{{L}}[^{BLANKS}]*+"),
             "n_shouted_words": count(rf"\p{{Lu}}(?<![^{BLANKS}].)\p{{Lu}}"),
