@@ -208,8 +208,9 @@ def fct_flight_bookings(
     looked_up = _run_together(
         [dim_customer, dim_airline, dim_aircraft, dim_airport], spark, source_dir, warehouse_dir
     )
-    rows = facts.flight_fact(read_table(spark, source_dir, "flight_bookings"), *looked_up)
-    return _store(rows, warehouse_dir, "fct_flight_bookings")
+    bookings = read_table(spark, source_dir, "flight_bookings")
+    rows = facts.flight_fact(bookings, *looked_up)
+    return _store_fact(rows, bookings, warehouse_dir, "fct_flight_bookings")
 
 
 def fct_hotel_bookings(
@@ -218,8 +219,9 @@ def fct_hotel_bookings(
     """Rebuild the hotel fact together with the dimensions that it looks up."""
     warehouse_dir = Warehouse(spark, warehouse_dir).location
     looked_up = _run_together([dim_customer, dim_hotel, dim_date], spark, source_dir, warehouse_dir)
-    rows = facts.hotel_fact(read_table(spark, source_dir, "hotel_bookings"), *looked_up)
-    return _store(rows, warehouse_dir, "fct_hotel_bookings")
+    bookings = read_table(spark, source_dir, "hotel_bookings")
+    rows = facts.hotel_fact(bookings, *looked_up)
+    return _store_fact(rows, bookings, warehouse_dir, "fct_hotel_bookings")
 
 
 def fct_daily_bookings(
@@ -287,7 +289,12 @@ def fct_daily_bookings_incremental(
 
 
 def _store(rows: DataFrame, warehouse_dir: str | None, name: str) -> DataFrame:
-    return months.read(months.store(Warehouse(rows.sparkSession, warehouse_dir).mart(name), rows))
+    return Warehouse(rows.sparkSession, warehouse_dir).mart(name).replace(rows).read()
+
+
+def _store_fact(rows: DataFrame, bookings: DataFrame, warehouse_dir: str, name: str) -> DataFrame:
+    table = Warehouse(rows.sparkSession, warehouse_dir).mart(name)
+    return months.read(months.store(table, rows, bookings))
 
 
 def _built(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:

@@ -66,9 +66,9 @@ def build_star(
 
     def store(name: str) -> None:
         build, inputs = _MODELS[name]
-        table = warehouse.mart(name)
+        table, given = warehouse.mart(name), [tables[source] for source in inputs]
         versions[name] = journal.table_step(
-            f"build_{name}", table, lambda: months.store(table, build(*map(tables.get, inputs)))
+            f"build_{name}", table, lambda: months.store(table, build(*given), given[0])
         )
         tables[name] = months.read(versions[name])
 
