@@ -24,7 +24,7 @@ from tripmart.storage.scratch import Steps, scratch_folder
 
 # The bounds on the training set. Extraction itself takes every page, of any size.
 CORPUS_PAGES = 150
-MADE_UP_PAGES = 1_000
+MADE_UP_PAGES = 3_000
 MAX_TRAINING_PAGE_BYTES = 1_000_000
 
 _TRAINING_TASKS = 6
@@ -81,7 +81,7 @@ def training_pages(
     return sample.mapInArrow(label, schema).union(seeds.mapInArrow(make_up, schema))
 
 
-def fit_node_model(labelled: DataFrame, trees: int = 24, depth: int = 7) -> NodeModel:
+def fit_node_model(labelled: DataFrame, trees: int = 16, depth: int = 10) -> NodeModel:
     """Fit on all rows given. A node is positive if it holds a block that is a line of `text`."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
