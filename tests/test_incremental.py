@@ -75,6 +75,20 @@ def test_daily_totals_are_stored_as_they_stood_after_each_month(spark, warehouse
     ]
 
 
+def test_a_batch_restates_only_the_days_that_it_touches(spark, warehouse):
+    old, new, other = (date(2025, month, 1) for month in (1, 2, 3))
+    days = enumerate([old, old, other, None])
+    stays = frame(
+        spark, "hotel_bookings", [{"trip_id": n, "check_in_date": day} for n, day in days]
+    )
+    moved = frame(spark, "hotel_booking_changes", [change(1, "update", 0, 4, check_in_date=new)])
+    totals = LiveDailyTotals(warehouse, frame(spark, "flight_bookings", []), stays)
+    totals.catch_up(frame(spark, "flight_booking_changes", []), moved)
+    april = date(2026, 4, 1)
+    restated = values(totals.totals.read(), "full_date", "restated_in")
+    assert restated == [(old, april), (new, april), (other, None), (None, None)]
+
+
 def test_daily_totals_find_old_values_without_a_shuffle(spark, odd_export, warehouse, as_if_large):
     full_load = read_tables(spark, odd_export, "flight_bookings", "hotel_bookings")
     feeds = read_tables(spark, odd_export, "flight_booking_changes", "hotel_booking_changes")
@@ -118,6 +132,14 @@ def test_merged_changes_reach_the_star_without_an_extract(spark, warehouse, tmp_
     assert revenues == [(date(2026, 5, 1), 10), (date(2026, 5, 2), 70), (date(2026, 5, 3), 5)]
 
 
+def test_changes_are_merged_again_after_a_full_load(spark, warehouse, tmp_path):
+    export = changed_export(tmp_path / "export", "flight")
+    for _ in range(2):
+        jobs.staging_load_one_table(spark, export, warehouse.location)
+        merged = jobs.flight_bookings_merge(spark, export, warehouse.location)
+        assert values(merged, "trip_id", "price") == [(1, 70), (3, 10), (4, 5)]
+
+
 def test_older_changes_in_a_later_refresh_alter_nothing(spark, warehouse, tmp_path):
     export = changed_export(tmp_path / "export", "hotel")
     jobs.warehouse_refresh_from_changes(spark, export, warehouse.location)

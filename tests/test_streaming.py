@@ -98,6 +98,7 @@ def test_each_start_takes_the_new_files_and_a_live_stream_goes_on(
         assert_matches_sql(result, recount, str(export))
     assert not (warehouse.root / "inbox").exists()
 
+    shutil.rmtree(export)
     for table in tables:
         pq.write_to_dataset(quarters(odd_export, table, 3, 4), tmp_path / "live" / table)
     stream = STREAMS[live](LiveStreams(warehouse, str(tmp_path / "live")))

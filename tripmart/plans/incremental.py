@@ -20,13 +20,14 @@ from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
 from tripmart.sources.feeds import month_received, pending_months, received_in
 from tripmart.sources.schemas import HOTEL_BOOKINGS
-from tripmart.storage.merged import LOADED, MergedTable
+from tripmart.storage.merged import CHANGED, LOADED, MergedTable
 from tripmart.storage.scratch import materialize, materialize_measured
 
 
 def catch_up(bookings: MergedTable, changes: DataFrame) -> None:
-    """Merge a change feed month by month, skipping the months that the table already has."""
-    merged = bookings.table.mark("months") or {}
+    """Merge a change feed month by month, skipping those merged since the last full load."""
+    stored = bookings.table.current()
+    merged = stored.marks.get("months", {}) if stored.row_count(CHANGED) else {}
     for month, size in pending_months(changes, merged).items():
         merged = {**merged, month: size}
         bookings.merge(revisions(received_in(changes, month)), {"months": merged})

@@ -37,13 +37,24 @@ class Input:
             self._records.create_record(role, {"location": folder.absolute()})
         elif self.location(role) != folder.absolute():
             raise ValueError(f"the {role} input {self.table.name} is at {self.location(role)}")
-        limits = {BACKFILL: None, LIVE: MAX_FILES_PER_BATCH, role: files}
-        return self._read(BACKFILL, limits[BACKFILL]).union(self._read(LIVE, limits[LIVE]))
-
-    def _read(self, role: str, files: int | None) -> DataFrame:
-        reader = self._records.spark.readStream.schema(self.table.schema)
+        backfill, live = (
+            self._read(folder, files) if each == role else self._read(self._earlier(each))
+            for each in (BACKFILL, LIVE)
+        )
+        return backfill.union(live)
+
+    def _earlier(self, role: str) -> Folder:
+        """The folder that has this role, or a pattern that matches nothing if there is none now."""
+        if location := self.location(role):
+            folder = Folder(self._records.spark, location)
+            if "*" in folder.name or folder.exists():
+                return folder
+        return self._records / f"no-{role}-*"
+
+    def _read(self, folder: Folder, files: int | None = None) -> DataFrame:
+        reader = folder.spark.readStream.schema(self.table.schema)
         # Spark would otherwise pass over a file that is dated a week before the newest it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if files:
             reader = reader.option("maxFilesPerTrigger", min(files, MAX_FILES_PER_BATCH))
-        return reader.parquet(self.location(role) or (self._records / f"no-{role}-*").path)
+        return reader.parquet(folder.absolute())
