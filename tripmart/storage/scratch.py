@@ -42,10 +42,11 @@ class Steps:
     """The intermediate tables of one computation, which are removed when its block ends.
 
     Whatever leaves the block must not read them any more, so write it with `result`. The shuffle
-    files behind a table are released as soon as it is written.
+    files behind a table are released as soon as it is written. `settings` hold for each write.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
+        self._settings = {**_RELEASE_SHUFFLES, **(settings or {})}
         self._tables: list[tuple[DataFrame, Folder]] = []
 
     def __enter__(self) -> Steps:
@@ -57,7 +58,7 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, for the length of the block."""
         folder = scratch_folder(rows.sparkSession, "step")
-        with changed_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        with changed_settings(rows.sparkSession, self._settings):
             table = _written(rows, folder)
         self._tables.append((table, folder))
         return table
