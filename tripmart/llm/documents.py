@@ -17,6 +17,9 @@ from tripmart.operators.sizing import TINY_BYTES, estimated_bytes
 
 KEY = ("doc_id", "variant")
 
+# Both the executor and its Python workers keep the memory that their largest batch of texts took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 # Spark gives each task at least this much of a file, though text work pays on far smaller shares.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 

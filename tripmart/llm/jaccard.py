@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.documents import KEY, attach, keyed_texts
+from tripmart.llm.documents import KEY, SMALL_BATCHES, attach, keyed_texts
 from tripmart.llm.kernels.shingles import gram_sets
 from tripmart.llm.kernels.words import by_bytes
 from tripmart.llm.overlap import Threshold, block_count, candidate_pairs
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     near copies in linear work. Then all pairs that lie in different components are compared.
     """
     threshold = Threshold(similarity)
-    with Steps() as steps:
+    with Steps(SMALL_BATCHES) as steps:
         members, segments = _cut_sets(steps, docs, n, threshold, fragments)
         postings = _postings(steps, segments, threshold)
         links = steps.store(_verified(_pairs_with_hubs(postings, threshold), segments, threshold))
@@ -86,7 +86,7 @@ def similar_pairs(
     and each row's `representative`, the smallest `doc_id` that has the same set.
     """
     threshold = Threshold(similarity)
-    with Steps() as steps:
+    with Steps(SMALL_BATCHES) as steps:
         members, segments = _cut_sets(steps, docs, n, threshold, fragments)
         postings = _postings(steps, segments, threshold).withColumn("group", F.col("set_id"))
         pairs = candidate_pairs(postings, postings, "rank", threshold)

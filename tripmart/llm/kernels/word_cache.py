@@ -11,7 +11,7 @@ import pyarrow as pa
 from tripmart.llm.kernels.words import Words, pair_names
 
 # A slot takes 66 bytes. Words that are longer, or have more ids, are encoded each time.
-SLOTS = 2**21
+SLOTS = 2**20
 WORD_BYTES, WORD_IDS = 24, 10
 
 # The library is quickest on short texts, so new words are put in lines, with a rare word between.

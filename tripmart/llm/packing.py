@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import quoted, unused_name
+from tripmart.llm.documents import SMALL_BATCHES
 from tripmart.llm.kernels.encoders import ID_BYTES
 from tripmart.llm.kernels.words import by_bytes
 from tripmart.llm.tokens import encoded_parts, shared_encoder
 from tripmart.session import shuffle_partitions
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import Steps
 
 SEQUENCE_TOKENS = 4096
 
@@ -87,7 +88,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     its own, also a repeated one, and reruns give the same slots. A row whose length is null or
     out of range fits nowhere, and gets nulls.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    with Steps(SMALL_BATCHES) as steps:
+        pieces = steps.result(pieces.drop("sequence_id", "offset"))
     spark, length = pieces.sparkSession, F.col("length")
     histogram = pieces.where(length.between(1, capacity)).groupBy("length").count().collect()
     plan = plan_slots(dict(histogram), capacity)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import with_fields
-from tripmart.llm.documents import KEY, attach, keyed_texts
+from tripmart.llm.documents import KEY, SMALL_BATCHES, attach, keyed_texts
 from tripmart.llm.kernels.recompression import high_symbols, window_names
 from tripmart.llm.kernels.words import Words, by_bytes, byte_slices, covered, flattened, listed
 from tripmart.storage.scratch import Steps
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    with Steps() as steps:
+    with Steps(SMALL_BATCHES) as steps:
         cleared = steps.store(_cleared_windows(_symbols(texts, window)))
         repeated = steps.result(_repeated_windows(_suspect_windows(texts, cleared, window)))
     docs, found = attach(docs, repeated)
