@@ -47,6 +47,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The `quoted` names of all columns that Spark can hash, which are those without a map."""
+    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import quoted, unused_name
+from tripmart.llm.columns import hashable_columns, unused_name
 from tripmart.llm.documents import SMALL_BATCHES
 from tripmart.llm.kernels.encoders import ID_BYTES
 from tripmart.llm.kernels.words import by_bytes
@@ -162,9 +162,8 @@ def _with_rank_in_length(pieces: DataFrame, rank: str) -> DataFrame:
     numbered on their own, starting from the sizes of the lanes before them.
     """
     lane, draw = unused_name(pieces, "lane"), unused_name(pieces, "draw")
-    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
     number = F.pmod(F.col(draw), F.lit(shuffle_partitions(pieces.sparkSession))).alias("number")
-    pieces = pieces.withColumn(draw, F.xxhash64(*hashable))
+    pieces = pieces.withColumn(draw, F.xxhash64(*hashable_columns(pieces)))
     pieces = pieces.withColumn(lane, F.struct("length", number))
 
     so_far = F.sum("count").over(Window.partitionBy(f"{lane}.length").orderBy(f"{lane}.number"))
