@@ -42,7 +42,7 @@ def brute_force(rows, window):
         yield doc_id, len(words), len(removed), sorted(removed), kept
 
 
-def check(spark, rows, window):
+def check(spark, rows, window, partitions=3):
     rows = [(doc_id, " ".join(text) if isinstance(text, list) else text) for doc_id, text in rows]
     found = [
         (
@@ -52,7 +52,7 @@ def check(spark, rows, window):
             [at for span in row.removed_spans for at in range(*span)],
             words_of(row.text),
         )
-        for row in remove_repeated_passages(documents(spark, rows), window).collect()
+        for row in remove_repeated_passages(documents(spark, rows, partitions), window).collect()
     ]
     assert sorted(found, key=repr) == sorted(brute_force(rows, window), key=repr)
     return found
@@ -111,6 +111,13 @@ def test_odd_texts_and_null_or_repeated_ids(spark, as_if_large):
     check(spark, rows + list(enumerate(ODD_TEXTS * 2, start=10)), 50)
 
 
+def test_a_passage_that_every_task_meets_stays_with_its_earliest_id(spark, as_if_large):
+    passage = prose("popular", 51)
+    rows = [(n // 2, [f"<{n}", *passage, f"{n}>"]) for n in range(80)]
+    found = check(spark, rows, 50, partitions=16)
+    assert [doc_id for doc_id, _, n_removed, *_ in found if not n_removed] == [0, 0]
+
+
 def test_what_is_kept_keeps_its_spacing(spark):
     texts = ["x y", " a\tb x\ny\nc ", "x y\n\nd", "e  x y ", "x y", None, " "]
     result = remove_repeated_passages(documents(spark, enumerate(texts), 1), window=2)

@@ -10,8 +10,8 @@ Shuffling a name for every window of every text would move many times the corpus
    96-bit name of their words.
 4. The repeated windows are cut out of the texts.
 
-No step forms pairs of documents. A passage that many documents share is reduced to one row per
-batch of texts before it is shuffled.
+No step forms pairs of documents, and no task gathers all holders of a passage: its earliest
+holder is found by partial aggregation, and handed to the others by a join that spreads hot keys.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import with_fields
 from tripmart.llm.documents import KEY, SMALL_BATCHES, attach, keyed_texts
+from tripmart.llm.joins import spread_join
 from tripmart.llm.kernels.recompression import high_symbols, window_names
 from tripmart.llm.kernels.words import Words, by_bytes, byte_slices, covered, flattened, listed
 from tripmart.storage.scratch import Steps
@@ -51,7 +52,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with Steps(SMALL_BATCHES) as steps:
         cleared = steps.store(_cleared_windows(_symbols(texts, window)))
-        repeated = steps.result(_repeated_windows(_suspect_windows(texts, cleared, window)))
+        suspects = steps.store(_suspect_windows(texts, cleared, window))
+        steps.keep_only(suspects)
+        holders = steps.store(_earliest_holders(suspects))
+        repeated = steps.result(_repeated_windows(suspects, holders))
     docs, found = attach(docs, repeated)
     return with_fields(docs, _cut(F.col("text"), F.col(found)["starts"], window)).drop(found)
 
@@ -136,13 +140,24 @@ def _distinct_windows(
     )
 
 
-def _repeated_windows(suspects: DataFrame) -> DataFrame:
+def _earliest_holders(suspects: DataFrame) -> DataFrame:
+    """The `earliest` id of each window that is still unbeaten under more than one id."""
+    return (
+        suspects.where(~F.col("beaten"))
+        .groupBy("name", "check")
+        .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+        .where(F.col("earliest") < F.col("latest"))
+        .drop("latest")
+    )
+
+
+def _repeated_windows(suspects: DataFrame, holders: DataFrame) -> DataFrame:
     """Per document: the `starts` of the windows that a smaller id has too."""
-    # Beaten windows need no comparison, so each goes its own way instead of joining a crowd.
-    rivals = Window.partitionBy("name", "check", F.when(F.col("beaten"), F.col("doc_id")))
     return (
-        suspects.withColumn("earliest", F.min("doc_id").over(rivals))
-        .where(F.col("beaten") | (F.col("doc_id") > F.col("earliest")))
+        spread_join(suspects.where(~F.col("beaten")), holders, ["name", "check"], KEY)
+        .where(F.col("doc_id") > F.col("earliest"))
+        .drop("earliest")
+        .unionByName(suspects.where("beaten"))
         .withColumn("start", F.explode(F.array_append("later_starts", F.col("start"))))
         .groupBy(*KEY)
         .agg(F.collect_set("start").alias("starts"))
