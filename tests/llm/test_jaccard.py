@@ -91,6 +91,13 @@ def test_a_crowd_of_near_copies_takes_about_one_comparison_each(spark, monkeypat
     assert sum(compared) < 2 * 900
 
 
+def test_crowds_give_the_same_groups_when_their_keys_are_spread(spark, as_if_large):
+    texts = [prose("copy", 30)] * 60 + [edited(prose("near", 70), 1 + n % 2, n) for n in range(60)]
+    rows = list(enumerate(texts + [prose(n, 20) for n in range(60)]))
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert values(groups, "doc_id", "n_shingles", "component_id") == brute_force(rows, 5, 0.8)
+
+
 def test_the_threshold_counts_and_repeated_or_null_ids_have_their_rule(spark):
     ten, other = list("abcdefghij"), prose(0, 30)
     rows = [(1, ten), (1, ten), (2, ten[:9]), (2, other), (3, ten[2:]), (None, ten), (4, None)]

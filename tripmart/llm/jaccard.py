@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.documents import KEY, SMALL_BATCHES, attach, keyed_texts
+from tripmart.llm.joins import spread_join
 from tripmart.llm.kernels.shingles import gram_sets
 from tripmart.llm.kernels.words import by_bytes
 from tripmart.llm.overlap import Threshold, block_count, candidate_pairs
@@ -59,17 +60,16 @@ def near_duplicate_groups(
     with Steps(SMALL_BATCHES) as steps:
         members, segments = _cut_sets(steps, docs, n, threshold, fragments)
         postings = _postings(steps, segments, threshold)
-        links = steps.store(_verified(_pairs_with_hubs(postings, threshold), segments, threshold))
-        links = links.select("set_id", "other_id")
+        hub_pairs = steps.store(_pairs_with_hubs(postings, threshold))
+        links = steps.store(_verified(hub_pairs, segments, threshold)).select("set_id", "other_id")
         open_pairs = _pairs_across(steps, postings, connected_components(links), threshold)
         more_links = steps.store(_verified(open_pairs, segments, threshold))
         roots = connected_components(links.union(more_links.select("set_id", "other_id")))
 
-        members = steps.store(_with_group(members, roots))
+        loners = members.where(F.col("set_id").isNull()).withColumn("smallest", F.col("doc_id"))
+        members = steps.store(_with_group(members.where(F.col("set_id").isNotNull()), roots))
         smallest = steps.store(members.groupBy("group").agg(F.min("doc_id").alias("smallest")))
-        grouped = members.join(smallest, "group").unionByName(
-            members.where(F.col("group").isNull()).withColumn("smallest", F.col("doc_id"))
-        )
+        grouped = spread_join(members, smallest, ["group"], KEY).drop("group").unionByName(loners)
         return steps.result(
             grouped.select(
                 *KEY, F.col("size").alias("n_shingles"), F.col("smallest").alias("component_id")
@@ -89,7 +89,7 @@ def similar_pairs(
     with Steps(SMALL_BATCHES) as steps:
         members, segments = _cut_sets(steps, docs, n, threshold, fragments)
         postings = _postings(steps, segments, threshold).withColumn("group", F.col("set_id"))
-        pairs = candidate_pairs(postings, postings, "rank", threshold)
+        pairs = steps.store(candidate_pairs(postings, postings, "rank", threshold))
         links = steps.store(_verified(pairs, segments, threshold))
 
         leaders = steps.store(members.groupBy("set_id").agg(F.min("doc_id").alias("leader")))
@@ -100,7 +100,7 @@ def similar_pairs(
             "n_shared",
             "jaccard",
         )
-        membership = members.join(leaders, "set_id", "left").select(
+        membership = spread_join(members, leaders, ["set_id"], KEY, "left").select(
             "doc_id", F.coalesce("leader", "doc_id").alias("representative")
         )
         return steps.result(links), steps.result(membership)
@@ -130,7 +130,7 @@ def _cut_sets(
         .agg(F.first("grams").alias("grams"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    members = contenders.join(sets.select("digest", "set_id"), "digest").unionByName(
+    members = spread_join(contenders, sets.select("digest", "set_id"), ["digest"], KEY).unionByName(
         profiles.where(F.col("digest").isNull()), allowMissingColumns=True
     )
     members = steps.store(members.select(*KEY, "size", "set_id"))
@@ -198,7 +198,7 @@ def _segments(steps: Steps, sets: DataFrame, threshold: Threshold, fragments: in
         .select("gram", F.floor(F.log2("count")).alias("class"))
     )
     name = F.shiftrightunsigned("gram", 64 - _NAME_BITS)
-    ranked = grams.join(classes, "gram").select(
+    ranked = spread_join(grams, classes, ["gram"], ["set_id"]).select(
         "set_id", "size", (F.shiftleft("class", _NAME_BITS) + name).alias("rank")
     )
     whole_set = Window.partitionBy("set_id")
@@ -255,7 +255,7 @@ def _postings(steps: Steps, segments: DataFrame, threshold: Threshold) -> DataFr
         .where(F.col("sets") > 1)
         .select("rank", "hub", block_count(F.col("sets")))
     )
-    return steps.store(postings.join(lists, "rank"))
+    return steps.store(spread_join(postings, lists, ["rank"], ["set_id"]))
 
 
 def _pairs_with_hubs(postings: DataFrame, threshold: Threshold) -> DataFrame:
@@ -283,18 +283,23 @@ def _pairs_across(
         .agg(F.count("*").alias("groups"), F.max_by("group", "count").alias("largest"))
         .where(F.col("groups") > 1)
     )
-    outsiders = postings.join(divided, "rank").where(F.col("group") != F.col("largest"))
-    return candidate_pairs(outsiders, postings, "rank", threshold)
+    listed = spread_join(postings, divided, ["rank"], ["set_id"])
+    outsiders = listed.where(F.col("group") != F.col("largest"))
+    return steps.store(candidate_pairs(outsiders, postings, "rank", threshold))
 
 
 def _verified(pairs: DataFrame, segments: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs whose partial overlaps, one per fragment, sum to enough."""
+    """The stored `pairs` whose partial overlaps, one per fragment, sum to enough.
+
+    The hub of a crowd is in as many pairs as the crowd has members, so both joins are spread.
+    """
     segments = segments.select("set_id", "fragment", "size", "ranks")
-    others = segments.toDF("other_id", "fragment", "other_size", "other_ranks")
+    others = segments.toDF("other_id", "other_fragment", "other_size", "other_ranks")
+    halves = spread_join(pairs, segments, ["set_id"], ["other_id"])
     shared, size, other_size = F.col("n_shared"), F.col("size"), F.col("other_size")
     return (
-        pairs.join(segments, "set_id")
-        .join(others, ["other_id", "fragment"])
+        spread_join(halves, others, ["other_id"], ["set_id"], keys_from=pairs)
+        .where(F.col("fragment") == F.col("other_fragment"))
         .groupBy("set_id", "other_id", "size", "other_size")
         .agg(F.sum(F.size(F.array_intersect("ranks", "other_ranks"))).alias("n_shared"))
         .where(threshold.is_met(shared, size, other_size))
@@ -305,5 +310,6 @@ def _verified(pairs: DataFrame, segments: DataFrame, threshold: Threshold) -> Da
 
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add `group`: the root of the row's set, or else the set itself."""
-    rows = rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    roots = roots.withColumnRenamed("node", "set_id")
+    rows = spread_join(rows, roots, ["set_id"], rows.columns, "left")
     return rows.withColumn("group", F.coalesce("root", "set_id")).drop("root")
