@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.columns import word_count
 from tripmart.llm.documents import KEY, attach, variant
+from tripmart.llm.joins import spread_join
 from tripmart.operators.ranges import with_dense_key, with_total_before
 from tripmart.storage.scratch import Steps
 
@@ -105,9 +106,8 @@ def plan_mix(
         )
         budget = (totals["words"] or 0) if budget is None else budget
         sources = _with_targets(_weighted_sources(steps, sized, weights), budget, max_epochs)
-        entries = steps.result(
-            sized.join(sources, "queue").withColumn("source", F.col("queue.source")).drop("queue")
-        )
+        entries = spread_join(sized, sources, ["queue"], KEY)
+        entries = steps.result(entries.withColumn("source", F.col("queue.source")).drop("queue"))
         timed = steps.store(_finish_times(entries, max_epochs, seed))
         in_order = with_total_before(timed, "mix_offset", "words", ["finish", "source_rank", "end"])
         schedule = in_order.where(F.col("mix_offset") + F.col("words") / 2 < budget)
