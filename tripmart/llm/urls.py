@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import indexes, let, unused_name
+from tripmart.llm.columns import hashable_columns, indexes, let, unused_name
+from tripmart.llm.joins import spread_join
 from tripmart.storage.scratch import Steps
 
 # Of one pattern's entries on one day, the action that comes last here prevails.
@@ -76,10 +77,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     that entry, or else an exception that applied; among equals, that of the last list by name.
 
     A capture without a readable URL or without a time matches nothing and isn't blocked. Captures
-    of one URL and day are judged once, however many there are.
+    of one URL and day are judged once, and a popular domain or URL is spread over many tasks.
     """
     asked = F.struct(F.col("url"), F.col("fetched_at").cast("date").alias("day"))
-    name = unused_name(captures, "verdict")
+    name, key = unused_name(captures, "verdict"), unused_name(captures, "asked")
     with Steps() as steps:
         parts = _parts(F.col("pattern"))
         intervals, deepest = steps.store_measured(
@@ -87,16 +88,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
             labels=F.max(F.size(parts["host"])),
             segments=F.max(F.size(parts["path"])),
         )
-        questions = captures.select(asked.alias("asked")).distinct()
+        questions = steps.store(captures.select(asked.alias("asked")).distinct())
         probes = _covering_patterns(questions, deepest["labels"] or 0, deepest["segments"] or 0)
-        verdicts = steps.result(_verdicts(probes, intervals).select(F.struct("*").alias(name)))
+        verdicts = steps.result(_verdicts(probes, intervals).toDF(key, name))
 
-    entry = F.col(name)["entry"]
+    entry, content = F.col(name), hashable_columns(captures)
     found = {field: entry[field] for field in ("list_name", "pattern", "valid_from")}
     return (
-        captures.join(verdicts, asked == F.col(name)["asked"], "left")
+        spread_join(captures.withColumn(key, asked), verdicts, [key], content, "left")
         .withColumns({"blocked": F.coalesce(entry["blocks"], F.lit(False)), **found})
-        .drop(name)
+        .drop(key, name)
     )
 
 
@@ -107,7 +108,7 @@ def _verdicts(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     blocks = (F.col("action") == "block").alias("blocks")
     entry = F.struct(blocks, "labels", "segments", "list_name", "pattern", "valid_from")
     return (
-        probes.join(intervals, "pattern")
+        spread_join(probes, intervals, ["pattern"], ["asked"])
         .where(in_force)
         .groupBy("asked", "list_name")
         .agg(F.max_by(entry, F.struct("labels", "segments")).alias("entry"))
