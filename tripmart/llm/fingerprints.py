@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import indexes, let, or_empty, words
+from tripmart.llm.joins import spread_join
 from tripmart.llm.overlap import Threshold, block_count, candidate_pairs
 from tripmart.llm.stop_words import STOP_WORDS
 from tripmart.storage.scratch import Steps
@@ -122,7 +123,8 @@ def matching_fingerprints(
             )
             .where(F.col("likeness") >= similarity)
         )
-        membership = rows.join(sets.select("digest", "leader"), "digest", "left").select(
+        leaders = sets.select("digest", "leader")
+        membership = spread_join(rows, leaders, ["digest"], ["doc_id"], "left").select(
             "doc_id", F.coalesce("leader", "doc_id").alias("representative")
         )
         return steps.result(pairs), steps.result(membership)
@@ -136,7 +138,7 @@ def _postings(steps: Steps, sets: DataFrame, threshold: Threshold) -> DataFrame:
     shared = steps.store(items.groupBy("signature").count().where(F.col("count") > 1))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "signature")
     return steps.store(
-        items.join(shared, "signature")
+        spread_join(items, shared, ["signature"], ["set_id"])
         .withColumn("rest", F.row_number().over(common_first))
         .where(F.col("rest") >= threshold.least_overlap(F.col("size")))
         .select(
