@@ -14,7 +14,7 @@ from tripmart.llm.html.dom import parse
 from tripmart.llm.html.extraction import decode, extract_main_text
 from tripmart.llm.html.features import Forest
 from tripmart.llm.html.layouts import made_up_page
-from tripmart.llm.html.model import MADE_UP_PAGES, fit_node_model, training_pages
+from tripmart.llm.html.model import MADE_UP_PAGES, NodeModel, fit_node_model, training_pages
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +83,13 @@ def test_hand_written_pages_give_their_article(spark, model):
     ) == dict(zip(HAND_WRITTEN, expected))
 
 
+def test_a_saved_model_extracts_the_same_texts(spark, model, tmp_path):
+    sources, path = [made_up_page(seed)[0] for seed in range(40)], str(tmp_path / "model")
+    model.save(spark, path)
+    loaded = NodeModel.load(spark, path)
+    assert extracted(spark, loaded, sources) == extracted(spark, model, sources)
+
+
 def test_odd_pages(spark, model):
     sentence = "A sentence of the story goes on here."
     long = f"<article><h1>Title</h1>{f'<p>{sentence}</p>' * 20_000}</article>"

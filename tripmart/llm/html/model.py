@@ -52,6 +52,17 @@ class NodeModel:
             margin += self.value[at]
         return 2 * margin
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees into a new folder, so that later crawls are extracted the same way."""
+        row = {name: np.asarray(field).tolist() for name, field in vars(self).items()}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NodeModel:
+        row = spark.read.parquet(path).first().asDict()
+        depth = row.pop("depth")
+        return cls(**{name: np.array(field) for name, field in row.items()}, depth=depth)
+
 
 def training_pages(
     pages: DataFrame, corpus_pages: int = CORPUS_PAGES, made_up_pages: int = MADE_UP_PAGES
