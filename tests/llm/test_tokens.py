@@ -18,6 +18,7 @@ from tripmart.llm.kernels import word_cache
 from tripmart.llm.kernels.encoders import WordEncoder, load_encoder
 from tripmart.llm.packing import assemble_sequences, pack_pieces, plan_slots, token_pieces
 from tripmart.llm.tokens import with_token_counts
+from tripmart.session import changed_settings
 
 PIECES, WORDS, BYTES = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -111,5 +112,14 @@ def test_every_piece_gets_its_own_slot_or_none_if_it_cannot_fit(spark):
     assert_passes_on(packed, pieces, "offset")
 
 
+def test_a_row_that_fills_most_of_the_table_is_packed_by_many_tasks(spark, as_if_large):
+    pieces = spark.range(4000).selectExpr("0 AS doc_id", "2 AS length", "parse_json('1') AS json")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        packed = pack_pieces(pieces, 4).selectExpr("sequence_id", "offset", "spark_partition_id()")
+        sequences, offsets, tasks = zip(*sorted(packed.collect()))
+    assert list(zip(sequences, offsets)) == [(n, offset) for n in range(2000) for offset in (0, 2)]
+    assert max(Counter(tasks).values()) < 2000
+
+
 def test_an_empty_table_packs_into_nothing(spark):
     assert pack_pieces(token_pieces(documents(spark, []), WORDS, 1)).collect() == []

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 # ASCII white space, as the inside of a character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -48,8 +49,16 @@ def quoted(name: str) -> str:
 
 
 def hashable_columns(rows: DataFrame) -> list[str]:
-    """The `quoted` names of all columns that Spark can hash, which are those without a map."""
-    return [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    """The `quoted` names of all columns that Spark can hash: those without a map or a VARIANT."""
+
+    def is_hashable(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return all(is_hashable(field.dataType) for field in kind)
+        if isinstance(kind, ArrayType):
+            return is_hashable(kind.elementType)
+        return not isinstance(kind, MapType | VariantType)
+
+    return [quoted(field.name) for field in rows.schema if is_hashable(field.dataType)]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

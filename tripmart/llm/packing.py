@@ -23,6 +23,7 @@ from tripmart.llm.documents import SMALL_BATCHES
 from tripmart.llm.kernels.encoders import ID_BYTES
 from tripmart.llm.kernels.words import by_bytes
 from tripmart.llm.tokens import encoded_parts, shared_encoder
+from tripmart.operators.skew import hot_keys, one_salt
 from tripmart.session import shuffle_partitions
 from tripmart.storage.scratch import Steps
 
@@ -85,11 +86,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Each row gets a slot of
-    its own, also a repeated one, and reruns give the same slots. A row whose length is null or
-    out of range fits nowhere, and gets nulls.
+    its own, also a repeated one. Reruns give the same slots, unless one row repeats so often that
+    it is dealt over several tasks. A row whose length is null or out of range gets nulls.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    draw, serial = unused_name(pieces, "draw"), unused_name(pieces, "serial")
+    marks = {draw: F.xxhash64(*hashable_columns(pieces)), serial: F.monotonically_increasing_id()}
     with Steps(SMALL_BATCHES) as steps:
-        pieces = steps.result(pieces.drop("sequence_id", "offset"))
+        pieces = steps.result(pieces.withColumns(marks))
     spark, length = pieces.sparkSession, F.col("length")
     histogram = pieces.where(length.between(1, capacity)).groupBy("length").count().collect()
     plan = plan_slots(dict(histogram), capacity)
@@ -106,10 +110,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     sequence = room["first_sequence"] + F.call_function("div", place, room["per_sequence"])
     offset = room["first_offset"] + place % room["per_sequence"] * length
     return (
-        _with_rank_in_length(pieces, rank)
+        _with_rank_in_length(pieces, rank, draw, serial)
         .join(slots, fits, "left")
         .withColumns({"sequence_id": sequence, "offset": offset})
-        .drop(rank, slot)
+        .drop(rank, slot, draw, serial)
     )
 
 
@@ -155,18 +159,20 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _with_rank_in_length(pieces: DataFrame, rank: str) -> DataFrame:
+def _with_rank_in_length(pieces: DataFrame, rank: str, draw: str, serial: str) -> DataFrame:
     """Number the pieces of each length from 0.
 
     One length, such as the full one, may hold most pieces. So each is dealt into lanes that are
-    numbered on their own, starting from the sizes of the lanes before them.
+    numbered on their own, starting from the sizes of the lanes before them. A piece's lane follows
+    from `draw`, the hash of its content, and if very many share that, from its `serial` number too.
     """
-    lane, draw = unused_name(pieces, "lane"), unused_name(pieces, "draw")
-    number = F.pmod(F.col(draw), F.lit(shuffle_partitions(pieces.sparkSession))).alias("number")
-    pieces = pieces.withColumn(draw, F.xxhash64(*hashable_columns(pieces)))
+    lane = unused_name(pieces, "lane")
+    salt = one_salt([draw], hot_keys(pieces.select(draw), [draw]), [serial])
+    lanes = shuffle_partitions(pieces.sparkSession)
+    number = F.pmod(F.xxhash64(draw, salt), F.lit(lanes)).alias("number")
     pieces = pieces.withColumn(lane, F.struct("length", number))
 
     so_far = F.sum("count").over(Window.partitionBy(f"{lane}.length").orderBy(f"{lane}.number"))
     starts = pieces.groupBy(lane).count().select(lane, (so_far - F.col("count")).alias(rank))
-    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(draw)) - 1
-    return pieces.join(starts, lane).withColumn(rank, F.col(rank) + in_lane).drop(lane, draw)
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(draw, serial)) - 1
+    return pieces.join(starts, lane).withColumn(rank, F.col(rank) + in_lane).drop(lane)
