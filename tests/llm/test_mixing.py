@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_passes_on, documents, with_clashes, words_of
 from tests.rows import planned_as_if_large, values
@@ -70,6 +71,34 @@ def test_repeated_rows_and_null_ids_are_mixed_like_any_others(spark):
     assert_passes_on(mix.apply(docs), docs, "epoch")
 
 
+def test_very_many_texts_without_an_id_are_told_apart(spark):
+    docs = spark.range(400_000).select(
+        F.lit(None).cast("bigint").alias("doc_id"),
+        F.md5(F.col("id").cast("string")).alias("text"),
+        (F.col("id") % 7).cast("string").alias("source"),
+    )
+    docs = docs.union(documents(spark, [(1, "s", None), (1, None, "s")]))
+    mix = plan_mix(docs, cyclic_weights(1), max_epochs=1)
+    assert values(mix.usage().groupBy("size", "taken").count()) == [(0, 0, 1), (1, 1, 400_001)]
+    assert mix.apply(docs).count() == 400_001
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_taken_copy_by_copy(spark, as_if_large):
+    rows = [*corpus(a=300, b=300), *[(-1, ["copy"] * 10, "a")] * 300]
+    docs = documents(spark, rows).withColumns(
+        {"tags": F.create_map(F.lit("from"), "source"), "json": F.parse_json(F.lit("{}"))}
+    )
+    mix = plan_mix(docs, cyclic_weights(1), budget=4000)
+    assert values(mix.usage().groupBy("source").sum("taken")) == [("a", 2000), ("b", 2000)]
+    assert mix.usage().count() == len(rows)
+
+    offsets, sources, ids = zip(*values(mix.apply(docs), "mix_offset", "source", "doc_id"))
+    assert offsets == tuple(range(0, 4000, 10)) and "".join(sources) == "ab" * 200
+    assert all(30 < half.count(-1) < 70 for half in (ids[:200], ids[200:]))
+    again = plan_mix(documents(spark, rows[::-1], partitions=5), cyclic_weights(1), budget=4000)
+    assert values(again.schedule) == values(mix.schedule)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "s")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     mix = plan_mix(documents(spark, rows), cyclic_weights(5, 2, 1))

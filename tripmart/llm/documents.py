@@ -1,8 +1,8 @@
 """Reading corpus tables, and finding a document's row again after facts about it were shuffled.
 
 Ids ought to be unique, but crawls repeat and lose them. So a row is known by its `doc_id` and its
-`variant`, a hash of its content. What was found out about one text is then never applied to
-another that happens to carry the same id.
+`variant`, a 64-bit hash of its content. What was found out about one text is then not applied to
+another that happens to carry the same id, even if millions do.
 """
 
 from __future__ import annotations
@@ -33,7 +33,13 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 
 
 def variant(content: Sequence[str] = ("text",)) -> Column:
-    return F.hash(*content).alias("variant")
+    # Spark's hashes skip nulls, so which columns are null is hashed as well.
+    return F.xxhash64(*content, *map(F.isnull, content)).alias("variant")
+
+
+def row_key(content: Sequence[str] = ("text",)) -> Column:
+    """The `KEY` of a document as one struct, in which a null id equals another."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), variant(content))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -41,12 +47,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), variant(), "text")
 
 
-def attach(
-    docs: DataFrame, facts: DataFrame, how: str = "left", content: Sequence[str] = ("text",)
-) -> tuple[DataFrame, str]:
+def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join `facts` to `docs` by `KEY`, as one struct column. Returns the rows and its name."""
     name, key = unused_name(docs, "facts"), unused_name(docs, "key")
     others = [column for column in facts.columns if column not in KEY]
     packed = facts.select(F.struct(*KEY).alias(key), F.struct(*others).alias(name))
-    own_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), variant(content))
-    return docs.join(packed, own_key == F.col(key), how).drop(key), name
+    return docs.join(packed, row_key() == F.col(key), how).drop(key), name

@@ -154,7 +154,7 @@ def _own_gram_counts(texts: DataFrame, n: int, threshold: Threshold) -> DataFram
             yield batch.select(KEY).take(rows).append_column("gram", pa.array(grams[leading]))
 
     return (
-        texts.mapInArrow(leading_grams, "doc_id bigint, variant int, gram bigint")
+        texts.mapInArrow(leading_grams, "doc_id bigint, variant bigint, gram bigint")
         .groupBy("gram")
         .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in KEY))
         .where(F.col("holders") == 1)
@@ -175,7 +175,7 @@ def _profiles(texts: DataFrame, own_grams: DataFrame, n: int, threshold: Thresho
 
     texts, found = attach(texts, own_grams)
     sets = texts.select(*KEY, "text", f"{found}.own").mapInArrow(
-        describe, "doc_id bigint, variant int, own bigint, digest binary, grams array<bigint>"
+        describe, "doc_id bigint, variant bigint, own bigint, digest binary, grams array<bigint>"
     )
     size = F.size("grams").cast("bigint")
     has_enough = size - F.coalesce("own", F.lit(0)) >= threshold.least_overlap(size)

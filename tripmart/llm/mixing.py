@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import word_count
-from tripmart.llm.documents import KEY, attach, variant
+from tripmart.llm.columns import hashable_columns, quoted, unused_name, word_count
+from tripmart.llm.documents import KEY, row_key
 from tripmart.llm.joins import spread_join
 from tripmart.operators.ranges import with_dense_key, with_total_before
 from tripmart.storage.scratch import Steps
@@ -27,6 +27,8 @@ from tripmart.storage.scratch import Steps
 Weights = Callable[[Column, Column], Column]
 
 _CONTENT = ("text", "source")
+_ENTRY = (*KEY, "copy")
+_TURN = ("epoch", "mix_offset")
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -52,30 +54,39 @@ def cyclic_weights(*weights: float) -> Weights:
 class Mix:
     """A planned mix.
 
-    `entries` has a row per distinct document: its key, `size`, `copies`, and its source's name,
-    `source_size` and `target`. `schedule` has a row each time one is taken: its key, the `epoch`,
-    and `mix_offset`, the number of words that come before it.
+    `entries` has a row per input row: its key, `copy` number and `size`, and its source's name,
+    `source_size` and `target`. `schedule` has a row each time one is taken: its key and `copy`,
+    the `epoch`, and `mix_offset`, the number of words that come before it.
     """
 
     entries: DataFrame
     schedule: DataFrame
+    has_copies: bool
 
     def usage(self) -> DataFrame:
         """One row per input row, with its source's figures and the words `taken` from it."""
-        times = self.schedule.groupBy(F.struct(*KEY).alias("key")).count()
+        times = self.schedule.groupBy(F.struct(*_ENTRY).alias("key")).count()
         return (
-            self.entries.join(times, F.struct(*KEY) == F.col("key"), "left")
+            self.entries.join(times, F.struct(*_ENTRY) == F.col("key"), "left")
             .withColumn("taken", F.col("size") * F.coalesce("count", F.lit(0)))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("doc_id", "size", "source_size", "target", "taken", "source")
         )
 
     def apply(self, docs: DataFrame, with_order: bool = True) -> DataFrame:
-        """The planned `docs`, once each time they are taken, and their `epoch` and `mix_offset`."""
-        docs, turn = attach(docs, self.schedule, "inner", _CONTENT)
+        """The planned `docs`, once each time they are taken, and their `epoch` and `mix_offset`.
+
+        Should copies differ in further columns, the same one of them is returned for all.
+        """
+        key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
+        turns = self.schedule.select(F.struct(*KEY).alias(key), F.struct(*_TURN).alias(turn))
+        keyed = docs.withColumn(key, row_key(_CONTENT))
+        if self.has_copies:
+            one = F.min_by(F.struct("*"), F.xxhash64(*hashable_columns(docs)))
+            keyed = keyed.groupBy(key).agg(one.alias(turn)).select(f"{turn}.*")
+        mixed = spread_join(turns, keyed, [key], [turn]).select(*map(quoted, docs.columns), turn)
         if with_order:
-            docs = docs.withColumns({name: F.col(turn)[name] for name in ("epoch", "mix_offset")})
-        return docs.drop(turn)
+            mixed = mixed.withColumns({name: F.col(turn)[name] for name in _TURN})
+        return mixed.drop(turn)
 
 
 def plan_mix(
@@ -89,34 +100,52 @@ def plan_mix(
 
     A null source is a source of its own, and a null id an id like any other. Documents without
     words are never taken, nor are sources without a positive weight. Rows that agree in id, source
-    and text are taken or left together. Ties in time go to the earlier source.
+    and text are copies, and each waits for its own turn. Ties in time go to the earlier source.
     """
     if max_epochs < 1 or (budget or 0) < 0:
         raise ValueError("a mix needs at least one epoch and a budget that isn't negative")
     source = F.struct(F.col("source").isNull().alias("is_null"), "source").alias("queue")
     sized = docs.select(
-        F.col("doc_id").cast("bigint"), variant(_CONTENT), source, word_count("text").alias("size")
+        row_key(_CONTENT).alias("key"),
+        source,
+        word_count("text").alias("size"),
+        F.monotonically_increasing_id().alias("row"),
     )
     with Steps() as steps:
-        sized, totals = steps.store_measured(
-            sized.groupBy(*sized.columns)
-            .agg(F.count("*").alias("copies"))
-            .withColumn("words", F.col("size") * F.col("copies")),
-            words=F.sum("words"),
-        )
+        sized, totals = steps.store_measured(sized, words=F.sum("size"))
         budget = (totals["words"] or 0) if budget is None else budget
         sources = _with_targets(_weighted_sources(steps, sized, weights), budget, max_epochs)
-        entries = spread_join(sized, sources, ["queue"], KEY)
+        numbered, has_copies = _number_copies(steps, sized)
+        entries = spread_join(numbered, sources, ["queue"], _ENTRY, keys_from=sized)
         entries = steps.result(entries.withColumn("source", F.col("queue.source")).drop("queue"))
         timed = steps.store(_finish_times(entries, max_epochs, seed))
-        in_order = with_total_before(timed, "mix_offset", "words", ["finish", "source_rank", "end"])
-        schedule = in_order.where(F.col("mix_offset") + F.col("words") / 2 < budget)
-        return Mix(entries, steps.result(schedule.select(*KEY, "epoch", "mix_offset")))
+        in_order = with_total_before(timed, "mix_offset", "size", ["finish", "source_rank", "end"])
+        schedule = in_order.where(F.col("mix_offset") + F.col("size") / 2 < budget)
+        return Mix(entries, steps.result(schedule.select(*_ENTRY, *_TURN)), has_copies)
+
+
+def _number_copies(steps: Steps, sized: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows with `copy`, which is 0 unless their key repeats, and whether any key does.
+
+    Copies are numbered through in the order of their keys, so the numbers don't depend on how the
+    input is split. `row` only lets the copies of one key be numbered by many tasks.
+    """
+    repeated, found = steps.store_measured(
+        sized.groupBy("key").count().where(F.col("count") > 1), copies=F.sum("count")
+    )
+    numbered = sized.withColumn("copy", F.lit(0).cast("bigint"))
+    if found["copies"]:
+        marked = steps.store(spread_join(numbered, repeated, ["key"], ["row"], "left"))
+        copies = marked.where(F.col("count").isNotNull()).drop("copy")
+        numbered = marked.where(F.col("count").isNull()).unionByName(
+            with_dense_key(copies, "copy", ["key", "row"])
+        )
+    return numbered.select("key.*", "copy", "queue", "size"), bool(found["copies"])
 
 
 def _weighted_sources(steps: Steps, sized: DataFrame, weights: Weights) -> DataFrame:
     """Per source: its rank, size and weight, and `source_start`, the size of all earlier ones."""
-    sources = steps.store(sized.groupBy("queue").agg(F.sum("words").alias("source_size")))
+    sources = steps.store(sized.groupBy("queue").agg(F.sum("size").alias("source_size")))
     placed = with_total_before(sources, "source_start", "source_size", ["queue"])
     ranked = with_dense_key(placed, "source_rank", ["queue"], keys_from=sources)
     weight = weights(F.col("queue.source"), F.col("source_rank"))
@@ -139,21 +168,21 @@ def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame
 
 def _finish_times(entries: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """Each document and epoch that begins before its source's target is met, with its time."""
-    queued = entries.where(F.col("words") > 0).select(
-        *KEY,
-        "words",
+    queued = entries.where(F.col("size") > 0).select(
+        *_ENTRY,
+        "size",
         "source_rank",
         "source_start",
         "source_size",
         "target",
-        F.xxhash64(F.lit(seed), *KEY).alias("draw"),
+        F.xxhash64(F.lit(seed), *_ENTRY).alias("draw"),
     )
-    queued = with_total_before(queued, "before", "words", ["source_rank", "draw", *KEY])
+    queued = with_total_before(queued, "before", "size", ["source_rank", "draw", *_ENTRY])
     begin = F.col("before") - F.col("source_start") + F.col("epoch") * F.col("source_size")
     return (
         queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .where(begin < F.col("target"))
-        .withColumn("end", begin + F.col("words"))
+        .withColumn("end", begin + F.col("size"))
         .withColumn("finish", F.col("end") / F.col("target"))
-        .select(*KEY, "epoch", "words", "finish", "source_rank", "end")
+        .select(*_ENTRY, "epoch", "size", "finish", "source_rank", "end")
     )

@@ -72,7 +72,7 @@ def _symbols(texts: DataFrame, window: int) -> DataFrame:
             end = symbols.low + 1 - words.firsts[rows]
             yield _keyed(batch, rows, symbol=symbols.name.view(np.int64), windows=first << 32 | end)
 
-    schema = "doc_id bigint, variant int, symbol bigint, windows bigint"
+    schema = "doc_id bigint, variant bigint, symbol bigint, windows bigint"
     return keyed_texts(texts).mapInArrow(parse, schema)
 
 
@@ -103,7 +103,7 @@ def _suspect_windows(texts: DataFrame, cleared: DataFrame, window: int) -> DataF
     texts, found = attach(keyed_texts(texts), cleared)
     return texts.select(*KEY, "text", f"{found}.cleared").mapInArrow(
         name_windows,
-        "doc_id bigint, variant int, name bigint, check int,"
+        "doc_id bigint, variant bigint, name bigint, check int,"
         " start int, later_starts array<int>, beaten boolean",
     )
 
