@@ -62,6 +62,19 @@ def test_remembered_words_are_encoded_like_new_ones(texts, monkeypatch, slots):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(WORDS, texts)
 
 
+@pytest.mark.parametrize("vocabulary", [PIECES, WORDS, BYTES])
+def test_texts_in_other_scripts_are_split_without_changing_their_ids(vocabulary):
+    dice, encoder = random.Random(0), load_encoder(vocabulary)
+    foreign = ["слово", "ΟΔΟΣ", "كلمة", "शब्द", "단어", "東京", "é", "٣"]
+    awkward = [" ", " ", " ", "▁", "\xa0", "\u3000", "\u0301", "\u037a", "\x85", "\n", "😀", "'s"]
+    texts = [" ".join(dice.choices(foreign, k=2000))]
+    texts += ["".join(dice.choices(foreign + awkward, k=9000))]
+    parts = [list(encoder.split(text.encode(), 1)) for text in texts]
+    assert len(parts[0]) == 2000
+    found = [np.frombuffer(b"".join(encoder.encode(some)), "<u4").tolist() for some in parts]
+    assert found == library_ids(vocabulary, texts)
+
+
 def test_counting_with_clashing_columns_repeated_rows_and_an_empty_table(spark):
     docs = with_clashes(documents(spark, [(None, "a b")] * 2), "n_tokens")
     assert_passes_on(with_token_counts(docs, PIECES), docs, "n_tokens")

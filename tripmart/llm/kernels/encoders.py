@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
@@ -23,8 +24,7 @@ ID_BYTES = 4
 # The bound on a vocabulary file, since it is broadcast.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-# One space between two visible ASCII characters. No token spans it from the left.
-_SAFE_SPACE = re.compile(rb"(?<=[!-~]) (?=[!-~])")
+_LONE_SPACE = re.compile(rb"(?<=[!-~\x80-\xff]) (?=[!-~\x80-\xff])")
 # A made-up text that shows whether a tokenizer can be split as its encoder assumes.
 _PROBE = "It's  a test: 12 34 of\tthe ΟΔΟΣ,\r\nof the café 's 東京 . (x) <s> y, z.\n".encode()
 
@@ -71,9 +71,9 @@ class Encoder:
     def split(self, text: bytes, size: int) -> Iterator[bytes]:
         """Parts of about `size` bytes whose ids add up to those of the text."""
         start = 0
-        while space := _SAFE_SPACE.search(text, start + size):
-            yield text[start : space.start()]
-            start = space.start() + self.adds_space
+        while space := _safe_space(text, start + size):
+            yield text[start:space]
+            start = space + self.adds_space
         yield text[start:]
 
     def splits_safely(self) -> bool:
@@ -115,6 +115,21 @@ class WordEncoder(JsonEncoder):
         return WordCache(self.start_library()).encode
 
 
+def _safe_space(text: bytes, start: int) -> int | None:
+    """The next space between two plain characters. No token spans it from the left."""
+    for space in _LONE_SPACE.finditer(text, start):
+        at = space.start()
+        before, after = _decoded([text[max(at - 4, 0) : at], text[at + 1 : at + 5]])
+        if _is_plain(before[-1]) and _is_plain(after[0]):
+            return at
+    return None
+
+
+def _is_plain(char: str) -> bool:
+    """Visible ASCII, or a letter or digit of any script that normalization leaves as it is."""
+    return "!" <= char <= "~" or (char.isalnum() and unicodedata.is_normalized("NFKC", char))
+
+
 def _decoded(texts: Sequence[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 

@@ -1,8 +1,8 @@
 """Counting tokens and encoding texts in Arrow functions.
 
-Long texts are split at safe boundaries, and the parts are encoded in batches of about equal
-bytes. The tokenizer's memory thus depends neither on the longest text nor on the rows per batch.
-When counting, only the lengths return from Python.
+Long texts are split at safe spaces, and the parts are encoded in batches of about equal bytes. The
+tokenizer's memory thus depends on the longest stretch without such a space, but neither on the
+longest text nor on the rows per batch. When counting, only the lengths return from Python.
 """
 
 from __future__ import annotations
