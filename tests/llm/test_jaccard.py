@@ -104,9 +104,18 @@ def test_the_threshold_counts_and_repeated_or_null_ids_have_their_rule(spark):
     docs = with_clashes(documents(spark, rows), "component_id", "size", "digest", "own")
     kept = drop_near_duplicates(docs, n=1, similarity=0.9)
     found = [(doc_id, len(words_of(text))) for doc_id, text in values(kept, "doc_id", "text")]
-    assert found == [(1, 10), (1, 10), (2, 30), (3, 8), (4, 0), (None, 10)]
+    assert found == [(1, 10), (2, 30), (3, 8), (4, 0), (None, 10)]
     assert_passes_on(kept, docs)
 
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_a_repeated_row_stays_once(spark):
+    first, other = " ".join(prose(0, 80)), " ".join(prose(1, 80))
+    rows = [(1, first, "a"), (1, first, "b"), (2, first), (None, other), (3, None)] * 20
+    docs = with_clashes(documents(spark, rows))
+    kept = drop_near_duplicates(docs)
+    assert values(kept, "doc_id", "text") == [(1, first), (3, None), (None, other)]
+    assert kept.dtypes == docs.dtypes

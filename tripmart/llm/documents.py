@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import unused_name
+from tripmart.llm.columns import hashable_columns, unused_name
 from tripmart.operators.sizing import TINY_BYTES, estimated_bytes
 
 KEY = ("doc_id", "variant")
@@ -42,6 +42,15 @@ def row_key(content: Sequence[str] = ("text",)) -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), variant(content))
 
 
+def one_per_key(docs: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+    """Of the rows that agree in id and `content`, the same one in every run.
+
+    Each task thins its own rows before the shuffle, so one row may fill most of the table.
+    """
+    one = F.min_by(F.struct("*"), F.xxhash64(*hashable_columns(docs)))
+    return docs.groupBy(row_key(content)).agg(one.alias("row")).select("row.*")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`doc_id`, `variant` and `text` of each row."""
     return docs.select(F.col("doc_id").cast("bigint"), variant(), "text")

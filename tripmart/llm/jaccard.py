@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.documents import KEY, SMALL_BATCHES, attach, keyed_texts
+from tripmart.llm.documents import KEY, SMALL_BATCHES, attach, keyed_texts, one_per_key
 from tripmart.llm.joins import spread_join
 from tripmart.llm.kernels.shingles import gram_sets
 from tripmart.llm.kernels.words import by_bytes
@@ -109,8 +109,14 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, n: int = GRAM_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """Keep, of each of the `near_duplicate_groups`, the rows that carry its smallest id."""
+    """Keep, of each of the `near_duplicate_groups`, the document with the smallest id.
+
+    Of rows that agree in id and text, null or not, one stays. Different texts that carry a group's
+    smallest id all stay.
+    """
     groups = near_duplicate_groups(docs, n, similarity)
+    if not groups.groupBy(*KEY).count().where(F.col("count") > 1).isEmpty():
+        docs = one_per_key(docs)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select(*KEY, "component_id")
     return attach(docs, later.distinct(), "left_anti")[0]
 

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import hashable_columns, quoted, unused_name, word_count
-from tripmart.llm.documents import KEY, row_key
+from tripmart.llm.columns import quoted, unused_name, word_count
+from tripmart.llm.documents import KEY, one_per_key, row_key
 from tripmart.llm.joins import spread_join
 from tripmart.operators.ranges import with_dense_key, with_total_before
 from tripmart.storage.scratch import Steps
@@ -79,10 +79,8 @@ class Mix:
         """
         key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
         turns = self.schedule.select(F.struct(*KEY).alias(key), F.struct(*_TURN).alias(turn))
+        docs = one_per_key(docs, _CONTENT) if self.has_copies else docs
         keyed = docs.withColumn(key, row_key(_CONTENT))
-        if self.has_copies:
-            one = F.min_by(F.struct("*"), F.xxhash64(*hashable_columns(docs)))
-            keyed = keyed.groupBy(key).agg(one.alias(turn)).select(f"{turn}.*")
         mixed = spread_join(turns, keyed, [key], [turn]).select(*map(quoted, docs.columns), turn)
         if with_order:
             mixed = mixed.withColumns({name: F.col(turn)[name] for name in _TURN})
