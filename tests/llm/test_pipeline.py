@@ -55,7 +55,8 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, name)
     rows = [*enumerate(ODD_TEXTS), *[(None, prose(0, 60)), (9, prose(1, 20_000), "s")] * 2]
     docs = with_clashes(documents(spark, rows), "n_words", "n_removed", "kept", "epoch", "length")
     result = STAGES[name](spark, docs, "")
-    assert result.where("doc_id = 9").count() >= 2
+    repeated = result.where("doc_id = 9").count()
+    assert repeated == 1 if name == "ngram_jaccard_join" else repeated >= 2
     if name != "best_fit_packing":
         assert result.dtypes == docs.dtypes
         assert_passes_on(result, docs)
