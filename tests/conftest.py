@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows
-from tests.rows import planned_as_if_large, write_export
+from tests.rows import planned_as_if_large, shuffled_in_blocks, write_export
 from tripmart.plans.run import run_warehouse
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import session_builder
@@ -98,3 +98,9 @@ def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextMana
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with planned_as_if_large(spark):
         yield
+
+
+@pytest.fixture
+def in_blocks(spark: SparkSession) -> Iterator[None]:
+    with shuffled_in_blocks(spark):
+        yield

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -10,11 +11,13 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tripmart.operators import ranges, sizing
+from tripmart.operators import blocks, ranges, sizing
 from tripmart.session import changed_settings
 from tripmart.sources.schemas import DECLARED_TABLES
+from tripmart.storage.scratch import materialize
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -72,3 +75,45 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
         changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):
         yield
+
+
+@contextmanager
+def shuffled_in_blocks(spark: SparkSession) -> Iterator[None]:
+    """Like `planned_as_if_large`, for tables so large that they are moved as blocks."""
+    with (
+        planned_as_if_large(spark),
+        mock.patch.object(blocks, "MIN_ROWS", 1),
+        mock.patch.object(blocks, "MIN_ROWS_PER_PARTITION", 3),
+    ):
+        yield
+
+
+def stage_metric(spark: SparkSession, name: str, action: Callable[[], object]) -> int:
+    """A task metric, such as `shuffleWriteBytes`, summed over all stages that `action` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    return sum(getattr(core.statusStore().lastStageAttempt(stage), name)() for stage in stages)
+
+
+def many_flights(spark: SparkSession, count: int) -> DataFrame:
+    """Stored bookings of 100 seats a trip, with a trip a day and 1,000 customers at most."""
+    trip = F.floor(F.col("id") / 100)
+    rows = spark.range(count, numPartitions=2).select(
+        trip.alias("trip_id"),
+        F.lit("A1").alias("flight_number"),
+        F.format_string("%02d", F.col("id") % 100).alias("seat_number"),
+        (trip % 1_000).alias("customer_id"),
+        F.date_from_unix_date(trip.cast("int")).alias("departure_date"),
+        F.lit(120).alias("price"),
+    )
+    declared = frame(spark, "flight_bookings", [])
+    return materialize(declared.unionByName(rows, allowMissingColumns=True))

@@ -12,6 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators import blocks
+from tripmart.operators.sampling import Sample
+from tripmart.operators.sizing import fits_in_memory
+
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
 BATCH = "batch"
@@ -62,7 +66,12 @@ def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame
 
     The result has the columns of `older`.
     """
-    unchanged = older.join(newer.select(*key).distinct(), list(key), "left_anti")
+    changed, stored = newer.select(*key), Sample(older)
+    if fits_in_memory(changed) or not blocks.suit(stored):
+        unchanged = older.join(changed.distinct(), list(key), "left_anti")
+    else:
+        thinned = blocks.tallied(changed).drop("count")
+        unchanged = blocks.join(older, thinned, key, "left_anti", stored.total + changed.count())
     return winners(newer.select(*older.columns), key).unionByName(unchanged)
 
 
