@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.dates import date_key
 from tripmart.operators.sizing import estimated_bytes
-from tripmart.session import shuffle_partitions
-from tripmart.storage.table import Table, Version
+from tripmart.storage.table import Table, Version, writer
 
 TRAVEL_MONTH = "travel_month"
 
@@ -22,23 +21,24 @@ DATED_BY = {
     "fct_daily_bookings": "date_key",
 }
 PARTITIONED = ("fct_flight_bookings", "fct_hotel_bookings")
-MIN_BYTES_PER_TASK = 32 * 1024 * 1024
+MAX_GATHERED_BYTES = 32 * 1024 * 1024
 
 
 def store(table: Table, rows: DataFrame, source: DataFrame) -> Version:
     """Replace a table of the mart, with one folder per month if it is a booking fact.
 
     Every task writes a file for each month that it holds. If the stored `source` of the rows is so
-    small that those files would be tiny, the rows are gathered by month first.
+    small that those files would be tiny, the rows are gathered by month first. Larger facts come
+    in tasks of many rows each, and are written without another shuffle.
     """
     if table.name not in PARTITIONED:
         return table.replace(rows)
 
     def save(dated: DataFrame, path: str) -> None:
-        dated.write.partitionBy(TRAVEL_MONTH).parquet(path)
+        writer(dated).partitionBy(TRAVEL_MONTH).parquet(path)
 
     dated = rows.withColumn(TRAVEL_MONTH, _month(F.col(DATED_BY[table.name])))
-    if estimated_bytes(source) < MIN_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession):
+    if estimated_bytes(source) < MAX_GATHERED_BYTES:
         dated = dated.hint("rebalance", TRAVEL_MONTH)
     return table.write(table.latest(), dated, {"all": F.lit(True)}, save=save)
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,11 @@ _SECTION = "_section"
 Save = Callable[[DataFrame, str], None]
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for the files of a table. Earlier versions stay on disk, so it compresses well."""
+    return rows.write.option("compression", "zstd")
+
+
 class RejectedWrite(ValueError):
     """Rows broke a rule of the table, which keeps its earlier content."""
 
@@ -161,7 +166,7 @@ class Table:
         keep: Iterable[str] = (),
         reject: Mapping[str, Column] | None = None,
         marks: Mapping[str, Any] | None = None,
-        save: Save = lambda rows, path: rows.write.parquet(path),
+        save: Save = lambda rows, path: writer(rows).parquet(path),
     ) -> Version:
         """Store the version that follows `base`: `rows`, plus the sections of `base` in `keep`.
 
@@ -211,7 +216,7 @@ class Table:
         counted = {**{name: section == name for name in sections}, **reject}
         rows = rows.observe(observation, *[F.count_if(c).alias(n) for n, c in counted.items()])
         if others:
-            rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(draft.path)
+            writer(rows.withColumn(_SECTION, section)).partitionBy(_SECTION).parquet(draft.path)
         else:
             save(rows, (draft / f"{_SECTION}={last}").path)
 
