@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators import blocks
 from tripmart.operators.sampling import Sample
 from tripmart.operators.sizing import fits_in_memory
 from tripmart.operators.skew import every_salt, hot_keys, one_salt
@@ -28,6 +29,7 @@ def lookup(
     how: str = "left",
     condition: Column | None = None,
     keys_from: DataFrame | Sample | None = None,
+    in_blocks: bool = False,
 ) -> DataFrame:
     """Join `rows` ("left" or "inner") to `dimension` on the equally named columns `on`.
 
@@ -38,15 +40,21 @@ def lookup(
 
     `condition` may further restrict matches, using columns of both sides. Hot keys are found in
     a sample of `rows`, or of `keys_from` if that holds the same keys and is cheaper to compute.
+
+    `in_blocks` lets many rows be shuffled as `blocks`. It is for a dimension without copies, no
+    `condition`, and rows of which every column is needed.
     """
     keys = [on] if isinstance(on, str) else list(on)
     columns = rows.columns + [name for name in dimension.columns if name not in keys]
     strategy = _join_strategy(dimension)
-    sampled = rows if keys_from is None else keys_from
+    sampled = Sample.of(rows if keys_from is None else keys_from)
     if strategy != "broadcast" and (hot := hot_keys(sampled, keys)):
         rows = rows.withColumn(_SALT, one_salt(keys, hot, rows.columns))
         dimension = dimension.withColumn(_SALT, every_salt(keys, hot))
         keys.append(_SALT)
+    if in_blocks and condition is None and strategy != "broadcast" and blocks.suit(sampled):
+        total = sampled.total + dimension.count()
+        return blocks.join(rows, dimension, keys, how, total).select(*columns)
 
     found = dimension.withColumnsRenamed({key: f"_found_{key}" for key in keys})
     matches = [F.col(key) == F.col(f"_found_{key}") for key in keys]

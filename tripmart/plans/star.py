@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.lookup import lookup
+from tripmart.operators.sampling import Sample
 from tripmart.plans import dimensions, facts, months
 from tripmart.plans.bookings import BOOKING_TYPES
 from tripmart.plans.journal import Journal
@@ -16,7 +17,7 @@ from tripmart.plans.snapshot import Snapshot
 from tripmart.plans.staging import staged_tables
 from tripmart.plans.warehouse import Warehouse
 from tripmart.session import side_by_side
-from tripmart.sources.schemas import FLIGHT_BOOKINGS, OPERATIONAL_TABLES
+from tripmart.sources.schemas import FLIGHT_BOOKINGS, HOTEL_BOOKINGS
 from tripmart.storage.table import RejectedWrite
 
 Star = Mapping[str, DataFrame]
@@ -104,6 +105,7 @@ def identified_bookings(star: Star) -> DataFrame:
     flights = _resolved(
         star,
         "flight",
+        FLIGHT_BOOKINGS.key,
         customers,
         through("dim_date", "departure_date_key", full_date="full_date"),
         through("dim_airline", "airline_key", provider_id="airline_id"),
@@ -111,6 +113,7 @@ def identified_bookings(star: Star) -> DataFrame:
     hotels = _resolved(
         star,
         "hotel",
+        HOTEL_BOOKINGS.key,
         customers,
         through("dim_hotel", "hotel_key", provider_id="hotel_id"),
         through("dim_date", "check_in_date_key", full_date="full_date"),
@@ -127,6 +130,7 @@ def described_bookings(star: Star) -> DataFrame:
     customers = star["dim_customer"].select("customer_key", "customer_id", "customer_country")
     flights = describe(
         "flight",
+        ["trip_id"],
         customers,
         through("dim_date", "departure_date_key", full_date="full_date"),
         through("dim_airline", "airline_key", provider_name="airline_name"),
@@ -136,6 +140,7 @@ def described_bookings(star: Star) -> DataFrame:
     )
     hotels = describe(
         "hotel",
+        ["trip_id"],
         customers,
         through("dim_hotel", "hotel_key", provider_name="hotel_name", destination_city="city"),
         through("dim_date", "check_in_date_key", full_date="full_date"),
@@ -174,14 +179,16 @@ def _role(star: Star, dimension: str, key: str, **columns: str) -> DataFrame:
     return table.select(table.columns[0], *columns.values()).toDF(key, *columns)
 
 
-def _resolved(star: Star, booking_type: str, *roles: DataFrame) -> DataFrame:
-    rows = fact = star[f"fct_{booking_type}_bookings"].select(
-        F.lit(booking_type).alias("booking_type"),
+def _resolved(star: Star, booking_type: str, ids: Sequence[str], *roles: DataFrame) -> DataFrame:
+    """A fact's key, `ids` and price, with the columns of `roles` in place of its other keys."""
+    rows = star[f"fct_{booking_type}_bookings"].select(
         F.col(f"{booking_type}_booking_key").alias("booking_key"),
-        *OPERATIONAL_TABLES[f"{booking_type}_bookings"].key,
+        *ids,
         "price",
         *[role.columns[0] for role in roles],
     )
+    sample = Sample(rows)
     for role in roles:
-        rows = lookup(rows, role, role.columns[0], keys_from=fact)
-    return rows
+        key = role.columns[0]
+        rows = lookup(rows, role, key, keys_from=sample, in_blocks=True).drop(key)
+    return rows.withColumn("booking_type", F.lit(booking_type))
