@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripmart.operators import blocks
 from tripmart.storage.folder import Folder
+from tripmart.storage.table import writer
 
 
 @dataclass(frozen=True)
@@ -26,11 +28,17 @@ class Buckets:
         """Give each task the rows of one bucket, so that it writes one file."""
         return rows.repartition(self.count, *self.key)
 
+    def deal_load(self, rows: DataFrame, total: int) -> DataFrame:
+        """Like `deal`, for `total` rows that are saved as they are, without a join."""
+        if not blocks.pay_off(total, self.count):
+            return self.deal(rows)
+        return blocks.move(blocks.hashed(rows, self.key, self.count), self.count)
+
     def save(self, rows: DataFrame, path: str) -> None:
         location = Folder(rows.sparkSession, path).absolute()
         with _catalog_entry(rows.sparkSession) as name:
-            writer = rows.write.bucketBy(self.count, *self.key)
-            writer.saveAsTable(name, format="parquet", path=location)
+            bucketed = writer(rows).bucketBy(self.count, *self.key)
+            bucketed.saveAsTable(name, format="parquet", path=location)
 
     def read(self, folder: Folder, schema: StructType) -> DataFrame:
         columns = schema.toNullable().toDDL()

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators import blocks
 from tripmart.operators.changes import IS_DELETED, LAST_CHANGE, later_of, untouched, winners
 from tripmart.session import shuffle_partitions
 from tripmart.storage.buckets import Buckets
@@ -81,12 +82,18 @@ class MergedTable:
         return Buckets(self.key, version.marks[name]).read(folder, version.schema)
 
     def _buckets(self, base: Version | None) -> Buckets:
-        """As many buckets as the widest session so far has had shuffle partitions."""
-        width = shuffle_partitions(self.table.folder.spark)
+        """As many buckets as the widest session so far has had shuffle partitions.
+
+        Every read sorts each bucket, so a large plain load gets more, lest those sorts spill.
+        """
+        spark = self.table.folder.spark
+        plain_rows = base.row_count() if base and _is_plain(base) else 0
+        width = max(shuffle_partitions(spark), blocks.partition_count(spark, plain_rows))
         return Buckets(self.key, max(width, base.marks.get(LOADED, 0) if base else 0))
 
     def _store_load(self, base: Version | None, rows: DataFrame) -> Version:
-        return self._store(base, LOADED, self._buckets(base).deal(rows), {})
+        dealt = self._buckets(base).deal_load(rows, base.row_count() if base else 0)
+        return self._store(base, LOADED, dealt, {})
 
     def _store(
         self, base: Version | None, section: str, rows: DataFrame, marks: Mapping[str, Any]
