@@ -1,13 +1,17 @@
 """The checks notice what they are meant to notice."""
 
+from contextlib import ExitStack
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, values
+from tests.rows import frame, many_flights, stage_metric, values
 from tripmart.plans.staging import staged_tables
 from tripmart.quality import quarantine, reconciliation
 from tripmart.quality.duplicates import match_listings
 from tripmart.quality.reconciliation import ReconciliationError
+from tripmart.session import unsorted_writes
 from tripmart.sources.parquet import read_tables
 
 
@@ -93,3 +97,25 @@ def test_namesakes_in_two_countries_stay_apart(spark, city):
     matched = match_listings(frame(spark, "hotel", listings))
     found = [row[1:] for row in values(matched, "hotel_id", "canonical_hotel_id", "group_size")]
     assert found == [(0, 2), (1, 2), (2, 1), (0, 2), (1, 2), (5, 2), (5, 2)]
+
+
+def test_screening_holds_no_bookings_in_memory(spark, warehouse):
+    customers = frame(spark, "customers", [{"customer_id": n} for n in range(0, 1_000, 2)])
+
+    def memory(count):
+        flights = many_flights(spark, count)
+        screen = partial(quarantine.screen_flights, warehouse, flights, customers)
+        return stage_metric(spark, "peakExecutionMemory", screen)
+
+    assert memory(2_000) >= memory(200_000)
+    assert warehouse.checked("flight_bookings").read("quarantine").count() == 100_000
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(unsorted_writes(spark))
+        second.enter_context(unsorted_writes(spark))
+        first.close()
+        assert spark.conf.get(setting) != "0"
+    assert spark.conf.get(setting) == "0"

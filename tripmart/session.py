@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,11 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+_unsorted_lock = threading.Lock()
+_unsorted_blocks: Counter[SparkSession] = Counter()
+_unsorted_settings: dict[SparkSession, ExitStack] = {}
+
 
 def session_builder(name: str = "tripmart") -> SparkSession.Builder:
     """A builder with the library's settings. Master and sizing are left to the caller."""
@@ -51,6 +58,28 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, let a task write to a few folders without sorting its rows.
+
+    Spark offers this only as a setting of the session. Blocks may overlap in threads, so the first
+    one changes it and the last one restores it.
+    """
+    with _unsorted_lock:
+        if not _unsorted_blocks[spark]:
+            _unsorted_settings[spark] = ExitStack()
+            _unsorted_settings[spark].enter_context(changed_settings(spark, _OPEN_FILES))
+        _unsorted_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _unsorted_lock:
+            _unsorted_blocks[spark] -= 1
+            if not _unsorted_blocks[spark]:
+                del _unsorted_blocks[spark]
+                _unsorted_settings.pop(spark).close()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit the Spark jobs of independent steps at once, and return their results in order.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.session import unsorted_writes
 from tripmart.storage.folder import Folder
 
 _SECTION = "_section"
@@ -216,7 +217,8 @@ class Table:
         counted = {**{name: section == name for name in sections}, **reject}
         rows = rows.observe(observation, *[F.count_if(c).alias(n) for n, c in counted.items()])
         if others:
-            writer(rows.withColumn(_SECTION, section)).partitionBy(_SECTION).parquet(draft.path)
+            with unsorted_writes(rows.sparkSession):
+                writer(rows.withColumn(_SECTION, section)).partitionBy(_SECTION).parquet(draft.path)
         else:
             save(rows, (draft / f"{_SECTION}={last}").path)
 
