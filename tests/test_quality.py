@@ -1,6 +1,5 @@
 """The checks notice what they are meant to notice."""
 
-from contextlib import ExitStack
 from functools import partial
 
 import pytest
@@ -11,7 +10,7 @@ from tripmart.plans.staging import staged_tables
 from tripmart.quality import quarantine, reconciliation
 from tripmart.quality.duplicates import match_listings
 from tripmart.quality.reconciliation import ReconciliationError
-from tripmart.session import unsorted_writes
+from tripmart.session import side_by_side
 from tripmart.sources.parquet import read_tables
 
 
@@ -111,11 +110,16 @@ def test_screening_holds_no_bookings_in_memory(spark, warehouse):
     assert warehouse.checked("flight_bookings").read("quarantine").count() == 100_000
 
 
-def test_overlapping_writes_leave_the_session_as_it_was(spark):
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    with ExitStack() as first, ExitStack() as second:
-        first.enter_context(unsorted_writes(spark))
-        second.enter_context(unsorted_writes(spark))
-        first.close()
-        assert spark.conf.get(setting) != "0"
+def test_overlapping_writes_leave_the_session_as_it_was(spark, warehouse, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def watched(rows):
+        seen.append((spark.conf.get(setting), rows.sparkSession.conf.get(setting)))
+        return rows.write
+
+    monkeypatch.setattr("tripmart.storage.table.writer", watched)
+    sections = {"even": F.col("id") % 2 == 0, "odd": F.lit(True)}
+    writes = [partial(warehouse.live(name).write, None, spark.range(4), sections) for name in "ab"]
+    assert [version.row_count("odd") for version in side_by_side(spark, *writes)] == [2, 2]
+    assert seen == [("0", "3")] * 2
     assert spark.conf.get(setting) == "0"

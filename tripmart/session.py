@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results don't depend on these settings; they make runs quieter and quicker.
 SETTINGS = {
@@ -25,11 +24,6 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
-_unsorted_lock = threading.Lock()
-_unsorted_blocks: Counter[SparkSession] = Counter()
-_unsorted_settings: dict[SparkSession, ExitStack] = {}
-
 
 def session_builder(name: str = "tripmart") -> SparkSession.Builder:
     """A builder with the library's settings. Master and sizing are left to the caller."""
@@ -58,26 +52,19 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, let a task write to a few folders without sorting its rows.
-
-    Spark offers this only as a setting of the session. Blocks may overlap in threads, so the first
-    one changes it and the last one restores it.
-    """
-    with _unsorted_lock:
-        if not _unsorted_blocks[spark]:
-            _unsorted_settings[spark] = ExitStack()
-            _unsorted_settings[spark].enter_context(changed_settings(spark, _OPEN_FILES))
-        _unsorted_blocks[spark] += 1
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that `settings` reach no job beside theirs."""
+    spark, view = rows.sparkSession, f"tripmart_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        # Spark's other settings belong to the whole application; further keys are for Hadoop.
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        with _unsorted_lock:
-            _unsorted_blocks[spark] -= 1
-            if not _unsorted_blocks[spark]:
-                del _unsorted_blocks[spark]
-                _unsorted_settings.pop(spark).close()
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.session import unsorted_writes
+from tripmart.session import with_settings
 from tripmart.storage.folder import Folder
 
 _SECTION = "_section"
@@ -212,13 +212,16 @@ class Table:
         """Write the rows, count them per section and check the rules, all in one pass."""
         *others, last = sections
         section = F.coalesce(*[F.when(sections[name], name) for name in others], F.lit(last))
+        if others:
+            # Unless it may keep more files open than there are sections, a task sorts its rows.
+            open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(sections) + 1)}
+            rows = with_settings(rows, open_files)
 
         observation = Observation()
         counted = {**{name: section == name for name in sections}, **reject}
         rows = rows.observe(observation, *[F.count_if(c).alias(n) for n, c in counted.items()])
         if others:
-            with unsorted_writes(rows.sparkSession):
-                writer(rows.withColumn(_SECTION, section)).partitionBy(_SECTION).parquet(draft.path)
+            writer(rows.withColumn(_SECTION, section)).partitionBy(_SECTION).parquet(draft.path)
         else:
             save(rows, (draft / f"{_SECTION}={last}").path)
 
